@@ -1,0 +1,28 @@
+"""A join for keys that are both hot and multiply rows, such as a product that a third of all accounts hold."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt: int = 256) -> DataFrame:
+    """Inner-join `rows` to each lookup on its key column, spreading a frequent key over many tasks.
+
+    Adaptive execution judges skew by a join's input and cannot see how far the output fans out. Here a key gets one
+    salt per `rows_per_salt` of its rows, and only the lookup rows of such frequent keys are copied.
+    """
+    salts = {key: rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts")) for key in lookups}
+    joined = rows
+    for key in lookups:
+        salt = F.pmod(F.xxhash64(F.lit(key), *rows.columns), "salts")
+        joined = joined.join(salts[key], key).withColumn(f"{key}_salt", salt).drop("salts")
+
+    # An explicit count keeps the small input from being coalesced into few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for key, lookup in lookups.items():
+        keys = [key, f"{key}_salt"]
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        copies = lookup.join(salts[key], key).withColumn(f"{key}_salt", every_salt).drop("salts")
+        joined = joined.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys).drop(f"{key}_salt")
+    return joined

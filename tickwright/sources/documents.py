@@ -1,0 +1,21 @@
+"""Turning a text column into JSON documents."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwright.functions import json
+from tickwright.operators.rows import evaluate_once
+
+_END_MARK = "end of document"
+
+
+def with_document(rows: DataFrame, column: str) -> DataFrame:
+    """Add `document`, the text of `column` as a variant; null unless all of the text is one JSON value.
+
+    Spark's parser stops after the first value, so the text is parsed as the head of an array: anything that trails
+    the value then breaks the syntax or displaces the end mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_MARK}"]')))
+    is_whole = json.get_text(F.col("wrapped"), "$[1]") == _END_MARK
+    document = F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "variant"))
+    return evaluate_once(rows.withColumn("wrapped", wrapped), {"document": document}).drop("wrapped")

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.indicators.series import add_series_columns, trailing
+from tickwright.indicators.series import add_series_columns, one_series_at_a_time, trailing
 from tickwright.operators.rows import fan_out
 
 
@@ -23,8 +23,9 @@ class CustomIndicator:
     parameters: tuple = ()
     vectorised: bool = False
 
-    def of_each(self, windows: np.ndarray) -> np.ndarray:
-        """The value for each row of a matrix of windows."""
+    def reduce(self, windows: np.ndarray, axis: int) -> np.ndarray:
+        """The value for each of the windows that lie along `axis`."""
+        windows = np.moveaxis(windows, axis, -1)
         if self.vectorised:
             return np.asarray(self.algorithm(windows, *self.parameters), dtype=float)
         return np.array([self.algorithm(window, *self.parameters) for window in windows], dtype=float)
@@ -37,10 +38,11 @@ def run_indicator(quotes: DataFrame, indicator: CustomIndicator, window: int) ->
     if window < 1:
         raise ValueError("A window holds at least one quote.")
 
+    @one_series_at_a_time
     def compute(values: np.ndarray) -> dict[str, np.ndarray]:
         return {
-            "rolling": trailing(values, window, indicator.of_each),
-            "once": trailing(values, len(values), indicator.of_each),
+            "rolling": trailing(values, window, indicator.reduce),
+            "once": trailing(values, len(values), indicator.reduce),
             "rows_left": np.arange(len(values), dtype=float)[::-1],
         }
 

@@ -4,9 +4,9 @@ A series is cut into whole chunks of several sizes. Each chunk gives its range R
 and the exponent is the slope of log mean R/S on log size. Above 0.5 a series trends; below, it reverts to its mean.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import count, takewhile
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +28,13 @@ SERIES_KINDS = ("price", "random_walk", "change")
 _MORE_THAN_ALL_DATES = 10**7
 
 
+class Estimator(NamedTuple):
+    """The simplified estimator takes the range of a chunk's path as it is; the full one first removes its mean step."""
+
+    kind: str = "price"
+    simplified: bool = True
+
+
 def chunk_sizes(length: int) -> list[int]:
     """Four sizes per decade from 10, and the whole length."""
     return [*takewhile(lambda size: size < length - 1, (int(10 ** (k / 4)) for k in count(4))), length]
@@ -39,59 +46,59 @@ def regime(hurst: Column, thresholds: tuple[float, float] = THRESHOLDS) -> Colum
     return F.when(hurst > upper, 1).when(hurst < lower, -1).otherwise(0)
 
 
-def rolling_volatility(days: int = VOLATILITY_DAYS) -> Column:
-    """The sample deviation of a symbol's last simple returns; null until there are `days` of them."""
-    frame, simple_return = by_date().rowsBetween(1 - days, 0), growth() - 1
-    return F.when(F.count(simple_return).over(frame) == days, F.stddev_samp(simple_return).over(frame))
+def rolling_volatility(quotes: DataFrame, days: int = VOLATILITY_DAYS) -> DataFrame:
+    """Add `volatility`, the sample deviation of the symbol's last simple returns; null until there are `days`."""
+    deviation = F.stddev_samp(growth() - 1).over(by_date().rowsBetween(1 - days, 0))
+    return quotes.withColumn("volatility", F.when(F.row_number().over(by_date()) > days, deviation))
 
 
-def rolling_hurst(quotes: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add `hurst`, from the quotes `window` to 2 rows earlier, read as prices by the simplified estimator.
+def rolling_hurst(quotes: DataFrame, estimators: Mapping[str, Estimator], window: int = WINDOW) -> DataFrame:
+    """Add one exponent per named estimator, from the quotes `window` to 2 rows earlier.
 
-    One rolling R/S per size serves all its chunks: each chunk is that column at a fixed lag.
+    This runs in NumPy because Spark aggregates a sliding frame anew for every row, at over 200 updates per quote.
     """
-    sizes = _window_sizes(window)
-    rescaled = {}
-    for size in sizes:
-        steps = by_date().rowsBetween(2 - size, 0)
-        summary = (aggregate.over(steps) for aggregate in (F.max("top"), F.min("bottom"), F.stddev_samp("step")))
-        rescaled[f"rescaled_{size}"] = _rescaled_range(*summary)
+    if unknown := {estimator.kind for estimator in estimators.values()} - set(SERIES_KINDS):
+        raise ValueError(f"Series kinds are {', '.join(SERIES_KINDS)}, not {sorted(unknown)}.")
+    if len(chunk_sizes(window - 1)) < 2:
+        raise ValueError(f"A window of {window} rows is too short for two chunk sizes.")
 
-    def log_mean(size: int) -> Column:
-        chunks = [F.lag(f"rescaled_{size}", rows).over(by_date()) for rows in _chunk_lags(window, size)]
-        return F.log(F.try_divide(_sum_known(chunks), _count_known(chunks)))
+    def compute(position: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+        return {
+            name: np.where(position >= window, _exponents(np.log(values), estimator, window), np.nan)
+            for name, estimator in estimators.items()
+        }
 
-    log_means = {f"log_mean_{size}": log_mean(size) for size in sizes}
-    slope = _slope({math.log(size): F.col(name) for size, name in zip(sizes, log_means)})
-    return (
-        _with_steps(quotes)
-        .withColumns(rescaled)
-        .withColumns(log_means)
-        .select(*quotes.columns, F.when(F.col("position") >= window, slope).alias("hurst"))
-    )
+    return add_series_columns(quotes, ["symbol"], "quote_date", ["quote"], compute, list(estimators))
 
 
 def regime_report(quotes: DataFrame, window: int = WINDOW, thresholds: tuple[float, float] = THRESHOLDS) -> DataFrame:
     """Quote, rolling Hurst exponent, regime and 21-day volatility for every symbol and date."""
-    report = rolling_hurst(quotes.withColumn("volatility", rolling_volatility()), window)
-    return report.select(*QUOTE_KEYS, "quote", "hurst", regime(F.col("hurst"), thresholds).alias("regime"), "volatility")
+    report = rolling_hurst(rolling_volatility(quotes), {"hurst": Estimator()}, window)
+    return report.withColumn("regime", regime(F.col("hurst"), thresholds)).select(
+        *QUOTE_KEYS, "quote", "hurst", "regime", "volatility"
+    )
 
 
 def whole_history_hurst(quotes: DataFrame, thresholds: tuple[float, float] = THRESHOLDS) -> DataFrame:
-    """One exponent and regime per symbol with at least 100 quotes."""
-    length, size, position = F.col("quotes"), F.col("size"), F.col("position")
-    whole_symbol = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """One exponent and regime per symbol with at least 100 quotes, read as prices by the simplified estimator."""
+    length, size, position, level = (F.col(name) for name in ("quotes", "size", "position", "level"))
+    steps = quotes.withColumn("level", F.log("quote")).withColumns(
+        {
+            "step": F.try_divide(level, F.lag(level).over(by_date())) - 1,
+            "position": F.row_number().over(by_date()) - 1,
+            "quotes": F.count("*").over(by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
     ladder = chunk_sizes(_MORE_THAN_ALL_DATES)
     rungs_below = sum((length - 1 > rung).cast("int") for rung in ladder)
-    step = F.when(position % size > 0, F.col("step"))
+    extent = F.try_divide(F.max(level), F.min(level)) - 1
+    deviation = F.stddev_samp(F.when(position % size > 0, F.col("step")))
     return (
-        _with_steps(quotes)
-        .withColumn("quotes", F.count("*").over(whole_symbol))
-        .where(length >= MIN_HISTORY)
+        steps.where(length >= MIN_HISTORY)
         .withColumn("size", F.explode(F.array_append(F.slice(F.lit(ladder), 1, rungs_below), length.cast("int"))))
         .where(position < length - length % size)
         .groupBy("symbol", "quotes", "size", F.floor(position / size))
-        .agg(_rescaled_range(F.max("level"), F.min("level"), F.stddev_samp(step)).alias("rescaled"))
+        .agg(F.when((finite(extent) > 0) & (finite(deviation) > 0), F.try_divide(extent, deviation)).alias("rescaled"))
         .groupBy("symbol", "quotes", "size")
         .agg(F.log(F.avg("rescaled")).alias("log_mean"))
         .groupBy("symbol", "quotes")
@@ -100,107 +107,42 @@ def whole_history_hurst(quotes: DataFrame, thresholds: tuple[float, float] = THR
     )
 
 
-def rolling_hurst_variants(
-    quotes: DataFrame, kinds: Sequence[str] = SERIES_KINDS, simplified: Sequence[bool] = (True, False), window: int = WINDOW
-) -> DataFrame:
-    """Add `hurst_<kind>_simplified` and `hurst_<kind>_full` over the same windows as `rolling_hurst`.
-
-    The full estimator takes the range of a chunk's path after removing its mean step. That needs a running sum
-    inside every window, which is why these run in NumPy.
-    """
-    if not set(kinds) <= set(SERIES_KINDS):
-        raise ValueError(f"Series kinds are {', '.join(SERIES_KINDS)}, not {list(kinds)}.")
-    sizes = _window_sizes(window)
-    variants = {f"hurst_{kind}_{'simplified' if s else 'full'}": (kind, s) for kind in kinds for s in simplified}
-
-    def exponents(levels: np.ndarray, kind: str, is_simplified: bool) -> np.ndarray:
-        result = np.full(len(levels), np.nan)
-        if len(levels) > window:
-            means = []
-            for size in sizes:
-                rescaled = trailing(levels, size, lambda chunks: _rescaled_ranges(chunks, kind, is_simplified))
-                means.append(_mean_known(np.array([lagged(rescaled, rows) for rows in _chunk_lags(window, size)])))
-            result[window:] = _slopes(np.log(sizes), np.log(means)[:, window:])
-        return result
-
-    def compute(values: np.ndarray) -> dict[str, np.ndarray]:
-        return {name: exponents(np.log(values), *variant) for name, variant in variants.items()}
-
-    return add_series_columns(quotes, ["symbol"], "quote_date", ["quote"], compute, list(variants))
-
-
-def _window_sizes(window: int) -> list[int]:
-    sizes = chunk_sizes(window - 1)
-    if len(sizes) < 2:
-        raise ValueError(f"A window of {window} rows is too short for two chunk sizes.")
-    return sizes
-
-
-def _chunk_lags(window: int, size: int) -> range:
-    """How many rows before the current one each whole chunk of the window ends."""
-    return range(window + 1 - size, 1, -size)
-
-
-def _with_steps(quotes: DataFrame) -> DataFrame:
-    """Add the log quote `level`, the relative `step` that led to it, that step's `top` and `bottom`, and `position`."""
-    level, previous = F.col("level"), F.lag("level").over(by_date())
-    return quotes.withColumn("level", F.log("quote")).withColumns(
-        {
-            "step": F.try_divide(level, previous) - 1,
-            "top": F.greatest(level, previous),
-            "bottom": F.least(level, previous),
-            "position": F.row_number().over(by_date()) - 1,
-        }
-    )
-
-
-def _rescaled_range(highest: Column, lowest: Column, deviation: Column) -> Column:
-    extent = F.try_divide(highest, lowest) - 1
-    return F.when((finite(extent) > 0) & (finite(deviation) > 0), F.try_divide(extent, deviation))
-
-
-def _sum_known(values: Sequence[Column]) -> Column:
-    return sum(F.coalesce(value, F.lit(0.0)) for value in values)
-
-
-def _count_known(values: Sequence[Column]) -> Column:
-    return sum(value.isNotNull().cast("int") for value in values)
-
-
-def _slope(points: Mapping[float, Column]) -> Column:
-    """The least-squares slope through those points (x, y) whose y is not null; null with fewer than two."""
-    known = _count_known(list(points.values()))
-    sum_x, sum_xx = (_sum_known([F.when(y.isNotNull(), x**power) for x, y in points.items()]) for power in (1, 2))
-    sum_y, sum_xy = _sum_known(list(points.values())), _sum_known([x * y for x, y in points.items()])
-    return F.when(known >= 2, F.try_divide(known * sum_xy - sum_x * sum_y, known * sum_xx - sum_x * sum_x))
-
-
-def _rescaled_ranges(chunks: np.ndarray, kind: str, is_simplified: bool) -> np.ndarray:
-    """R/S of each row of a matrix; NaN unless both are finite and positive."""
-    if kind == "change":
-        steps = chunks
-    else:
-        steps = chunks[:, 1:] / chunks[:, :-1] - 1 if kind == "price" else np.diff(chunks)
-
-    if not is_simplified:
-        extent = np.ptp(np.cumsum(steps - steps.mean(axis=1, keepdims=True), axis=1), axis=1)
-    elif kind == "change":
-        path = np.cumsum(steps, axis=1)
-        extent = path.max(axis=1, initial=0.0) - path.min(axis=1, initial=0.0)
+def _exponents(levels: np.ndarray, estimator: Estimator, window: int) -> np.ndarray:
+    """One rolling R/S per size serves all its chunks, since each chunk ends a fixed number of rows back."""
+    sizes, log_means = chunk_sizes(window - 1), []
+    for size in sizes:
+        rescaled = _rescaled_ranges(levels, size, estimator)
+        log_means.append(np.log(_mean_of_known([lagged(rescaled, rows) for rows in range(window + 1 - size, 1, -size)])))
+    log_sizes = np.where(np.isnan(log_means), np.nan, np.log(sizes)[:, None])
+    centred = log_sizes - _mean_of_known(log_sizes)
+    return np.nansum(centred * log_means, axis=0) / np.nansum(centred**2, axis=0)
+
+
+def _rescaled_ranges(levels: np.ndarray, size: int, estimator: Estimator) -> np.ndarray:
+    """R/S of the chunk of `size` levels that ends at each row; NaN unless both are finite and positive."""
+    kind, simplified = estimator
+    steps = {"price": levels / lagged(levels) - 1, "random_walk": levels - lagged(levels), "change": levels}[kind]
+    step_count = size if kind == "change" else size - 1
+    if simplified and kind != "change":
+        highest, lowest = (trailing(levels, size, extreme) for extreme in (np.max, np.min))
+        extent = highest / lowest - 1 if kind == "price" else highest - lowest
     else:
-        extent = chunks.max(axis=1) / chunks.min(axis=1) - 1 if kind == "price" else np.ptp(chunks, axis=1)
-
-    # Measured from the first step, equal steps have a deviation of exactly 0.
-    ratio = extent / (steps - steps[:, :1]).std(axis=1, ddof=1)
+        drift = 0.0 if simplified else trailing(steps, step_count, np.mean)
+        path, highest, lowest = np.zeros((3, len(steps)))
+        for rows_back in reversed(range(step_count)):
+            path += lagged(steps, rows_back) - drift
+            highest, lowest = np.maximum(highest, path), np.minimum(lowest, path)
+        extent = highest - lowest
+
+    # Measured from the chunk's last step, equal steps have a deviation of exactly 0.
+    sums, squares = np.zeros((2, len(steps)))
+    for rows_back in range(1, step_count):
+        distance = lagged(steps, rows_back) - steps
+        sums += distance
+        squares += distance * distance
+    ratio = extent / np.sqrt((squares - sums**2 / step_count) / (step_count - 1))
     return np.where(np.isfinite(ratio) & (ratio > 0), ratio, np.nan)
 
 
-def _mean_known(values: np.ndarray) -> np.ndarray:
-    return np.nansum(values, axis=0) / np.isfinite(values).sum(axis=0)
-
-
-def _slopes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The least-squares slope for each column of `y` through its known points; NaN with fewer than two."""
-    known_x = np.where(np.isnan(y), np.nan, x[:, None])
-    centred = known_x - _mean_known(known_x)
-    return np.nansum(centred * y, axis=0) / np.nansum(centred**2, axis=0)
+def _mean_of_known(rows: list[np.ndarray] | np.ndarray) -> np.ndarray:
+    return np.nansum(rows, axis=0) / np.isfinite(rows).sum(axis=0)

@@ -32,9 +32,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a result that several later steps read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, for a result that several later steps read.
+
+    Unlike `DataFrame.checkpoint`, Parquet lets each step read only its columns and tells the planner the true size.
+    """
+    folder = new_run_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager

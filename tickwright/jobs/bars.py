@@ -13,8 +13,7 @@ from tickwright.operators.book import book_with_gaps, merge_bid_ask, with_mid_an
 from tickwright.operators.rows import Symbols, select_symbols, stack, time_range
 from tickwright.reporting import log, warn_of
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
-from tickwright.sources.lines import read_lines
-from tickwright.sources.ticks import FileRequest, scan_tick_csv
+from tickwright.sources.ticks import scan_tick_csv
 from tickwright.workspace import checkpoint, new_run_folder
 
 
@@ -88,15 +87,6 @@ def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, o
     return output.read(lines.sparkSession)
 
 
-def build_bars_from_csv_files(
-    spark: SparkSession, root: str, instruments: DataFrame | None, output: BarFolders, request: FileRequest | None = None
-) -> DataFrame:
-    """`build_bars_from_csv_lines` over the symbol folders below `root`, or those of their files that `request` picks."""
-    request = request or FileRequest()
-    lines = read_lines(spark, root, lambda files: request.choose(files.where(F.col("file_path").endswith(".csv"))))
-    return build_bars_from_csv_lines(lines, instruments, output)
-
-
 def _month_bounds(month: str) -> tuple[dt.date, dt.date]:
     start = dt.date.fromisoformat(f"{month}-01")
     return start, (start + dt.timedelta(days=31)).replace(day=1)

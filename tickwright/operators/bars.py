@@ -85,6 +85,24 @@ def business_day_bars(
     return roll_up(time_bars(book, "1h"), "calendar", buckets).withColumnRenamed("ts", "business_date")
 
 
+def resample(
+    book: DataFrame, precision: str, start_hour: int = SESSION_START_HOUR, holidays: Iterable[dt.date] = ()
+) -> DataFrame:
+    """Bars of one precision: a size such as `5m`, the sessions `D` or `W`, or business days without holidays (`B`)
+    or with them (`C`). The precision `tick` returns the book as it is.
+    """
+    if precision == "tick":
+        return book
+    if precision in ("B", "C"):
+        days = business_day_bars(book, {precision: holidays if precision == "C" else ()}, start_hour)
+        return days.select("symbol", F.col("business_date").cast("timestamp_ntz").alias("ts"), *BAR_PRICES, "volume")
+    if precision in SESSION_SIZES:
+        return session_bars(book, start_hour).where(F.col("bar_size") == precision).drop("bar_size")
+    if precision == CALENDAR_MONTH:
+        return bars_of_sizes(book, [precision]).drop("bar_size")
+    return time_bars(book, precision)
+
+
 def fill_empty_bars(bars: DataFrame, size: str, modes: Sequence[str] = FILL_MODES) -> DataFrame:
     """Bars from each symbol's first to its last bucket, once per `fill_mode`. An empty bucket has volume 0.
 

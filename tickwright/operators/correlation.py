@@ -12,7 +12,7 @@ from tickwright.functions.numbers import correlation
 from tickwright.operators.joins import salted_join
 from tickwright.operators.panel import by_date, on_calendar
 from tickwright.operators.returns import log_return
-from tickwright.operators.rows import all_present
+from tickwright.operators.rows import all_present, small_table
 from tickwright.workspace import checkpoint
 
 MIN_COMMON_DAYS = 21
@@ -91,7 +91,7 @@ def uncorrelated_basket(quotes: DataFrame, size: int, min_moves: int = 100, shor
             scores.append(score)
 
     steps = [(step_no, row.symbol, score) for step_no, (row, score) in enumerate(zip(chosen, scores), 1)]
-    return quotes.sparkSession.createDataFrame(steps, "step_no int, symbol string, max_correlation double")
+    return small_table(quotes.sparkSession, "step_no int, symbol string, max_correlation double", steps)
 
 
 def max_correlations(series: list[tuple], others: list[tuple]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Judging backtests: their link to market volatility, their significance and the history that they rest on."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tickwright.functions.times import to_epoch_millis
 from tickwright.operators.momentum import Strategy, backtest
 from tickwright.operators.panel import weekdays_only
 from tickwright.operators.periods import period_end
-from tickwright.operators.rows import fan_out, latest
+from tickwright.operators.rows import fan_out, latest, small_table
 
 RUN_KEYS = ["timeframe", "lookback", "top_n"]
 
@@ -84,7 +85,6 @@ def _invested_periods(quotes: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def _for_every_run(results: DataFrame, strategy: Strategy) -> DataFrame:
-    runs = results.sparkSession.range(1, numPartitions=1)
-    for key, values in zip(RUN_KEYS, (strategy.timeframes, strategy.lookbacks, strategy.sizes)):
-        runs = fan_out(runs, key, dict.fromkeys(values, {}))
-    return runs.drop("id").join(results, RUN_KEYS, "left").fillna({"periods": 0})
+    grid = product(strategy.timeframes, strategy.lookbacks, strategy.sizes)
+    runs = small_table(results.sparkSession, "timeframe string, lookback int, top_n int", grid)
+    return runs.join(results, RUN_KEYS, "left").fillna({"periods": 0})

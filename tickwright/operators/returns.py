@@ -27,6 +27,18 @@ def compounded(simple_return: Column, window: WindowSpec) -> Column:
     return F.product(1 + simple_return).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1
 
 
+def log_returns(quotes: DataFrame, shift: int = 0) -> DataFrame:
+    """The daily log returns that exist, dated `shift` calendar dates later.
+
+    A positive shift thus gives past returns and a negative one future returns. Those moved off the calendar are lost.
+    """
+    returns = panel.on_calendar(quotes).withColumn("log_return", log_return()).where(F.col("log_return").isNotNull())
+    if shift:
+        moved = returns.select("symbol", "log_return", (F.col("day_no") + shift).alias("day_no"))
+        returns = moved.join(panel.shared_calendar(quotes), "day_no")
+    return returns.select(*panel.QUOTE_KEYS, "log_return")
+
+
 def return_features(quotes: DataFrame) -> DataFrame:
     """Quote, log return, and the log returns of the previous and the next date, wherever any of the four exists.
 

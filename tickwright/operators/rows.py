@@ -5,14 +5,24 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickwright.functions.times import time_literal
 
 Symbols = Iterable[str] | DataFrame
 
 
+def small_table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, as a table that the planner knows the size of and that needs no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 def ordering(columns: Sequence[str]) -> Column:
     """Several columns as one comparable value. A single column stays plain, which aggregates faster."""
     return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import finite, nan_to_null
 from tickwright.operators.panel import completed_days
-from tickwright.operators.rows import fan_out, latest, stack, time_range
+from tickwright.operators.rows import fan_out, latest, small_table, stack, time_range
 from tickwright.operators.slices import number_rows, slice_by_range
+from tickwright.sources.tables import SCHEMAS
 
 WHOLE_HISTORY = "actual"
 PERIOD_MONTHS = {"1m": 1, "3m": 3, "6m": 6, "12m": 12, "2y": 24}
@@ -57,20 +58,8 @@ class Rule(NamedTuple):
 
 def rules_table(spark: SparkSession, screens: Mapping[str, Iterable[Rule]]) -> DataFrame:
     """Screens given at run time, in the layout of the stored rules."""
-    rules = [
-        F.struct(
-            F.lit(screen).alias("screen"),
-            F.lit(metric).alias("metric"),
-            F.lit(low).cast("double").alias("min_value"),
-            F.lit(high).cast("double").alias("max_value"),
-            F.lit(period).alias("metric_period"),
-        )
-        for screen, screen_rules in screens.items()
-        for metric, low, high, period in screen_rules
-    ]
-    if not rules:
-        raise ValueError("A screen needs at least one rule.")
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rules)))
+    rules = [(screen, *Rule(*rule)) for screen, screen_rules in screens.items() for rule in screen_rules]
+    return small_table(spark, SCHEMAS["screen_rules"], rules)
 
 
 def quote_metrics(quotes: DataFrame, as_of: dt.date) -> DataFrame:

@@ -64,6 +64,15 @@ def sweep_correlations(
     return evaluation.volatility_correlations(quotes, volatility, Strategy(sizes=sizes)).drop("lookback")
 
 
+def align_with_volatility(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = SWEEP_SIZES, volatility_csv: str | None = None
+) -> DataFrame:
+    """Every sweep run's non-zero period returns beside the market volatility of the same period."""
+    quotes, volatility = read_weekday_quotes(spark, data_dir), _volatility(spark, data_dir, volatility_csv)
+    pairs = evaluation.returns_with_volatility(quotes, volatility, Strategy(sizes=sizes))
+    return pairs.select("timeframe", "top_n", "period_end", "period_return", "vol")
+
+
 def strategy_vs_volatility(
     spark: SparkSession, data_dir: str, top_n: int = 55, volatility_csv: str | None = None
 ) -> DataFrame:

@@ -94,6 +94,8 @@ SWEEP_CORRELATIONS = f"""
 SELECT timeframe, top_n, count(vol) AS periods, {pearson("period_return", "vol")} AS correlation
 FROM {_RUNS} LEFT JOIN {_with_volatility(_SWEEP_SIZES)} USING (timeframe, top_n) GROUP BY 1, 2"""
 
+ALIGN_WITH_VOLATILITY = f"SELECT * FROM {_with_volatility(_SWEEP_SIZES)}"
+
 STRATEGY_VS_VOLATILITY = f"""
 SELECT timeframe, period_end, period_return, vol,
        CASE WHEN min(period_return) OVER run < max(period_return) OVER run

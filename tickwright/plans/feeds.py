@@ -81,6 +81,16 @@ def monthly_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir, "MONTHLY_DIVERGENCE")
 
 
+def daily_fixed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the daily effect on profit of a fixed divergence."""
+    return _feed(spark, data_dir, "DAILY_FIXED_DIVERGENCE")
+
+
+def daily_real_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the daily effect on profit of the real divergence."""
+    return _feed(spark, data_dir, "DAILY_REAL_DIVERGENCE")
+
+
 def daily_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily effect on profit of a fixed divergence and of the real one, side by side."""
     lines = _lines(spark, data_dir)

@@ -106,6 +106,12 @@ MONTHLY_DIVERGENCE = f"""
 SELECT ticker, ts, {number("parts[2]")} AS average_divergence, {number("parts[3]")} AS monthly_divergence
 FROM {_records("MONTHLY_DIVERGENCE")}"""
 
+DAILY_FIXED_DIVERGENCE = f"""
+SELECT ticker, ts, {number("parts[2]")} AS profit_difference FROM {_records("DAILY_FIXED_DIVERGENCE")}"""
+
+DAILY_REAL_DIVERGENCE = f"""
+SELECT ticker, ts, {number("parts[2]")} AS profit_difference FROM {_records("DAILY_REAL_DIVERGENCE")}"""
+
 
 def _last_differences(feed: str, name: str) -> str:
     return f"""(

@@ -51,6 +51,8 @@ SELECT symbol, quote_date, quote, hurst, {_REGIME},
        CASE WHEN i > 21 THEN stddev_samp(simple_return) {_last(21)} END AS volatility
 FROM numbered LEFT JOIN exponents USING (symbol, i) WINDOW w AS (PARTITION BY symbol ORDER BY i)"""
 
+ROLLING_VOLATILITY = f"SELECT symbol, quote_date, quote, volatility FROM ({REGIME_REPORT})"
+
 HURST_FULL_HISTORY = f"""
 WITH {_NUMBERED_QUOTES},
 lengths AS (SELECT symbol, count(*) AS n FROM numbered GROUP BY 1 HAVING n >= 100),

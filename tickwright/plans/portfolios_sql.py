@@ -5,6 +5,7 @@ from tickwright.plans.screens_sql import members
 
 _BASKETS = """
 members AS (SELECT DISTINCT account_id, symbol FROM account_records WHERE kind = 'position' AND symbol IS NOT NULL)"""
+_HELD = "held AS (SELECT * FROM members JOIN quotes USING (symbol))"
 
 
 def _filled_prices(key: str) -> str:
@@ -22,8 +23,7 @@ _COMMON_DATE_PRICES = """
 
 
 def _curves(key: str, prices: str) -> str:
-    return f"""
-held AS (SELECT * FROM members JOIN quotes USING (symbol)),
+    return f"""{_HELD},
 moves AS (SELECT *, quote / lag(quote) OVER (PARTITION BY {key}, symbol ORDER BY quote_date) - 1 AS move FROM ({prices})),
 days AS (
     SELECT {key}, quote_date, sum(move) / greatest(count(*) FILTER (move <> 0), 1) AS gain FROM moves GROUP BY 1, 2
@@ -36,6 +36,8 @@ FROM compounded WINDOW w AS (PARTITION BY {key} ORDER BY quote_date)"""
 
 PORTFOLIO_CURVE = f"WITH {QUOTES}, {_BASKETS}, {_curves('account_id', _filled_prices('account_id'))}"
 
+COMMON_DATES = f"WITH {QUOTES}, {_BASKETS}, {_HELD} {_COMMON_DATE_PRICES}"
+
 COMMON_DATES_PORTFOLIO = f"WITH {QUOTES}, {_BASKETS}, {_curves('account_id', _COMMON_DATE_PRICES)}"
 
 SCREEN_PORTFOLIO_CURVES = f"WITH {members()}, {_curves('screen', _filled_prices('screen'))}"

@@ -63,6 +63,16 @@ def last_n_rows(spark: SparkSession, data_dir: str, head: int = 5, tail: int = 2
     return panel.head_and_tail(read_quotes(spark, data_dir), head, tail)
 
 
+def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's daily log returns on the shared weekday calendar."""
+    return returns.log_returns(read_weekday_quotes(spark, data_dir))
+
+
+def shift_returns(spark: SparkSession, data_dir: str, periods: int = 1) -> DataFrame:
+    """The log return of `periods` calendar dates earlier, or later if negative."""
+    return returns.log_returns(read_weekday_quotes(spark, data_dir), periods)
+
+
 def return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote, log return, past return and future return side by side for every product and weekday."""
     return returns.return_features(read_weekday_quotes(spark, data_dir))

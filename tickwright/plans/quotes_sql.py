@@ -63,6 +63,15 @@ UNION ALL
 SELECT symbol, 'tail', CAST(row_number() OVER ({_BY_DATE} DESC) AS INT) AS row_no, quote_date, quote
 FROM quotes QUALIFY row_no <= 21"""
 
+LOG_RETURNS = f"""
+WITH {WEEKDAY_QUOTES}, {dense_panel("weekday_quotes")}
+SELECT symbol, quote_date, log_return FROM panel WHERE log_return IS NOT NULL"""
+
+SHIFT_RETURNS = f"""
+WITH {WEEKDAY_QUOTES}, {dense_panel("weekday_quotes")}
+SELECT * FROM (SELECT symbol, quote_date, lag(log_return) OVER ({_BY_DATE}) AS log_return FROM panel)
+WHERE log_return IS NOT NULL"""
+
 RETURN_FEATURES = f"""
 WITH {WEEKDAY_QUOTES}, {dense_panel("weekday_quotes")}
 SELECT *, lag(log_return) OVER ({_BY_DATE}) AS past_return, lead(log_return) OVER ({_BY_DATE}) AS future_return

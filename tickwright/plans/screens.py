@@ -10,6 +10,7 @@ from tickwright.operators.panel import completed_days
 from tickwright.operators.screening import Rule
 from tickwright.plans.defaults import AS_OF, read_quotes
 from tickwright.reporting import log_rows
+from tickwright.sources.payloads import catalogue_rows, check_catalogue_pages
 from tickwright.sources.tables import read_table
 from tickwright.workspace import checkpoint
 
@@ -67,6 +68,12 @@ def union_screens(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     return screening.screens_per_product(screen_products(spark, data_dir, as_of))
 
 
+def intersect_universe(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The products that both pass a screen and appear on the freshly fetched catalogue pages."""
+    listed = catalogue_rows(check_catalogue_pages(read_table(spark, data_dir, "api_payloads")).usable)
+    return screen_products(spark, data_dir, as_of).select("symbol").intersect(listed.select("symbol"))
+
+
 def _metrics(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     products, scores = (read_table(spark, data_dir, name) for name in ("products", "product_scores"))
     return screening.all_metrics(products, scores, read_quotes(spark, data_dir), as_of)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of `plans.screens`."""
 
 from tickwright.plans.common_sql import QUOTES
+from tickwright.plans.payloads_sql import UNIVERSE_SNAPSHOT
 
 _QUOTE_METRICS = f"""{QUOTES},
 in_period AS (
@@ -77,3 +78,5 @@ SELECT * FROM quotes SEMI JOIN members USING (symbol) WHERE quote_date BETWEEN D
 UNION_SCREENS = f"""
 WITH {members()}
 SELECT symbol, list(screen ORDER BY screen) AS screens, count(*) AS screen_count FROM members GROUP BY 1"""
+
+INTERSECT_UNIVERSE = f"SELECT symbol FROM ({SCREEN_PRODUCTS}) INTERSECT SELECT symbol FROM ({UNIVERSE_SNAPSHOT})"

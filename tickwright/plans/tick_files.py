@@ -43,6 +43,11 @@ def scan_tick_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.scan_tick_csv(read_table(spark, data_dir, "tick_lines")).drop("seq")
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks of all logs and CSV files stacked into one table, repeats kept, each with its `delivery`."""
+    return ticks.all_ticks(read_table(spark, data_dir, "tick_lines"))
+
+
 def select_tick_files(
     spark: SparkSession, data_dir: str, requests: Mapping[str, FileRequest] = FILE_REQUESTS
 ) -> DataFrame:

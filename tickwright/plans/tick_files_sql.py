@@ -46,6 +46,10 @@ FROM {LOG_LINES} WHERE strlen(line_text) > 9"""
 
 SCAN_TICK_CSV = f"SELECT symbol, side, file_date, file_hour, ts, price, size FROM {CSV_LINES} WHERE is_valid"
 
+UNION_BATCHES = f"""
+SELECT 'log' AS delivery, symbol, side, ts, price, size FROM {LOG_LINES} WHERE is_valid
+UNION ALL SELECT 'csv', symbol, side, ts, price, size FROM {CSV_LINES} WHERE is_valid"""
+
 SELECT_TICK_FILES = f"""
 WITH files AS (
     SELECT file_path, symbol, side, file_date, file_hour, count(*) AS line_count

@@ -14,6 +14,7 @@ from tickwright.operators.rows import select_columns, select_symbols, time_range
 from tickwright.plans.defaults import FIRST_TICK_DAY, LAST_TICK_DAY, WATCHLIST
 from tickwright.sinks.bars import BAR_SCHEMA
 from tickwright.sources.tables import read_table
+from tickwright.sources.ticks import logs_to_fetch
 from tickwright.workspace import new_run_folder
 
 INTRADAY_SIZES = ("10s", "5m", "15m", "4h")
@@ -64,6 +65,11 @@ def book_time_range(
     return select_columns(book.with_mid_and_spread(rows, _instruments(spark, data_dir)), ["symbol", "ts"], columns)
 
 
+def ohlc_bars(spark: SparkSession, data_dir: str, precision: str = "5m") -> DataFrame:
+    """Bars of one precision for every symbol, with mean spread and tick volume."""
+    return bars.resample(_priced_book(spark, data_dir), precision, holidays=HOLIDAYS)
+
+
 def intraday_bars(spark: SparkSession, data_dir: str, sizes: Sequence[str] = INTRADAY_SIZES) -> DataFrame:
     """Bars of mid price and tick volume at several intraday sizes."""
     return bars.bars_of_sizes(_priced_book(spark, data_dir), sizes).drop("spread")
@@ -113,6 +119,13 @@ def missing_tick_hours(
     return audit.missing_hours(_ticks(spark, data_dir), _instruments(spark, data_dir), first_day, last_day)
 
 
+def missing_tick_files(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_TICK_DAY, last_day: dt.date = LAST_TICK_DAY
+) -> DataFrame:
+    """The path of each log that the next download must fetch."""
+    return logs_to_fetch(missing_tick_hours(spark, data_dir, first_day, last_day))
+
+
 def fx_trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that fall in the currency market's open hours."""
     values = [nan_to_null(F.col(name)).alias(name) for name in ("price", "size")]

@@ -60,6 +60,8 @@ BOOK_TIME_RANGE = f"""
 SELECT symbol, ts, ask_price, bid_price, mid, spread FROM {book()}
 WHERE ts >= TIMESTAMP '2021-06-01' AND ts < TIMESTAMP '2021-06-15'"""
 
+OHLC_BARS = f"SELECT * EXCLUDE (bar_size) FROM ({sized_bars(book(), {'5m': '5 MINUTE'})})"
+
 _INTRADAY_SIZES = {"10s": "10 SECOND", "5m": "5 MINUTE", "15m": "15 MINUTE", "4h": "4 HOUR"}
 INTRADAY_BARS = f"WITH book AS {book()} {sized_bars('book', _INTRADAY_SIZES, f'{OHLC}, count(*) AS volume')}"
 
@@ -118,6 +120,12 @@ SELECT symbol, hour_start, count(*) FILTER (side = 'BID') > 0 AS has_bid, count(
 FROM expected LEFT JOIN (SELECT *, date_trunc('hour', ts) AS hour_start FROM fx_ticks) USING (symbol, hour_start)
 GROUP BY 1, 2 HAVING NOT (has_bid AND has_ask)"""
 
+MISSING_TICK_FILES = f"""
+SELECT symbol, side, hour_start,
+       symbol || '/' || symbol || '_' || side || strftime(hour_start, '_%Y-%m-%d_%H.log.gz') AS file_path
+FROM ({MISSING_TICK_HOURS}), (VALUES ('BID'), ('ASK')) AS sides(side)
+WHERE NOT CASE side WHEN 'BID' THEN has_bid ELSE has_ask END"""
+
 FX_TRADING_HOURS = f"""
 SELECT seq, symbol, side, ts, CASE WHEN NOT isnan(price) THEN price END AS price,
        CASE WHEN NOT isnan(size) THEN size END AS size

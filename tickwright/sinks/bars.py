@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwright.operators.rows import small_table
 from tickwright.sinks.append import FORMAT_OPTIONS, AppendTable
 from tickwright.workspace import escape_glob, has_path
 
@@ -41,7 +42,7 @@ class BarStore:
         lacking = [field for field in table.schema if field.name not in bars.columns]
         # Files keep one layout. A column that this run lacks is written as null and hidden from then on.
         if lacking:
-            self._dropped().append_new(spark.createDataFrame([(field.name,) for field in lacking], "name string"))
+            self._dropped().append_new(small_table(spark, "name string", [(field.name,) for field in lacking]))
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
         table.append_new(bars.withColumns(nulls).select(*table.schema.names))
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.operators.rows import small_table
 from tickwright.workspace import escape_glob, find_paths
 
 
@@ -29,7 +30,7 @@ class SnapshotStore:
 
     def load(self, spark: SparkSession, snapshot_date: dt.date | None = None) -> DataFrame:
         """The snapshot of one date, or all of them."""
-        rows = spark.createDataFrame([], self.schema).limit(0)
+        rows = small_table(spark, self.schema)
         if self.dates(spark):
             rows = spark.read.schema(self.schema).parquet(escape_glob(self.folder)).select(*rows.columns)
         return rows if snapshot_date is None else rows.where(F.col("snapshot_date") == snapshot_date)

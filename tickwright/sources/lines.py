@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.operators.rows import small_table
 from tickwright.operators.slices import SLICE, number_rows
 from tickwright.reporting import log
 from tickwright.sources.tables import LINES_SCHEMA
@@ -37,7 +38,7 @@ def read_lines(
         locations = sorted(row.location for row in choose(list_files(spark, root)).select("location").collect())
         if not locations:
             log.warning("No file to read below %s", root)
-            return spark.createDataFrame([], LINES_SCHEMA)
+            return small_table(spark, LINES_SCHEMA)
     return reader.text([escape_glob(location) for location in locations]).select(
         F.monotonically_increasing_id().alias("line_id"),
         _relative_path(spark, root).alias("file_path"),
@@ -45,6 +46,21 @@ def read_lines(
     )
 
 
+def stream_lines(spark: SparkSession, root: str, name_pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files below `root` whose name matches a glob, as they land. Each file is read in one piece."""
+    reader = spark.readStream.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return (
+        reader.format("text")
+        .load(escape_glob(root))
+        .where(F.col("value") != "")
+        .select(_relative_path(spark, root).alias("file_path"), F.posexplode(lines).alias("line_id", "line_text"))
+        .withColumn("line_id", F.col("line_id").cast("long"))
+    )
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_no`, each line's position in its file, from 1."""
     sliced = lines.withColumn(SLICE, F.shiftright("line_id", _SLICE_BITS))

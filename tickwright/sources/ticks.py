@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwright.functions import text
 from tickwright.functions.market import is_market_open
 from tickwright.functions.times import hour_start
-from tickwright.operators.rows import all_present, evaluate_once, label_matches
+from tickwright.operators.rows import all_present, evaluate_once, label_matches, stack
 from tickwright.reporting import log
 from tickwright.sources.lines import number_lines
 from tickwright.workspace import checkpoint
@@ -35,10 +35,12 @@ def log_path(extension: str = LOG_EXTENSION) -> str:
     return text.whole(r"([^/]+)/\1_(BID|ASK)_(\d{4}-\d\d-\d\d)_([01]\d|2[0-3])" + text.literal(extension))
 
 
-def log_file_name(symbol: Column, side: Column, hour: Column, extension: str = LOG_EXTENSION) -> Column:
-    """The path of the log that holds one side of the hour starting at `hour`."""
-    day = hour.cast("date").cast("string")
-    return F.concat(F.format_string("%s/%s_%s_%s_%02d", symbol, symbol, side, day, F.hour(hour)), F.lit(extension))
+def logs_to_fetch(missing_hours: DataFrame) -> DataFrame:
+    """The `side` and `file_path` of the logs that would complete hours with `has_bid` and `has_ask`."""
+    hour = F.col("hour_start")
+    parts = ["symbol", "symbol", "side", hour.cast("date").cast("string"), F.hour(hour)]
+    sides = label_matches(missing_hours, "side", {"BID": ~F.col("has_bid"), "ASK": ~F.col("has_ask")})
+    return sides.select("symbol", "side", hour, F.format_string(f"%s/%s_%s_%s_%02d{LOG_EXTENSION}", *parts).alias("file_path"))
 
 
 def with_file_keys(rows: DataFrame, *path_patterns: str) -> DataFrame:
@@ -97,6 +99,14 @@ def scan_tick_csv(lines: DataFrame) -> DataFrame:
     return ticks.select(*FILE_KEYS, *TICK_FIELDS, F.struct("file_path", "line_id").alias("seq"))
 
 
+def all_ticks(lines: DataFrame) -> DataFrame:
+    """The valid ticks of logs and CSV files together, repeats kept; `delivery` tells which kind each came from."""
+    deliveries = {"log": parse_ticks(with_file_keys(lines, log_path())).where("is_valid"), "csv": scan_tick_csv(lines)}
+    return stack(
+        ticks.select(F.lit(name).alias("delivery"), "symbol", "side", *TICK_FIELDS) for name, ticks in deliveries.items()
+    )
+
+
 @dataclass(frozen=True)
 class FileRequest:
     """A choice of tick files by the start of their ISO date, their hour and their symbol; each part is optional."""
@@ -114,10 +124,6 @@ class FileRequest:
             fits &= F.col("symbol") == self.symbol
         return fits
 
-    def choose(self, files: DataFrame) -> DataFrame:
-        """The logs and CSV files that fit, for `read_lines`."""
-        return with_file_keys(files, log_path(), CSV_PATH).where(self.matches())
-
 
 def select_tick_files(lines: DataFrame, requests: Mapping[str, FileRequest]) -> DataFrame:
     """The files that answer each named request, with their line counts. Warns of a request that finds none."""

@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tickwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwright-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

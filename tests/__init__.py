@@ -1,0 +1,5 @@
+"""Tests of the library. Run them with `python -m pytest tests`."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

@@ -60,7 +60,8 @@ WITH cut AS (
            replace(piece['list'], '''', '"') AS list_text, TRY_CAST(list_text AS JSON) AS listed,
            json_type(listed, '$[*]') AS outer_types, json_type(listed, '$[*][*]') AS inner_types,
            right(piece['head'], 1) IN ('', ',') AND left(piece['tail'], 1) IN ('', ',') AND listed IS NOT NULL
-               AND NOT regexp_matches(list_text, '{_LAX_JSON}') AND NOT list_contains(outer_types, 'OBJECT')
+               AND NOT regexp_matches(regexp_replace(list_text, '"[^"]*"', '0', 'g'), '{_LAX_JSON}')
+               AND NOT list_contains(outer_types, 'OBJECT')
                AND NOT list_has_any(inner_types, ['OBJECT', 'ARRAY']) AS is_sound
     FROM {_FEED_LINES} WHERE line <> ''
 )

@@ -85,8 +85,9 @@ def test_tick_precision_passes_the_book_through(priced_book):
 
 
 def test_gap_statistics_interpolate_and_prefer_the_smaller_mode(ticks):
-    statistics = audit.gap_statistics(book.book_with_gaps(ticks)).select("gaps", "p25_ms", "p50_ms", "mode_ms", "mode_count")
-    assert_rows(statistics, [(3, 22_500.0, 25_000.0, 20_000.0, 1)])
+    statistics = audit.gap_statistics(audit.count_gaps(book.book_with_gaps(ticks)))
+    chosen = statistics.select("gaps", "p25_ms", "p50_ms", "mode_ms", "mode_count")
+    assert_rows(chosen, [(3, 22_500.0, 25_000.0, 20_000.0, 1)])
 
 
 def test_explicit_times_take_priority_over_a_trailing_span(spark):

@@ -42,27 +42,13 @@ def get_text(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "string")
 
 
-def get_string(document: Column, path: str) -> Column:
-    """The string at `path`; null if something else is there."""
-    return F.when(_type_at(document, path) == "STRING", get_text(document, path))
-
-
-def get_integer(document: Column, path: str) -> Column:
-    """The integer at `path`; null if something else is there."""
-    return F.when(_type_at(document, path) == "BIGINT", F.try_variant_get(document, path, "long"))
-
-
 def get_number(document: Column, path: str, data_type: str = "double") -> Column:
     """The finite number at `path` as `data_type`; null if something else is there or it does not fit."""
     value = F.try_variant_get(document, path, data_type)
-    is_number = _type_at(document, path).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+    is_number = F.schema_of_variant(F.try_variant_get(document, path, "variant")).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, finite(value) if data_type == "double" else value)
 
 
 def is_object(document: Column) -> Column:
     """Whether the document is a JSON object; false for null."""
     return F.try_variant_get(document, "$", "map<string,variant>").isNotNull()
-
-
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.times import bucket_start
 from tickwright.operators import audit
-from tickwright.operators.bars import roll_up, time_bars
+from tickwright.operators.bars import bars_and_gap_counts, roll_up, time_bars
 from tickwright.operators.book import book_with_gaps, merge_bid_ask, with_mid_and_spread
 from tickwright.operators.rows import Symbols, select_symbols, stack, time_range
 from tickwright.reporting import log, warn_of
@@ -31,9 +31,8 @@ class BarFolders:
         """The tables `minute` and `hour` in one folder."""
         return cls(f"{folder}/minute", f"{folder}/hour", file_format, schema)
 
-    def append(self, book: DataFrame, **constants: object) -> None:
-        """Add the bars of a book with `mid` and `spread` that are not stored yet; `constants` become columns."""
-        minutes = checkpoint(time_bars(book, "1m"))
+    def append(self, minutes: DataFrame, **constants: object) -> None:
+        """Add the minute bars, and the hour bars made of them, that are not stored yet; `constants` become columns."""
         hours = roll_up(minutes, "bar_size", {"1h": bucket_start(F.col("ts"), "1h")})
         for bars, store in zip((minutes, hours), self._stores().values()):
             store.append(bars.withColumns({name: F.lit(value) for name, value in constants.items()}))
@@ -48,6 +47,11 @@ class BarFolders:
         return {size: BarStore(folder, self.file_format, self.schema) for size, folder in folders.items()}
 
 
+def minute_bars(ticks: DataFrame, instruments: DataFrame | None) -> DataFrame:
+    """The checkpointed minute bars of one-sided ticks."""
+    return checkpoint(time_bars(with_mid_and_spread(merge_bid_ask(ticks), instruments), "1m"))
+
+
 def build_bars(
     ticks: DataFrame,
     instruments: DataFrame | None,
@@ -64,14 +68,14 @@ def build_bars(
     spark = ticks.sparkSession
     start, end = _month_bounds(month) if month else (None, None)
     book = time_range(book_with_gaps(time_range(select_symbols(ticks, watchlist), end=end)), start=start)
-    book = checkpoint(with_mid_and_spread(book, instruments).select("symbol", "ts", "mid", "spread", "gap_ms"))
+    minutes, gap_counts = bars_and_gap_counts(with_mid_and_spread(book, instruments), "1m")
 
     audit_folder = audit_folder or new_run_folder(spark, "audit")
-    for name, report in {"gaps": audit.gap_statistics(book), "hourly_spread": audit.hourly_spread(book)}.items():
-        report.write.csv(f"{audit_folder}/{name}", header=True)
+    audit.gap_statistics(gap_counts).write.csv(f"{audit_folder}/gaps", header=True)
+    audit.hourly_spread(minutes).write.csv(f"{audit_folder}/hourly_spread", header=True)
     log.info("Gap statistics and spreads by hour are in %s", audit_folder)
 
-    output.append(book)
+    output.append(minutes)
     return output.read(spark)
 
 
@@ -83,7 +87,7 @@ def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, o
     ticks = checkpoint(scan_tick_csv(lines).drop("file_date", "file_hour"))
     sides = ticks.groupBy("symbol").agg(F.count_if(F.col("side") == "BID").alias("bids"), F.count("*").alias("ticks"))
     warn_of(sides.where(F.col("bids").isin(0, F.col("ticks"))), "symbols lack a side and get no bars", "symbol")
-    output.append(with_mid_and_spread(merge_bid_ask(ticks), instruments))
+    output.append(minute_bars(ticks, instruments))
     return output.read(lines.sparkSession)
 
 

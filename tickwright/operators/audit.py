@@ -13,26 +13,26 @@ from tickwright.operators.rows import time_range
 QUARTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75}
 
 
-def gap_statistics(gaps: DataFrame) -> DataFrame:
-    """Per symbol: count, mean, sample deviation, extremes, exact quartiles and mode of `gap_ms`.
+def count_gaps(gaps: DataFrame) -> DataFrame:
+    """The `frequency` of each symbol's `gap_ms`."""
+    return gaps.where(F.col("gap_ms").isNotNull()).groupBy("symbol", "gap_ms").agg(F.count("*").alias("frequency"))
 
-    Gaps are counted by length first. A symbol's different gaps add up to at most its time span, so there are at
-    most sqrt(2 * span / clock step) of them however dense the feed is: 800,000 for ten years of milliseconds.
+
+def gap_statistics(gap_counts: DataFrame) -> DataFrame:
+    """Per symbol: count, mean, sample deviation, extremes, exact quartiles and mode of its counted gaps.
+
+    A symbol's different gaps add up to at most its time span, so the window below sees at most
+    sqrt(2 * span / clock step) rows however dense the feed is: 800,000 for ten years of milliseconds.
     """
     gap, frequency = F.col("gap_ms"), F.col("frequency")
     by_length = Window.partitionBy("symbol").orderBy(gap)
     whole_symbol = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        gaps.where(gap.isNotNull())
-        .groupBy("symbol", "gap_ms")
-        .agg(F.count("*").alias("frequency"))
-        .withColumns(
-            {
-                "last_rank": F.sum(frequency).over(by_length.rowsBetween(Window.unboundedPreceding, 0)),
-                "size": F.sum(frequency).over(whole_symbol),
-                "span_ms": F.sum(gap * frequency).over(whole_symbol),
-            }
-        )
+    ranked = gap_counts.withColumns(
+        {
+            "last_rank": F.sum(frequency).over(by_length.rowsBetween(Window.unboundedPreceding, 0)),
+            "size": F.sum(frequency).over(whole_symbol),
+            "span_ms": F.sum(gap * frequency).over(whole_symbol),
+        }
     )
     mean = F.col("span_ms") / F.col("size")
     return ranked.groupBy("symbol").agg(
@@ -62,10 +62,11 @@ def approximate_gap_quartiles(gaps: DataFrame, accuracy: int = 1_000) -> DataFra
     )
 
 
-def hourly_spread(book: DataFrame) -> DataFrame:
-    """The mean `spread` over book rows per symbol and UTC hour of day, all dates pooled."""
-    return book.groupBy("symbol", F.hour("ts").alias("hour_of_day")).agg(
-        F.avg("spread").alias("mean_spread"), F.count("*").alias("book_rows")
+def hourly_spread(bars: DataFrame) -> DataFrame:
+    """The mean spread over book rows per symbol and UTC hour of day, from bars of an hour or less."""
+    return bars.groupBy("symbol", F.hour("ts").alias("hour_of_day")).agg(
+        (F.sum(F.col("spread") * F.col("volume")) / F.sum("volume")).alias("mean_spread"),
+        F.sum("volume").alias("book_rows"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.market import SESSION_START_HOUR, latest_business_day, session_date, session_shift
 from tickwright.functions.times import CALENDAR_MONTH, SECONDS_PER_UNIT, bucket_start, size_in_seconds, window_start
 from tickwright.operators.rows import fan_out
+from tickwright.workspace import checkpoint
 
 BAR_PRICES = ("open", "high", "low", "close", "spread")
 SESSION_SIZES = {"D": "1d", "W": "1w"}
@@ -37,12 +38,18 @@ def common_size(sizes: Iterable[str]) -> str:
 
 def time_bars(book: DataFrame, size: str) -> DataFrame:
     """One bar per symbol and non-empty bucket. Spread is the mean over book rows, and volume counts them."""
-    return (
-        book.withColumn("bucket", window_start(F.col("ts"), size))
-        .groupBy("symbol", "bucket")
-        .agg(*ohlc("mid", "ts"), F.avg("spread").alias("spread"), F.count("*").alias("volume"))
-        .withColumnRenamed("bucket", "ts")
+    buckets = book.withColumn("bucket", window_start(F.col("ts"), size)).groupBy("symbol", "bucket")
+    return buckets.agg(*_bar_measures()).withColumnRenamed("bucket", "ts")
+
+
+def bars_and_gap_counts(book: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
+    """`time_bars` and the `frequency` of each symbol's `gap_ms`, both checkpointed from one pass over the book."""
+    groups = book.withColumn("bucket", window_start(F.col("ts"), size)).groupingSets(
+        [["symbol", "bucket"], ["symbol", "gap_ms"]], "symbol", "bucket", "gap_ms"
     )
+    both = checkpoint(groups.agg(*_bar_measures()).withColumnRenamed("bucket", "ts"))
+    gap_counts = both.where(F.col("gap_ms").isNotNull()).select("symbol", "gap_ms", F.col("volume").alias("frequency"))
+    return both.where(F.col("ts").isNotNull()).drop("gap_ms"), gap_counts
 
 
 def roll_up(bars: DataFrame, label: str, buckets: Mapping[str, Column], key: str = "symbol") -> DataFrame:
@@ -128,3 +135,7 @@ def fill_empty_bars(bars: DataFrame, size: str, modes: Sequence[str] = FILL_MODE
             F.when(is_real, F.col("volume")).otherwise(0).alias("volume"),
         )
     )
+
+
+def _bar_measures() -> list[Column]:
+    return [*ohlc("mid", "ts"), F.avg("spread").alias("spread"), F.count("*").alias("volume")]

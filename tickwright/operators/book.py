@@ -44,7 +44,7 @@ def merge_bid_ask(ticks: DataFrame, slice_size: str = BOOK_SLICE) -> DataFrame:
 
 def book_with_gaps(ticks: DataFrame, slice_size: str = BOOK_SLICE) -> DataFrame:
     """The book with `gap_ms`, the time since the symbol's previous book row, at no further shuffle."""
-    updates = slices.slice_by_time(book_updates(ticks), slice_size)
+    updates = slices.gather_slices(slices.slice_by_time(book_updates(ticks), slice_size), ["symbol"])
     carried = [*BOOK_VALUES, "ts"]
     closings = slices.closing_values(updates, ["symbol"], ["ts"], carried)
     openings = closings.withColumn(slices.OPENING, slices.opening_values(["symbol"], carried))

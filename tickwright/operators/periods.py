@@ -16,6 +16,9 @@ TIMEFRAMES = ("D", "W", "M")
 
 _PERIOD_ENDS = {"D": lambda day: day, "W": week_end, "M": F.last_day}
 
+# A near period is found faster by probing each row that it could be on than by a range frame.
+_MOST_ROWS_TO_PROBE = 3
+
 
 def period_end(day: Column, timeframe: str) -> Column:
     """The last calendar day of the period that holds `day`."""
@@ -58,8 +61,14 @@ def shifted(column: str, periods: int) -> Column:
     """Over `period_closes`: the symbol's value that many periods later (earlier if negative); null in a hole."""
     if periods == 0:
         return F.col(column)
-    that_period = Window.partitionBy("symbol", "timeframe").orderBy("period_no").rangeBetween(periods, periods)
-    return F.first(column).over(that_period)
+    window = Window.partitionBy("symbol", "timeframe").orderBy("period_no")
+    if abs(periods) > _MOST_ROWS_TO_PROBE:
+        return F.first(column).over(window.rangeBetween(periods, periods))
+    wanted = F.col("period_no") + periods
+    offsets = range(periods, 0, -1 if periods > 0 else 1)
+    return F.coalesce(
+        *[F.when(F.lead("period_no", rows).over(window) == wanted, F.lead(column, rows).over(window)) for rows in offsets]
+    )
 
 
 def _period_no(end: Column, timeframe: str) -> Column:

@@ -32,8 +32,13 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    """The window over one slice of one group."""
-    return Window.partitionBy(*keys, SLICE).orderBy(*order)
+    """The window over one slice of one group. The slice leads, as Spark sorts fastest on a varied first column."""
+    return Window.partitionBy(SLICE, *keys).orderBy(*order)
+
+
+def gather_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by slice up front, so that the window and the summary read the same shuffle and need no other."""
+    return rows.repartition(SLICE, *keys)
 
 
 def closing_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -56,13 +61,14 @@ def fill_from_openings(
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
-        .join(openings.select(*keys, SLICE, OPENING), [*keys, SLICE], "left")
+        .join(openings.select(*keys, SLICE, OPENING), [SLICE, *keys], "left")
         .withColumns({name: F.coalesce(name, f"{OPENING}.{name}") for name in columns})
     )
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace each null in sliced rows by the group's last earlier value, however old it is."""
+    rows = gather_slices(rows, keys)
     openings = closing_values(rows, keys, order, columns).withColumn(OPENING, opening_values(keys, columns))
     return fill_from_openings(rows, openings, keys, order, columns).drop(OPENING, SLICE)
 
@@ -77,7 +83,7 @@ def running_total(
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn(name, F.sum(weight).over(so_far))
-        .join(offsets, [*keys, SLICE], "left")
+        .join(offsets, [SLICE, *keys], "left")
         .withColumn(name, F.col(name) + F.col("weight_before"))
         .drop("weight_before", SLICE)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.market import SESSION_START_HOUR, is_market_open
 from tickwright.functions.numbers import nan_to_null
-from tickwright.jobs.bars import BarFolders, build_bars
+from tickwright.jobs.bars import BarFolders, build_bars, minute_bars
 from tickwright.operators import audit, bars, book, catalogue
 from tickwright.operators.rows import select_columns, select_symbols, time_range
 from tickwright.plans.defaults import FIRST_TICK_DAY, LAST_TICK_DAY, WATCHLIST
@@ -44,7 +44,7 @@ def append_bars(
     output = BarFolders.below(folder or new_run_folder(spark, "bars"), schema=f"{BAR_SCHEMA}, run_no int")
     for run_no, fetched_by in enumerate([first_run_at, None], start=1):
         fetched = time_range(ticks, end=fetched_by, column="fetched_at")
-        output.append(book.with_mid_and_spread(book.merge_bid_ask(fetched), instruments), run_no=run_no)
+        output.append(minute_bars(fetched, instruments), run_no=run_no)
     return output.read(spark)
 
 
@@ -99,7 +99,7 @@ def tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of each symbol's gaps between book updates, and its commonest gap."""
-    return audit.gap_statistics(tick_gaps(spark, data_dir))
+    return audit.gap_statistics(audit.count_gaps(tick_gaps(spark, data_dir)))
 
 
 def approx_tick_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def approx_tick_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean spread by UTC hour of day, to find the costly hours."""
-    return audit.hourly_spread(book.with_mid_and_spread(merge_bid_ask(spark, data_dir)))
+    return audit.hourly_spread(bars.time_bars(book.with_mid_and_spread(merge_bid_ask(spark, data_dir)), "1h"))
 
 
 def missing_tick_hours(

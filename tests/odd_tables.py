@@ -106,7 +106,8 @@ def _ticks(dice: random.Random) -> list[tuple]:
         for month, day, hour in [(5, 28, 22), (5, 28, 23), (5, 30, 21), (5, 30, 22), (6, 1, 0), (6, 15, 0), (6, 22, 0)]
     ]
     starts = dict.fromkeys(["EURUSD", "USDJPY", "eurusd", "€UR USD", "XAUUSD", ""], edges)
-    starts |= {"EPOCH": [dt.datetime(1970, 1, 1)], "CLOCK CHANGE": [dt.datetime(2021, 3, 14, hour) for hour in (2, 3, 7)]}
+    starts["EPOCH"] = [dt.datetime(1970, 1, 1)]
+    starts["CLOCK CHANGE"] = [dt.datetime(2021, 3, 14, hour) for hour in (2, 3, 7)]
     rows = [("ONE SIDE", "BID", edges[0], 1.0, 1.0, edges[0])]
     for symbol, moments in starts.items():
         for _ in range(200):
@@ -122,7 +123,7 @@ def _damaged(dice: random.Random, fields: list[str]) -> str | None:
     numbers = ["5.", "-.5", "+5e3", "1e999", "NaN", "n/a", "", " 5", "5d", "0x1p3", "٥", "-", ".", "-0"]
     line, position = ",".join(fields), dice.randrange(len(fields))
     replaced = ",".join([*fields[:position], dice.choice(numbers), *fields[position + 1 :]])
-    damage = [None, "", " \r", "ééééé", f"{line}\r", f"\v\t{line} \f", f"{line} ", f"{line} ", f"{line},1"]
+    damage = [None, "", " \r", "ééééé", f"{line}\r", f"\v\t{line} \f", f"{line}\u00a0", f"{line}\u2028", f"{line},1"]
     return dice.choice([*damage, line[: dice.randrange(len(line))], line[1:], *[replaced] * 6, *[line] * 20])
 
 
@@ -137,7 +138,8 @@ def _tick_lines(dice: random.Random) -> list[tuple]:
             lines.append((dice.choice([*[log] * 12, f"{log}.tmp", f"X{log}", f"{log}\n"]), _damaged(dice, fields)))
         for _ in range(dice.choice([0, 10])):
             minute, fraction = dice.choice(["00", "01", "59", "60"]), dice.choice(["", "", ".178000", ".178"])
-            fields = [f"{day} {dice.choice([hour, 2]):02d}:{minute}:02{fraction}+00:00", f"1.1{dice.randrange(99)}", "1.0"]
+            time = f"{day} {dice.choice([hour, 2]):02d}:{minute}:02{fraction}+00:00"
+            fields = [time, f"1.1{dice.randrange(99)}", "1.0"]
             lines += [(csv, _damaged(dice, fields)), (csv, ",ask,size")]
     return lines
 
@@ -147,7 +149,8 @@ def _feed_lines(dice: random.Random) -> list[tuple]:
         return str(dice.randint(-9, 9) / 4)
 
     lists = ["[1.5,2]", "[]", " [ 1 , -2e-1 ]", "[1,]", "[null]", "[.5]", "[01]", "[NaN]", "[[1]]", '["1"]', "[1]x"]
-    nested = ["[['a',2],['b,]',3]]", "[[],[1]]", "[1,[true,null]]", "[[[1]]]", "[{}]", "x[1]", "[1],[2]", "]1[", "['\\n']"]
+    nested = ["[['a',2],['b,]',3]]", "[[],[1]]", "[1,[true,null]]", "['\\n']"]
+    nested += ["[[[1]]]", "[{}]", "x[1]", "[1],[2]", "]1["]
     layouts = {
         "AVG_LEVERAGE": lambda: [dice.choice(["3", "007", "1234567890"]), dice.choice(lists)],
         "ORDER_DIVERGENCE": lambda: [dice.choice(["EURUSD", "eurusd", " ", "", "é"]), number(), number(), number()],
@@ -184,7 +187,8 @@ def _products(dice: random.Random) -> list[tuple]:
 
 
 def _daily_quotes(dice: random.Random) -> list[tuple]:
-    rows = [("ONE DAY", dt.date(2021, 6, 1), 100.0), ("OLD", dt.date(2013, 12, 31), 1.0), ("OLD", dt.date(2014, 1, 31), 2.0)]
+    rows = [("ONE DAY", dt.date(2021, 6, 1), 100.0)]
+    rows += [("OLD", dt.date(2013, 12, 31), 1.0), ("OLD", dt.date(2014, 1, 31), 2.0)]
     for index, symbol in enumerate(PRODUCTS):
         quote, steps = (1.0, [-0.125, 0, 0.125]) if index == 4 else (100.0, [-1, -0.5, 0, 0.5, 1, 1, 1])
         for day in _days(400 if index < 12 else dice.randint(110, 130))[: dice.choice([None, None, None, -20])]:
@@ -197,17 +201,18 @@ def _daily_quotes(dice: random.Random) -> list[tuple]:
 
 def _scores(dice: random.Random) -> list[tuple]:
     closes = [dt.datetime(2020, 11, 30, 21), dt.datetime(2021, 4, 30, 21), dt.datetime(2021, 6, 22)]
-    rows = [
-        (symbol, dice.choice(closes), *(_sometimes_odd(dice, float(dice.randint(5, 10))) for _ in range(14)), None, None)
-        for symbol in PRODUCTS * 3
-    ]
+    rows = []
+    for symbol in PRODUCTS * 3:
+        close, scores = dice.choice(closes), [_sometimes_odd(dice, float(dice.randint(5, 10))) for _ in range(14)]
+        rows.append((symbol, close, *scores, None, None))
     return _with_seq(dice, rows)
 
 
 def _payloads(dice: random.Random) -> list[tuple]:
     def quotes() -> list:
         ages = dice.choices([-1, 0, 1, 2, 30, 749, 750, 1250, 1251], k=dice.randint(0, 5))
-        pairs = [[FETCH_DAY_MS - age * DAY_MS + dice.choice([0, 1]), dice.choice([None, 7, 1e-7, -2.5])] for age in ages]
+        values = [None, 7, 1e-7, -2.5]
+        pairs = [[FETCH_DAY_MS - age * DAY_MS + dice.choice([0, 1]), dice.choice(values)] for age in ages]
         return pairs + dice.choice([*[[]] * 14, [[1.5, 1]], [[1, "1"]], [[1]], [[1, 2, 3]], [None], [[None, 1]]])
 
     def scores() -> list:
@@ -221,7 +226,8 @@ def _payloads(dice: random.Random) -> list[tuple]:
         return {"candles": dice.choice([dice.choices(entries, k=3), dice.choices(entries, k=3), [], None, {}])}
 
     def page() -> dict:
-        entries = [{"productName": dice.choice(PRODUCTS), "status": "ACTIVE", "migrationDate": -1}, {"status": None}, None]
+        listed = {"productName": dice.choice(PRODUCTS), "status": "ACTIVE", "migrationDate": -1}
+        entries = [listed, {"status": None}, None]
         return {"content": dice.choice([dice.choices(entries, k=3), dice.choices(entries, k=3), [], "[]"])}
 
     def order() -> dict:

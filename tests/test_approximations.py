@@ -3,8 +3,10 @@
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import connect
+from tickwright.operators.catalogue import monthly_product_counts
 from tickwright.plans import feeds, feeds_sql, quotes, ticks, ticks_sql
 
 
@@ -47,3 +49,10 @@ def test_product_counts(spark, data_dir):
     sql = "SELECT last_day(quote_date), count(*), count(DISTINCT symbol) FROM daily_quotes GROUP BY 1 ORDER BY 1"
     expected = [(month, rows, pytest.approx(n, rel=0.05)) for month, rows, n in connect(data_dir).sql(sql).fetchall()]
     assert [tuple(row) for row in sorted(quotes.approx_product_counts(spark, data_dir).collect())] == expected
+
+
+def test_repeats_and_order_do_not_change_a_large_product_count(spark):
+    day = F.lit("2021-06-01").cast("date").alias("quote_date")
+    rows = spark.range(100_000, numPartitions=1).select(F.col("id").cast("string").alias("symbol"), day)
+    once, twice = (monthly_product_counts(each).first() for each in (rows, rows.union(rows).repartition(7)))
+    assert once.approx_products == twice.approx_products == pytest.approx(100_000, rel=0.05)

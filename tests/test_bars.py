@@ -35,7 +35,8 @@ def priced_book(ticks):
 
 
 def test_minute_bars_start_once_both_sides_have_ticked(priced_book):
-    assert_rows(bars.time_bars(priced_book, "1m").drop("symbol"), [(at("00:00"), *FIRST_BAR, 3), (at("00:02"), *LAST_BAR, 1)])
+    minutes = bars.time_bars(priced_book, "1m").drop("symbol")
+    assert_rows(minutes, [(at("00:00"), *FIRST_BAR, 3), (at("00:02"), *LAST_BAR, 1)])
 
 
 def test_an_empty_bucket_is_kept_filled_or_dropped(priced_book):
@@ -59,7 +60,8 @@ def test_the_book_does_not_depend_on_the_slice_size(spark, odd_dir):
 
 def test_a_time_range_starts_from_the_state_before_it(ticks):
     rows = book.book_between(ticks, "2021-06-01 00:00:50", "2021-06-01 00:02:10")
-    assert_rows(select_columns(rows, ["ts"], ["bid_price", "unknown", "ask_price"]), [(at("00:00:50"), 1.0997, None, 1.1003)])
+    chosen = select_columns(rows, ["ts"], ["bid_price", "unknown", "ask_price"])
+    assert_rows(chosen, [(at("00:00:50"), 1.0997, None, 1.1003)])
     assert select_columns(rows, ["ts"], []).columns == rows.columns
 
 
@@ -75,7 +77,8 @@ def test_a_time_range_starts_from_the_state_before_it(ticks):
 )
 def test_sessions_start_in_the_evening_and_fold_into_business_days(spark, precision, expected):
     times = ["2021-05-28 22:30", "2021-05-30 21:59", "2021-05-30 22:00", "2021-06-01 21:59"]
-    rows = small_table(spark, "symbol string, ts timestamp_ntz, mid double, spread double", [("A", at(t), 1, 0) for t in times])
+    schema = "symbol string, ts timestamp_ntz, mid double, spread double"
+    rows = small_table(spark, schema, [("A", at(time), 1, 0) for time in times])
     resampled = bars.resample(rows, precision, holidays=[dt.date(2021, 5, 31)])
     assert_rows(resampled.select("ts", "volume"), [(at(start), volume) for start, volume in expected.items()])
 

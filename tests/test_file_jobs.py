@@ -29,7 +29,8 @@ def test_lines_keep_their_order_and_their_path_below_an_awkward_root(spark, tmp_
 
 
 def test_logs_may_have_another_delimiter_and_extension(spark, tmp_path):
-    root = write_files(tmp_path, {"X/X_ASK_2021-06-01_02.txt": ["short", TICK.replace(",", "|"), TICK], BID_LOG: [TICK]})
+    lines = ["short", TICK.replace(",", "|"), TICK]
+    root = write_files(tmp_path, {"X/X_ASK_2021-06-01_02.txt": lines, BID_LOG: [TICK]})
     ticks = files.read_tick_log_files(spark, root, hour=2, delimiter="|", extension=".txt")
     assert_rows(ticks.select("line_no", "is_valid", "price"), [(2, True, 1.5), (3, False, None)])
 
@@ -49,7 +50,11 @@ def test_a_request_without_files_is_reported(spark, caplog):
 
 def test_ingest_skips_closed_stored_and_loaded_hours(spark, tmp_path, caplog):
     raw, store = tmp_path / "raw", str(tmp_path / "store")
-    skipped = ["EURUSD/EURUSD_BID_2021-06-05_12.log.gz", "EURUSD/EURUSD_BID_2021-06-02_03.log.gz", "X/X_BID_2021-06-01_00.log.gz"]
+    skipped = [
+        "EURUSD/EURUSD_BID_2021-06-05_12.log.gz",
+        "EURUSD/EURUSD_BID_2021-06-02_03.log.gz",
+        "X/X_BID_2021-06-01_00.log.gz",
+    ]
     stored_hour = ["EURUSD/EURUSD-BID-2021-06-02-3.csv", "EURUSD/EURUSD-ASK-2021-06-02-3.csv"]
     write_files(raw, {BID_LOG: [TICK, "cut", TICK], **dict.fromkeys(skipped + stored_hour, [TICK])})
 
@@ -99,8 +104,12 @@ def test_csv_ticks_become_csv_bars_once(spark, tmp_path, caplog):
 
 
 def test_the_archive_is_read_by_suffix_and_month_past_a_damaged_file(spark, tmp_path):
-    names = ["A/quotes/2021-05/A.4.1_2021-05-03", "A/quotes/2021-06/A.4.1_2021-06-01", "A/quotes/2021-06/A.4.12_2021-06-01"]
-    root = write_files(tmp_path, {f"{name}.csv.gz": ["timestamp,quote", f"1622505600000,{n}"] for n, name in enumerate(names)})
+    contents = {
+        "A/quotes/2021-05/A.4.1_2021-05-03.csv.gz": ["timestamp,quote", "1620000000000,0"],
+        "A/quotes/2021-06/A.4.1_2021-06-01.csv.gz": ["timestamp,quote", "1622505600000,1"],
+        "A/quotes/2021-06/A.4.12_2021-06-01.csv.gz": ["timestamp,quote", "1622505600000,2"],
+    }
+    root = write_files(tmp_path, contents)
     (tmp_path / "A/quotes/2021-06/A.4.1_2021-06-02.csv.gz").write_bytes(b"not gzip")
     assert_rows(files.read_quote_archive_files(spark, root).select("quote"), [(0.0,), (1.0,)])
     june = files.read_quote_archive_files(spark, root, year=2021, month=6, ticker="a")
@@ -128,7 +137,12 @@ def test_feeds_become_typed_tables_whatever_the_case_of_the_arguments(spark, tmp
 def test_a_list_of_any_length_stays_one_field(spark):
     long_list = f"[{','.join(['1.25'] * 100_000)}]"
     lines = lines_of(spark, {"A/FEED": ["1,[['a',2],['b',3]],x", "1,,2", "1,x[2]", long_list]})
-    expected = [(1, ["1", '[["a",2],["b",3]]', "x"], 4), (2, ["1", "", "2"], None), (3, None, None), (4, [long_list], 100_000)]
+    expected = [
+        (1, ["1", '[["a",2],["b",3]]', "x"], 4),
+        (2, ["1", "", "2"], None),
+        (3, None, None),
+        (4, [long_list], 100_000),
+    ]
     assert_rows(split_nested_records(lines).drop("file_path"), expected)
 
 

@@ -36,7 +36,8 @@ def exponent(quotes, estimator):
     levels, points = np.log(quotes), []
     for size in hurst.chunk_sizes(len(levels)):
         with np.errstate(all="ignore"):
-            ratios = [rescaled_range(levels[end - size : end], *estimator) for end in range(size, len(levels) + 1, size)]
+            chunks = levels[: len(levels) // size * size].reshape(-1, size)
+            ratios = [rescaled_range(chunk, *estimator) for chunk in chunks]
         if usable := [ratio for ratio in ratios if 0 < ratio < np.inf]:
             points.append((np.log(size), np.log(np.mean(usable))))
     return float(np.polyfit(*zip(*points), 1)[0]) if len(points) >= 2 else None
@@ -50,9 +51,14 @@ def test_chunk_sizes_step_by_a_quarter_decade():
 
 @pytest.mark.parametrize("window", [101, 40])
 def test_every_rolling_variant_matches_a_direct_computation(spark, window):
-    estimators = {f"{kind}_{simple}": Estimator(kind, simple) for kind, simple in product(hurst.SERIES_KINDS, [True, False])}
+    variants = [Estimator(*options) for options in product(hurst.SERIES_KINDS, [True, False])]
+    estimators = {f"hurst_{number}": variant for number, variant in enumerate(variants)}
+
+    def exponents(quotes, day):
+        return [exponent(quotes[day - window : day - 1], variant) if day >= window else None for variant in variants]
+
     expected = [
-        (symbol, weekday(day), *(exponent(quotes[day - window : day - 1], e) if day >= window else None for e in estimators.values()))
+        (symbol, weekday(day), *exponents(quotes, day))
         for symbol, quotes in SERIES.items()
         for day in range(len(quotes))
     ]
@@ -60,7 +66,8 @@ def test_every_rolling_variant_matches_a_direct_computation(spark, window):
 
 
 def test_the_whole_history_exponent_matches_a_direct_computation(spark):
-    expected = [(name, len(quotes), exponent(quotes, Estimator())) for name, quotes in SERIES.items() if len(quotes) >= 100]
+    long_series = {symbol: quotes for symbol, quotes in SERIES.items() if len(quotes) >= 100}
+    expected = [(symbol, len(quotes), exponent(quotes, Estimator())) for symbol, quotes in long_series.items()]
     assert_rows(hurst.whole_history_hurst(quotes_of(spark, SERIES)).drop("regime"), expected)
 
 

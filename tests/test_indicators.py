@@ -19,11 +19,11 @@ BARS = "symbol string, ts timestamp_ntz, open double, high double, low double, c
 
 
 def random_bars(symbol, length, seed):
-    dice, closes = np.random.default_rng(seed), random_walk(length + 1, seed)
-    return [
-        (symbol, at("00:00") + dt.timedelta(hours=n), a, max(a, b) + dice.random(), min(a, b) - dice.random(), b, 1 + n % 7)
-        for n, (a, b) in enumerate(zip(closes, closes[1:]))
-    ]
+    dice, rows = np.random.default_rng(seed), []
+    for hour, (first, last) in enumerate(pairwise(random_walk(length + 1, seed))):
+        high, low = max(first, last) + dice.random(), min(first, last) - dice.random()
+        rows.append((symbol, at("00:00") + dt.timedelta(hours=hour), first, high, low, last, 1 + hour % 7))
+    return rows
 
 
 def ema(values, period, alpha=None):
@@ -83,40 +83,68 @@ def textbook(bars):
     inflow, outflow = (flow.where(sign * typical.diff() > 0, 0).iloc[1:].rolling(14).sum() for sign in (1, -1))
     mean_deviation = typical.rolling(14).apply(lambda window: np.abs(window - window.mean()).mean(), raw=True)
     columns = {
-        **{"sma_20": mean, "ma_20": mean, "wma_20": weighted_mean(close, range(1, 21))},
+        "sma_20": mean,
+        "ma_20": mean,
+        "wma_20": weighted_mean(close, range(1, 21)),
         "trima_20": weighted_mean(close, [*range(1, 11), *range(10, 0, -1)]),
-        **{f"bbands_20_2_{band}": mean + k * deviation for band, k in (("upper", 2), ("middle", 0), ("lower", -2))},
+        "bbands_20_2_upper": mean + 2 * deviation,
+        "bbands_20_2_middle": mean,
+        "bbands_20_2_lower": mean - 2 * deviation,
         "midpoint_14": (close.rolling(14).max() + close.rolling(14).min()) / 2,
         "midprice_14": (high.rolling(14).max() + low.rolling(14).min()) / 2,
-        **{"mom_10": close.diff(10), "rocp_10": close.pct_change(10), "roc_10": 100 * close.pct_change(10)},
-        **{"rocr_10": close / close.shift(10), "rocr100_10": 100 * close / close.shift(10)},
-        **{"stochf_5_3_k": fast, "stochf_5_3_d": fast.rolling(3).mean(), "stoch_5_3_3_k": fast.rolling(3).mean()},
-        **{"stoch_5_3_3_d": weighted_mean(fast, [1, 2, 3, 2, 1]), "willr_14": stochastic(close, high, low, 14) - 100},
-        **{"aroon_14_up": aroon_up, "aroon_14_down": aroon_down, "aroonosc_14": aroon_up - aroon_down},
+        "mom_10": close.diff(10),
+        "rocp_10": close.pct_change(10),
+        "roc_10": 100 * close.pct_change(10),
+        "rocr_10": close / close.shift(10),
+        "rocr100_10": 100 * close / close.shift(10),
+        "stochf_5_3_k": fast,
+        "stochf_5_3_d": fast.rolling(3).mean(),
+        "stoch_5_3_3_k": fast.rolling(3).mean(),
+        "stoch_5_3_3_d": weighted_mean(fast, [1, 2, 3, 2, 1]),
+        "willr_14": stochastic(close, high, low, 14) - 100,
+        "aroon_14_up": aroon_up,
+        "aroon_14_down": aroon_down,
+        "aroonosc_14": aroon_up - aroon_down,
         "cci_14": (typical - typical.rolling(14).mean()) / (0.015 * mean_deviation),
         "ultosc_7_14_28": 100 * (4 * pressure[0] + 2 * pressure[1] + pressure[2]) / 7,
-        **{"mfi_14": 100 - 100 / (1 + inflow / outflow), "bop": (close - bars.open) / (high - low)},
-        **{"ema_20": e20[1], "dema_20": 2 * e20[1] - e20[2], "tema_20": 3 * e20[1] - 3 * e20[2] + e20[3]},
+        "mfi_14": 100 - 100 / (1 + inflow / outflow),
+        "bop": (close - bars.open) / (high - low),
+        "ema_20": e20[1],
+        "dema_20": 2 * e20[1] - e20[2],
+        "tema_20": 3 * e20[1] - 3 * e20[2] + e20[3],
         "t3_5_0p7": -0.343 * e5[6] + 2.499 * e5[5] - 6.069 * e5[4] + 4.913 * e5[3],
-        **{"kama_30_2_30": kama(close), "trix_30": 100 * (e30[3] / e30[3].shift() - 1)},
-        **{"apo_12_26": line, "ppo_12_26": 100 * line / ema(close, 26), "macd_12_26_9_line": line},
-        **{"macd_12_26_9_signal": ema(line, 9), "macd_12_26_9_histogram": line - ema(line, 9)},
-        **{"rsi_14": rsi, "cmo_14": 100 * (gain - loss) / (gain + loss), "atr_14": atr},
+        "kama_30_2_30": kama(close),
+        "trix_30": 100 * (e30[3] / e30[3].shift() - 1),
+        "apo_12_26": line,
+        "ppo_12_26": 100 * line / ema(close, 26),
+        "macd_12_26_9_line": line,
+        "macd_12_26_9_signal": ema(line, 9),
+        "macd_12_26_9_histogram": line - ema(line, 9),
+        "rsi_14": rsi,
+        "cmo_14": 100 * (gain - loss) / (gain + loss),
+        "atr_14": atr,
         "stochrsi_14_5_3_k": stochastic(rsi, rsi, rsi, 5),
         "stochrsi_14_5_3_d": stochastic(rsi, rsi, rsi, 5).rolling(3).mean(),
-        **{"plus_dm_14": 14 * up, "minus_dm_14": 14 * down, "plus_di_14": 100 * up / atr, "minus_di_14": 100 * down / atr},
-        **{"dx_14": dx, "adx_14": adx, "adxr_14": (adx + adx.shift(13)) / 2},
+        "plus_dm_14": 14 * up,
+        "minus_dm_14": 14 * down,
+        "plus_di_14": 100 * up / atr,
+        "minus_di_14": 100 * down / atr,
+        "dx_14": dx,
+        "adx_14": adx,
+        "adxr_14": (adx + adx.shift(13)) / 2,
         "sar_0p02_0p2": parabolic_stop(bars),
     }
     return bars.assign(**columns)
 
 
 def test_the_whole_menu_matches_textbook_formulas(spark):
-    bars = small_table(spark, BARS, random_bars("LONG", 200, 1) + random_bars("ONE", 1, 2) + random_bars("SHORT", 25, 3))
+    rows = random_bars("LONG", 200, 1) + random_bars("ONE", 1, 2) + random_bars("SHORT", 25, 3)
+    bars = small_table(spark, BARS, rows)
     found = menu.add_indicators(bars, ["symbol"], "ts", menu.parse_request(menu.available(bars.columns)))
     series = (rows.reset_index(drop=True) for _, rows in bars.toPandas().groupby("symbol"))
     expected = pd.concat(map(textbook, series), ignore_index=True)
-    pd.testing.assert_frame_equal(found.orderBy("symbol", "ts").toPandas(), expected, check_like=True, rtol=0, atol=1e-8)
+    actual = found.orderBy("symbol", "ts").toPandas()
+    pd.testing.assert_frame_equal(actual, expected, check_like=True, rtol=0, atol=1e-8)
 
 
 def test_segments_leave_no_trace_even_after_a_long_flat_run(spark):

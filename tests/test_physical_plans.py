@@ -33,7 +33,7 @@ def test_the_large_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, qu
 
 def test_the_book_is_windowed_by_slice_after_a_partial_aggregate(spark, odd_dir):
     plan = final_plan(ticks.merge_bid_ask(spark, odd_dir))
-    assert re.search(r"hashpartitioning\(symbol#\d+, slice#\d+", plan)
+    assert re.search(r"hashpartitioning\(slice#\d+, symbol#\d+", plan)
     assert "partial_max_by" in plan
     assert "fetched_at" not in plan
 
@@ -43,7 +43,8 @@ def test_picks_are_cut_to_size_before_the_shuffle_by_period(spark, odd_dir):
 
 
 def test_holders_of_a_product_are_joined_by_salt(spark, odd_dir):
-    assert re.search(r"hashpartitioning\(symbol#\d+, symbol_salt#", final_plan(portfolios.portfolio_curve(spark, odd_dir)))
+    plan = final_plan(portfolios.portfolio_curve(spark, odd_dir))
+    assert re.search(r"hashpartitioning\(symbol#\d+, symbol_salt#", plan)
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,13 @@ def test_products_that_share_a_ticker_get_columns_of_their_own():
 
 @pytest.mark.parametrize(
     ("second_day", "picked"),
-    [([103, 102, 101], "AB"), ([101, 102, 103], "CB"), ([102, 102, 102], "AB"), ([103, 100, 99], ""), ([103, None, None], "")],
+    [
+        ([103, 102, 101], "AB"),
+        ([101, 102, 103], "CB"),
+        ([102, 102, 102], "AB"),
+        ([103, 100, 99], ""),
+        ([103, None, None], ""),
+    ],
 )
 def test_picks_are_all_or_nothing_and_ties_go_to_the_lower_symbol(spark, second_day, picked):
     quotes = quotes_of(spark, {symbol: [100, quote, 50] for symbol, quote in zip("ABC", second_day)})

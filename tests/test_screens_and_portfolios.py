@@ -32,7 +32,8 @@ def test_a_screen_needs_every_rule_and_its_bounds_are_inclusive(spark):
 
 def test_pages_follow_the_chosen_metric_and_direction(spark):
     members = small_table(spark, "screen string, symbol string", [("all", symbol) for symbol in "ABCDE"])
-    metrics = small_table(spark, METRICS, [(symbol, "var", "actual", value) for symbol, value in zip("BCDE", [3, 1, 1, 2])])
+    values = {"B": 3, "C": 1, "D": 1, "E": 2}
+    metrics = small_table(spark, METRICS, [(symbol, "var", "actual", value) for symbol, value in values.items()])
     ranked = screening.rank_members(members, metrics, "var", "actual", descending=False, page_size=2)
     assert_rows(screening.select_pages(ranked, 1, onwards=False).select("place", "symbol"), [(3, "E"), (4, "B")])
     assert_rows(screening.select_pages(ranked, 1).select("place", "symbol"), [(3, "E"), (4, "B"), (5, "A")])
@@ -43,7 +44,8 @@ def test_a_portfolio_averages_the_members_that_moved(spark):
     members = small_table(spark, "basket int, symbol string", [(1, "A"), (1, "B"), (1, "UNQUOTED")])
     expected = [(1, weekday(day), 0.1, total) for day, total in enumerate([0.1, 0.1, 0.21, 0.331])]
     assert_rows(portfolio.portfolio_curves(members, quotes, "basket"), expected)
-    assert_rows(portfolio.common_date_curves(members, quotes, "basket"), [(1, weekday(day), 0.1, 0.1) for day in (1, 2)])
+    on_common_dates = portfolio.common_date_curves(members, quotes, "basket")
+    assert_rows(on_common_dates, [(1, weekday(1), 0.1, 0.1), (1, weekday(2), 0.1, 0.1)])
 
 
 def greedy_basket(series, size):
@@ -76,7 +78,8 @@ def test_the_shortlist_never_changes_the_uncorrelated_basket(spark, products, si
 
 @pytest.fixture
 def records(spark):
-    versions = [(1, "open", "A"), (2, "open", "A"), (2, "closed", "A"), (3, "open", "B"), (4, "open", "A"), (5, "OPEN", "A")]
+    versions = [(1, "open", "A"), (2, "open", "A"), (2, "closed", "A"), (3, "open", "B"), (4, "open", "A")]
+    versions.append((5, "OPEN", "A"))
     rows = [(seq, 7, "trade", number, symbol, status, None) for seq, (number, status, symbol) in enumerate(versions)]
     return small_table(spark, SCHEMAS["account_records"], [*rows, (9, 8, "position", 6, "A", None, None)])
 
@@ -92,7 +95,8 @@ def records(spark):
     ],
 )
 def test_records_are_selected_by_their_newest_version(records, conditions, record_ids):
-    assert_rows(accounts.select_records(records, **conditions).select("record_id"), [(number,) for number in record_ids])
+    chosen = accounts.select_records(records, **conditions)
+    assert sorted(row.record_id for row in chosen.collect()) == record_ids
 
 
 def test_a_status_that_the_kind_lacks_is_refused(records):

@@ -31,7 +31,7 @@ def payloads_of(spark, rows):
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    (location,) = workspace.checkpoint(spark.range(1, numPartitions=1)).inputFiles()
+    (location,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in location
 
 
@@ -92,7 +92,11 @@ def test_a_saved_catalogue_is_reused_and_failed_pages_are_reported(spark, tmp_pa
         return json.dumps({"content": [{"productName": name}]})
 
     snapshots.save_catalogue_snapshots(payloads_of(spark, [(1, "2021-06-21", "catalogue", page("OLD"))]), str(tmp_path))
-    later = [(2, "2021-06-21", "catalogue", page("X")), (3, "2021-06-22", "catalogue", page("NEW")), (4, "2021-06-22", "catalogue", "{")]
+    later = [
+        (2, "2021-06-21", "catalogue", page("IGNORED")),
+        (3, "2021-06-22", "catalogue", page("NEW")),
+        (4, "2021-06-22", "catalogue", "{"),
+    ]
     saved = snapshots.save_catalogue_snapshots(payloads_of(spark, later), str(tmp_path))
     assert_rows(saved.select("snapshot_date", "symbol"), [(MONDAY, "OLD"), (TUESDAY, "NEW")])
     assert "1 catalogue payloads are unusable (payload_id from 4 to 4)" in caplog.text
@@ -126,6 +130,7 @@ def test_the_bar_job_limits_itself_to_a_month_audits_and_adds_nothing_twice(spar
     ticks = ticks_of(spark, [("2021-05-31", "ASK", 3.0), *[(time, "BID", 1.0) for time in times]])
     for run in ("first", "second"):
         stored = build_bars(ticks, None, ["EURUSD"], BarFolders.below(str(tmp_path)), "2021-06", f"{tmp_path}/{run}")
-        assert_rows(stored.select("bar_size", "ts", "close", "volume"), [(size, at("10:00"), 2.0, 2) for size in ("1h", "1m")])
+        expected = [("1h", at("10:00"), 2.0, 2), ("1m", at("10:00"), 2.0, 2)]
+        assert_rows(stored.select("bar_size", "ts", "close", "volume"), expected)
     assert_rows(spark.read.csv(f"{tmp_path}/first/gaps", header=True).select("gaps", "mode_ms"), [("1", "2000.0")])
     assert_rows(spark.read.csv(f"{tmp_path}/first/hourly_spread", header=True), [("EURUSD", "10", "2.0", "2")])

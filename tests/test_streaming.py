@@ -66,7 +66,8 @@ def test_a_finished_quote_bar_is_written_once(spark, tmp_path):
 
     first, folder = message(1, "10:00:30"), str(tmp_path / "job")
     for batch in ([first, message(2, "10:10:59")], [message(3, "10:11:00")], [first, message(4, "10:21:00")]):
-        small_table(spark, SCHEMAS["quote_messages"], batch).write.parquet(f"{tmp_path}/quote_messages.parquet", "append")
+        messages = small_table(spark, SCHEMAS["quote_messages"], batch)
+        messages.write.parquet(f"{tmp_path}/quote_messages.parquet", "append")
         bars = live.stream_quote_bars(spark, str(tmp_path), folder)
     assert bars.count() == 4
     written = spark.read.parquet(f"{quote_bars.finished_bars(folder).folder}/*")

@@ -112,7 +112,8 @@ def _exponents(levels: np.ndarray, estimator: Estimator, window: int) -> np.ndar
     sizes, log_means = chunk_sizes(window - 1), []
     for size in sizes:
         rescaled = _rescaled_ranges(levels, size, estimator)
-        log_means.append(np.log(_mean_of_known([lagged(rescaled, rows) for rows in range(window + 1 - size, 1, -size)])))
+        chunks = [lagged(rescaled, rows_back) for rows_back in range(window + 1 - size, 1, -size)]
+        log_means.append(np.log(_mean_of_known(chunks)))
     log_sizes = np.where(np.isnan(log_means), np.nan, np.log(sizes)[:, None])
     centred = log_sizes - _mean_of_known(log_sizes)
     return np.nansum(centred * log_means, axis=0) / np.nansum(centred**2, axis=0)

@@ -14,7 +14,7 @@ from tickwright.operators.rows import Symbols, select_symbols, stack, time_range
 from tickwright.reporting import log, warn_of
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
 from tickwright.sources.ticks import scan_tick_csv
-from tickwright.workspace import checkpoint, new_run_folder
+from tickwright.workspace import materialize, new_run_folder
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class BarFolders:
 
 
 def minute_bars(ticks: DataFrame, instruments: DataFrame | None) -> DataFrame:
-    """The checkpointed minute bars of one-sided ticks."""
-    return checkpoint(time_bars(with_mid_and_spread(merge_bid_ask(ticks), instruments), "1m"))
+    """The materialized minute bars of one-sided ticks."""
+    return materialize(time_bars(with_mid_and_spread(merge_bid_ask(ticks), instruments), "1m"))
 
 
 def build_bars(
@@ -84,7 +84,7 @@ def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, o
 
     A symbol that lacks a side can have no book; the job warns of it and goes on.
     """
-    ticks = checkpoint(scan_tick_csv(lines).drop("file_date", "file_hour"))
+    ticks = materialize(scan_tick_csv(lines).drop("file_date", "file_hour"))
     sides = ticks.groupBy("symbol").agg(F.count_if(F.col("side") == "BID").alias("bids"), F.count("*").alias("ticks"))
     warn_of(sides.where(F.col("bids").isin(0, F.col("ticks"))), "symbols lack a side and get no bars", "symbol")
     output.append(minute_bars(ticks, instruments))

@@ -8,7 +8,7 @@ from tickwright.operators.rows import all_present
 from tickwright.sinks.append import AppendTable
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.sources.orders import CONDITIONAL_ENDPOINTS, check_orders, order_rows
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 _ORDER_SCHEMA = """account_id bigint, order_id bigint, symbol string, order_type string, amount decimal(18,2),
     quote double, stop_loss double, take_profit double"""
@@ -31,10 +31,10 @@ def apply_order_requests(payloads: DataFrame, folder: str) -> DataFrame:
 
     requests = order_rows(check_orders(payloads.where(all_present(keys)), CONDITIONAL_ENDPOINTS).report())
     requests = requests.withColumn("logged_month", F.trunc(F.col("logged_at").cast("date"), "month"))
-    requests = checkpoint(requests.drop("order_kind", "side"))
+    requests = materialize(requests.drop("order_kind", "side"))
     history.append_new(requests)
 
     touched = requests.select(*keys).distinct()
-    standing = checkpoint(standing_orders(history.read(spark).join(touched, keys, "left_semi")))
+    standing = materialize(standing_orders(history.read(spark).join(touched, keys, "left_semi")))
     orders.upsert(standing, deletions=touched.join(standing, keys, "left_anti"))
     return orders.read(spark)

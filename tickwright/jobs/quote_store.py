@@ -8,7 +8,7 @@ from tickwright.operators.panel import QUOTE_KEYS, newest_quotes
 from tickwright.operators.rows import latest, select_symbols
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.sources.payloads import check_quote_histories, once_each, quote_rows
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 
 def quote_store(folder: str) -> UpsertTable:
@@ -37,6 +37,6 @@ def refresh_quote_store(payloads: DataFrame, folder: str) -> DataFrame:
     stored = select_symbols(store.read(spark), fetched_products).select(
         *keys, F.col("quote").alias("stored_quote"), F.lit("replaced").alias("origin")
     )
-    merged = checkpoint(incoming.join(stored, keys, "left").fillna({"origin": "inserted"}))
+    merged = materialize(incoming.join(stored, keys, "left").fillna({"origin": "inserted"}))
     store.upsert(merged.where(~F.col("quote").eqNullSafe(F.col("stored_quote"))).select(*keys, "quote"))
     return store.read(spark).join(merged.select(*keys, "origin"), keys, "left").fillna({"origin": "kept"})

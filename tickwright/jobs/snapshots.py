@@ -12,7 +12,6 @@ from tickwright.sources import payloads as provider
 MIN_DAYS_LISTED, MAX_DAYS_LISTED, HISTORY_DAYS = 750, 100_000, 1_250
 
 _FETCH_KEYS = ["snapshot_date", "symbol"]
-_FETCH_ORDER = ["logged_at", "payload_id"]
 
 
 def quote_snapshots(folder: str) -> SnapshotStore:
@@ -34,10 +33,9 @@ def catalogue_snapshots(folder: str) -> SnapshotStore:
 
 
 def long_listed_quotes(
-    histories: DataFrame, min_days_listed: int = MIN_DAYS_LISTED, history_days: int = HISTORY_DAYS
+    fetches: DataFrame, min_days_listed: int = MIN_DAYS_LISTED, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """From usable quote payloads: the last `history_days` of each product's last fetch of a day, if it is old enough."""
-    fetches = latest(_dated(histories), _FETCH_KEYS, _FETCH_ORDER, ["logged_at", "body"])
+    """The last `history_days` of those fetched quote histories that go back at least `min_days_listed`."""
     days_listed, age = (F.datediff("snapshot_date", F.col(name).cast("date")) for name in ("first_ts", "ts"))
     quotes = provider.quote_rows(fetches).where(
         days_listed.between(min_days_listed, MAX_DAYS_LISTED) & (age <= history_days)
@@ -53,10 +51,11 @@ def save_quote_snapshots(
     min_days_listed: int = MIN_DAYS_LISTED,
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Save `long_listed_quotes` for one fetch date or for all, and return every saved snapshot."""
-    histories = provider.check_quote_histories(select_symbols(_logged_on(payloads, snapshot_date), products)).report()
+    """Save `long_listed_quotes` of each product's last fetch on one date or on each; returns every saved snapshot."""
+    histories = provider.check_quote_histories(_logged_on(payloads, snapshot_date)).report()
+    fetches = _last_fetches(histories, products, ["logged_at", "body"])
     store = quote_snapshots(folder)
-    store.save(long_listed_quotes(histories, min_days_listed, history_days))
+    store.save(long_listed_quotes(fetches, min_days_listed, history_days))
     return store.load(payloads.sparkSession)
 
 
@@ -64,8 +63,8 @@ def save_score_snapshots(
     payloads: DataFrame, products: Symbols, folder: str, snapshot_date: dt.date | None = None
 ) -> DataFrame:
     """Save the products' whole score histories as last fetched on each date, and return every saved snapshot."""
-    histories = provider.check_score_histories(select_symbols(_logged_on(payloads, snapshot_date), products)).report()
-    scores = provider.score_rows(latest(_dated(histories), _FETCH_KEYS, _FETCH_ORDER, ["entries"]))
+    histories = provider.check_score_histories(_logged_on(payloads, snapshot_date)).report()
+    scores = provider.score_rows(_last_fetches(histories, products, ["entries"]))
     store = score_snapshots(folder)
     store.save(latest(scores, [*_FETCH_KEYS, "eod_ts"], ["entry_no"], provider.SCORE_FIELDS[1:]))
     return store.load(payloads.sparkSession)
@@ -81,8 +80,9 @@ def save_catalogue_snapshots(payloads: DataFrame, folder: str, snapshot_date: dt
     return store.load(spark, snapshot_date)
 
 
-def _dated(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("snapshot_date", F.col("logged_at").cast("date"))
+def _last_fetches(histories: DataFrame, products: Symbols, columns: list[str]) -> DataFrame:
+    dated = histories.withColumn("snapshot_date", F.col("logged_at").cast("date"))
+    return select_symbols(latest(dated, _FETCH_KEYS, ["logged_at", "payload_id"], columns), products)
 
 
 def _logged_on(payloads: DataFrame, day: dt.date | None) -> DataFrame:

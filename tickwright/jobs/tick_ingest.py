@@ -11,7 +11,7 @@ from tickwright.reporting import warn_of
 from tickwright.sinks.append import AppendTable
 from tickwright.sources.lines import number_lines, read_lines
 from tickwright.sources.ticks import CSV_PATH, FILE_KEYS, TICK_FIELDS, open_hour_logs, parse_ticks, with_file_keys
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 _FILE_SCHEMA = "symbol string, side string, file_date date, file_hour int"
 _HOUR_KEYS = ["symbol", "file_date", "file_hour"]
@@ -74,12 +74,12 @@ def ingest_tick_lines(
     """Load the pending logs from a table of unpacked lines and return all stored ticks."""
     store = TickStore(store_folder)
     pending = pending_logs(lines.select("file_path").distinct(), watchlist, first_day, last_day, store)
-    return _store_ticks(number_lines(lines.join(checkpoint(pending), "file_path")), store)
+    return _store_ticks(number_lines(lines.join(materialize(pending), "file_path")), store)
 
 
 def _store_ticks(log_lines: DataFrame, store: TickStore) -> DataFrame:
     """A log is listed as loaded last, so a restart reads again exactly the logs that a stop may have cut short."""
-    parsed = checkpoint(parse_ticks(log_lines).withColumn("line_text", F.when(~F.col("is_valid"), F.col("line_text"))))
+    parsed = materialize(parse_ticks(log_lines).withColumn("line_text", F.when(~F.col("is_valid"), F.col("line_text"))))
     ticks, rejected = parsed.where("is_valid"), parsed.where(~F.col("is_valid"))
     store.ticks.append_new(ticks.select(*FILE_KEYS, "line_no", *TICK_FIELDS))
     if warn_of(rejected, "log lines are not ticks", "file_path"):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.market import SESSION_START_HOUR, latest_business_day, session_date, session_shift
 from tickwright.functions.times import CALENDAR_MONTH, SECONDS_PER_UNIT, bucket_start, size_in_seconds, window_start
-from tickwright.operators.rows import fan_out
-from tickwright.workspace import checkpoint
+from tickwright.operators.rows import fan_out, repeat_for
+from tickwright.workspace import materialize
 
 BAR_PRICES = ("open", "high", "low", "close", "spread")
 SESSION_SIZES = {"D": "1d", "W": "1w"}
@@ -43,11 +43,11 @@ def time_bars(book: DataFrame, size: str) -> DataFrame:
 
 
 def bars_and_gap_counts(book: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
-    """`time_bars` and the `frequency` of each symbol's `gap_ms`, both checkpointed from one pass over the book."""
+    """`time_bars` and the `frequency` of each symbol's `gap_ms`, both materialized from one pass over the book."""
     groups = book.withColumn("bucket", window_start(F.col("ts"), size)).groupingSets(
         [["symbol", "bucket"], ["symbol", "gap_ms"]], "symbol", "bucket", "gap_ms"
     )
-    both = checkpoint(groups.agg(*_bar_measures()).withColumnRenamed("bucket", "ts"))
+    both = materialize(groups.agg(*_bar_measures()).withColumnRenamed("bucket", "ts"))
     gap_counts = both.where(F.col("gap_ms").isNotNull()).select("symbol", "gap_ms", F.col("volume").alias("frequency"))
     return both.where(F.col("ts").isNotNull()).drop("gap_ms"), gap_counts
 
@@ -125,7 +125,7 @@ def fill_empty_bars(bars: DataFrame, size: str, modes: Sequence[str] = FILL_MODE
     )
     is_real, mode = F.col("step") == 0, F.col("fill_mode")
     return (
-        fan_out(grid, "fill_mode", {name: {} for name in modes})
+        repeat_for(grid, "fill_mode", modes)
         .where(is_real | (mode != "drop"))
         .select(
             "symbol",

@@ -57,8 +57,11 @@ def universe_summary(products: DataFrame, daily_quotes: DataFrame) -> DataFrame:
 
 
 def monthly_product_counts(daily_quotes: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Per month: its quote rows and a HyperLogLog estimate of its products, good to about 1% at 14 bits."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("symbol"), precision_bits))
+    """Per month: its quote rows and an estimate of its products, good to about 1% at 14 bits.
+
+    The theta sketch keeps the smallest hashes, so neither repeats nor the order of the rows change its estimate.
+    """
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("symbol"), precision_bits))
     return daily_quotes.groupBy(F.last_day("quote_date").alias("period_end")).agg(
         F.count("*").alias("quote_rows"), estimate.alias("approx_products")
     )

@@ -13,7 +13,7 @@ from tickwright.operators.joins import salted_join
 from tickwright.operators.panel import by_date, on_calendar
 from tickwright.operators.returns import log_return
 from tickwright.operators.rows import all_present, small_table
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 MIN_COMMON_DAYS = 21
 
@@ -45,15 +45,16 @@ def basket_correlations(members: DataFrame, quotes: DataFrame, key: str, min_day
 
     Only pairs that some basket holds are formed, and a pair that many baskets share is computed once.
     """
-    series = checkpoint(return_series(quotes).join(members, "symbol", "left_semi").where(F.size("returns") >= min_days))
-    held = checkpoint(members.join(series.select("symbol", "first_no", "last_no"), "symbol"))
+    long_enough = return_series(quotes).where(F.size("returns") >= min_days)
+    series = materialize(long_enough.join(members, "symbol", "left_semi"))
+    held = materialize(members.join(series.select("symbol", "first_no", "last_no"), "symbol"))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != key})
 
     from_no = F.greatest("first_no_a", "first_no_b")
     overlap = F.least("last_no_a", "last_no_b") - from_no + 1
-    pairs = checkpoint(
+    pairs = materialize(
         salted_join(side(held, "a"), {key: side(held, "b")}).where(
             (F.col("symbol_a") < F.col("symbol_b")) & (overlap >= min_days)
         )
@@ -81,7 +82,7 @@ def uncorrelated_basket(quotes: DataFrame, size: int, min_moves: int = 100, shor
     basket grows, so choosing goes on within the shortlist for as long as its best still beats the score that its
     last had. The result is exactly that of one pass per step.
     """
-    candidates = checkpoint(return_series(quotes).where(F.col("moves") >= min_moves))
+    candidates = materialize(return_series(quotes).where(F.col("moves") >= min_moves))
     chosen = candidates.orderBy(F.round("return_sum", _COMPARED_DECIMALS).desc(), "symbol").take(min(size, 1))
     scores = [None]
 

@@ -1,10 +1,12 @@
-"""A join for keys that are both hot and multiply rows, such as a product that a third of all accounts hold."""
+"""Joins on keys that may be hot, such as a product that a third of all accounts hold."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.operators.rows import row_salt, shuffle_partitions
+
 
 def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt: int = 256) -> DataFrame:
     """Inner-join `rows` to each lookup on its key column, spreading a frequent key over many tasks.
@@ -19,10 +21,19 @@ def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt
         joined = joined.join(salts[key], key).withColumn(f"{key}_salt", salt).drop("salts")
 
     # An explicit count keeps the small input from being coalesced into few tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     for key, lookup in lookups.items():
         keys = [key, f"{key}_salt"]
         every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         copies = lookup.join(salts[key], key).withColumn(f"{key}_salt", every_salt).drop("salts")
         joined = joined.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys).drop(f"{key}_salt")
     return joined
+
+
+def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add each group's least `value` to its rows. Only the minima of the group's salted parts meet in one task."""
+    parts = [*keys, "salt"]
+    salted = rows.withColumn("salt", row_salt(rows)).repartition(*parts)
+    minima = salted.groupBy(*parts).agg(F.min(value).alias(name))
+    least = minima.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+    return salted.join(least, parts).drop("salt")

@@ -4,17 +4,16 @@ The signal for period t is the rise up to period t-1, and the payoff is the retu
 skipped. Selection is all or nothing: with fewer than n rising products, nothing is held.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators.panel import shared_calendar
 from tickwright.operators.periods import TIMEFRAMES, period_calendar, period_closes, shifted
-from tickwright.operators.rows import fan_out, label_matches, top_n
-from tickwright.workspace import checkpoint
+from tickwright.operators.rows import fan_out, label_matches, repeat_for, top_n
+from tickwright.workspace import materialize
 
 TRADING_COST = 0.002
 
@@ -66,7 +65,7 @@ def signals(quotes: DataFrame, strategy: Strategy) -> DataFrame:
 
 def picks(quotes: DataFrame, timeframe: str, size: int, cost: float = TRADING_COST) -> DataFrame:
     """One row per period and pick, with its rank, its past and future log return and what it adds to the portfolio."""
-    keys = ["timeframe", "period_no"]
+    keys = ["period_no", "timeframe"]
     ranked = _best_risers(signals(quotes, Strategy([timeframe], [size])), keys, size)
     future_return = F.log("future_growth")
     return (
@@ -80,7 +79,7 @@ def picks(quotes: DataFrame, timeframe: str, size: int, cost: float = TRADING_CO
             F.log("past_growth").alias("past_return"),
             future_return.alias("future_return"),
             (future_return / size).alias("gross_return"),
-            ((future_return - math.log(1 + cost)) / size).alias("net_return"),
+            ((future_return - _log_cost(cost)) / size).alias("net_return"),
         )
     )
 
@@ -88,7 +87,7 @@ def picks(quotes: DataFrame, timeframe: str, size: int, cost: float = TRADING_CO
 def latest_picks(quotes: DataFrame, size: int) -> DataFrame:
     """The daily picks of the calendar's last date, if it has any. Only the last three dates are ranked."""
     last_dates = shared_calendar(quotes).where(F.col("day_no") >= F.col("last_day_no") - 2)
-    return picks(checkpoint(quotes.join(last_dates, "quote_date", "left_semi")), "D", size)
+    return picks(materialize(quotes.join(last_dates, "quote_date", "left_semi")), "D", size)
 
 
 def most_picked(all_picks: DataFrame, places: int) -> DataFrame:
@@ -110,15 +109,15 @@ def backtest(
     """
     runs = ["timeframe", "lookback"]
     candidates = signals(quotes, strategy)
-    periods = fan_out(period_calendar(quotes, strategy.timeframes), "lookback", dict.fromkeys(strategy.lookbacks, {}))
+    periods = repeat_for(period_calendar(quotes, strategy.timeframes), "lookback", strategy.lookbacks)
     if universes:
         runs.append("universe")
         candidates = _per_universe(candidates, universes)
-        periods = fan_out(periods, "universe", dict.fromkeys(universes, {}))
+        periods = repeat_for(periods, "universe", universes)
 
-    keys = [*runs, "period_no"]
+    keys = ["period_no", *runs]
     down_to_rank = Window.partitionBy(*keys).orderBy("pick_rank").rowsBetween(Window.unboundedPreceding, 0)
-    earned = F.sum(F.log("future_growth") - math.log(1 + strategy.cost)).over(down_to_rank) / F.col("pick_rank")
+    earned = F.sum(F.log("future_growth") - _log_cost(strategy.cost)).over(down_to_rank) / F.col("pick_rank")
     earnings = (
         _best_risers(candidates, keys, max(strategy.sizes))
         .select(*keys, F.col("pick_rank").alias("top_n"), earned.alias("period_return"))
@@ -128,13 +127,17 @@ def backtest(
     so_far = Window.partitionBy(*runs, "top_n").orderBy("period_no").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = F.greatest(F.sum("period_return").over(so_far), F.lit(strategy.floor))
     return (
-        fan_out(periods, "top_n", dict.fromkeys(strategy.sizes, {}))
+        repeat_for(periods, "top_n", strategy.sizes)
         .join(earnings, [*keys, "top_n"], "left")
         .withColumn("period_return", F.coalesce("period_return", F.lit(0.0)))
         .select(*runs, "top_n", "period_end", "period_return", cumulative.alias("cumulative_return"))
     )
 
 
+def _log_cost(cost: float) -> Column:
+    return F.log(F.lit(1 + cost))
+
+
 def _best_risers(candidates: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return top_n(candidates.where(F.col("past_growth") > 1), keys, [F.desc("past_growth"), "symbol"], size, "pick_rank")
 

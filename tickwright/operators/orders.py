@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import with_group_minimum
+
 ORDER_KEYS = ("account_id", "order_id")
 ORDER_VALUES = ("amount", "quote", "stop_loss", "take_profit")
 
@@ -11,7 +13,7 @@ def standing_orders(requests: DataFrame) -> DataFrame:
     """The orders that were raised and not cancelled since, with their current values.
 
     The first raise creates an order; earlier requests and later raises are ignored. An update overwrites only the
-    values that it gives. Two aggregates replace a replay in order, so a much-updated order needs no task of its own.
+    values that it gives. Two aggregates replace a replay in order, so an order's requests never gather in one task.
     """
     endpoint, position = F.col("endpoint"), F.struct("logged_at", "payload_id")
 
@@ -21,9 +23,8 @@ def standing_orders(requests: DataFrame) -> DataFrame:
     def last_given(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name)
 
-    raised = requests.where(endpoint == "raise").groupBy(*ORDER_KEYS).agg(F.min(position).alias("raised"))
     return (
-        requests.join(raised, list(ORDER_KEYS))
+        with_group_minimum(requests, ORDER_KEYS, F.when(endpoint == "raise", position), "raised")
         .where(F.when(endpoint == "raise", position == F.col("raised")).otherwise(position > F.col("raised")))
         .groupBy(*ORDER_KEYS)
         .agg(

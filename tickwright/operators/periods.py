@@ -45,7 +45,7 @@ def period_calendar(quotes: DataFrame, timeframes: Sequence[str]) -> DataFrame:
     ends = {
         "D": F.col("dates"),
         "W": F.sequence(week_end(first), week_end(last), F.expr("interval 7 days")),
-        "M": F.transform(F.sequence(F.trunc(first, "month"), last, F.expr("interval 1 month")), lambda d: F.last_day(d)),
+        "M": F.transform(F.sequence(F.trunc(first, "month"), last, F.expr("interval 1 month")), F.last_day),
     }
     number = F.coalesce(
         *[F.when(F.col("timeframe") == name, _period_no(F.col("period_end"), name)) for name in timeframes]
@@ -64,11 +64,12 @@ def shifted(column: str, periods: int) -> Column:
     window = Window.partitionBy("symbol", "timeframe").orderBy("period_no")
     if abs(periods) > _MOST_ROWS_TO_PROBE:
         return F.first(column).over(window.rangeBetween(periods, periods))
-    wanted = F.col("period_no") + periods
-    offsets = range(periods, 0, -1 if periods > 0 else 1)
-    return F.coalesce(
-        *[F.when(F.lead("period_no", rows).over(window) == wanted, F.lead(column, rows).over(window)) for rows in offsets]
-    )
+
+    def if_found(rows: int) -> Column:
+        is_that_period = F.lead("period_no", rows).over(window) == F.col("period_no") + periods
+        return F.when(is_that_period, F.lead(column, rows).over(window))
+
+    return F.coalesce(*map(if_found, range(periods, 0, -1 if periods > 0 else 1)))
 
 
 def _period_no(end: Column, timeframe: str) -> Column:

@@ -14,7 +14,7 @@ from tickwright.operators.quantiles import exact_medians
 from tickwright.operators.rows import all_present, latest
 from tickwright.operators.slices import number_rows, slice_by_range
 from tickwright.sources.tables import SCORE_COLUMNS
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 # Just enough ridge penalty to make the fit unique when scores are collinear.
 _RIDGE_PENALTY = 1e-6
@@ -54,7 +54,7 @@ def score_examples(scores: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def predict_returns(examples: DataFrame, split: dt.date) -> DataFrame:
     """Fit a linear model on the examples before `split` and add `predicted` to those from `split` on."""
-    examples = checkpoint(examples)
+    examples = materialize(examples)
     prediction = _fit(examples.where((F.col("period_end") < split) & finite(F.col("actual")).isNotNull()))
     # The last digits of the fit depend on the order of summation; without them, reruns predict the same.
     return examples.where(F.col("period_end") >= split).withColumn("predicted", F.round(prediction, 10))

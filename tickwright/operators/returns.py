@@ -54,7 +54,8 @@ def return_features(quotes: DataFrame) -> DataFrame:
     )
     ends_run = F.col("log_return").isNotNull() & F.col("future_return").isNull()
     is_own_day = F.col("days_after") == 0
-    return panel.spread_over_days(features, panel.shared_calendar(quotes), day_no, day_no + ends_run.cast("int")).select(
+    days = panel.spread_over_days(features, panel.shared_calendar(quotes), day_no, day_no + ends_run.cast("int"))
+    return days.select(
         *panel.QUOTE_KEYS,
         F.when(is_own_day, F.col("quote")).alias("quote"),
         F.when(is_own_day, F.col("log_return")).alias("log_return"),
@@ -73,7 +74,8 @@ def simple_returns(quotes: DataFrame) -> DataFrame:
         .withColumn("simple_return", growth() - 1)
         .withColumn("compounded_return", compounded(F.col("simple_return"), panel.by_date()))
     )
-    days = panel.spread_over_days(returns, panel.shared_calendar(quotes), F.col("day_no"), panel.day_before_next_quote())
+    calendar = panel.shared_calendar(quotes)
+    days = panel.spread_over_days(returns, calendar, F.col("day_no"), panel.day_before_next_quote())
     zero_if_carried = F.when(F.col("days_after") > 0, 0.0)
     return days.select(
         *panel.QUOTE_KEYS,

@@ -33,6 +33,16 @@ def all_present(columns: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """A number that spreads a group over all partitions. It follows from the row, so a retried task agrees."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the `columns` of the row that comes last by `order`, nulls included.
 
@@ -57,13 +67,16 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n
         numbered = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
         return numbered.where(F.col(rank) <= n)
 
-    settings = rows.sparkSession.conf
-    if n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
-        rows = first_rows(rows, [*keys, salt])
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, [*keys, row_salt(rows)])
     return first_rows(rows, keys)
 
 
+def repeat_for(rows: DataFrame, label: str, values: Iterable) -> DataFrame:
+    """One copy of each row per distinct parameter value, which goes into the column `label`."""
+    return rows.withColumn(label, F.explode(F.lit(list(dict.fromkeys(values)))))
+
+
 def fan_out(rows: DataFrame, label: str, variants: Mapping[object, Mapping[str, Column]]) -> DataFrame:
     """One copy of each row per variant, with the variant's name in `label` and its own values for some columns.
 

@@ -5,14 +5,14 @@ named by the column `SLICE`. A window runs within each slice; one summary row pe
 to slice and is joined back on the same keys as the window, so the large side is shuffled once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import window_start
 from tickwright.operators.rows import ordering
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 SLICE = "slice"
 OPENING = "opening"
@@ -26,9 +26,9 @@ def slice_by_time(rows: DataFrame, size: str, column: str = "ts") -> DataFrame:
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut into slices of about equal size, however the values are distributed.
 
-    The cuts come from a sample, so they are checkpointed: every later step and retry sees the same ones.
+    The cuts come from a sample, so they are materialized: every later step and retry sees the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -37,21 +37,18 @@ def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
 
 
 def gather_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by slice up front, so that the window and the summary read the same shuffle and need no other."""
+    """Shuffle by slice. A window alone would settle for an earlier shuffle by key and leave a hot key in one task."""
     return rows.repartition(SLICE, *keys)
 
 
 def closing_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per slice, the last non-null value that it holds in each column."""
-    position = ordering(order)
-    return rows.groupBy(*keys, SLICE).agg(
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in columns]
-    )
+    return rows.groupBy(*keys, SLICE).agg(*_edge_values(F.max_by, order, columns))
 
 
 def opening_values(keys: Sequence[str], columns: Sequence[str]) -> Column:
     """Over `closing_values`: a struct of the last non-null values from all earlier slices."""
-    return F.struct(*[F.last(name, ignorenulls=True).over(_earlier_slices(keys)).alias(name) for name in columns])
+    return F.struct(*[_carried(keys, name).alias(name) for name in columns])
 
 
 def fill_from_openings(
@@ -73,6 +70,19 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], col
     return fill_from_openings(rows, openings, keys, order, columns).drop(OPENING, SLICE)
 
 
+def fill_both_ways(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`fill_forward`, and then the nulls before a column's first value take that value."""
+    firsts = F.struct(*_edge_values(F.min_by, order, columns)).alias("firsts")
+    edges = rows.groupBy(*keys, SLICE).agg(firsts, *_edge_values(F.max_by, order, columns))
+    all_slices = _earlier_slices(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = [
+        F.coalesce(_carried(keys, name), F.first(f"firsts.{name}", ignorenulls=True).over(all_slices)).alias(name)
+        for name in columns
+    ]
+    openings = edges.withColumn(OPENING, F.struct(*opening))
+    return fill_from_openings(rows, openings, keys, order, columns).drop(OPENING, SLICE)
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str, total: str = ""
 ) -> DataFrame:
@@ -82,7 +92,8 @@ def running_total(
     offsets = rows.groupBy(*keys, SLICE).agg(F.sum(weight).alias("slice_weight")).select(*keys, SLICE, before, *totals)
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn(name, F.sum(weight).over(so_far))
+        gather_slices(rows, keys)
+        .withColumn(name, F.sum(weight).over(so_far))
         .join(offsets, [SLICE, *keys], "left")
         .withColumn(name, F.col(name) + F.col("weight_before"))
         .drop("weight_before", SLICE)
@@ -96,5 +107,13 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), name, total)
 
 
+def _edge_values(pick: Callable[..., Column], order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    return [pick(name, F.when(F.col(name).isNotNull(), ordering(order))).alias(name) for name in columns]
+
+
+def _carried(keys: Sequence[str], column: str) -> Column:
+    return F.last(column, ignorenulls=True).over(_earlier_slices(keys))
+
+
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -18,7 +18,11 @@ SWEEP_SIZES = range(10, 101, 5)
 
 
 def momentum_backtest(
-    spark: SparkSession, data_dir: str, timeframes: Sequence[str] = TIMEFRAMES, top_n: int = 50, cost: float = TRADING_COST
+    spark: SparkSession,
+    data_dir: str,
+    timeframes: Sequence[str] = TIMEFRAMES,
+    top_n: int = 50,
+    cost: float = TRADING_COST,
 ) -> DataFrame:
     """Backtest a top-n momentum strategy with trading costs over all products, deleted ones too."""
     strategy = Strategy(timeframes, [top_n], cost=cost)

@@ -16,7 +16,9 @@ def _signals(lookback: int = 1, start: str = "0001-01-01", universe: str = "true
     """`periods`, the dense `signals` of every symbol in each, and the `risers` among them by rank."""
     return f"""{WEEKDAY_QUOTES},
 used AS (SELECT * FROM weekday_quotes WHERE quote_date >= DATE '{start}'),
-all_days AS (SELECT CAST(unnest(generate_series(min(quote_date), max(quote_date), INTERVAL 1 DAY)) AS DATE) AS d FROM used),
+all_days AS (
+    SELECT CAST(unnest(generate_series(min(quote_date), max(quote_date), INTERVAL 1 DAY)) AS DATE) AS d FROM used
+),
 periods AS (
     SELECT DISTINCT timeframe, {_period_end("d")} AS period_end FROM all_days, {_TIMEFRAMES}
     WHERE timeframe <> 'D' OR d IN (SELECT quote_date FROM used)
@@ -33,7 +35,8 @@ signals AS (
     WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY period_end)
 ),
 risers AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY timeframe, period_end ORDER BY ratio DESC, symbol) AS INT) AS pick_rank,
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY timeframe, period_end ORDER BY ratio DESC, symbol) AS INT) AS pick_rank,
            count(*) OVER (PARTITION BY timeframe, period_end) AS rising
     FROM signals WHERE ratio > 1
 )"""
@@ -48,7 +51,8 @@ earned AS (
     FROM risers JOIN sizes ON pick_rank <= top_n AND rising >= top_n GROUP BY 1, 2, 3
 )
 SELECT timeframe, top_n, period_end, coalesce(earnings, 0) AS period_return,
-       greatest({floor}, sum(period_return) OVER (PARTITION BY timeframe, top_n ORDER BY period_end)) AS cumulative_return
+       greatest({floor}, sum(period_return) OVER (PARTITION BY timeframe, top_n ORDER BY period_end))
+           AS cumulative_return
 FROM periods CROSS JOIN sizes LEFT JOIN earned USING (timeframe, top_n, period_end)
 )"""
 
@@ -108,7 +112,8 @@ FROM {_with_volatility("[55]")} WINDOW run AS (PARTITION BY timeframe)"""
 STRATEGY_SIGNIFICANCE = f"""
 SELECT timeframe, top_n, count(period_return) AS periods, avg(period_return) AS mean_return,
        stddev_samp(period_return) AS std_return,
-       CASE WHEN min(period_return) < max(period_return) THEN mean_return * sqrt(periods) / std_return END AS t_statistic
+       CASE WHEN min(period_return) < max(period_return) THEN mean_return * sqrt(periods) / std_return END
+           AS t_statistic
 FROM {_RUNS} LEFT JOIN (SELECT * FROM {_backtest(_SWEEP_SIZES)} WHERE period_return <> 0) USING (timeframe, top_n)
 GROUP BY 1, 2"""
 
@@ -121,7 +126,8 @@ SELECT symbol, CAST(row_number() OVER (ORDER BY count(*) DESC, symbol) AS INT) A
 FROM {_picks("D")} GROUP BY symbol QUALIFY place <= 20"""
 
 POSITION_RETURNS = f"""
-SELECT pick_date, symbol, future_return, future_return / 20 AS gross_return, (future_return - ln(1.002)) / 20 AS net_return
+SELECT pick_date, symbol, future_return, future_return / 20 AS gross_return,
+       (future_return - ln(1.002)) / 20 AS net_return
 FROM {_picks("D")}"""
 
 UNVERIFIED_PICKS = f"""
@@ -135,7 +141,9 @@ FROM (
 
 MOMENTUM_REGRESSION = f"""
 WITH {_signals()},
-points AS (SELECT period_end, ln(ratio) AS x, future_return AS y FROM signals WHERE timeframe = 'M' AND x + y IS NOT NULL)
+points AS (
+    SELECT period_end, ln(ratio) AS x, future_return AS y FROM signals WHERE timeframe = 'M' AND x + y IS NOT NULL
+)
 SELECT period_end, count(*) AS symbols, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
        {pearson("x", "y")} AS correlation
 FROM points GROUP BY 1 HAVING count(*) >= 3 AND min(x) < max(x)"""

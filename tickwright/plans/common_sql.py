@@ -43,7 +43,8 @@ def is_market_open(ts: str) -> str:
 
 def pearson(x: str, y: str, over: str = "") -> str:
     """Pearson's correlation, null if either value is constant."""
-    return f"CASE WHEN min({x}) {over} < max({x}) {over} AND min({y}) {over} < max({y}) {over} THEN corr({x}, {y}) {over} END"
+    both_vary = " AND ".join(f"min({value}) {over} < max({value}) {over}" for value in (x, y))
+    return f"CASE WHEN {both_vary} THEN corr({x}, {y}) {over} END"
 
 
 def dense_panel(quotes: str) -> str:

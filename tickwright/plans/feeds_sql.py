@@ -67,7 +67,8 @@ WITH cut AS (
 )
 SELECT file_path, line_no,
        CASE WHEN NOT contains(line, '[') THEN parts
-            WHEN is_sound THEN string_split(piece['head'], ',')[:-2] || [list_text] || string_split(piece['tail'], ',')[2:]
+            WHEN is_sound
+            THEN string_split(piece['head'], ',')[:-2] || [list_text] || string_split(piece['tail'], ',')[2:]
        END AS fields,
        CASE WHEN is_sound THEN CAST(len(list_filter(outer_types, lambda t: t <> 'ARRAY')) + len(inner_types) AS INT)
        END AS list_values

@@ -31,7 +31,12 @@ def read_tick_log_files(
 
 
 def ingest_tick_files(
-    spark: SparkSession, root: str, first_day: dt.date, last_day: dt.date, folder: str, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    first_day: dt.date,
+    last_day: dt.date,
+    folder: str,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load the hourly tick logs that the tick store in `folder` still lacks; returns the store."""
     return tick_ingest.ingest_tick_files(spark, root, symbols, first_day, last_day, folder)
@@ -73,7 +78,11 @@ def read_quote_archive_files(
 
 
 def load_feed_files(
-    spark: SparkSession, root: str, folder: str, names: Sequence[str] | None = None, tickers: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    names: Sequence[str] | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write one typed table per analytics feed from product folders; returns an account of every file's lines."""
     return feeds.load_feeds(read_feed_lines(spark, root, names, tickers), folder, names, tickers)

@@ -17,7 +17,8 @@ STREAM_QUOTES = f"SELECT * FROM {_LIVE_QUOTES} WHERE symbol IN (SELECT symbol FR
 
 _PANEL_COLUMNS = ", ".join(
     f"""coalesce(last_value(CASE WHEN symbol = '{symbol}' THEN quote END IGNORE NULLS) OVER arrival,
-        (SELECT first(quote ORDER BY received_at, seq) FROM followed WHERE symbol = '{symbol}')) AS {symbol[:4].lower()}"""
+        (SELECT first(quote ORDER BY received_at, seq) FROM followed WHERE symbol = '{symbol}')
+    ) AS {symbol[:4].lower()}"""
     for symbol in FOLLOWED_PRODUCTS
 )
 STREAM_QUOTE_PANEL = f"""

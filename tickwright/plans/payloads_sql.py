@@ -75,7 +75,8 @@ QUALIFY snapshot_date - CAST(min(ts) OVER (PARTITION BY payload_id) AS DATE) BET
 BULK_SCORE_SNAPSHOT = f"""
 WITH score_fetches AS (
     SELECT * FROM {PAYLOADS}
-    WHERE endpoint = 'scores' AND json_type(document) = 'ARRAY' AND symbol IN (SELECT symbol FROM ({BULK_QUOTE_SNAPSHOT}))
+    WHERE endpoint = 'scores' AND json_type(document) = 'ARRAY'
+      AND symbol IN (SELECT symbol FROM ({BULK_QUOTE_SNAPSHOT}))
     QUALIFY {_LAST_FETCH}
 )
 SELECT * EXCLUDE (payload_id, entry_no) FROM {_score_rows("score_fetches")}
@@ -91,8 +92,11 @@ WITH {QUOTES},
 incoming AS (
     SELECT symbol, CAST(ts AS DATE) AS quote_date, quote FROM {_quote_rows(_QUOTE_HISTORIES)}
     WHERE quote IS NOT NULL AND quote_date < snapshot_date
-    QUALIFY row_number() OVER (PARTITION BY symbol, quote_date ORDER BY logged_at DESC, payload_id DESC, entry_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, quote_date ORDER BY logged_at DESC, payload_id DESC, entry_no DESC
+    ) = 1
 )
 SELECT symbol, quote_date, coalesce(incoming.quote, CASE WHEN NOT isnan(kept.quote) THEN kept.quote END) AS quote,
-       CASE WHEN kept.symbol IS NULL THEN 'inserted' WHEN incoming.symbol IS NULL THEN 'kept' ELSE 'replaced' END AS origin
+       CASE WHEN kept.symbol IS NULL THEN 'inserted' WHEN incoming.symbol IS NULL THEN 'kept' ELSE 'replaced' END
+           AS origin
 FROM newest_quotes AS kept FULL JOIN incoming USING (symbol, quote_date)"""

@@ -19,12 +19,15 @@ def _filled_prices(key: str) -> str:
 
 _COMMON_DATE_PRICES = """
     SELECT account_id, symbol, quote_date, quote FROM held
-    QUALIFY count(*) OVER (PARTITION BY account_id, quote_date) = count(DISTINCT symbol) OVER (PARTITION BY account_id)"""
+    QUALIFY count(*) OVER (PARTITION BY account_id, quote_date)
+          = count(DISTINCT symbol) OVER (PARTITION BY account_id)"""
 
 
 def _curves(key: str, prices: str) -> str:
     return f"""{_HELD},
-moves AS (SELECT *, quote / lag(quote) OVER (PARTITION BY {key}, symbol ORDER BY quote_date) - 1 AS move FROM ({prices})),
+moves AS (
+    SELECT *, quote / lag(quote) OVER (PARTITION BY {key}, symbol ORDER BY quote_date) - 1 AS move FROM ({prices})
+),
 days AS (
     SELECT {key}, quote_date, sum(move) / greatest(count(*) FILTER (move <> 0), 1) AS gain FROM moves GROUP BY 1, 2
 ),

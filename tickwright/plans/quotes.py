@@ -84,7 +84,10 @@ def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def momentum_factor(
-    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = returns.LOOKBACK_MONTHS, start: dt.date = RESEARCH_START
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[int] = returns.LOOKBACK_MONTHS,
+    start: dt.date = RESEARCH_START,
 ) -> DataFrame:
     """Every product's monthly momentum over several lookbacks."""
     quotes = time_range(read_weekday_quotes(spark, data_dir), start, column="quote_date")

@@ -12,7 +12,7 @@ from tickwright.plans.defaults import AS_OF, read_quotes
 from tickwright.reporting import log_rows
 from tickwright.sources.payloads import catalogue_rows, check_catalogue_pages
 from tickwright.sources.tables import read_table
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 EXPLORATION_RULES = (Rule("drawdown", -10, 0, "6m"), Rule("return", 5, 100, "1m"), Rule("Os", 8, 10))
 
@@ -29,7 +29,7 @@ def screen_products(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def screened_quotes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The whole quote history and the member count of every screen."""
-    members = checkpoint(screen_products(spark, data_dir, as_of))
+    members = materialize(screen_products(spark, data_dir, as_of))
     counts = screening.member_counts(members, read_table(spark, data_dir, "screen_rules"))
     log_rows(counts.orderBy("screen"), "Members per screen:")
     quotes = read_quotes(spark, data_dir, members).join(members.join(counts, "screen"), "symbol")
@@ -48,18 +48,22 @@ def ranked_page(
     as_of: dt.date = AS_OF,
 ) -> DataFrame:
     """Each screen's products in order of a metric, cut into pages: one page, or all from that page on."""
-    metrics = checkpoint(_metrics(spark, data_dir, as_of))
+    metrics = materialize(_metrics(spark, data_dir, as_of))
     members = _members(spark, data_dir, metrics, read_table(spark, data_dir, "screen_rules"))
     ranked = screening.rank_members(members, metrics, metric, period, descending, page_size)
     return screening.select_pages(ranked, page_no, onwards).withColumnRenamed("metric_value", f"{metric}_{period}")
 
 
 def filtered_product_quotes(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = EXPLORATION_RULES, as_of: dt.date = AS_OF, days: int = 240
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = EXPLORATION_RULES,
+    as_of: dt.date = AS_OF,
+    days: int = 240,
 ) -> DataFrame:
     """The last days of quotes of the products that meet rules given at run time."""
     screen = screening.rules_table(spark, {"exploration": rules})
-    matches = _members(spark, data_dir, _metrics(spark, data_dir, as_of), screen)
+    matches = materialize(_members(spark, data_dir, _metrics(spark, data_dir, as_of), screen))
     return completed_days(read_quotes(spark, data_dir, matches), as_of, days)
 
 

@@ -13,7 +13,8 @@ in_period AS (
 period_figures AS (
     SELECT symbol, metric_period, 100 * (arg_max(quote, quote_date) / arg_min(quote, quote_date) - 1) AS "return",
            min(100 * (quote / peak - 1)) AS drawdown, "return" / nullif(abs(drawdown), 0) AS return_drawdown,
-           CASE WHEN metric_period = 'actual' THEN CAST(DATE '2021-06-22' - min(quote_date) AS DOUBLE) END AS days_listed
+           CASE WHEN metric_period = 'actual' THEN CAST(DATE '2021-06-22' - min(quote_date) AS DOUBLE) END
+               AS days_listed
     FROM in_period GROUP BY 1, 2
 ),
 quote_metrics AS (
@@ -61,7 +62,9 @@ FROM (SELECT *, count(*) OVER (PARTITION BY screen) AS size FROM members) JOIN q
 
 RANKED_PAGE = f"""
 WITH {members()},
-gains AS (SELECT symbol, metric_value AS return_12m FROM quote_metrics WHERE metric = 'return' AND metric_period = '12m')
+gains AS (
+    SELECT symbol, metric_value AS return_12m FROM quote_metrics WHERE metric = 'return' AND metric_period = '12m'
+)
 SELECT screen, symbol,
        row_number() OVER (PARTITION BY screen ORDER BY round(return_12m, 6) DESC NULLS LAST, symbol) AS place,
        (place - 1) // 50 AS page_no, return_12m
@@ -73,7 +76,8 @@ _EXPLORATION_RULES = """
 
 FILTERED_PRODUCT_QUOTES = f"""
 WITH {members(_EXPLORATION_RULES)}
-SELECT * FROM quotes SEMI JOIN members USING (symbol) WHERE quote_date BETWEEN DATE '2020-10-25' AND DATE '2021-06-21'"""
+SELECT * FROM quotes SEMI JOIN members USING (symbol)
+WHERE quote_date BETWEEN DATE '2020-10-25' AND DATE '2021-06-21'"""
 
 UNION_SCREENS = f"""
 WITH {members()}

@@ -22,7 +22,7 @@ def book(ticks: str = "fx_ticks") -> str:
     ),
     carried AS (SELECT symbol, ts, {carried} FROM winners GROUP BY symbol, ts)
     SELECT carried.*,
-           round_even((ask_price + bid_price) / 2 * pow(10, coalesce(digits, 5)), 0) / pow(10, coalesce(digits, 5)) AS mid,
+           pow(10, coalesce(digits, 5)) AS scale, round_even((ask_price + bid_price) / 2 * scale, 0) / scale AS mid,
            abs(ask_price - bid_price) AS spread,
            (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts)) / 1000 AS gap_ms
     FROM carried LEFT JOIN fx_instruments USING (symbol)

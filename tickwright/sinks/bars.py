@@ -50,7 +50,7 @@ class BarStore:
         partition = _PARTITION[self.file_format]
         declared = StructType.fromDDL(self.schema + (", bar_month date" if partition == "bar_month" else ""))
         layout = StructType([field for field in declared if columns is None or field.name in columns])
-        return AppendTable(self.folder, layout, ("symbol", "ts"), (partition,), self.file_format)
+        return AppendTable(self.folder, layout, ("symbol", "ts"), (partition,), file_format=self.file_format)
 
     def _stored_columns(self, spark: SparkSession) -> list[str] | None:
         if not has_path(spark, self.folder, f"{_PARTITION[self.file_format]}=*/part-*"):

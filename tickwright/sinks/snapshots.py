@@ -1,4 +1,4 @@
-"""Dated snapshots of a table, one Parquet partition per `snapshot_date`."""
+"""Dated snapshots of a table."""
 
 import datetime as dt
 from collections.abc import Callable
@@ -8,35 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators.rows import small_table
+from tickwright.sinks.revisions import complete_revisions, write_revision
 from tickwright.workspace import escape_glob, find_paths
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """A folder of snapshots. `schema` includes `snapshot_date`."""
+    """A folder of snapshots, one Parquet partition per date. `schema` includes `snapshot_date`.
+
+    Saving a date again supersedes its earlier snapshot, which is never read again and may be expired.
+    """
 
     folder: str
     schema: str
 
     def dates(self, spark: SparkSession) -> list[dt.date]:
         """The dates that have a snapshot, oldest first."""
-        partitions = find_paths(spark, self.folder, "snapshot_date=*")
-        return [dt.date.fromisoformat(path.rpartition("=")[2]) for path in partitions]
+        return sorted(self._newest_paths(spark))
 
     def save(self, rows: DataFrame) -> None:
         """Write the snapshot of each date in `rows`, replacing that date's and leaving all others."""
-        writer = rows.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        dated = rows.withColumn("date", F.col("snapshot_date")).hint("rebalance", "date")
+        write_revision(dated, self.folder, "snapshots", ["date"])
 
     def load(self, spark: SparkSession, snapshot_date: dt.date | None = None) -> DataFrame:
         """The snapshot of one date, or all of them."""
-        rows = small_table(spark, self.schema)
-        if self.dates(spark):
-            rows = spark.read.schema(self.schema).parquet(escape_glob(self.folder)).select(*rows.columns)
-        return rows if snapshot_date is None else rows.where(F.col("snapshot_date") == snapshot_date)
+        paths = [escape_glob(path) for day, path in self._newest_paths(spark).items() if snapshot_date in (None, day)]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, self.schema)
 
     def load_or_build(self, spark: SparkSession, snapshot_date: dt.date, build: Callable[[], DataFrame]) -> DataFrame:
         """A date's snapshot if it is saved; otherwise call `build`, save its rows under that date and return them."""
         if snapshot_date not in self.dates(spark):
             self.save(build().withColumn("snapshot_date", F.lit(snapshot_date)))
         return self.load(spark, snapshot_date)
+
+    def _newest_paths(self, spark: SparkSession) -> dict[dt.date, str]:
+        return {
+            dt.date.fromisoformat(path.rpartition("=")[2]): path
+            for revision in complete_revisions(spark, self.folder)
+            for path in find_paths(spark, revision, "date=*")
+        }

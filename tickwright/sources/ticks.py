@@ -17,7 +17,7 @@ from tickwright.functions.times import hour_start
 from tickwright.operators.rows import all_present, evaluate_once, label_matches, stack
 from tickwright.reporting import log
 from tickwright.sources.lines import number_lines
-from tickwright.workspace import checkpoint
+from tickwright.workspace import materialize
 
 LOG_EXTENSION = ".log.gz"
 FILE_KEYS = ("symbol", "side", "file_date", "file_hour")
@@ -40,7 +40,8 @@ def logs_to_fetch(missing_hours: DataFrame) -> DataFrame:
     hour = F.col("hour_start")
     parts = ["symbol", "symbol", "side", hour.cast("date").cast("string"), F.hour(hour)]
     sides = label_matches(missing_hours, "side", {"BID": ~F.col("has_bid"), "ASK": ~F.col("has_ask")})
-    return sides.select("symbol", "side", hour, F.format_string(f"%s/%s_%s_%s_%02d{LOG_EXTENSION}", *parts).alias("file_path"))
+    path = F.format_string(f"%s/%s_%s_%s_%02d{LOG_EXTENSION}", *parts)
+    return sides.select("symbol", "side", hour, path.alias("file_path"))
 
 
 def with_file_keys(rows: DataFrame, *path_patterns: str) -> DataFrame:
@@ -103,7 +104,7 @@ def all_ticks(lines: DataFrame) -> DataFrame:
     """The valid ticks of logs and CSV files together, repeats kept; `delivery` tells which kind each came from."""
     deliveries = {"log": parse_ticks(with_file_keys(lines, log_path())).where("is_valid"), "csv": scan_tick_csv(lines)}
     return stack(
-        ticks.select(F.lit(name).alias("delivery"), "symbol", "side", *TICK_FIELDS) for name, ticks in deliveries.items()
+        rows.select(F.lit(name).alias("delivery"), "symbol", "side", *TICK_FIELDS) for name, rows in deliveries.items()
     )
 
 
@@ -129,7 +130,7 @@ def select_tick_files(lines: DataFrame, requests: Mapping[str, FileRequest]) ->
     """The files that answer each named request, with their line counts. Warns of a request that finds none."""
     files = with_file_keys(lines.groupBy("file_path").agg(F.count("*").alias("line_count")), log_path(), CSV_PATH)
     conditions = {name: request.matches() for name, request in requests.items()}
-    chosen = checkpoint(label_matches(files, "request", conditions))
+    chosen = materialize(label_matches(files, "request", conditions))
     answered = chosen.agg(F.collect_set("request")).first()[0]
     for name in sorted(set(requests) - set(answered)):
         log.warning("No tick file for request %s: %s", name, requests[name])

@@ -51,28 +51,36 @@ def quote_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _advance(batch: DataFrame, folder: str, max_delay: dt.timedelta) -> None:
-    """Rebuild the minutes that the batch touches from the log, then move on the bars that its arrival times finish."""
-    spark, log, finished, unfinished = batch.sparkSession, quote_log(folder), finished_bars(folder), open_bars(folder)
+    """Rebuild the minutes that the batch touches, then move on the bars that its last arrival time finishes."""
     with cached(log_entries(batch)) as quotes:
         clock = quotes.agg(F.max("received_at")).first()[0]
         if clock is None:
             return
-        log.append_new(quotes)
-        rebuilt = (
-            _with_minute(log.read_partitions_of(quotes))
-            .join(_with_minute(quotes), ["symbol", "minute"], "left_semi")
-            .groupBy("symbol", "minute")
-            .agg(*ohlc("quote", ordering(["ts", "seq"])), F.count("*").alias("volume"))
-            .withColumnRenamed("minute", "ts")
-        )
-        with cached(stack([rebuilt, unfinished.read(spark).join(rebuilt, _BAR_KEYS, "left_anti")])) as bars:
-            is_finished = F.col("ts") <= time_literal(clock - max_delay - dt.timedelta(minutes=1))
-            done = bars.where(is_finished)
-            earliest = done.agg(F.min("ts")).first()[0]
-            if earliest is not None:
-                finished.upsert(done.join(time_range(finished.read(spark), earliest), done.columns, "left_anti"))
-            unfinished.upsert(bars.where(~is_finished), deletions=done)
-
-
-def _with_minute(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("minute", window_start(F.col("ts"), "1m"))
+        quote_log(folder).append_new(quotes)
+        rebuilt = _rebuild_minutes_of(quotes, folder)
+        untouched = open_bars(folder).read(batch.sparkSession).join(rebuilt, _BAR_KEYS, "left_anti")
+        is_finished = F.col("ts") <= time_literal(clock - max_delay - dt.timedelta(minutes=1))
+        with cached(stack([rebuilt, untouched])) as bars:
+            _store_finished(bars.where(is_finished), folder)
+            open_bars(folder).upsert(bars.where(~is_finished), deletions=bars.where(is_finished))
+
+
+def _rebuild_minutes_of(quotes: DataFrame, folder: str) -> DataFrame:
+    minute = window_start(F.col("ts"), "1m")
+    return (
+        quote_log(folder)
+        .read_around(quotes)
+        .withColumn("minute", minute)
+        .groupBy("symbol", "minute")
+        .agg(*ohlc("quote", ordering(["ts", "seq"])), F.count("*").alias("volume"))
+        .withColumnRenamed("minute", "ts")
+        .join(quotes.select("symbol", minute.alias("ts")).distinct(), _BAR_KEYS, "left_semi")
+    )
+
+
+def _store_finished(bars: DataFrame, folder: str) -> None:
+    """Bars that are stored as they are, after a replay or a resent message, are not written again."""
+    earliest = bars.agg(F.min("ts")).first()[0]
+    if earliest is not None:
+        stored = time_range(finished_bars(folder).read(bars.sparkSession), earliest)
+        finished_bars(folder).upsert(bars.join(stored, bars.columns, "left_anti"))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.operators import slices
 from tickwright.operators.panel import column_names
-from tickwright.operators.rows import Symbols, latest, ordering, top_n
+from tickwright.operators.rows import Symbols, latest, top_n
 from tickwright.sinks.append import AppendTable
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.sources.messages import ARRIVAL_ORDER, QUOTE_SCHEMA, decode_quotes
@@ -18,14 +18,15 @@ RECENT_TICKS = 100
 
 
 def quote_log(folder: str) -> AppendTable:
-    """The stored messages, split by the hour of their time so that a batch is checked against few of them."""
-    schema = f"{QUOTE_SCHEMA}, quote_date date, quote_hour int"
-    return AppendTable(f"{folder}/quotes", schema, ("seq",), ("quote_date", "quote_hour"))
+    """The stored messages, laid out by their own time so that a batch is checked against few of them."""
+    schema = f"{QUOTE_SCHEMA}, quote_minute int, quote_date date, quote_hour int"
+    return AppendTable(f"{folder}/quotes", schema, ("seq",), ("quote_date", "quote_hour"), clusters=("quote_minute",))
 
 
 def log_entries(quotes: DataFrame) -> DataFrame:
     """A batch of decoded quotes in the layout of `quote_log`, each message once."""
-    return quotes.dropDuplicates().withColumns({"quote_date": F.col("ts").cast("date"), "quote_hour": F.hour("ts")})
+    place = {"quote_minute": F.minute("ts"), "quote_date": F.col("ts").cast("date"), "quote_hour": F.hour("ts")}
+    return quotes.dropDuplicates().withColumns(place)
 
 
 def start_quote_log(
@@ -41,7 +42,7 @@ def start_quote_log(
 
 def logged_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes that `start_quote_log` has stored so far."""
-    return quote_log(folder).read(spark).drop("quote_date", "quote_hour")
+    return quote_log(folder).read(spark).drop("quote_minute", "quote_date", "quote_hour")
 
 
 def quote_panel(quotes: DataFrame, symbols: Sequence[str]) -> DataFrame:
@@ -49,20 +50,11 @@ def quote_panel(quotes: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
     A first quote changes all earlier rows, so the panel is a view of the log and not a stream of its own.
     """
-    names = column_names(symbols)
-    columns, arrival = list(names.values()), ordering(ARRIVAL_ORDER)
-    sparse = slices.slice_by_range(quotes, [], ARRIVAL_ORDER).withColumns(
-        {name: F.when(F.col("symbol") == symbol, F.col("quote")) for symbol, name in names.items()}
-    )
-    edges = sparse.groupBy(slices.SLICE).agg(
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in columns],
-        F.struct(*[F.min_by(name, F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in columns]).alias("firsts"),
-    )
-    all_slices = Window.orderBy(slices.SLICE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = slices.opening_values([], columns)
-    opening = [F.coalesce(carried[name], F.first(f"firsts.{name}", True).over(all_slices)).alias(name) for name in columns]
-    openings = edges.withColumn(slices.OPENING, F.struct(*opening))
-    return slices.fill_from_openings(sparse, openings, [], ARRIVAL_ORDER, columns).select("seq", "symbol", "ts", *columns)
+    own_quotes = {
+        name: F.when(F.col("symbol") == symbol, F.col("quote")) for symbol, name in column_names(symbols).items()
+    }
+    sparse = slices.slice_by_range(quotes, [], ARRIVAL_ORDER).withColumns(own_quotes)
+    return slices.fill_both_ways(sparse, [], ARRIVAL_ORDER, list(own_quotes)).select("seq", "symbol", "ts", *own_quotes)
 
 
 def quote_board(folder: str) -> UpsertTable:
@@ -89,7 +81,8 @@ def start_recent_ticks(
         arrived = newest.groupBy("symbol").agg(F.collect_list(F.struct(*ARRIVAL_ORDER, "quote")).alias("arrived"))
         known = F.coalesce(F.array_union("newest_first", "arrived"), "arrived")
         merged = arrived.join(buffers.read(quotes.sparkSession), "symbol", "left")
-        buffers.upsert(merged.select("symbol", F.slice(F.sort_array(known, asc=False), 1, length).alias("newest_first")))
+        kept = F.slice(F.sort_array(known, asc=False), 1, length)
+        buffers.upsert(merged.select("symbol", kept.alias("newest_first")))
 
     return start(decode_quotes(messages).writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
 

@@ -44,29 +44,40 @@ def hour_table(folder: str) -> UpsertTable:
 
 
 def _tick_table(folder: str) -> AppendTable:
-    schema = "seq bigint, symbol string, side string, ts timestamp_ntz, price double, size double, tick_date date"
-    return AppendTable(f"{folder}/ticks", schema, ("seq",), ("tick_date",))
+    schema = """seq bigint, symbol string, side string, ts timestamp_ntz, price double, size double, hour_no int,
+        tick_date date"""
+    return AppendTable(f"{folder}/ticks", schema, ("seq",), partitions=("tick_date",), clusters=("hour_no",))
 
 
 def _advance(batch: DataFrame, instruments: DataFrame | None, folder: str) -> None:
-    stored_ticks, hours = _tick_table(folder), hour_table(folder)
-
-    def updates_in(wanted: DataFrame) -> DataFrame:
-        days = stored_ticks.read_partitions_of(wanted.withColumn("tick_date", F.col(SLICE).cast("date")))
-        ticks = slices.slice_by_time(days, _BAR_SIZE).join(wanted, _HOUR_KEYS, "left_semi")
-        return slices.slice_by_time(book_updates(ticks), _BAR_SIZE)
-
-    stored_ticks.append_new(batch.withColumn("tick_date", F.col("ts").cast("date")))
-    with cached(slices.slice_by_time(batch, _BAR_SIZE).select(*_HOUR_KEYS).distinct()) as touched:
-        untouched = hours.read(batch.sparkSession).withColumnRenamed("ts", SLICE).join(touched, _HOUR_KEYS, "left_anti")
-        closings = stack(
-            [
-                untouched.select(*_HOUR_KEYS, *BOOK_VALUES, F.col(OPENING).alias("built_from")),
-                slices.closing_values(updates_in(touched), ["symbol"], ["ts"], BOOK_VALUES),
-            ]
-        )
-        openings = closings.withColumn(OPENING, slices.opening_values(["symbol"], BOOK_VALUES))
-        with cached(openings.where(~F.col(OPENING).eqNullSafe(F.col("built_from"))).drop("built_from")) as stale:
-            book = slices.fill_from_openings(updates_in(stale), stale, ["symbol"], ["ts"], BOOK_VALUES)
-            bars = time_bars(with_mid_and_spread(book.where(all_present(BOOK_VALUES)), instruments), _BAR_SIZE)
-            hours.upsert(stale.withColumnRenamed(SLICE, "ts").join(bars, ["symbol", "ts"], "left"))
+    _tick_table(folder).append_new(_located(batch, "ts"))
+    with (
+        cached(slices.slice_by_time(batch, _BAR_SIZE).select(*_HOUR_KEYS).distinct()) as touched,
+        cached(_stale_hours(touched, folder)) as stale,
+    ):
+        book = slices.fill_from_openings(_updates_in(stale, folder), stale, ["symbol"], ["ts"], BOOK_VALUES)
+        bars = time_bars(with_mid_and_spread(book.where(all_present(BOOK_VALUES)), instruments), _BAR_SIZE)
+        hour_table(folder).upsert(stale.withColumnRenamed(SLICE, "ts").join(bars, ["symbol", "ts"], "left"))
+
+
+def _stale_hours(touched: DataFrame, folder: str) -> DataFrame:
+    """The touched hours and those whose bar was built from other opening values, with their values as of now."""
+    stored = hour_table(folder).read(touched.sparkSession).withColumnsRenamed({"ts": SLICE, OPENING: "built_from"})
+    untouched = stored.join(touched, _HOUR_KEYS, "left_anti").select(*_HOUR_KEYS, *BOOK_VALUES, "built_from")
+    return (
+        stack([untouched, slices.closing_values(_updates_in(touched, folder), ["symbol"], ["ts"], BOOK_VALUES)])
+        .withColumn(OPENING, slices.opening_values(["symbol"], BOOK_VALUES))
+        .where(~F.col(OPENING).eqNullSafe(F.col("built_from")))
+        .drop("built_from")
+    )
+
+
+def _updates_in(hours: DataFrame, folder: str) -> DataFrame:
+    nearby = _tick_table(folder).read_around(_located(hours, SLICE))
+    ticks = slices.slice_by_time(nearby, _BAR_SIZE).join(hours, _HOUR_KEYS, "left_semi")
+    return slices.slice_by_time(book_updates(ticks), _BAR_SIZE)
+
+
+def _located(rows: DataFrame, time: str) -> DataFrame:
+    day = F.col(time).cast("date")
+    return rows.withColumns({"hour_no": F.unix_date(day) * 24 + F.hour(time), "tick_date": day})

@@ -30,12 +30,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for a result that several later steps read.
 
     Unlike `DataFrame.checkpoint`, Parquet lets each step read only its columns and tells the planner the true size.
     """
-    folder = new_run_folder(rows.sparkSession, "checkpoint")
+    folder = new_run_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 

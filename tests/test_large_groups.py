@@ -58,12 +58,12 @@ def test_quantiles_equal_numpy(rows):
     shares = [0, 0.1, 0.5, 0.999, 1]
     found = ranked_values(rows, ["key"], "value").groupBy("key").agg(*[quantile("value", share) for share in shares])
     hot = np.quantile([value for value in VALUES["hot"] if value is not None], shares).tolist()
-    assert_rows(found.toDF("key", *"abcde"), [("hot", *hot), ("late", *[1.0] * 5)])
+    assert_rows(found.toDF("key", *"abcde"), [("hot", *hot), ("late", *[1.0] * 5), ("never", *[None] * 5)])
 
 
 def test_each_median_uses_its_own_columns_values(spark):
     orders = small_table(spark, "key int, a double, b double", [(1, 10, 1), (1, 20, None), (1, 60, 3), (2, None, 4)])
-    assert_rows(exact_medians(orders, ["key"], ["a", "b"]), [(1, 20.0, 2.0), (2, None, 4.0)])
+    assert_rows(exact_medians(orders, ["key"], ["a", "b"]), [(1, 3, 20.0, 2.0), (2, 1, None, 4.0)])
 
 
 @pytest.mark.parametrize("n", [2, 1_200])

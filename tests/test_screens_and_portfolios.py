@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import quotes_of, random_walk, weekday
 from tests.compare import assert_rows
-from tickwright.operators import accounts, correlation, portfolio, screening
+from tickwright.operators import accounts, diversification, portfolio, screening
 from tickwright.operators.rows import small_table
 from tickwright.operators.screening import Rule
 from tickwright.sources.tables import SCHEMAS
@@ -30,6 +30,11 @@ def test_a_screen_needs_every_rule_and_its_bounds_are_inclusive(spark):
     assert_rows(screening.member_counts(members, rules), [("both", 1), ("none", 0)])
 
 
+def test_rules_need_only_the_history_of_their_longest_period():
+    assert screening.history_days([Rule("return", 0, 1, "1m"), Rule("drawdown", 0, 1, "6m"), Rule("Os", 0, 1)]) == 186
+    assert screening.history_days([Rule("return", 0, 1, "1m"), Rule("days_listed", 0, 1)]) is None
+
+
 def test_pages_follow_the_chosen_metric_and_direction(spark):
     members = small_table(spark, "screen string, symbol string", [("all", symbol) for symbol in "ABCDE"])
     values = {"B": 3, "C": 1, "D": 1, "E": 2}
@@ -72,7 +77,7 @@ def test_the_shortlist_never_changes_the_uncorrelated_basket(spark, products, si
         "DOUBLING": [2.0**-day for day in range(240)],
         "FLAT": [100.0] * 240,
     }
-    basket = correlation.uncorrelated_basket(quotes_of(spark, series), size, shortlist_size=shortlist_size)
+    basket = diversification.uncorrelated_basket(quotes_of(spark, series), size, shortlist_size=shortlist_size)
     assert_rows(basket, greedy_basket(series, size))
 
 

@@ -100,6 +100,7 @@ def test_a_saved_catalogue_is_reused_and_failed_pages_are_reported(spark, tmp_pa
     saved = snapshots.save_catalogue_snapshots(payloads_of(spark, later), str(tmp_path))
     assert_rows(saved.select("snapshot_date", "symbol"), [(MONDAY, "OLD"), (TUESDAY, "NEW")])
     assert "1 catalogue payloads are unusable (payload_id from 4 to 4)" in caplog.text
+    assert_rows(spark.read.csv(f"{tmp_path}/failed_catalogue_payloads/*", header=True).select("payload_id"), [("4",)])
 
 
 def test_merging_the_same_quotes_again_changes_none(spark, tmp_path):
@@ -128,9 +129,9 @@ def test_orders_are_updated_and_cancelled_and_a_replay_changes_nothing(spark, tm
 def test_the_bar_job_limits_itself_to_a_month_audits_and_adds_nothing_twice(spark, tmp_path):
     times = ["2021-06-01 10:00", "2021-06-01 10:00:02", "2021-07-01"]
     ticks = ticks_of(spark, [("2021-05-31", "ASK", 3.0), *[(time, "BID", 1.0) for time in times]])
-    for run in ("first", "second"):
-        stored = build_bars(ticks, None, ["EURUSD"], BarFolders.below(str(tmp_path)), "2021-06", f"{tmp_path}/{run}")
+    for _ in range(2):
+        stored = build_bars(ticks, None, ["EURUSD"], BarFolders.below(str(tmp_path)), str(tmp_path), "2021-06")
         expected = [("1h", at("10:00"), 2.0, 2), ("1m", at("10:00"), 2.0, 2)]
         assert_rows(stored.select("bar_size", "ts", "close", "volume"), expected)
-    assert_rows(spark.read.csv(f"{tmp_path}/first/gaps", header=True).select("gaps", "mode_ms"), [("1", "2000.0")])
-    assert_rows(spark.read.csv(f"{tmp_path}/first/hourly_spread", header=True), [("EURUSD", "10", "2.0", "2")])
+    assert_rows(spark.read.csv(f"{tmp_path}/gaps/*", header=True).select("gaps", "mode_ms"), [("1", "2000.0")] * 2)
+    assert_rows(spark.read.csv(f"{tmp_path}/hourly_spread/*", header=True), [("EURUSD", "10", "2.0", "2")] * 2)

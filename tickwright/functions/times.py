@@ -19,7 +19,7 @@ def time_literal(moment: dt.date | str) -> Column:
     if isinstance(moment, str):
         moment = dt.datetime.fromisoformat(moment)
     if getattr(moment, "tzinfo", None):
-        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        moment = moment.astimezone(dt.UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

@@ -1 +1 @@
-"""Batch jobs that maintain stored tables. Each takes its inputs and folders as arguments and can be rerun."""
+"""Batch jobs that maintain stored tables. Each takes its inputs and folders as arguments."""

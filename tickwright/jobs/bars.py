@@ -11,10 +11,10 @@ from tickwright.operators import audit
 from tickwright.operators.bars import bars_and_gap_counts, roll_up, time_bars
 from tickwright.operators.book import book_with_gaps, merge_bid_ask, with_mid_and_spread
 from tickwright.operators.rows import Symbols, select_symbols, stack, time_range
-from tickwright.reporting import log, warn_of
+from tickwright.reporting import warn_of, write_report
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
 from tickwright.sources.ticks import scan_tick_csv
-from tickwright.workspace import materialize, new_run_folder
+from tickwright.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -57,26 +57,22 @@ def build_bars(
     instruments: DataFrame | None,
     watchlist: Symbols | None,
     output: BarFolders,
+    report_folder: str,
     month: str | None = None,
-    audit_folder: str | None = None,
 ) -> DataFrame:
     """Merge a watchlist's ticks, audit them, extend both bar tables and return all stored bars.
 
     `month` (`yyyy-MM`) limits the bars to one month; earlier ticks still supply the prices that it opens with. The
-    audit writes two CSV reports, `gaps` and `hourly_spread`, to `audit_folder`, which must be new.
+    audit writes the reports `gaps` and `hourly_spread`.
     """
-    spark = ticks.sparkSession
     start, end = _month_bounds(month) if month else (None, None)
     book = time_range(book_with_gaps(time_range(select_symbols(ticks, watchlist), end=end)), start=start)
     minutes, gap_counts = bars_and_gap_counts(with_mid_and_spread(book, instruments), "1m")
 
-    audit_folder = audit_folder or new_run_folder(spark, "audit")
-    audit.gap_statistics(gap_counts).write.csv(f"{audit_folder}/gaps", header=True)
-    audit.hourly_spread(minutes).write.csv(f"{audit_folder}/hourly_spread", header=True)
-    log.info("Gap statistics and spreads by hour are in %s", audit_folder)
-
+    write_report(audit.gap_statistics(gap_counts), report_folder, "gaps")
+    write_report(audit.hourly_spread(minutes), report_folder, "hourly_spread")
     output.append(minutes)
-    return output.read(spark)
+    return output.read(ticks.sparkSession)
 
 
 def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, output: BarFolders) -> DataFrame:

@@ -29,11 +29,11 @@ def refresh_quote_store(payloads: DataFrame, folder: str) -> DataFrame:
     Returns the whole store with each row's `origin` in this merge: inserted, replaced or kept.
     """
     spark, store, keys = payloads.sparkSession, quote_store(folder), list(QUOTE_KEYS)
-    fetched = quote_rows(once_each(check_quote_histories(payloads).report())).where(F.col("quote").isNotNull())
+    fetched = quote_rows(once_each(check_quote_histories(payloads).report(folder))).where(F.col("quote").isNotNull())
     dated = fetched.withColumn("quote_date", F.col("ts").cast("date"))
     incoming = latest(dated, keys, ["logged_at", "payload_id", "entry_no"], ["quote"])
 
-    fetched_products = payloads.where(F.col("endpoint") == "quotes").select("symbol").distinct()
+    fetched_products = payloads.where(F.col("endpoint") == "quotes")
     stored = select_symbols(store.read(spark), fetched_products).select(
         *keys, F.col("quote").alias("stored_quote"), F.lit("replaced").alias("origin")
     )

@@ -52,7 +52,7 @@ def save_quote_snapshots(
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Save `long_listed_quotes` of each product's last fetch on one date or on each; returns every saved snapshot."""
-    histories = provider.check_quote_histories(_logged_on(payloads, snapshot_date)).report()
+    histories = provider.check_quote_histories(_logged_on(payloads, snapshot_date)).report(folder)
     fetches = _last_fetches(histories, products, ["logged_at", "body"])
     store = quote_snapshots(folder)
     store.save(long_listed_quotes(fetches, min_days_listed, history_days))
@@ -63,7 +63,7 @@ def save_score_snapshots(
     payloads: DataFrame, products: Symbols, folder: str, snapshot_date: dt.date | None = None
 ) -> DataFrame:
     """Save the products' whole score histories as last fetched on each date, and return every saved snapshot."""
-    histories = provider.check_score_histories(_logged_on(payloads, snapshot_date)).report()
+    histories = provider.check_score_histories(_logged_on(payloads, snapshot_date)).report(folder)
     scores = provider.score_rows(_last_fetches(histories, products, ["entries"]))
     store = score_snapshots(folder)
     store.save(latest(scores, [*_FETCH_KEYS, "eod_ts"], ["entry_no"], provider.SCORE_FIELDS[1:]))
@@ -76,7 +76,8 @@ def save_catalogue_snapshots(payloads: DataFrame, folder: str, snapshot_date: dt
     saved = store.dates(spark)
     if snapshot_date not in saved:
         unsaved = _logged_on(payloads, snapshot_date).where(~F.col("logged_at").cast("date").isin(saved))
-        store.save(provider.catalogue_rows(provider.once_each(provider.check_catalogue_pages(unsaved).report())))
+        pages = provider.check_catalogue_pages(unsaved).report(folder)
+        store.save(provider.catalogue_rows(provider.once_each(pages)))
     return store.load(spark, snapshot_date)
 
 

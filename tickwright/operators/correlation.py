@@ -1,31 +1,25 @@
 """Correlations between the daily log returns of products."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import correlation
 from tickwright.operators.joins import salted_join
 from tickwright.operators.panel import by_date, on_calendar
 from tickwright.operators.returns import log_return
-from tickwright.operators.rows import all_present, small_table
+from tickwright.operators.rows import Symbols, all_present, select_symbols
 from tickwright.workspace import materialize
 
 MIN_COMMON_DAYS = 21
 
-# Candidates are compared at this many decimals, so that noise in the last bits never decides a choice.
-_COMPARED_DECIMALS = 9
 _PAIR = ["symbol_a", "symbol_b"]
 
 
-def return_series(quotes: DataFrame) -> DataFrame:
+def return_series(quotes: DataFrame, symbols: Symbols | None = None) -> DataFrame:
     """One row per symbol: `returns` on each calendar day from `first_no` to `last_no`, null where there is none."""
     days_passed = F.col("day_no") - F.lag("day_no").over(by_date())
-    steps = on_calendar(quotes).withColumns({"days_passed": days_passed, "log_return": log_return()})
+    chosen = select_symbols(on_calendar(quotes), symbols)
+    steps = chosen.withColumns({"days_passed": days_passed, "log_return": log_return()})
     stretch = F.struct("day_no", F.array_repeat("log_return", F.col("days_passed")).alias("returns"))
     return (
         steps.where(F.col("days_passed").isNotNull())
@@ -45,8 +39,7 @@ def basket_correlations(members: DataFrame, quotes: DataFrame, key: str, min_day
 
     Only pairs that some basket holds are formed, and a pair that many baskets share is computed once.
     """
-    long_enough = return_series(quotes).where(F.size("returns") >= min_days)
-    series = materialize(long_enough.join(members, "symbol", "left_semi"))
+    series = materialize(return_series(quotes, members).where(F.size("returns") >= min_days))
     held = materialize(members.join(series.select("symbol", "first_no", "last_no"), "symbol"))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -73,77 +66,3 @@ def basket_correlations(members: DataFrame, quotes: DataFrame, key: str, min_day
         .where(F.col("common_days") >= min_days)
     )
     return pairs.join(correlations, _PAIR).select(key, *_PAIR, "common_days", "correlation")
-
-
-def uncorrelated_basket(quotes: DataFrame, size: int, min_moves: int = 100, shortlist_size: int = 100) -> DataFrame:
-    """Choose `size` products one by one: first the best performer, then always the one least like those chosen.
-
-    Each pass scores all candidates in parallel and fetches the best `shortlist_size`. A score can only rise as the
-    basket grows, so choosing goes on within the shortlist for as long as its best still beats the score that its
-    last had. The result is exactly that of one pass per step.
-    """
-    candidates = materialize(return_series(quotes).where(F.col("moves") >= min_moves))
-    chosen = candidates.orderBy(F.round("return_sum", _COMPARED_DECIMALS).desc(), "symbol").take(min(size, 1))
-    scores = [None]
-
-    while 0 < len(chosen) < size and (shortlist := _least_correlated(candidates, chosen, shortlist_size)):
-        for row, score in islice(_certain_choices(shortlist, chosen, shortlist_size), size - len(chosen)):
-            chosen.append(row)
-            scores.append(score)
-
-    steps = [(step_no, row.symbol, score) for step_no, (row, score) in enumerate(zip(chosen, scores), 1)]
-    return small_table(quotes.sparkSession, "step_no int, symbol string, max_correlation double", steps)
-
-
-def max_correlations(series: list[tuple], others: list[tuple]) -> np.ndarray:
-    """For each (first_no, returns), its largest absolute correlation with any of `others`.
-
-    A correlation that is undefined or rests on too few common dates counts as 1.
-    """
-    x, y = np.split(_on_common_days([*series, *others]), [len(series)])
-    has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
-    x, y = np.where(has_x, x, 0.0), np.where(has_y, y, 0.0)
-    days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(all="ignore"):
-        scatter_x, scatter_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
-        pearson = (x @ y.T - sum_x * sum_y / days) / np.sqrt(scatter_x * scatter_y)
-    # What is left of a constant series' scatter is rounding error.
-    is_defined = (days >= MIN_COMMON_DAYS) & (scatter_x > 1e-12 * squares_x) & (scatter_y > 1e-12 * squares_y)
-    return np.where(is_defined, np.minimum(np.abs(pearson), 1.0), 1.0).max(axis=1)
-
-
-def _least_correlated(candidates: DataFrame, chosen: list[Row], count: int) -> list[Row]:
-    basket = _series_of(chosen)
-
-    @F.pandas_udf("double")
-    def compared(first_no: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(max_correlations(list(zip(first_no, returns)), basket).round(_COMPARED_DECIMALS))
-
-    remaining = candidates.where(~F.col("symbol").isin([row.symbol for row in chosen]))
-    return remaining.withColumn("compared", compared("first_no", "returns")).orderBy("compared", "symbol").take(count)
-
-
-def _certain_choices(shortlist: list[Row], chosen: list[Row], full_length: int) -> Iterator[tuple[Row, float]]:
-    """The next choices and their scores, for as long as no candidate outside the shortlist could be better."""
-    bar = (shortlist[-1].compared, shortlist[-1].symbol) if len(shortlist) == full_length else (np.inf, "")
-    remaining, basket = list(shortlist), list(chosen)
-    while remaining:
-        scores = max_correlations(_series_of(remaining), _series_of(basket))
-        standings = [(score, row.symbol) for score, row in zip(scores.round(_COMPARED_DECIMALS), remaining)]
-        best = standings.index(min(standings))
-        if standings[best] > bar and len(remaining) < len(shortlist):
-            return
-        basket.append(remaining.pop(best))
-        yield basket[-1], float(scores[best])
-
-
-def _series_of(rows: list[Row]) -> list[tuple]:
-    return [(row.first_no, row.returns) for row in rows]
-
-
-def _on_common_days(series: list[tuple]) -> np.ndarray:
-    matrix = np.full((len(series), max(first_no + len(returns) for first_no, returns in series)), np.nan)
-    for row, (first_no, returns) in zip(matrix, series):
-        row[first_no : first_no + len(returns)] = np.asarray(returns, dtype=float)
-    return matrix

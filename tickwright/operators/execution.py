@@ -26,15 +26,14 @@ def execution_medians(orders: DataFrame) -> DataFrame:
 
     A value counts even if its order lacks another. Places ascend, with equal medians in instrument order.
     """
-    keys, orders = ["ticker", "instrument"], _with_instrument(orders)
-    counts = orders.groupBy(*keys).agg(F.count("*").alias("order_count"))
+    medians = exact_medians(_with_instrument(orders), ["ticker", "instrument"], MEASURES)
     places = {
         f"{name}_place": F.row_number().over(
             Window.partitionBy("ticker").orderBy(F.round(f"median_{name}", 6).asc_nulls_last(), "instrument")
         )
         for name in MEASURES
     }
-    return counts.join(exact_medians(orders, keys, MEASURES), keys, "left").withColumns(places)
+    return medians.withColumnRenamed("row_count", "order_count").withColumns(places)
 
 
 def approximate_execution_medians(orders: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -9,9 +9,13 @@ from tickwright.operators.slices import running_total, slice_by_range
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and non-null value: its `frequency`, the `last_rank` it takes when sorted, and the group's `size`."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-    return running_total(slice_by_range(counts, keys, [value]), keys, [value], F.col("frequency"), "last_rank", "size")
+    """Per group and value: its `frequency`, the `last_rank` it takes when sorted, and the group's `size`.
+
+    Nulls keep their frequency, but count toward neither rank nor size.
+    """
+    counts = slice_by_range(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")), keys, [value])
+    weight = F.when(F.col(value).isNull(), 0).otherwise(F.col("frequency"))
+    return running_total(counts, keys, [value], weight, "last_rank", "size")
 
 
 def quantile(value: str, share: float) -> Column:
@@ -27,11 +31,13 @@ def quantile(value: str, share: float) -> Column:
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The median of each column's non-null values as `median_<column>`; groups without any value give no row."""
+    """Per group: its `row_count` and the median of each column's non-null values as `median_<column>`."""
     values = rows.unpivot(list(keys), list(columns), "measure", "value")
-    medians = ranked_values(values, [*keys, "measure"], "value").groupBy(*keys, "measure")
+    medians = [F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in columns]
     return (
-        medians.agg(quantile("value", 0.5).alias("median"))
+        ranked_values(values, [*keys, "measure"], "value")
+        .groupBy(*keys, "measure")
+        .agg(F.sum("frequency").alias("row_count"), quantile("value", 0.5).alias("median"))
         .groupBy(*keys)
-        .agg(*[F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in columns])
+        .agg(F.max("row_count").alias("row_count"), *medians)
     )

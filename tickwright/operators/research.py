@@ -80,7 +80,7 @@ def returns_by_equity(quotes: DataFrame, products: DataFrame) -> DataFrame:
         F.max("equity").alias("max_equity"),
         F.avg("return").alias("mean_return"),
     )
-    return summary.join(exact_medians(tenths, ["equity_tenth"], ["return"]), "equity_tenth")
+    return summary.join(exact_medians(tenths, ["equity_tenth"], ["return"]).drop("row_count"), "equity_tenth")
 
 
 def _fit(training: DataFrame) -> Column:

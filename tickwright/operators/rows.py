@@ -116,7 +116,7 @@ def select_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol"), "symbol", "left_semi")
+        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
     return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
 
 

@@ -4,12 +4,12 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import finite, nan_to_null
 from tickwright.operators.panel import completed_days
-from tickwright.operators.rows import fan_out, latest, small_table, stack, time_range
+from tickwright.operators.rows import fan_out, latest, select_symbols, small_table, stack, time_range
 from tickwright.operators.slices import number_rows, slice_by_range
 from tickwright.sources.tables import SCHEMAS
 
@@ -58,10 +58,18 @@ class Rule(NamedTuple):
 
 def rules_table(spark: SparkSession, screens: Mapping[str, Iterable[Rule]]) -> DataFrame:
     """Screens given at run time, in the layout of the stored rules."""
-    rules = [(screen, *Rule(*rule)) for screen, screen_rules in screens.items() for rule in screen_rules]
+    rules = [(screen, *rule) for screen, screen_rules in screens.items() for rule in screen_rules]
     return small_table(spark, SCHEMAS["screen_rules"], rules)
 
 
+def history_days(rules: Iterable[Rule]) -> int | None:
+    """Enough days of quotes to decide the rules, or None if they need the whole history."""
+    periods = {period for metric, _, _, period in rules if metric not in PRODUCT_METRICS | SCORE_METRICS}
+    if WHOLE_HISTORY in periods:
+        return None
+    return 31 * max((PERIOD_MONTHS.get(period, 0) for period in periods), default=0)
+
+
 def quote_metrics(quotes: DataFrame, as_of: dt.date) -> DataFrame:
     """Return and drawdown in percent and their ratio for each trailing period, and the days since the first quote.
 
@@ -121,7 +129,7 @@ def screen_members(metrics: DataFrame, rules: DataFrame, products: DataFrame) ->
         .groupBy("screen", "symbol")
         .agg((F.count("*") == F.max("ranges")).alias("meets_all"))
         .where("meets_all")
-        .join(products, "symbol", "left_semi")
+        .transform(select_symbols, products)
         .select("screen", "symbol")
     )
 
@@ -165,6 +173,6 @@ def select_pages(ranked: DataFrame, page_no: int = 0, onwards: bool = True) -> D
     return ranked.where(F.col("page_no") >= page_no if onwards else F.col("page_no") == page_no)
 
 
-def _as_metrics(rows: DataFrame, values: Mapping) -> DataFrame:
+def _as_metrics(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     metrics = fan_out(rows, "metric", {name: {"metric_value": value.cast("double")} for name, value in values.items()})
     return metrics.where(F.col("metric_value").isNotNull()).select("symbol", *_METRIC_KEYS, "metric_value")

@@ -9,10 +9,10 @@ from tickwright.operators import screening
 from tickwright.operators.panel import completed_days
 from tickwright.operators.screening import Rule
 from tickwright.plans.defaults import AS_OF, read_quotes
-from tickwright.reporting import log_rows
+from tickwright.reporting import write_report
 from tickwright.sources.payloads import catalogue_rows, check_catalogue_pages
 from tickwright.sources.tables import read_table
-from tickwright.workspace import materialize
+from tickwright.workspace import materialize, new_run_folder
 
 EXPLORATION_RULES = (Rule("drawdown", -10, 0, "6m"), Rule("return", 5, 100, "1m"), Rule("Os", 8, 10))
 
@@ -27,11 +27,11 @@ def screen_products(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return _members(spark, data_dir, _metrics(spark, data_dir, as_of), read_table(spark, data_dir, "screen_rules"))
 
 
-def screened_quotes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The whole quote history and the member count of every screen."""
+def screened_quotes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, folder: str | None = None) -> DataFrame:
+    """The whole quote history of every screen's members. Also reports all member counts, zero included."""
     members = materialize(screen_products(spark, data_dir, as_of))
     counts = screening.member_counts(members, read_table(spark, data_dir, "screen_rules"))
-    log_rows(counts.orderBy("screen"), "Members per screen:")
+    write_report(counts, folder or new_run_folder(spark, "screens"), "member_counts")
     quotes = read_quotes(spark, data_dir, members).join(members.join(counts, "screen"), "symbol")
     return quotes.select("screen", "symbol", "quote_date", "quote", "members")
 
@@ -62,8 +62,8 @@ def filtered_product_quotes(
     days: int = 240,
 ) -> DataFrame:
     """The last days of quotes of the products that meet rules given at run time."""
-    screen = screening.rules_table(spark, {"exploration": rules})
-    matches = materialize(_members(spark, data_dir, _metrics(spark, data_dir, as_of), screen))
+    metrics = _metrics(spark, data_dir, as_of, screening.history_days(rules))
+    matches = materialize(_members(spark, data_dir, metrics, screening.rules_table(spark, {"exploration": rules})))
     return completed_days(read_quotes(spark, data_dir, matches), as_of, days)
 
 
@@ -78,9 +78,9 @@ def intersect_universe(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return screen_products(spark, data_dir, as_of).select("symbol").intersect(listed.select("symbol"))
 
 
-def _metrics(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+def _metrics(spark: SparkSession, data_dir: str, as_of: dt.date, days: int | None = None) -> DataFrame:
     products, scores = (read_table(spark, data_dir, name) for name in ("products", "product_scores"))
-    return screening.all_metrics(products, scores, read_quotes(spark, data_dir), as_of)
+    return screening.all_metrics(products, scores, completed_days(read_quotes(spark, data_dir), as_of, days), as_of)
 
 
 def _members(spark: SparkSession, data_dir: str, metrics: DataFrame, rules: DataFrame) -> DataFrame:

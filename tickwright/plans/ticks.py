@@ -27,8 +27,8 @@ def ticks_to_bars(
 ) -> DataFrame:
     """Merge and audit a watchlist's ticks and extend its minute and hour bar tables; returns the stored bars."""
     ticks, instruments = _ticks(spark, data_dir), _instruments(spark, data_dir)
-    output = BarFolders.below(folder or new_run_folder(spark, "bars"))
-    return build_bars(ticks, instruments, catalogue.watchlist(instruments, watchlist), output, month)
+    symbols, folder = catalogue.watchlist(instruments, watchlist), folder or new_run_folder(spark, "bars")
+    return build_bars(ticks, instruments, symbols, BarFolders.below(folder), f"{folder}/reports", month)
 
 
 def append_bars(

@@ -1,5 +1,6 @@
-"""Log messages about a job's input. A log line shows a few rows; the DataFrames behind it stay whole."""
+"""What jobs tell their operators: warnings about input that they skip, and summary tables."""
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ def warn_of(problems: DataFrame, what: str, name_column: str) -> int:
     return count
 
 
-def log_rows(rows: DataFrame, title: str, shown: int = 100) -> None:
-    """Log the head of a summary table."""
-    head = rows.take(shown + 1)
-    lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in head[:shown]]
-    log.info("%s\n%s", title, "\n".join(lines + ["..."] * (len(head) > shown)))
+def write_report(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a summary as CSV to `<folder>/<name>/<UTC time>`, beside those of earlier runs."""
+    path = f"{folder}/{name}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}"
+    rows.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    log.info("The %s report is in %s", name, path)

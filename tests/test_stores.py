@@ -52,7 +52,7 @@ def test_an_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_stored_bars_win_and_only_shared_columns_stay(spark, tmp_path, file_format):
     store, keys = BarStore(str(tmp_path), file_format), "symbol string, ts timestamp_ntz, close double"
-    first, second, third = at("2021-05-31"), at("2021-06-01"), at("2021-07-01")
+    first, second, third = at("0001-01-01"), at("0001-02-01"), at("2021-07-01")
     store.append(small_table(spark, f"{keys}, spread double", [("A", first, 1, 0.1), ("A", second, 2, 0.1)]))
     for _ in range(2):
         store.append(small_table(spark, f"{keys}, volume long", [("A", second, 9, 5), ("A", third, 3, 5)]))

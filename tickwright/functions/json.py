@@ -6,8 +6,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import finite
-
 # The tokens of the JSON grammar (RFC 8259). Quantifiers are possessive, so long texts match in constant stack.
 SPACE = r"[ \t\n\r]*+"
 INTEGER = r"-?(?:0|[1-9]\d*+)"
@@ -43,10 +41,9 @@ def get_text(document: Column, path: str) -> Column:
 
 
 def get_number(document: Column, path: str, data_type: str = "double") -> Column:
-    """The finite number at `path` as `data_type`; null if something else is there or it does not fit."""
-    value = F.try_variant_get(document, path, data_type)
+    """The number at `path` as `data_type`; null if something else is there or it does not fit."""
     is_number = F.schema_of_variant(F.try_variant_get(document, path, "variant")).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, finite(value) if data_type == "double" else value)
+    return F.when(is_number, F.try_variant_get(document, path, data_type))
 
 
 def is_object(document: Column) -> Column:

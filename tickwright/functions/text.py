@@ -8,7 +8,8 @@ from tickwright.functions.times import from_epoch_millis
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-UTC_TIME = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?)\+00:00"
+ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+UTC_TIME = rf"({ISO_DATE} \d\d:\d\d:\d\d(?:\.\d{{6}})?)\+00:00"
 
 
 def whole(pattern: str) -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import finite
 from tickwright.operators.quantiles import exact_medians
 from tickwright.operators.rows import all_present, stack
 
@@ -12,7 +11,7 @@ MEASURES = ("latency", "divergence")
 
 def relative_volatility(leverage: DataFrame) -> DataFrame:
     """A product's volatility relative to EURUSD at each time: the last value of the feed's list."""
-    last_value = finite(F.try_element_at("relative_volatilities", F.lit(-1)))
+    last_value = F.try_element_at("relative_volatilities", F.lit(-1))
     return leverage.select("ticker", "ts", "periods", last_value.alias("relative_volatility"))
 
 

@@ -19,7 +19,7 @@ def _file_lines(separator: str, hour_format: str, extension: str, time: str) ->
            file_date + to_hours(file_hour) AS hour_start,
            ts IS NOT NULL AND price IS NOT NULL AND size IS NOT NULL AND len(fields) = 3 AS is_valid
     FROM named
-    WHERE symbol <> '' AND side IN ('BID', 'ASK') AND file_hour BETWEEN 0 AND 23
+    WHERE symbol <> '' AND side IN ('BID', 'ASK') AND year(file_date) > 0 AND file_hour BETWEEN 0 AND 23
       AND file_path = symbol || '/' || symbol || '{separator}' || side || '{separator}' || file_date || '{separator}'
           || printf('{hour_format}', file_hour) || '{extension}'
 )"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import finite
 from tickwright.functions.times import from_epoch_millis
 from tickwright.operators.rows import Symbols, all_present, evaluate_once, select_symbols
 
@@ -26,7 +25,7 @@ def decode_quotes(messages: DataFrame, subscription: Symbols | None = None) -> D
     fields = {
         "symbol": F.when(F.col("envelope.whole") & (F.schema_of_variant(name) == "STRING"), name.cast("string")),
         "millis": F.col("envelope.body.timestamp"),
-        "quote": finite(F.col("envelope.body.quote")),
+        "quote": F.col("envelope.body.quote"),
     }
     quotes = evaluate_once(messages.withColumn("envelope", envelope), fields).where(
         all_present(fields) & F.col("millis").between(10**12, 10**13 - 1)

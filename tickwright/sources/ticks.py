@@ -27,12 +27,12 @@ TICK_FIELDS = ("ts", "price", "size")
 SHORT_LINE_BYTES = 9
 
 # Path patterns capture the symbol, side, date and hour, in that order.
-CSV_PATH = text.whole(r"([^/]+)/\1-(BID|ASK)-(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.csv")
+CSV_PATH = text.whole(rf"([^/]+)/\1-(BID|ASK)-({text.ISO_DATE})-(1?\d|2[0-3])\.csv")
 
 
 def log_path(extension: str = LOG_EXTENSION) -> str:
     """The pattern of a log's path."""
-    return text.whole(r"([^/]+)/\1_(BID|ASK)_(\d{4}-\d\d-\d\d)_([01]\d|2[0-3])" + text.literal(extension))
+    return text.whole(rf"([^/]+)/\1_(BID|ASK)_({text.ISO_DATE})_([01]\d|2[0-3]){text.literal(extension)}")
 
 
 def logs_to_fetch(missing_hours: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def _advance(batch: DataFrame, folder: str, max_delay: dt.timedelta) -> None:
         quote_log(folder).append_new(quotes)
         rebuilt = _rebuild_minutes_of(quotes, folder)
         untouched = open_bars(folder).read(batch.sparkSession).join(rebuilt, _BAR_KEYS, "left_anti")
-        is_finished = F.col("ts") <= time_literal(clock - max_delay - dt.timedelta(minutes=1))
+        is_finished = F.col("ts") + (dt.timedelta(minutes=1) + max_delay) <= time_literal(clock)
         with cached(stack([rebuilt, untouched])) as bars:
             _store_finished(bars.where(is_finished), folder)
             open_bars(folder).upsert(bars.where(~is_finished), deletions=bars.where(is_finished))

@@ -55,7 +55,7 @@ def test_a_bad_correction_keeps_its_row_and_the_earlier_price(spark):
 
 def test_the_book_does_not_depend_on_the_slice_size(spark, odd_dir):
     ticks = read_table(spark, odd_dir, "fx_ticks")
-    assert_same_table(book.book_with_gaps(ticks, "1s").toArrow(), book.book_with_gaps(ticks, "1w").toArrow())
+    assert_same_table(book.book_with_gaps(ticks, rows_per_slice=1).toArrow(), book.book_with_gaps(ticks).toArrow())
 
 
 def test_a_time_range_starts_from_the_state_before_it(ticks):

@@ -1,5 +1,6 @@
 """The operators that split a hot group over tasks give what a single pass over the group would."""
 
+import datetime as dt
 import random
 from collections import Counter
 from itertools import accumulate
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import at
 from tests.compare import assert_matches_sql, assert_rows
 from tickwright.operators import slices
-from tickwright.operators.joins import salted_join
 from tickwright.operators.quantiles import exact_medians, quantile, ranked_values
 from tickwright.operators.rows import small_table, top_n
+from tickwright.operators.skew import salted_join
 from tickwright.plans import backtests, backtests_sql, feeds, feeds_sql, live, live_sql, screens, screens_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -44,6 +46,15 @@ def test_a_hot_group_is_cut_into_several_slices(sliced):
     assert sliced.where(F.col("key") == "hot").select(slices.SLICE).distinct().count() >= 4
 
 
+def test_a_busy_hour_is_cut_finer_than_a_quiet_one(spark):
+    seconds = [("busy", second / 2) for second in range(7_200)] + [("quiet", 0), ("quiet", 3_599)]
+    times = [(symbol, at("10:00") + dt.timedelta(seconds=offset)) for symbol, offset in seconds]
+    ticks = small_table(spark, "symbol string, ts timestamp_ntz", times)
+    sizes = slices.slice_by_load(ticks, ticks, ["symbol"], "1h", 2_000).groupBy("symbol", slices.SLICE).count()
+    quarters = [("busy", at(f"10:{minute:02d}"), 1_800) for minute in (0, 15, 30, 45)]
+    assert_rows(sizes, [*quarters, ("quiet", at("10:00"), 2)])
+
+
 def test_fill_forward_carries_values_across_slices(sliced):
     expected = [(key, *row) for key, values in VALUES.items() for row in enumerate(carried(values))]
     assert_rows(slices.fill_forward(sliced, ["key"], ["step"], ["value"]), expected)
@@ -81,6 +92,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, rows):
     assert max(row["count"] for row in per_task) < 3_000 / 3
 
 
+def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, rows, monkeypatch):
+    monkeypatch.setattr("tickwright.operators.skew.MAX_HOT_KEYS", 1)
+    lookup = small_table(spark, "key string", [("hot",), ("late",)])
+    assert Counter(salted_join(rows, {"key": lookup}).collect()) == Counter(rows.join(lookup, "key").collect())
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -25,7 +25,7 @@ def final_plan(result) -> str:
         indicators.window_indicators,
     ],
 )
-def test_the_large_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, query):
+def test_versions_are_resolved_from_one_scan_and_the_work_stays_in_the_jvm(spark, odd_dir, query):
     plan = final_plan(query(spark, odd_dir))
     assert len(re.findall(r"FileScan parquet \[seq#", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)

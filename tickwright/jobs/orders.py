@@ -34,7 +34,7 @@ def apply_order_requests(payloads: DataFrame, folder: str) -> DataFrame:
     requests = materialize(requests.drop("order_kind", "side"))
     history.append_new(requests)
 
-    touched = requests.select(*keys).distinct()
+    touched = materialize(requests.select(*keys).distinct())
     standing = materialize(standing_orders(history.read(spark).join(touched, keys, "left_semi")))
     orders.upsert(standing, deletions=touched.join(standing, keys, "left_anti"))
     return orders.read(spark)

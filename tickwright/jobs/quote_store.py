@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import nan_to_null
 from tickwright.operators.panel import QUOTE_KEYS, newest_quotes
-from tickwright.operators.rows import latest, select_symbols
+from tickwright.operators.rows import distinct_symbols, latest, select_symbols
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.sources.payloads import check_quote_histories, once_each, quote_rows
 from tickwright.workspace import materialize
@@ -33,7 +33,7 @@ def refresh_quote_store(payloads: DataFrame, folder: str) -> DataFrame:
     dated = fetched.withColumn("quote_date", F.col("ts").cast("date"))
     incoming = latest(dated, keys, ["logged_at", "payload_id", "entry_no"], ["quote"])
 
-    fetched_products = payloads.where(F.col("endpoint") == "quotes")
+    fetched_products = distinct_symbols(payloads.where(F.col("endpoint") == "quotes"))
     stored = select_symbols(store.read(spark), fetched_products).select(
         *keys, F.col("quote").alias("stored_quote"), F.lit("replaced").alias("origin")
     )

@@ -14,8 +14,8 @@ from tickwright.operators.rows import all_present, time_range
 SIDES = ("BID", "ASK")
 BOOK_VALUES = ("ask_price", "ask_size", "bid_price", "bid_size")
 
-# At most 900,000 book rows per task with millisecond ticks, however busy the symbol.
-BOOK_SLICE = "15m"
+# However dense the feed, no slice of the book exceeds 200,000 rows of millisecond ticks or 7 million of finer ones.
+BOOK_SLICE, ROWS_PER_SLICE = "1h", 10_000
 
 
 def book_updates(ticks: DataFrame) -> DataFrame:
@@ -32,19 +32,23 @@ def book_updates(ticks: DataFrame) -> DataFrame:
     )
 
 
-def merge_bid_ask(ticks: DataFrame, slice_size: str = BOOK_SLICE) -> DataFrame:
+def sliced_updates(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """`book_updates` in slices of an hour, or of less where a symbol is busy."""
+    return slices.slice_by_load(book_updates(ticks), ticks, ["symbol"], BOOK_SLICE, rows_per_slice)
+
+
+def merge_bid_ask(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The book at every tick time: each side's latest finite price and size, from when all four exist.
 
     Values carry forward without limit, and crossed books stay.
     """
-    updates = slices.slice_by_time(book_updates(ticks), slice_size)
-    book = slices.fill_forward(updates, ["symbol"], ["ts"], BOOK_VALUES)
+    book = slices.fill_forward(sliced_updates(ticks, rows_per_slice), ["symbol"], ["ts"], BOOK_VALUES)
     return book.where(all_present(BOOK_VALUES)).select("symbol", "ts", *BOOK_VALUES)
 
 
-def book_with_gaps(ticks: DataFrame, slice_size: str = BOOK_SLICE) -> DataFrame:
+def book_with_gaps(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The book with `gap_ms`, the time since the symbol's previous book row, at no further shuffle."""
-    updates = slices.gather_slices(slices.slice_by_time(book_updates(ticks), slice_size), ["symbol"])
+    updates = slices.gather_slices(sliced_updates(ticks, rows_per_slice), ["symbol"])
     carried = [*BOOK_VALUES, "ts"]
     closings = slices.closing_values(updates, ["symbol"], ["ts"], carried)
     openings = closings.withColumn(slices.OPENING, slices.opening_values(["symbol"], carried))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import correlation
-from tickwright.operators.joins import salted_join
 from tickwright.operators.panel import by_date, on_calendar
 from tickwright.operators.returns import log_return
-from tickwright.operators.rows import Symbols, all_present, select_symbols
+from tickwright.operators.rows import Symbols, all_present, distinct_symbols, select_symbols
+from tickwright.operators.skew import salted_join
 from tickwright.workspace import materialize
 
 MIN_COMMON_DAYS = 21
@@ -39,7 +39,7 @@ def basket_correlations(members: DataFrame, quotes: DataFrame, key: str, min_day
 
     Only pairs that some basket holds are formed, and a pair that many baskets share is computed once.
     """
-    series = materialize(return_series(quotes, members).where(F.size("returns") >= min_days))
+    series = materialize(return_series(quotes, distinct_symbols(members)).where(F.size("returns") >= min_days))
     held = materialize(members.join(series.select("symbol", "first_no", "last_no"), "symbol"))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import with_group_minimum
+from tickwright.operators.skew import with_group_minimum
 
 ORDER_KEYS = ("account_id", "order_id")
 ORDER_VALUES = ("amount", "quote", "stop_loss", "take_profit")

@@ -111,12 +111,17 @@ def select_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return rows.select(*keys, *chosen)
 
 
+def distinct_symbols(rows: DataFrame) -> DataFrame:
+    """Each symbol of a table once."""
+    return rows.select("symbol").distinct()
+
+
 def select_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     """Rows whose symbol is in a list, or in the `symbol` column of a table. None keeps all."""
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
+        return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)
     return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
 
 

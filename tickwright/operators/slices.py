@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import window_start
+from tickwright.functions.times import size_in_seconds, window_start
 from tickwright.operators.rows import ordering
+from tickwright.operators.skew import hot_keys
 from tickwright.workspace import materialize
 
 SLICE = "slice"
@@ -19,10 +20,23 @@ OPENING = "opening"
 
 
 def slice_by_time(rows: DataFrame, size: str, column: str = "ts") -> DataFrame:
-    """Cut into spans of time. With one row per key and time, the clock's resolution bounds each slice."""
+    """Cut into equal spans of time."""
     return rows.withColumn(SLICE, window_start(F.col(column), size))
 
 
+def slice_by_load(rows: DataFrame, load: DataFrame, keys: Sequence[str], size: str, rows_per_slice: int) -> DataFrame:
+    """Cut into spans of `ts`, and cut a span finer, down to a second, the more rows of `load` fall into it.
+
+    `load` is `rows` or a cheaper table like it. With one row per key and time, even a burst leaves no more than
+    about sqrt(size * rows_per_slice / clock step) rows in a slice.
+    """
+    busy = hot_keys(slice_by_time(load, size), [SLICE, *keys], rows_per_slice)
+    width, offset = F.ceil(size_in_seconds(size) / F.col("parts")), (F.col("ts") - F.col(SLICE)).cast("long")
+    finer = F.when(F.col("parts").isNotNull(), F.timestamp_add("SECOND", offset - offset % width, F.col(SLICE)))
+    spans = slice_by_time(rows, size).join(busy, [SLICE, *keys], "left")
+    return spans.select(*rows.columns, F.coalesce(finer, SLICE).alias(SLICE))
+
+
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut into slices of about equal size, however the values are distributed.
 

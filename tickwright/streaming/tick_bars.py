@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.functions.times import window_start
 from tickwright.operators import slices
 from tickwright.operators.bars import BAR_PRICES, time_bars
-from tickwright.operators.book import BOOK_VALUES, SIDES, book_updates, with_mid_and_spread
+from tickwright.operators.book import BOOK_VALUES, SIDES, book_updates, sliced_updates, with_mid_and_spread
 from tickwright.operators.rows import all_present, stack
 from tickwright.operators.slices import OPENING, SLICE
 from tickwright.sinks.append import AppendTable
@@ -20,7 +21,7 @@ from tickwright.streaming.triggers import start
 from tickwright.workspace import cached
 
 _BAR_SIZE = "1h"
-_HOUR_KEYS = ["symbol", SLICE]
+_HOUR_KEYS = ["symbol", "hour"]
 
 
 def start_tick_bars(
@@ -52,30 +53,46 @@ def _tick_table(folder: str) -> AppendTable:
 def _advance(batch: DataFrame, instruments: DataFrame | None, folder: str) -> None:
     _tick_table(folder).append_new(_located(batch, "ts"))
     with (
-        cached(slices.slice_by_time(batch, _BAR_SIZE).select(*_HOUR_KEYS).distinct()) as touched,
+        cached(_with_hour(batch).select(*_HOUR_KEYS).distinct()) as touched,
         cached(_stale_hours(touched, folder)) as stale,
     ):
-        book = slices.fill_from_openings(_updates_in(stale, folder), stale, ["symbol"], ["ts"], BOOK_VALUES)
-        bars = time_bars(with_mid_and_spread(book.where(all_present(BOOK_VALUES)), instruments), _BAR_SIZE)
-        hour_table(folder).upsert(stale.withColumnRenamed(SLICE, "ts").join(bars, ["symbol", "ts"], "left"))
+        bars = time_bars(with_mid_and_spread(_book_of(stale, folder), instruments), _BAR_SIZE)
+        hour_table(folder).upsert(stale.withColumnRenamed("hour", "ts").join(bars, ["symbol", "ts"], "left"))
 
 
 def _stale_hours(touched: DataFrame, folder: str) -> DataFrame:
     """The touched hours and those whose bar was built from other opening values, with their values as of now."""
-    stored = hour_table(folder).read(touched.sparkSession).withColumnsRenamed({"ts": SLICE, OPENING: "built_from"})
-    untouched = stored.join(touched, _HOUR_KEYS, "left_anti").select(*_HOUR_KEYS, *BOOK_VALUES, "built_from")
+    stored = hour_table(folder).read(touched.sparkSession).withColumnRenamed("ts", "hour")
+    untouched = stored.join(touched, _HOUR_KEYS, "left_anti").select(
+        "symbol", F.col("hour").alias(SLICE), *BOOK_VALUES, F.col(OPENING).alias("built_from")
+    )
+    updates = slices.slice_by_time(book_updates(_ticks_in(touched, folder)), _BAR_SIZE)
     return (
-        stack([untouched, slices.closing_values(_updates_in(touched, folder), ["symbol"], ["ts"], BOOK_VALUES)])
+        stack([untouched, slices.closing_values(updates, ["symbol"], ["ts"], BOOK_VALUES)])
         .withColumn(OPENING, slices.opening_values(["symbol"], BOOK_VALUES))
         .where(~F.col(OPENING).eqNullSafe(F.col("built_from")))
-        .drop("built_from")
+        .select("symbol", F.col(SLICE).alias("hour"), *BOOK_VALUES, OPENING)
     )
 
 
-def _updates_in(hours: DataFrame, folder: str) -> DataFrame:
-    nearby = _tick_table(folder).read_around(_located(hours, SLICE))
-    ticks = slices.slice_by_time(nearby, _BAR_SIZE).join(hours, _HOUR_KEYS, "left_semi")
-    return slices.slice_by_time(book_updates(ticks), _BAR_SIZE)
+def _book_of(hours: DataFrame, folder: str) -> DataFrame:
+    """Each hour is filled on its own and then from its opening values, since the hours need not be adjacent."""
+    updates = _with_hour(sliced_updates(_ticks_in(hours, folder)))
+    return (
+        slices.fill_forward(updates, _HOUR_KEYS, ["ts"], BOOK_VALUES)
+        .join(hours.select(*_HOUR_KEYS, OPENING), _HOUR_KEYS, "left")
+        .withColumns({name: F.coalesce(name, f"{OPENING}.{name}") for name in BOOK_VALUES})
+        .where(all_present(BOOK_VALUES))
+    )
+
+
+def _ticks_in(hours: DataFrame, folder: str) -> DataFrame:
+    nearby = _tick_table(folder).read_around(_located(hours, "hour"))
+    return _with_hour(nearby).join(hours, _HOUR_KEYS, "left_semi")
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", window_start(F.col("ts"), _BAR_SIZE))
 
 
 def _located(rows: DataFrame, time: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, ticks_of
 from tests.compare import assert_rows, assert_same_table
 from tickwright.operators import audit, bars, book, candles
-from tickwright.operators.rows import select_columns, small_table
+from tickwright.operators.rows import select_columns, small_table, time_range
 from tickwright.sources.tables import read_table
 
 FIRST_BAR = (1.10005, 1.1002, 1.1, 1.1, 0.0003)
@@ -58,8 +58,14 @@ def test_the_book_does_not_depend_on_the_slice_size(spark, odd_dir):
     assert_same_table(book.book_with_gaps(ticks, rows_per_slice=1).toArrow(), book.book_with_gaps(ticks).toArrow())
 
 
+def test_a_range_of_the_book_equals_those_rows_of_the_whole_book(spark, odd_dir):
+    ticks, span = read_table(spark, odd_dir, "fx_ticks"), ("2021-05-30 21:00:00.001", "2021-06-15")
+    in_whole_book = time_range(book.book_with_gaps(ticks), *span)
+    assert_same_table(book.book_with_gaps(ticks, *span).toArrow(), in_whole_book.toArrow())
+
+
 def test_a_time_range_starts_from_the_state_before_it(ticks):
-    rows = book.book_between(ticks, "2021-06-01 00:00:50", "2021-06-01 00:02:10")
+    rows = book.merge_bid_ask(ticks, "2021-06-01 00:00:50", "2021-06-01 00:02:10")
     chosen = select_columns(rows, ["ts"], ["bid_price", "unknown", "ask_price"])
     assert_rows(chosen, [(at("00:00:50"), 1.0997, None, 1.1003)])
     assert select_columns(rows, ["ts"], []).columns == rows.columns

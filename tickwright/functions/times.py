@@ -6,6 +6,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A date, a datetime or ISO text.
+Moment = dt.date | str
+
 SECONDS_PER_UNIT = {"s": 1, "m": 60, "h": 3_600, "d": 86_400, "w": 604_800}
 CALENDAR_MONTH = "1mn"
 
@@ -14,7 +17,7 @@ _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 _FIRST_MONDAY_SECONDS = 4 * SECONDS_PER_UNIT["d"]
 
 
-def time_literal(moment: dt.date | str) -> Column:
+def time_literal(moment: Moment) -> Column:
     """A date, a time or ISO text as a UTC time. A value without a zone is taken as UTC."""
     if isinstance(moment, str):
         moment = dt.datetime.fromisoformat(moment)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickwright.functions.times import bucket_start
 from tickwright.operators import audit
 from tickwright.operators.bars import bars_and_gap_counts, roll_up, time_bars
-from tickwright.operators.book import book_with_gaps, merge_bid_ask, with_mid_and_spread
-from tickwright.operators.rows import Symbols, select_symbols, stack, time_range
+from tickwright.operators.book import SIDES, book_with_gaps, merge_bid_ask, with_mid_and_spread
+from tickwright.operators.rows import Symbols, select_symbols, stack
 from tickwright.reporting import warn_of, write_report
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
 from tickwright.sources.ticks import scan_tick_csv
@@ -66,7 +66,7 @@ def build_bars(
     audit writes the reports `gaps` and `hourly_spread`.
     """
     start, end = _month_bounds(month) if month else (None, None)
-    book = time_range(book_with_gaps(time_range(select_symbols(ticks, watchlist), end=end)), start=start)
+    book = book_with_gaps(select_symbols(ticks, watchlist), start, end)
     minutes, gap_counts = bars_and_gap_counts(with_mid_and_spread(book, instruments), "1m")
 
     write_report(audit.gap_statistics(gap_counts), report_folder, "gaps")
@@ -81,8 +81,8 @@ def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, o
     A symbol that lacks a side can have no book; the job warns of it and goes on.
     """
     ticks = materialize(scan_tick_csv(lines).drop("file_date", "file_hour"))
-    sides = ticks.groupBy("symbol").agg(F.count_if(F.col("side") == "BID").alias("bids"), F.count("*").alias("ticks"))
-    warn_of(sides.where(F.col("bids").isin(0, F.col("ticks"))), "symbols lack a side and get no bars", "symbol")
+    sides = ticks.groupBy("symbol").agg(F.collect_set("side").alias("sides"))
+    warn_of(sides.where(F.size("sides") < len(SIDES)), "symbols lack a side and get no bars", "symbol")
     output.append(minute_bars(ticks, instruments))
     return output.read(lines.sparkSession)
 

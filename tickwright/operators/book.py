@@ -1,15 +1,13 @@
 """From one-sided ticks (symbol, side, ts, seq, price, size) to a two-sided book."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.market import DEFAULT_DIGITS, mid_price, spread
 from tickwright.functions.numbers import finite
-from tickwright.functions.times import millis_between
+from tickwright.functions.times import Moment, millis_between
 from tickwright.operators import slices
-from tickwright.operators.rows import all_present, time_range
+from tickwright.operators.rows import all_present, stack, time_range
 
 SIDES = ("BID", "ASK")
 BOOK_VALUES = ("ask_price", "ask_size", "bid_price", "bid_size")
@@ -32,23 +30,33 @@ def book_updates(ticks: DataFrame) -> DataFrame:
     )
 
 
-def sliced_updates(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """`book_updates` in slices of an hour, or of less where a symbol is busy."""
-    return slices.slice_by_load(book_updates(ticks), ticks, ["symbol"], BOOK_SLICE, rows_per_slice)
+def sliced_updates(ticks: DataFrame, start: Moment | None = None, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """`book_updates` in slices of an hour, or of less where a symbol is busy.
+
+    The updates before `start` shrink to one per symbol, which holds the values that they leave behind.
+    """
+    wanted = time_range(ticks, start)
+    updates = book_updates(wanted)
+    if start is not None:
+        earlier = book_updates(time_range(ticks, end=start)).groupBy("symbol")
+        updates = stack([updates, earlier.agg(*slices.last_known(["ts"], ["ts", *BOOK_VALUES]))])
+    return slices.slice_by_load(updates, wanted, ["symbol"], BOOK_SLICE, rows_per_slice)
 
 
-def merge_bid_ask(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def merge_bid_ask(ticks: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
     """The book at every tick time: each side's latest finite price and size, from when all four exist.
 
-    Values carry forward without limit, and crossed books stay.
+    Values carry forward without limit, also into a range from `start` to before `end`. Crossed books stay.
     """
-    book = slices.fill_forward(sliced_updates(ticks, rows_per_slice), ["symbol"], ["ts"], BOOK_VALUES)
-    return book.where(all_present(BOOK_VALUES)).select("symbol", "ts", *BOOK_VALUES)
+    book = slices.fill_forward(sliced_updates(time_range(ticks, end=end), start), ["symbol"], ["ts"], BOOK_VALUES)
+    return time_range(book, start).where(all_present(BOOK_VALUES)).select("symbol", "ts", *BOOK_VALUES)
 
 
-def book_with_gaps(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The book with `gap_ms`, the time since the symbol's previous book row, at no further shuffle."""
-    updates = slices.gather_slices(sliced_updates(ticks, rows_per_slice), ["symbol"])
+def book_with_gaps(
+    ticks: DataFrame, start: Moment | None = None, end: Moment | None = None, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """`merge_bid_ask` with `gap_ms`, the time since the symbol's previous book row, at no further shuffle."""
+    updates = slices.gather_slices(sliced_updates(time_range(ticks, end=end), start, rows_per_slice), ["symbol"])
     carried = [*BOOK_VALUES, "ts"]
     closings = slices.closing_values(updates, ["symbol"], ["ts"], carried)
     openings = closings.withColumn(slices.OPENING, slices.opening_values(["symbol"], carried))
@@ -59,12 +67,8 @@ def book_with_gaps(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Da
         F.lag("ts").over(slices.within_slice(["symbol"], ["ts"])),
         F.when(book_was_open, F.col(f"{slices.OPENING}.ts")),
     )
-    return book.select("symbol", "ts", *BOOK_VALUES, millis_between(previous_ts, F.col("ts")).alias("gap_ms"))
-
-
-def book_between(ticks: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
-    """The rows of the whole book from `start` to before `end`. Earlier ticks still supply the carried values."""
-    return time_range(merge_bid_ask(time_range(ticks, end=end)), start=start)
+    gaps = book.select("symbol", "ts", *BOOK_VALUES, millis_between(previous_ts, F.col("ts")).alias("gap_ms"))
+    return time_range(gaps, start)
 
 
 def with_mid_and_spread(book: DataFrame, instruments: DataFrame | None = None) -> DataFrame:

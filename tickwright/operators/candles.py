@@ -1,12 +1,11 @@
 """Candles from intraday product quotes (ticker, ts, quote)."""
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import bucket_start, time_literal, window_start
+from tickwright.functions.times import Moment, bucket_start, time_literal, window_start
 from tickwright.operators.bars import common_size, ohlc, roll_up
 from tickwright.operators.rows import ordering, time_range
 
@@ -27,10 +26,10 @@ SPANS = {
 
 def select_span(
     quotes: DataFrame,
-    start: dt.date | str | None = None,
-    end: dt.date | str | None = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
     span: str = "ALL",
-    as_of: dt.date | str | None = None,
+    as_of: Moment | None = None,
 ) -> DataFrame:
     """Quotes from `start` to before `end` if either is given, else those of the trailing `span` before `as_of`."""
     if span not in SPANS:

@@ -1,6 +1,5 @@
 """Small row and column selections that every area of the library uses."""
 
-import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickwright.functions.times import time_literal
+from tickwright.functions.times import Moment, time_literal
 
 Symbols = Iterable[str] | DataFrame
 
@@ -126,7 +125,7 @@ def select_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
 
 
 def time_range(
-    rows: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None, column: str = "ts"
+    rows: DataFrame, start: Moment | None = None, end: Moment | None = None, column: str = "ts"
 ) -> DataFrame:
     """Rows from `start`, inclusive, to `end`, exclusive. Either may be left open."""
     if start is not None:

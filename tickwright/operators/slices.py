@@ -55,9 +55,14 @@ def gather_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(SLICE, *keys)
 
 
+def last_known(order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """The aggregates that give each column's last non-null value."""
+    return _edge_values(F.max_by, order, columns)
+
+
 def closing_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per slice, the last non-null value that it holds in each column."""
-    return rows.groupBy(*keys, SLICE).agg(*_edge_values(F.max_by, order, columns))
+    return rows.groupBy(*keys, SLICE).agg(*last_known(order, columns))
 
 
 def opening_values(keys: Sequence[str], columns: Sequence[str]) -> Column:
@@ -87,7 +92,7 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], col
 def fill_both_ways(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`fill_forward`, and then the nulls before a column's first value take that value."""
     firsts = F.struct(*_edge_values(F.min_by, order, columns)).alias("firsts")
-    edges = rows.groupBy(*keys, SLICE).agg(firsts, *_edge_values(F.max_by, order, columns))
+    edges = rows.groupBy(*keys, SLICE).agg(firsts, *last_known(order, columns))
     all_slices = _earlier_slices(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = [
         F.coalesce(_carried(keys, name), F.first(f"firsts.{name}", ignorenulls=True).over(all_slices)).alias(name)

@@ -61,7 +61,7 @@ def book_time_range(
     columns: Sequence[str] = EXPORTED_COLUMNS,
 ) -> DataFrame:
     """Chosen columns of the book from `start` to before `end`, with the state from before the range."""
-    rows = book.book_between(_ticks(spark, data_dir), start, end)
+    rows = book.merge_bid_ask(_ticks(spark, data_dir), start, end)
     return select_columns(book.with_mid_and_spread(rows, _instruments(spark, data_dir)), ["symbol", "ts"], columns)
 
 

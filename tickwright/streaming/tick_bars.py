@@ -18,7 +18,7 @@ from tickwright.sinks.append import AppendTable
 from tickwright.sinks.bars import BAR_SCHEMA
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.streaming.triggers import start
-from tickwright.workspace import cached
+from tickwright.workspace import materialize
 
 _BAR_SIZE = "1h"
 _HOUR_KEYS = ["symbol", "hour"]
@@ -52,12 +52,10 @@ def _tick_table(folder: str) -> AppendTable:
 
 def _advance(batch: DataFrame, instruments: DataFrame | None, folder: str) -> None:
     _tick_table(folder).append_new(_located(batch, "ts"))
-    with (
-        cached(_with_hour(batch).select(*_HOUR_KEYS).distinct()) as touched,
-        cached(_stale_hours(touched, folder)) as stale,
-    ):
-        bars = time_bars(with_mid_and_spread(_book_of(stale, folder), instruments), _BAR_SIZE)
-        hour_table(folder).upsert(stale.withColumnRenamed("hour", "ts").join(bars, ["symbol", "ts"], "left"))
+    touched = materialize(_with_hour(batch).select(*_HOUR_KEYS).distinct())
+    stale = materialize(_stale_hours(touched, folder))
+    bars = time_bars(with_mid_and_spread(_book_of(stale, folder), instruments), _BAR_SIZE)
+    hour_table(folder).upsert(stale.withColumnRenamed("hour", "ts").join(bars, ["symbol", "ts"], "left"))
 
 
 def _stale_hours(touched: DataFrame, folder: str) -> DataFrame:

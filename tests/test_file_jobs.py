@@ -87,6 +87,15 @@ def test_ingest_completes_a_log_that_a_stop_cut_short(spark, tmp_path, monkeypat
     assert_rows(files.ingest_tick_files(spark, root, JUNE_1, JUNE_30, store).select("line_no"), [(1,), (2,), (3,)])
 
 
+def test_csv_files_are_chosen_by_hour_and_take_their_side_from_the_path(spark, tmp_path, caplog):
+    lines = [",ask,size", "2021-06-01 02:00:07.097000+00:00,1.5,750000.0"]
+    root = write_files(tmp_path, {"X/X-BID-2021-06-01-2.csv": lines, "X/X-BID-2021-06-01-20.csv": lines})
+    expected = [("X", "BID", JUNE_1, 2, at("02:00:07.097"), 1.5, 750_000.0)]
+    assert_rows(files.read_tick_csv_files(spark, root, "X", "2021-06-", 2), expected)
+    assert_rows(files.read_tick_csv_files(spark, root, "Y"), [])
+    assert "No file to read" in caplog.text
+
+
 def test_csv_ticks_become_csv_bars_once(spark, tmp_path, caplog):
     contents = {
         "007/007-BID-2021-06-01-0.csv": [",ask,size", "2021-06-01 00:00:01+00:00,1.0,5.0"],

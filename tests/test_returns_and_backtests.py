@@ -128,3 +128,18 @@ def test_predictions_are_finite_and_repeatable_with_little_or_no_training_data(s
     first, second = (sorted(score_return_model(spark, odd_dir, split).drop("actual").collect()) for _ in range(2))
     assert first == second
     assert first and np.isfinite([row.predicted for row in first]).all()
+
+
+@pytest.mark.parametrize("training", [[(5.0, 0.1)], [(None, 0.0), (None, 0.2)], [(1.0, 0.1), (2.0, 0.1)]])
+def test_training_data_without_a_signal_predicts_its_mean(spark, training):
+    schema = ", ".join(["period_end date", *(f"{name} double" for name in (*SCORE_COLUMNS, "actual"))])
+    rows = [(weekday(0), *[score] * 14, actual) for score, actual in training] + [(weekday(9), *[7.0] * 14, None)]
+    predictions = research.predict_returns(small_table(spark, schema, rows), split=weekday(5))
+    assert_rows(predictions.select("predicted"), [(0.1,)])
+
+
+def test_each_sweep_run_equals_the_single_backtest(spark):
+    quotes = quotes_of(spark, {f"S{seed}": random_walk(80, seed) for seed in range(12)})
+    sweep = momentum.backtest(quotes, Strategy(sizes=[2, 5, 9], lookbacks=[1, 4]))
+    single = momentum.backtest(quotes, Strategy(["W"], [5], [4]))
+    assert_same_table(sweep.where("timeframe = 'W' and top_n = 5 and lookback = 4").toArrow(), single.toArrow())

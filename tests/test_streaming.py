@@ -14,8 +14,8 @@ from tickwright.operators.rows import small_table
 from tickwright.plans import files, live, live_sql
 from tickwright.sinks.append import AppendTable
 from tickwright.sinks.upsert import UpsertTable
-from tickwright.sources.tables import SCHEMAS, stream_table
-from tickwright.streaming import quote_bars, tick_bars
+from tickwright.sources.tables import SCHEMAS, read_table, stream_table
+from tickwright.streaming import quote_bars, quotes, tick_bars
 
 STREAMED_TABLES = {
     "stream_quotes": "quote_messages",
@@ -59,6 +59,15 @@ def test_unordered_batches_and_a_crash_do_not_change_the_result(spark, odd_dir,
     assert_matches_sql(run_after_landing(2), getattr(live_sql, name.upper()), odd_dir)
 
 
+def test_one_run_may_take_its_files_in_several_batches(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "quote_messages").repartition(3).write.parquet(f"{tmp_path}/quote_messages.parquet")
+    messages, folder = stream_table(spark, str(tmp_path), "quote_messages", files_per_batch=1), f"{tmp_path}/job"
+    query = quotes.start_quote_board(messages, folder)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_matches_sql(quotes.quote_board(folder).read(spark), live_sql.STREAM_QUOTE_BOARD, odd_dir)
+
+
 def test_a_finished_quote_bar_is_written_once(spark, tmp_path):
     def message(seq, time):
         millis = int((at(time) - at("1970-01-01")).total_seconds() * 1_000)

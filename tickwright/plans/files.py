@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.jobs import bars, feeds, tick_ingest
 from tickwright.sources import archive, ticks
 from tickwright.sources.feeds import read_feed_lines
-from tickwright.sources.lines import read_lines, stream_lines
+from tickwright.sources.lines import stream_lines
 from tickwright.sources.tables import read_table
 from tickwright.sources.ticks import FileRequest
 from tickwright.streaming.tick_ingest import hour_status, start_tick_ingest
@@ -25,11 +25,18 @@ def read_tick_log_files(
     strict: bool = False,
 ) -> DataFrame:
     """The lines of the chosen hourly tick logs as typed rows, with those marked that do not parse."""
-    wanted = FileRequest(date_prefix, hour, symbol).matches()
-    lines = read_lines(spark, root, lambda files: ticks.with_file_keys(files, ticks.log_path(extension)).where(wanted))
+    lines = ticks.read_tick_lines(spark, root, ticks.log_path(extension), FileRequest(date_prefix, hour, symbol))
     return ticks.scan_tick_logs(lines, delimiter, extension, strict)
 
 
+def read_tick_csv_files(
+    spark: SparkSession, root: str, symbol: str | None = None, date_prefix: str = "", hour: int | None = None
+) -> DataFrame:
+    """The ticks of the chosen hourly CSV files as one typed table."""
+    lines = ticks.read_tick_lines(spark, root, ticks.CSV_PATH, FileRequest(date_prefix, hour, symbol))
+    return ticks.scan_tick_csv(lines).drop("seq")
+
+
 def ingest_tick_files(
     spark: SparkSession,
     root: str,
@@ -59,8 +66,7 @@ def tick_csv_files_to_bars(
     data_dir: str | None = None,
 ) -> DataFrame:
     """Turn hourly tick CSV files into CSV bars per symbol. Digits come from the instruments in `data_dir`, if given."""
-    request = FileRequest(date_prefix, symbol=symbol)
-    lines = read_lines(spark, root, lambda files: ticks.with_file_keys(files, ticks.CSV_PATH).where(request.matches()))
+    lines = ticks.read_tick_lines(spark, root, ticks.CSV_PATH, FileRequest(date_prefix, symbol=symbol))
     instruments = read_table(spark, data_dir, "fx_instruments") if data_dir else None
     return bars.build_bars_from_csv_lines(lines, instruments, bars.BarFolders(minute_folder, hour_folder, "csv"))
 

@@ -8,7 +8,7 @@ headers say `ask` on both sides.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions import text
@@ -16,7 +16,7 @@ from tickwright.functions.market import is_market_open
 from tickwright.functions.times import hour_start
 from tickwright.operators.rows import all_present, evaluate_once, label_matches, stack
 from tickwright.reporting import log
-from tickwright.sources.lines import number_lines
+from tickwright.sources.lines import number_lines, read_lines
 from tickwright.workspace import materialize
 
 LOG_EXTENSION = ".log.gz"
@@ -126,6 +126,11 @@ class FileRequest:
         return fits
 
 
+def read_tick_lines(spark: SparkSession, root: str, path_pattern: str, request: FileRequest) -> DataFrame:
+    """The lines of the files of one kind below `root` that answer a request. No other file is opened."""
+    return read_lines(spark, root, lambda files: with_file_keys(files, path_pattern).where(request.matches()))
+
+
 def select_tick_files(lines: DataFrame, requests: Mapping[str, FileRequest]) -> DataFrame:
     """The files that answer each named request, with their line counts. Warns of a request that finds none."""
     files = with_file_keys(lines.groupBy("file_path").agg(F.count("*").alias("line_count")), log_path(), CSV_PATH)

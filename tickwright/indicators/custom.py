@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.indicators.series import add_series_columns, one_series_at_a_time, trailing
+from tickwright.indicators.series import add_series_columns, one_series_at_a_time, recent
 from tickwright.operators.rows import fan_out
 
 
@@ -23,12 +23,14 @@ class CustomIndicator:
     parameters: tuple = ()
     vectorised: bool = False
 
-    def reduce(self, windows: np.ndarray, axis: int) -> np.ndarray:
-        """The value for each of the windows that lie along `axis`."""
-        windows = np.moveaxis(windows, axis, -1)
-        if self.vectorised:
-            return np.asarray(self.algorithm(windows, *self.parameters), dtype=float)
-        return np.array([self.algorithm(window, *self.parameters) for window in windows], dtype=float)
+    def over_windows(self, values: np.ndarray, length: int) -> np.ndarray:
+        """The result for the `length` values that end at each value; NaN until there are that many."""
+        result, windows = np.full(len(values), np.nan), recent(values, length).T[length - 1 :]
+        if self.vectorised and len(windows):
+            result[length - 1 :] = self.algorithm(windows, *self.parameters)
+        else:
+            result[length - 1 :] = [self.algorithm(window, *self.parameters) for window in windows]
+        return result
 
 
 def run_indicator(quotes: DataFrame, indicator: CustomIndicator, window: int) -> DataFrame:
@@ -41,8 +43,8 @@ def run_indicator(quotes: DataFrame, indicator: CustomIndicator, window: int) ->
     @one_series_at_a_time
     def compute(values: np.ndarray) -> dict[str, np.ndarray]:
         return {
-            "rolling": trailing(values, window, indicator.reduce),
-            "once": trailing(values, len(values), indicator.reduce),
+            "rolling": indicator.over_windows(values, window),
+            "once": indicator.over_windows(values, len(values)),
             "rows_left": np.arange(len(values), dtype=float)[::-1],
         }
 

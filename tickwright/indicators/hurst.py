@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import finite
-from tickwright.indicators.series import add_series_columns, lagged, trailing
+from tickwright.indicators.series import add_series_columns, lagged, recent
 from tickwright.operators.panel import QUOTE_KEYS, by_date
 from tickwright.operators.returns import growth
 
@@ -123,26 +123,33 @@ def _rescaled_ranges(levels: np.ndarray, size: int, estimator: Estimator) -> np.
     """R/S of the chunk of `size` levels that ends at each row; NaN unless both are finite and positive."""
     kind, simplified = estimator
     steps = {"price": levels / lagged(levels) - 1, "random_walk": levels - lagged(levels), "change": levels}[kind]
-    step_count = size if kind == "change" else size - 1
+    chunk_steps = recent(steps, size if kind == "change" else size - 1)
     if simplified and kind != "change":
-        highest, lowest = (trailing(levels, size, extreme) for extreme in (np.max, np.min))
+        highest, lowest = recent(levels, size).max(axis=0), recent(levels, size).min(axis=0)
         extent = highest / lowest - 1 if kind == "price" else highest - lowest
     else:
-        drift = 0.0 if simplified else trailing(steps, step_count, np.mean)
-        path, highest, lowest = np.zeros((3, len(steps)))
-        for rows_back in reversed(range(step_count)):
-            path += lagged(steps, rows_back) - drift
-            highest, lowest = np.maximum(highest, path), np.minimum(lowest, path)
-        extent = highest - lowest
-
-    # Measured from the chunk's last step, equal steps have a deviation of exactly 0.
-    sums, squares = np.zeros((2, len(steps)))
-    for rows_back in range(1, step_count):
-        distance = lagged(steps, rows_back) - steps
+        extent = _path_ranges(chunk_steps, drift=0.0 if simplified else chunk_steps.mean(axis=0))
+    ratio = extent / _deviations(chunk_steps)
+    return np.where(np.isfinite(ratio) & (ratio > 0), ratio, np.nan)
+
+
+def _path_ranges(chunk_steps: np.ndarray, drift: float | np.ndarray) -> np.ndarray:
+    """Per column, the range of the path that starts at 0 and takes the steps less their drift."""
+    path, highest, lowest = np.zeros((3, chunk_steps.shape[1]))
+    for step in chunk_steps:
+        path += step - drift
+        highest, lowest = np.maximum(highest, path), np.minimum(lowest, path)
+    return highest - lowest
+
+
+def _deviations(chunk_steps: np.ndarray) -> np.ndarray:
+    """Per column, the sample deviation. Measured from the last step, that of equal steps is exactly 0."""
+    sums, squares = np.zeros((2, chunk_steps.shape[1]))
+    for step in chunk_steps[:-1]:
+        distance = step - chunk_steps[-1]
         sums += distance
         squares += distance * distance
-    ratio = extent / np.sqrt((squares - sums**2 / step_count) / (step_count - 1))
-    return np.where(np.isfinite(ratio) & (ratio > 0), ratio, np.nan)
+    return np.sqrt((squares - sums**2 / len(chunk_steps)) / (len(chunk_steps) - 1))
 
 
 def _mean_of_known(rows: list[np.ndarray] | np.ndarray) -> np.ndarray:

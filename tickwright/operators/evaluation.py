@@ -1,4 +1,4 @@
-"""Judging backtests: their link to market volatility, their significance and the history that they rest on."""
+"""Evaluating backtests: their link to market volatility, their significance and the history that they rest on."""
 
 from collections.abc import Sequence
 from itertools import product

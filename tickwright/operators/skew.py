@@ -20,7 +20,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFr
 def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt: int = 256) -> DataFrame:
     """Inner-join `rows` to each lookup on its key column, spreading a frequent key over many tasks.
 
-    Adaptive execution judges skew by a join's input and cannot see how far the output fans out. Here a key gets one
+    Adaptive execution measures skew by a join's input and cannot see how far the output fans out. Here a key gets one
     salt per `rows_per_salt` of its rows, and only the lookup rows of such frequent keys are copied.
     """
     joined, parts = rows, F.coalesce("parts", F.lit(1))

@@ -12,7 +12,7 @@ _FEED_LINES = f"""(
 # DuckDB's JSON parser also takes a trailing comma, NaN and Infinity, which JSON itself does not.
 _LAX_JSON = r"(?i),\s*\]|[,\[]\s*-?(nan|inf)"
 
-_JUDGED_LINES = f"""(
+_CHECKED_LINES = f"""(
     SELECT *, TRY_CAST(array_to_string(parts[3:], ',') AS JSON) AS listed,
            coalesce(ts IS NOT NULL AND CASE
                WHEN feed = 'AVG_LEVERAGE' THEN json_type(listed) = 'ARRAY' AND NOT regexp_matches(listed, '{_LAX_JSON}')
@@ -26,7 +26,7 @@ _JUDGED_LINES = f"""(
 
 
 def _records(feed: str) -> str:
-    return f"(SELECT * FROM {_JUDGED_LINES} WHERE feed = '{feed}' AND is_record)"
+    return f"(SELECT * FROM {_CHECKED_LINES} WHERE feed = '{feed}' AND is_record)"
 
 
 _ARCHIVE = rf"""(
@@ -52,7 +52,7 @@ LOAD_ANALYTICS_FEEDS = f"""
 SELECT ticker, feed, count(*) FILTER (is_record) AS records, count(*) FILTER (coalesce(line, '') = '') AS blank_lines,
        count(*) FILTER (line <> '' AND NOT is_record) AS rejected_lines,
        min(ts) FILTER (is_record) AS first_ts, max(ts) FILTER (is_record) AS last_ts
-FROM {_JUDGED_LINES} GROUP BY 1, 2"""
+FROM {_CHECKED_LINES} GROUP BY 1, 2"""
 
 PARSE_NESTED_RECORDS = rf"""
 WITH cut AS (

@@ -1,16 +1,20 @@
 """Where jobs keep intermediate results, and how they look at folders.
 
-Intermediate results go to the shared folder named by `spark.checkpoint.dir`, so they outlive any executor.
+Intermediate results go to `scratch` in the shared folder named by `spark.checkpoint.dir`, so they outlive any
+executor. Tables that a job was given no folder for go to `stores` beside it, and are never removed.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_GLOB_CHARACTERS = "\\*?[]{}"
+_GLOB_CHARACTERS = "\\*?[]{},"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,18 +30,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path for a job's tables that no other run uses."""
+    return f"{shared_folder(spark)}/stores/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a result that several later steps read.
+    """Compute `rows` once into a table that lasts as long as the application, for several later steps to read.
 
     Unlike `DataFrame.checkpoint`, Parquet lets each step read only its columns and tells the planner the true size.
     """
-    folder = new_run_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    folder = _new_scratch_folder(rows.sparkSession)
+    table = _write_and_read(rows, folder)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like `materialize` whose tables are removed when the block ends."""
+    folder = _new_scratch_folder(spark)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -73,6 +90,22 @@ def has_path(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def _new_scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Once the table is written nothing needs the shuffle files that led to it, so Spark may free their disk."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return file_system.globStatus(location) or ()

@@ -12,6 +12,7 @@ from tests.builders import at, quotes_of, random_walk, weekday
 from tests.compare import assert_rows, assert_same_table
 from tickwright.indicators import menu
 from tickwright.indicators.custom import CustomIndicator, longest_slump, run_indicator
+from tickwright.indicators.prices import Prices
 from tickwright.operators.rows import small_table
 from tickwright.plans.indicators import indicator_catalogue, technical_indicators
 
@@ -59,7 +60,7 @@ def parabolic_stop(bars):
             rising, stop, extreme, speed = True, min(extreme, bar.low), bar.high, 0.02
         elif bar.high > extreme if rising else bar.low < extreme:
             extreme, speed = bar.high if rising else bar.low, min(speed + 0.02, 0.2)
-        stops.append(stop)
+        stops.append(stop if rising else -stop)
         stop += speed * (extreme - stop)
         stop = min(stop, bar.low, before.low) if rising else max(stop, bar.high, before.high)
     return stops
@@ -82,6 +83,7 @@ def textbook(bars):
     pressure = [(close - floor).rolling(n).sum() / true_range.rolling(n).sum() for n in (7, 14, 28)]
     inflow, outflow = (flow.where(sign * typical.diff() > 0, 0).iloc[1:].rolling(14).sum() for sign in (1, -1))
     mean_deviation = typical.rolling(14).apply(lambda window: np.abs(window - window.mean()).mean(), raw=True)
+    plain_line = close.rolling(12).mean() - close.rolling(26).mean()
     columns = {
         "sma_20": mean,
         "ma_20": mean,
@@ -132,13 +134,19 @@ def textbook(bars):
         "dx_14": dx,
         "adx_14": adx,
         "adxr_14": (adx + adx.shift(13)) / 2,
-        "sar_0p02_0p2": parabolic_stop(bars),
+        "sar_0p02_0p2": np.abs(parabolic_stop(bars)),
+        "sarext_0_0_0p02_0p02_0p2_0p02_0p02_0p2": parabolic_stop(bars),
+        "mavp_2_30": close.rolling(30, min_periods=2).mean(),
+        "macdext_12_26_9_line": plain_line,
+        "macdext_12_26_9_signal": plain_line.rolling(9).mean(),
+        "macdext_12_26_9_histogram": plain_line - plain_line.rolling(9).mean(),
     }
     return bars.assign(**columns)
 
 
 def test_the_whole_menu_matches_textbook_formulas(spark):
     rows = random_bars("LONG", 200, 1) + random_bars("ONE", 1, 2) + random_bars("SHORT", 25, 3)
+    rows += [bar for number in range(26) for bar in random_bars(f"T{number:02d}", 35 + number, number)]
     bars = small_table(spark, BARS, rows)
     found = menu.add_indicators(bars, ["symbol"], "ts", menu.parse_request(menu.available(bars.columns)))
     series = (rows.reset_index(drop=True) for _, rows in bars.toPandas().groupby("symbol"))
@@ -156,6 +164,60 @@ def test_segments_leave_no_trace_even_after_a_long_flat_run(spark):
     assert_same_table(in_segments.toArrow(), menu.add_indicators(bars, ["symbol"], "ts", chosen).toArrow())
 
 
+def test_the_whole_menu_is_the_same_in_segments_across_a_stale_feed(spark):
+    moving = random_bars("A", 25_600, 8)
+    stale = [(*bar[:2], *[moving[9_999][5]] * 4, 1) for bar in moving[10_000:25_100]]
+    bars = small_table(spark, BARS, moving[:10_000] + stale + moving[25_100:] + random_bars("B", 30, 9))
+    chosen = menu.parse_request(menu.available(bars.columns))
+    in_segments = menu.add_indicators_to_long_series(bars, ["symbol"], "ts", chosen, segment_rows=5_000)
+    assert_same_table(in_segments.toArrow(), menu.add_indicators(bars, ["symbol"], "ts", chosen).toArrow())
+
+
+def run_formulas(chosen, rows, first_row=0, opening=(), periods=None):
+    high, low, close = np.array([bar[3:6] for bar in rows]).T
+    prices = Prices(first_row + np.arange(len(rows)), high, low, close, periods, opening)
+    with np.errstate(all="ignore"):
+        return pd.DataFrame({name: values for each in chosen for name, values in each.compute(prices).items()}), prices
+
+
+@pytest.mark.parametrize("segment_rows", [1, 7, 64])
+def test_every_recursion_resumes_bit_for_bit_from_its_state(segment_rows):
+    chosen = menu.parse_request(["MACDEXT", "MAVP", *menu.RECURSIVE], "5, t3, 9, wma, 4, kama; 2, 6, dema")
+    rows, parts, state = random_bars("A", 130, 10), [], ()
+    for start in range(0, len(rows), segment_rows):
+        part, prices = run_formulas(chosen, rows[start : start + segment_rows], start, state)
+        parts, state = [*parts, part], prices.closing
+    pd.testing.assert_frame_equal(pd.concat(parts, ignore_index=True), run_formulas(chosen, rows)[0], check_exact=True)
+
+
+def test_related_indicators_share_their_smoothings(monkeypatch):
+    calls, smooth = [], Prices.smooth
+    monkeypatch.setattr(Prices, "smooth", lambda *arguments: calls.append(1) or smooth(*arguments))
+    names = ["ADX", "ADXR", "ATR", "DX", "MINUS_DI", "MINUS_DM", "PLUS_DI", "PLUS_DM", "RSI", "CMO", "STOCHRSI"]
+    run_formulas(menu.parse_request(names), random_bars("A", 50, 11))
+    assert len(calls) == len(["up", "down", "true range", "index", "gain", "loss"])
+
+
+def test_averages_of_any_kind_and_period():
+    rows, periods = random_bars("A", 120, 12), np.tile([1.0, 4.9, 99.0], 40)
+    chosen = menu.parse_request(["MA", "MA", "MACDEXT", "MAVP"], "5, 2; 4, TRIMA; 3, ema, 6, sma, 4, ema; 3, 6")
+    found, prices = run_formulas(chosen, rows, periods=periods)
+    close = pd.Series(prices.close)
+    expected = {
+        "ma_5_wma": weighted_mean(close, range(1, 6)),
+        "ma_4_trima": weighted_mean(close, [1, 2, 2, 1]),
+        "macdext_3_ema_6_4_ema_signal": ema(ema(close, 3) - close.rolling(6).mean(), 4),
+        "mavp_3_6": np.choose(np.arange(120) % 3, [close.rolling(period).mean() for period in (3, 4, 6)]),
+    }
+    pd.testing.assert_frame_equal(found[list(expected)], pd.DataFrame(expected), rtol=0, atol=1e-9)
+
+
+def test_an_extended_stop_starts_where_it_is_told_and_steps_back_on_reversal():
+    rows = [("A", None, None, high, high - 2, high - 1) for high in (10.0, 11.0, 30.0, 31.0)]
+    found, _ = run_formulas([menu.choose("SAREXT", -20, 0.5, 0.1, 0.1, 0.2, 0.5, 0.1, 0.9)], rows)
+    np.testing.assert_allclose(found.iloc[:, 0], [np.nan, -20, 8 * 0.5, 4 + 0.1 * (30 - 4)])
+
+
 @pytest.mark.parametrize("query", [indicator_catalogue, technical_indicators])
 def test_the_menu_gives_finite_values_within_their_ranges(spark, sample_dir, odd_dir, query):
     result = pa.concat_tables(query(spark, data_dir).toArrow() for data_dir in (sample_dir, odd_dir))
@@ -178,6 +240,7 @@ def test_argument_text_ignores_brackets_and_spaces_and_fills_in_defaults():
         ("SMA", "5, 5", "at most 1"),
         ("SMA", "2.5", "whole number"),
         ("SMA", "0", "whole number"),
+        ("MA", "5, 7", "An average of MA is one of"),
         ("SMA", "5; 6", "more than 1"),
     ],
 )

@@ -6,16 +6,19 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at
+from tests.builders import at, quotes_of, random_walk
 from tests.compare import assert_matches_sql, assert_rows
-from tickwright.operators import slices
+from tickwright.operators import audit, bars, slices
+from tickwright.operators.correlation import basket_correlations
 from tickwright.operators.quantiles import exact_medians, quantile, ranked_values
 from tickwright.operators.rows import small_table, top_n
 from tickwright.operators.skew import salted_join
 from tickwright.plans import backtests, backtests_sql, feeds, feeds_sql, live, live_sql, screens, screens_sql
+from tickwright.sinks.bars import BAR_SCHEMA
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -46,7 +49,9 @@ def test_a_hot_group_is_cut_into_several_slices(sliced):
     assert sliced.where(F.col("key") == "hot").select(slices.SLICE).distinct().count() >= 4
 
 
-def test_a_busy_hour_is_cut_finer_than_a_quiet_one(spark):
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_a_busy_hour_is_cut_finer_than_a_quiet_one(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("tickwright.operators.skew.MAX_HOT_KEYS", max_broadcast)
     seconds = [("busy", second / 2) for second in range(7_200)] + [("quiet", 0), ("quiet", 3_599)]
     times = [(symbol, at("10:00") + dt.timedelta(seconds=offset)) for symbol, offset in seconds]
     ticks = small_table(spark, "symbol string, ts timestamp_ntz", times)
@@ -55,6 +60,44 @@ def test_a_busy_hour_is_cut_finer_than_a_quiet_one(spark):
     assert_rows(sizes, [*quarters, ("quiet", at("10:00"), 2)])
 
 
+def test_the_gaps_of_one_symbol_are_ranked_in_slices(spark):
+    gaps = np.random.default_rng(2).exponential(900, 5_000).round(1)
+    counts = small_table(spark, "symbol string, gap_ms double", [("A", gap) for gap in gaps.tolist()])
+    statistics = audit.gap_statistics(audit.count_gaps(counts)).select("std_ms", *audit.QUARTILES)
+    assert_rows(statistics, [(float(gaps.std(ddof=1)), *np.quantile(gaps, [0.25, 0.5, 0.75]).tolist())])
+    assert "windowspecdefinition(slice#" in statistics._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_fine_grid_of_one_symbol_is_filled_by_several_tasks(spark):
+    seconds = [0, 1, 9_999, 10_000, 35_000, 200_000]
+    real = [("A", at("00:00") + dt.timedelta(seconds=second), *[float(second)] * 5, 1) for second in seconds]
+    grid = bars.fill_empty_bars(small_table(spark, BAR_SCHEMA, real), "1s", ["fill"])
+    found = grid.select("ts", "close", F.spark_partition_id().alias("task")).toArrow().sort_by("ts")
+    assert found["close"].to_pylist() == np.repeat(seconds, np.diff(seconds, append=200_001)).tolist()
+    assert set(np.diff(found["ts"].to_numpy()).tolist()) == {dt.timedelta(seconds=1)}
+    assert max(Counter(found["task"].to_pylist()).values()) < len(found) / 2
+
+
+def test_a_basket_of_hundreds_is_correlated_block_by_block(spark):
+    series = {f"S{seed:03d}": [None] * (seed % 30) + random_walk(45 - seed % 9, seed) for seed in range(300)}
+    series["S007"][20] = None
+    series["FLAT"] = [2.0**-day for day in range(75)]
+    members = small_table(spark, "basket int, symbol string", [(1, symbol) for symbol in series])
+    found = basket_correlations(members, quotes_of(spark, series), "basket", block_size=40).toArrow().to_pandas()
+
+    quotes = pd.DataFrame({symbol: pd.Series(values, dtype=float) for symbol, values in series.items()})
+    returns = np.log(quotes / quotes.shift())
+    days = returns.notna().T.astype(int) @ returns.notna().astype(int)
+    a, b = (returns.columns.get_indexer(found[name]) for name in ("symbol_a", "symbol_b"))
+    assert len(found) == len(set(zip(a, b))) == np.count_nonzero(np.triu(days, 1) >= 21)
+    assert (found.common_days == days.to_numpy()[a, b]).all()
+    np.testing.assert_allclose(found.correlation, returns.corr().to_numpy()[a, b], atol=1e-9)
+
+
+def test_a_deep_page_is_found_without_gathering_the_rows_before_it(spark):
+    assert [row.id for row in slices.page(spark.range(40_000), [F.desc("id")], 10_000, 3).collect()] == [9999, 9998, 9997]
+
+
 def test_fill_forward_carries_values_across_slices(sliced):
     expected = [(key, *row) for key, values in VALUES.items() for row in enumerate(carried(values))]
     assert_rows(slices.fill_forward(sliced, ["key"], ["step"], ["value"]), expected)

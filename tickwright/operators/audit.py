@@ -9,9 +9,12 @@ from tickwright.functions.market import is_market_open
 from tickwright.functions.times import hour_start, window_start
 from tickwright.operators.quantiles import quantile
 from tickwright.operators.rows import time_range
+from tickwright.operators.slices import SLICE, within_slice
 
 QUARTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75}
 
+_GAP_SLICE_MS = 100
+
 
 def count_gaps(gaps: DataFrame) -> DataFrame:
     """The `frequency` of each symbol's `gap_ms`."""
@@ -21,18 +24,20 @@ def count_gaps(gaps: DataFrame) -> DataFrame:
 def gap_statistics(gap_counts: DataFrame) -> DataFrame:
     """Per symbol: count, mean, sample deviation, extremes, exact quartiles and mode of its counted gaps.
 
-    A symbol's different gaps add up to at most its time span, so the window below sees at most
-    sqrt(2 * span / clock step) rows however dense the feed is: 800,000 for ten years of milliseconds.
+    Gaps are ranked within slices of their length, so a window holds at most 100,000 different gaps of microseconds.
     """
     gap, frequency = F.col("gap_ms"), F.col("frequency")
-    by_length = Window.partitionBy("symbol").orderBy(gap)
-    whole_symbol = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = gap_counts.withColumns(
-        {
-            "last_rank": F.sum(frequency).over(by_length.rowsBetween(Window.unboundedPreceding, 0)),
-            "size": F.sum(frequency).over(whole_symbol),
-            "span_ms": F.sum(gap * frequency).over(whole_symbol),
-        }
+    sliced = gap_counts.withColumn(SLICE, F.floor(gap / _GAP_SLICE_MS))
+    whole_symbol = Window.partitionBy("symbol")
+    summaries = sliced.groupBy(SLICE, "symbol").agg(
+        (F.sum(F.sum(frequency)).over(whole_symbol.orderBy(SLICE)) - F.sum(frequency)).alias("shorter"),
+        F.sum(F.sum(frequency)).over(whole_symbol).alias("size"),
+        F.sum(F.sum(gap * frequency)).over(whole_symbol).alias("span_ms"),
+    )
+    ranked = (
+        sliced.withColumn("last_rank", F.sum(frequency).over(within_slice(["symbol"], [gap])))
+        .join(summaries, [SLICE, "symbol"])
+        .withColumn("last_rank", F.col("shorter") + F.col("last_rank"))
     )
     mean = F.col("span_ms") / F.col("size")
     return ranked.groupBy("symbol").agg(

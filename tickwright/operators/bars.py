@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.market import SESSION_START_HOUR, latest_business_day, session_date, session_shift
 from tickwright.functions.times import CALENDAR_MONTH, SECONDS_PER_UNIT, bucket_start, size_in_seconds, window_start
-from tickwright.operators.rows import fan_out, repeat_for
+from tickwright.operators.rows import fan_out, repeat_for, shuffle_partitions
+from tickwright.operators.slices import SLICE, slice_by_time, within_slice
 from tickwright.workspace import materialize
 
 BAR_PRICES = ("open", "high", "low", "close", "spread")
 SESSION_SIZES = {"D": "1d", "W": "1w"}
 FILL_MODES = ("keep", "fill", "drop")
 
+# The most buckets of one symbol that a window or an array holds while empty bars are filled in.
+_BUCKETS_PER_RUN = 10_000
+
 
 def ohlc(value: str, order: Column | str) -> list[Column]:
     """The aggregates open, high, low and close of a value."""
@@ -95,16 +99,16 @@ def business_day_bars(
 def resample(
     book: DataFrame, precision: str, start_hour: int = SESSION_START_HOUR, holidays: Iterable[dt.date] = ()
 ) -> DataFrame:
-    """Bars of one precision: a size such as `5m`, the sessions `D` or `W`, or business days without holidays (`B`)
-    or with them (`C`). The precision `tick` returns the book as it is.
+    """Bars of one precision: a size such as `5m`, the sessions `D` (or `24H`) and `W`, or business days without
+    holidays (`B`) or with them (`C`). The precision `tick` returns the book as it is.
     """
     if precision == "tick":
         return book
     if precision in ("B", "C"):
         days = business_day_bars(book, {precision: holidays if precision == "C" else ()}, start_hour)
         return days.select("symbol", F.col("business_date").cast("timestamp_ntz").alias("ts"), *BAR_PRICES, "volume")
-    if precision in SESSION_SIZES:
-        return session_bars(book, start_hour).where(F.col("bar_size") == precision).drop("bar_size")
+    if (session := "D" if precision.upper() == "24H" else precision) in SESSION_SIZES:
+        return session_bars(book, start_hour).where(F.col("bar_size") == session).drop("bar_size")
     if precision == CALENDAR_MONTH:
         return bars_of_sizes(book, [precision]).drop("bar_size")
     return time_bars(book, precision)
@@ -118,11 +122,7 @@ def fill_empty_bars(bars: DataFrame, size: str, modes: Sequence[str] = FILL_MODE
     if not set(modes) <= set(FILL_MODES):
         raise ValueError(f"Fill modes are {', '.join(FILL_MODES)}, not {list(modes)}.")
     seconds = size_in_seconds(size)
-    next_ts = F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts"))
-    empty_buckets = F.coalesce(((next_ts - F.col("ts")).cast("long") / seconds).cast("long") - 1, F.lit(0))
-    grid = bars.withColumn("empty_buckets", empty_buckets).withColumn(
-        "step", F.explode(F.sequence(F.lit(0), "empty_buckets"))
-    )
+    grid = _with_steps(bars, seconds)
     is_real, mode = F.col("step") == 0, F.col("fill_mode")
     return (
         repeat_for(grid, "fill_mode", modes)
@@ -137,5 +137,22 @@ def fill_empty_bars(bars: DataFrame, size: str, modes: Sequence[str] = FILL_MODE
     )
 
 
+def _with_steps(bars: DataFrame, seconds: int) -> DataFrame:
+    """One copy of each bar per bucket up to the symbol's next bar, numbered from 0 in `step`."""
+    run_size = f"{seconds * _BUCKETS_PER_RUN}s"
+    sliced = slice_by_time(materialize(bars), run_size)
+    next_start = F.lead(F.min("ts")).over(Window.partitionBy("symbol").orderBy(SLICE)).alias("next_start")
+    buckets = ((F.coalesce("next_ts", "next_start") - F.col("ts")).cast("long") / seconds).cast("long")
+    run_start = bucket_start(F.timestamp_add("SECOND", F.col("run") * seconds, "ts"), run_size)
+    return (
+        sliced.withColumn("next_ts", F.lead("ts").over(within_slice(["symbol"], ["ts"])))
+        .join(sliced.groupBy(SLICE, "symbol").agg(next_start), [SLICE, "symbol"])
+        .withColumn("last_step", F.zeroifnull(buckets - 1))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), "last_step", F.lit(_BUCKETS_PER_RUN))))
+        .repartition(shuffle_partitions(bars), "symbol", run_start)
+        .withColumn("step", F.explode(F.sequence("run", F.least(F.col("run") + _BUCKETS_PER_RUN - 1, "last_step"))))
+    )
+
+
 def _bar_measures() -> list[Column]:
     return [*ohlc("mid", "ts"), F.avg("spread").alias("spread"), F.count("*").alias("volume")]

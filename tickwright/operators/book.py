@@ -12,7 +12,8 @@ from tickwright.operators.rows import all_present, stack, time_range
 SIDES = ("BID", "ASK")
 BOOK_VALUES = ("ask_price", "ask_size", "bid_price", "bid_size")
 
-# However dense the feed, no slice of the book exceeds 200,000 rows of millisecond ticks or 7 million of finer ones.
+# Every busier hour is cut into equal spans of about this many rows. A burst may still fill one span: with up to
+# 200,000 rows of millisecond ticks, or 7 million of microsecond ticks.
 BOOK_SLICE, ROWS_PER_SLICE = "1h", 10_000
 
 

@@ -1,18 +1,24 @@
 """Correlations between the daily log returns of products."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import correlation
 from tickwright.operators.panel import by_date, on_calendar
 from tickwright.operators.returns import log_return
-from tickwright.operators.rows import Symbols, all_present, distinct_symbols, select_symbols
+from tickwright.operators.rows import Symbols, distinct_symbols, select_symbols
 from tickwright.operators.skew import salted_join
 from tickwright.workspace import materialize
 
 MIN_COMMON_DAYS = 21
 
 _PAIR = ["symbol_a", "symbol_b"]
+_TILE = ["low_block", "high_block"]
+_PAIRS_AT_ONCE = 1_000
 
 
 def return_series(quotes: DataFrame, symbols: Symbols | None = None) -> DataFrame:
@@ -34,35 +40,75 @@ def return_series(quotes: DataFrame, symbols: Symbols | None = None) -> DataFram
     )
 
 
-def basket_correlations(members: DataFrame, quotes: DataFrame, key: str, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
+def basket_correlations(
+    members: DataFrame, quotes: DataFrame, key: str, min_days: int = MIN_COMMON_DAYS, block_size: int = 500
+) -> DataFrame:
     """The correlation of every two products in a basket that have returns on at least `min_days` common dates.
 
-    Only pairs that some basket holds are formed, and a pair that many baskets share is computed once.
+    Only pairs that some basket holds are formed, and a pair that many baskets share is computed once. Products are
+    dealt into blocks of about `block_size`; a series travels once to each block that it has a partner in.
     """
     series = materialize(return_series(quotes, distinct_symbols(members)).where(F.size("returns") >= min_days))
-    held = materialize(members.join(series.select("symbol", "first_no", "last_no"), "symbol"))
+    blocks = _blocks(members, key, block_size, max(1, math.ceil(series.count() / block_size)))
+    held = materialize(members.join(series.select("symbol", "first_no", "last_no").join(blocks, "symbol"), "symbol"))
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != key})
+    def side(suffix: str) -> DataFrame:
+        return held.withColumnsRenamed({name: f"{name}_{suffix}" for name in held.columns if name != key})
 
-    from_no = F.greatest("first_no_a", "first_no_b")
-    overlap = F.least("last_no_a", "last_no_b") - from_no + 1
-    pairs = materialize(
-        salted_join(side(held, "a"), {key: side(held, "b")}).where(
-            (F.col("symbol_a") < F.col("symbol_b")) & (overlap >= min_days)
-        )
-    )
+    overlap = F.least("last_no_a", "last_no_b") - F.greatest("first_no_a", "first_no_b") + 1
+    tile = [pick("block_a", "block_b").alias(name) for pick, name in zip((F.least, F.greatest), _TILE)]
+    is_wanted = (F.col("symbol_a") < F.col("symbol_b")) & (overlap >= min_days)
+    pairs = materialize(salted_join(side("a"), {key: side("b")}).where(is_wanted).select(key, *_PAIR, *tile))
 
-    def overlapping(suffix: str) -> Column:
-        return F.slice(f"returns_{suffix}", from_no - F.col(f"first_no_{suffix}") + 1, overlap).alias(suffix)
-
-    lookups = {f"symbol_{suffix}": side(series.select("symbol", "returns"), suffix) for suffix in "ab"}
-    correlations = (
-        salted_join(pairs.drop(key).distinct(), lookups)
-        .select(*_PAIR, F.inline(F.arrays_zip(overlapping("a"), overlapping("b"))))
-        .where(all_present(["a", "b"]))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("common_days"), correlation(F.col("a"), F.col("b")).alias("correlation"))
-        .where(F.col("common_days") >= min_days)
-    )
-    return pairs.join(correlations, _PAIR).select(key, *_PAIR, "common_days", "correlation")
+    wanted = pairs.drop(key).distinct().groupBy(*_TILE)
+    needed = pairs.select(*_TILE, F.explode(F.array(*_PAIR)).alias("symbol")).distinct().join(series, "symbol")
+    schema = "symbol_a string, symbol_b string, common_days bigint, correlation double"
+    correlations = wanted.cogroup(needed.toDF(*needed.columns).groupBy(*_TILE)).applyInArrow(_correlate_tile, schema)
+    found = pairs.join(correlations.where(F.col("common_days") >= min_days), _PAIR)
+    return found.select(key, *_PAIR, "common_days", "correlation")
+
+
+def _blocks(members: DataFrame, key: str, block_size: int, n_blocks: int) -> DataFrame:
+    """Each symbol's `block`. It follows the symbol's largest basket, so most of that basket's pairs share a block."""
+    sizes = members.groupBy(key).agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", key))
+    part = F.pmod(F.xxhash64("symbol"), F.ceil(largest["size"] / block_size))
+    block = F.pmod(F.xxhash64(largest, part), F.lit(n_blocks)).alias("block")
+    return members.join(sizes, key).groupBy("symbol").agg(block)
+
+
+def _correlate_tile(pairs: pa.Table, series: pa.Table) -> pa.Table:
+    returns = pc.list_flatten(series["returns"]).to_numpy()
+    firsts, lasts = series["first_no"].to_numpy(), series["last_no"].to_numpy()
+    # Where in `returns` each series would have its return of day 0.
+    origins = np.cumsum(lasts - firsts + 1) - 1 - lasts
+    sides = np.stack([pc.index_in(pairs[name], series["symbol"]).to_numpy() for name in _PAIR])
+    results = []
+    for some in np.split(sides, range(_PAIRS_AT_ONCE, len(pairs), _PAIRS_AT_ONCE), axis=1):
+        ends = lasts[some].min(axis=0) + 1
+        lengths = ends - firsts[some].max(axis=0)
+        pair_nos = np.repeat(np.arange(len(lengths)), lengths)
+        day_nos = np.arange(len(pair_nos)) + (ends - np.cumsum(lengths))[pair_nos]
+        a, b = returns[origins[some][:, pair_nos] + day_nos]
+        has_both = ~np.isnan(a) & ~np.isnan(b)
+        results.append(_pearson(pair_nos[has_both], a[has_both], b[has_both], len(lengths)))
+    days, values = map(np.concatenate, zip(*results))
+    columns = [*pairs.select(_PAIR).columns, days, pa.array(values, mask=np.isnan(values))]
+    return pa.table(columns, names=[*_PAIR, "common_days", "correlation"])
+
+
+def _pearson(pair_nos: np.ndarray, a: np.ndarray, b: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's number of days and its correlation, which is NaN if either side is constant."""
+
+    def total(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(pair_nos, values, n_pairs)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Less its first value, a constant series is exactly 0, whatever rounding does to its mean.
+        shifted = values - values[(np.cumsum(days) - days)[pair_nos]]
+        return shifted - (total(shifted) / days)[pair_nos]
+
+    days = total(None)
+    with np.errstate(all="ignore"):
+        a, b = centred(a), centred(b)
+        return days, total(a * b) / np.sqrt(total(a * a) * total(b * b))

@@ -135,13 +135,6 @@ def time_range(
     return rows
 
 
-def page(rows: DataFrame, order: Sequence[Column | str], page_no: int, page_size: int) -> DataFrame:
-    """One page of the ordered rows; pages count from 0."""
-    if page_no < 0 or page_size < 1:
-        raise ValueError("Pages count from 0 and hold at least one row.")
-    return rows.orderBy(*order).offset(page_no * page_size).limit(page_size)
-
-
 def stack(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of several batches, repeats kept. Columns match by name; one that a batch lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), batches)

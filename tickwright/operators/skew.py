@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.rows import row_salt, shuffle_partitions
 
-# This bounds the broadcast. A key beyond it is merely not split, and holds under a 100,000th of all rows.
+# The most keys that are ever broadcast.
 MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The keys with more than `rows_per_part` rows and the number of `parts` that each needs, marked for broadcast."""
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    return F.broadcast(counts.where(F.col("parts") > 1).orderBy(F.desc("parts"), *keys).limit(MAX_HOT_KEYS))
+    """All keys with more than `rows_per_part` rows and the `parts` that each needs; marked for broadcast if few."""
+    needs = _parts_needed(rows, keys, rows_per_part)
+    first = needs.limit(MAX_HOT_KEYS + 1).toArrow()
+    return needs if len(first) > MAX_HOT_KEYS else F.broadcast(rows.sparkSession.createDataFrame(first, needs.schema))
 
 
 def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt: int = 256) -> DataFrame:
@@ -25,7 +26,9 @@ def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt
     """
     joined, parts = rows, F.coalesce("parts", F.lit(1))
     for key, lookup in lookups.items():
-        hot, salt = hot_keys(rows, [key], rows_per_salt), f"{key}_salt"
+        # A key beyond the hottest ones holds under a 100,000th of all rows, and needs no salt.
+        hottest = _parts_needed(rows, [key], rows_per_salt).orderBy(F.desc("parts"), key).limit(MAX_HOT_KEYS)
+        hot, salt = F.broadcast(hottest), f"{key}_salt"
         salted = joined.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(*rows.columns), parts))
         copies = lookup.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
         # An explicit count keeps the small input from being coalesced into few tasks.
@@ -41,3 +44,7 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name
     minima = salted.groupBy(*parts).agg(F.min(value).alias(name))
     least = minima.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     return salted.join(least, parts).drop("salt")
+
+
+def _parts_needed(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts")).where(F.col("parts") > 1)

@@ -18,6 +18,9 @@ from tickwright.workspace import materialize
 SLICE = "slice"
 OPENING = "opening"
 
+# A page that ends within this many rows is gathered by one task.
+_MAX_GATHERED_ROWS = 10_000
+
 
 def slice_by_time(rows: DataFrame, size: str, column: str = "ts") -> DataFrame:
     """Cut into equal spans of time."""
@@ -126,6 +129,17 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), name, total)
 
 
+def page(rows: DataFrame, order: Sequence[Column | str], page_no: int, page_size: int) -> DataFrame:
+    """One page of the ordered rows; pages count from 0."""
+    if page_no < 0 or page_size < 1:
+        raise ValueError("Pages count from 0 and hold at least one row.")
+    before = page_no * page_size
+    if before + page_size <= _MAX_GATHERED_ROWS:
+        return rows.orderBy(*order).offset(before).limit(page_size)
+    numbered = number_rows(slice_by_range(rows, [], order), [], order, "place")
+    return numbered.where(F.col("place").between(before + 1, before + page_size)).orderBy("place").select(*rows.columns)
+
+
 def _edge_values(pick: Callable[..., Column], order: Sequence[str], columns: Sequence[str]) -> list[Column]:
     return [pick(name, F.when(F.col(name).isNotNull(), ordering(order))).alias(name) for name in columns]
 

@@ -6,6 +6,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.workspace import materialize
+
 log = logging.getLogger("tickwright")
 
 
@@ -17,6 +19,14 @@ def warn_of(problems: DataFrame, what: str, name_column: str) -> int:
     return count
 
 
+def report_problems(problems: DataFrame, what: str, folder: str, name: str) -> DataFrame:
+    """Warn of problem rows, named by their first column, and list them all in a report. Returns them materialized."""
+    found = materialize(problems)
+    if warn_of(found, what, found.columns[0]):
+        write_report(found, folder, name)
+    return found
+
+
 def write_report(rows: DataFrame, folder: str, name: str) -> None:
     """Write a summary as CSV to `<folder>/<name>/<UTC time>`, beside those of earlier runs."""
     path = f"{folder}/{name}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}"

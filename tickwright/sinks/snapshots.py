@@ -1,16 +1,18 @@
 """Dated snapshots of a table."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators.rows import small_table
-from tickwright.sinks.revisions import complete_revisions, write_revision
+from tickwright.operators.rows import small_table, stack
+from tickwright.sinks.revisions import Revisions
 from tickwright.workspace import escape_glob, find_paths
 
+_KIND = "snapshots"
+
 
 @dataclass(frozen=True)
 class SnapshotStore:
@@ -24,27 +26,36 @@ class SnapshotStore:
 
     def dates(self, spark: SparkSession) -> list[dt.date]:
         """The dates that have a snapshot, oldest first."""
-        return sorted(self._newest_paths(spark))
+        return sorted(map(_date_of, self._revisions(spark).live()))
 
-    def save(self, rows: DataFrame) -> None:
-        """Write the snapshot of each date in `rows`, replacing that date's and leaving all others."""
-        dated = rows.withColumn("date", F.col("snapshot_date")).hint("rebalance", "date")
-        write_revision(dated, self.folder, "snapshots", ["date"])
+    def save(self, rows: DataFrame, dates: Iterable[dt.date] = ()) -> None:
+        """Replace the snapshot of each date in `rows` or in `dates`, even by one without rows; others stay."""
+        # A row without `snapshot_date` gives each of `dates` a partition, and is never loaded.
+        placeholders = small_table(rows.sparkSession, "date date", [(day,) for day in dates])
+        dated = stack([rows.withColumn("date", F.col("snapshot_date")), placeholders])
+        self._revisions(rows.sparkSession).write(dated.hint("rebalance", "date"), _KIND, ["date"])
 
     def load(self, spark: SparkSession, snapshot_date: dt.date | None = None) -> DataFrame:
         """The snapshot of one date, or all of them."""
-        paths = [escape_glob(path) for day, path in self._newest_paths(spark).items() if snapshot_date in (None, day)]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, self.schema)
+        chosen = [path for path in self._revisions(spark).live() if snapshot_date in (None, _date_of(path))]
+        if not chosen:
+            return small_table(spark, self.schema)
+        rows = spark.read.schema(self.schema).parquet(*[escape_glob(f"{self.folder}/{path}") for path in chosen])
+        return rows.where(F.col("snapshot_date").isNotNull())
 
     def load_or_build(self, spark: SparkSession, snapshot_date: dt.date, build: Callable[[], DataFrame]) -> DataFrame:
         """A date's snapshot if it is saved; otherwise call `build`, save its rows under that date and return them."""
         if snapshot_date not in self.dates(spark):
-            self.save(build().withColumn("snapshot_date", F.lit(snapshot_date)))
+            self.save(build().withColumn("snapshot_date", F.lit(snapshot_date)), [snapshot_date])
         return self.load(spark, snapshot_date)
 
-    def _newest_paths(self, spark: SparkSession) -> dict[dt.date, str]:
-        return {
-            dt.date.fromisoformat(path.rpartition("=")[2]): path
-            for revision in complete_revisions(spark, self.folder)
-            for path in find_paths(spark, revision, "date=*")
-        }
+    def _revisions(self, spark: SparkSession) -> Revisions:
+        def after(live: list[str], name: str) -> list[str]:
+            new = [f"{name}/{path.rpartition('/')[2]}" for path in find_paths(spark, self.folder, f"{name}/date=*")]
+            return list({_date_of(path): path for path in live + new}.values())
+
+        return Revisions(spark, self.folder, (_KIND,), after)
+
+
+def _date_of(path: str) -> dt.date:
+    return dt.date.fromisoformat(path.rpartition("=")[2])

@@ -7,7 +7,7 @@ executor. Tables that a job was given no folder for go to `stores` beside it, an
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +90,28 @@ def has_path(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Nothing is listed."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def _new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
 

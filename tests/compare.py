@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.sources.tables import SCHEMAS
 
@@ -49,6 +49,11 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert rows == [tuple(_near(value) for value in row) for row in expected]
 
 
+def files_listed(spark: SparkSession) -> int:
+    """How many files Spark has found so far by listing the folders that it was asked to read."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 def _near(value: object) -> object:
     return pytest.approx(value, abs=TOLERANCE) if isinstance(value, float) else value
 

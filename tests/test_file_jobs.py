@@ -1,17 +1,18 @@
 """Jobs on real files. The files, and the damage in them, are made up for the tests."""
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.builders import at, lines_of, write_files
-from tests.compare import assert_rows
+from tests.compare import assert_rows, files_listed
 from tickwright.jobs.tick_ingest import TickStore
 from tickwright.plans import files
 from tickwright.sinks.append import AppendTable
 from tickwright.sources.feeds import split_nested_records
-from tickwright.sources.lines import number_lines, read_lines
+from tickwright.sources.lines import FileChoice, number_lines, read_listed_lines
 from tickwright.sources.ticks import FileRequest, select_tick_files
 from tickwright.sources.volatility import read_volatility_csv
 
@@ -24,8 +25,8 @@ def test_lines_keep_their_order_and_their_path_below_an_awkward_root(spark, tmp_
     contents = {"A B/x+y%20[1].gz": ["first\r", "", "third"], "C/plain": ["é"]}
     root = write_files(tmp_path / "raw {files} 100%", contents)
     expected = [(path, number, line) for path, lines in contents.items() for number, line in enumerate(lines, 1)]
-    for choose in (None, lambda listed: listed):
-        assert_rows(number_lines(read_lines(spark, root, choose)).select("file_path", "line_no", "line_text"), expected)
+    for lines in (FileChoice(root).lines(spark), read_listed_lines(spark, root, list(contents))):
+        assert_rows(number_lines(lines).select("file_path", "line_no", "line_text"), expected)
 
 
 def test_logs_may_have_another_delimiter_and_extension(spark, tmp_path):
@@ -35,6 +36,15 @@ def test_logs_may_have_another_delimiter_and_extension(spark, tmp_path):
     assert_rows(ticks.select("line_no", "is_valid", "price"), [(2, True, 1.5), (3, False, None)])
 
 
+def test_a_request_lists_only_its_symbols_folder_and_opens_only_its_files(spark, tmp_path):
+    others = [f"OTHER/OTHER_BID_2021-06-01_{hour:02d}.log.gz" for hour in range(20)]
+    root = write_files(tmp_path, dict.fromkeys([BID_LOG, BID_LOG.replace("_00", "_01"), *others], [TICK]))
+    before = files_listed(spark)
+    ticks = files.read_tick_log_files(spark, root, "EURUSD", "2021-06", 0)
+    assert files_listed(spark) - before == 2
+    assert [path.endswith(BID_LOG) for path in ticks.inputFiles()] == [True]
+
+
 def test_strict_mode_fails_on_an_invalid_line(spark, tmp_path):
     root = write_files(tmp_path, {BID_LOG: [TICK, "1622505600000,n/a,100"]})
     with pytest.raises(SparkRuntimeException, match=f"Invalid tick in {BID_LOG}, line 2"):
@@ -120,7 +130,11 @@ def test_the_archive_is_read_by_suffix_and_month_past_a_damaged_file(spark, tmp_
     }
     root = write_files(tmp_path, contents)
     (tmp_path / "A/quotes/2021-06/A.4.1_2021-06-02.csv.gz").write_bytes(b"not gzip")
-    assert_rows(files.read_quote_archive_files(spark, root).select("quote"), [(0.0,), (1.0,)])
+    cut = tmp_path / "A/quotes/2021-05/A.4.1_2021-05-04.csv.gz"
+    cut.write_bytes(gzip.compress(b"timestamp,quote\n")[:-6])
+    assert_rows(files.read_quote_archive_files(spark, root, folder=f"{root}/reports").select("quote"), [(0.0,), (1.0,)])
+    damaged = spark.read.csv(f"{root}/reports/damaged_files/*", header=True).select("file_path")
+    assert_rows(damaged, [("A/quotes/2021-05/A.4.1_2021-05-04.csv.gz",), ("A/quotes/2021-06/A.4.1_2021-06-02.csv.gz",)])
     june = files.read_quote_archive_files(spark, root, year=2021, month=6, ticker="a")
     assert_rows(june, [("A", "2021-06", at("00:00"), 1.0)])
 
@@ -131,10 +145,12 @@ def test_an_impossible_archive_month_is_refused(spark, tmp_path, year, month):
         files.read_quote_archive_files(spark, str(tmp_path), year=year, month=month)
 
 
-def test_feeds_become_typed_tables_whatever_the_case_of_the_arguments(spark, tmp_path):
+def test_feeds_become_typed_tables_once_whatever_the_case_of_the_arguments(spark, tmp_path):
     leverage = ["1622505600000,3,[0.5,0.9]", "", "1622505600000,x,[]", "1622505600000,3,[0.5,"]
     root = write_files(tmp_path / "raw", {"AB/AVG_LEVERAGE": leverage, "CD/AVG_LEVERAGE": leverage})
-    account = files.load_feed_files(spark, root, str(tmp_path / "out"), ["avg_Leverage"], ["ab"])
+    earlier = write_files(tmp_path / "earlier", {"AB/AVG_LEVERAGE": leverage[:1]})
+    for source in (earlier, root, root):
+        account = files.load_feed_files(spark, source, str(tmp_path / "out"), ["avg_Leverage"], ["ab"])
     assert_rows(account, [("AB", "AVG_LEVERAGE", 2, 1, 1, at("00:00"), at("00:00"))])
     table = spark.read.parquet(str(tmp_path / "out/avg_leverage"))
     assert_rows(table, [("AB", at("00:00"), None, []), ("AB", at("00:00"), 3, [0.5, 0.9])])

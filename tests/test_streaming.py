@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import at, ticks_of, write_files
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, files_listed
 from tickwright.operators.rows import small_table
 from tickwright.plans import files, live, live_sql
 from tickwright.sinks.append import AppendTable
@@ -95,6 +95,17 @@ def test_a_late_tick_rewrites_only_its_hour_and_those_that_open_with_its_price(s
     assert_rows(rewritten.select("ts"), [(at("02:00"),), (at("03:00"),), (at("04:00"),)])
 
 
+def test_a_batch_of_ticks_reads_no_older_hours_than_it_needs(spark, tmp_path):
+    history = [("2021-05-28 00:00", "ASK", 3.0), *[(f"2021-05-28 {hour:02d}:30", "BID", 1.0) for hour in range(24)]]
+    ticks, folder = ticks_of(spark, [*history, ("2021-05-31 09:00", "BID", 2.0)]), str(tmp_path / "job")
+    for batch in (F.col("seq") < len(history), F.col("seq") == len(history)):
+        ticks.where(batch).coalesce(1).write.parquet(f"{tmp_path}/fx_ticks.parquet", "append")
+        before = files_listed(spark)
+        tick_bars.start_tick_bars(stream_table(spark, str(tmp_path), "fx_ticks"), None, folder).awaitTermination()
+    assert files_listed(spark) - before < len(history)
+    assert_rows(tick_bars.tick_bars(spark, folder).where("day(ts) = 31").select("close"), [(2.5,)])
+
+
 def test_gzip_logs_are_stored_as_they_land(spark, tmp_path):
     tick, folder = "1622505600000,1.5,100", str(tmp_path / "job")
     for side, status in (("BID", (2, 0, 1, False)), ("ASK", (2, 2, 2, True))):

@@ -6,30 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.reporting import warn_of
+from tickwright.sinks.append import AppendTable
 from tickwright.sources.feeds import classify_lines, feed_names, is_feed_file, scan_feed
-from tickwright.workspace import escape_glob, new_run_folder
+from tickwright.sources.lines import number_lines
+from tickwright.workspace import materialize, scratch_tables
 
 
 def load_feeds(
     lines: DataFrame, folder: str, feeds: Iterable[str] | None = None, tickers: Iterable[str] | None = None
 ) -> DataFrame:
-    """Write one Parquet table per feed, named in lower case, and `rejected_lines` into the new folder `folder`.
+    """Extend one Parquet table per feed, named in lower case, and `rejected_lines` in `folder`.
 
+    Only the records that a table lacks are added, so a stopped load can be repeated and grown feeds loaded again.
     Returns the count of records, blank and rejected lines and the span of record times per ticker and feed.
     """
-    spark, feeds = lines.sparkSession, feed_names(feeds)
-
-    # The input is read once. Staged by feed, each table below reads only its own lines.
-    classified, staging = classify_lines(lines.where(is_feed_file(feeds, tickers))), new_run_folder(spark, "feed-lines")
-    classified.write.partitionBy("feed").parquet(staging)
-    staged = spark.read.schema(classified.schema).parquet(escape_glob(staging))
-
-    for feed in feeds:
-        scan_feed(staged.where(F.col("feed") == feed), feed).drop("line_id").write.parquet(f"{folder}/{feed.lower()}")
-    rejected = staged.where(F.col("outcome") == "rejected").select("file_path", "line_id", "line_text")
-    rejected.write.parquet(f"{folder}/rejected_lines")
-    warn_of(rejected, "feed lines were rejected", "file_path")
-
+    feeds = feed_names(feeds)
+    with scratch_tables(lines.sparkSession) as keep:
+        # The input is read once. Sorted by feed, each table below skips the lines of the others.
+        staged = keep(classify_lines(lines.where(is_feed_file(feeds, tickers))).sortWithinPartitions("feed"))
+        rejected = staged.where(F.col("outcome") == "rejected").select("file_path", "line_id", "line_text")
+        for feed in feeds:
+            records = scan_feed(staged.where(F.col("feed") == feed), feed).drop("line_id")
+            AppendTable(f"{folder}/{feed.lower()}", records.schema, ("ticker", "ts")).append_lacking(records)
+        numbered = number_lines(rejected).select("file_path", F.col("line_no").alias("rejection_no"), "line_text")
+        AppendTable(f"{folder}/rejected_lines", numbered.schema, ("file_path", "rejection_no")).append_lacking(numbered)
+        warn_of(rejected, "feed lines were rejected", "file_path")
+        return materialize(_account_of(staged))
+
+
+def _account_of(staged: DataFrame) -> DataFrame:
     return staged.groupBy("ticker", "feed").agg(
         F.count_if(F.col("outcome") == "record").alias("records"),
         F.count_if(F.col("outcome") == "blank").alias("blank_lines"),

@@ -1,6 +1,7 @@
 """Load downloaded hourly tick logs into the tick store."""
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 from tickwright.operators.rows import Symbols, select_symbols
 from tickwright.reporting import warn_of
 from tickwright.sinks.append import AppendTable
-from tickwright.sources.lines import number_lines, read_lines
-from tickwright.sources.ticks import CSV_PATH, FILE_KEYS, TICK_FIELDS, open_hour_logs, parse_ticks, with_file_keys
-from tickwright.workspace import materialize
+from tickwright.sources.lines import FileChoice, folders_named, number_lines, read_listed_lines
+from tickwright.sources.ticks import (
+    CSV_PATH,
+    FILE_KEYS,
+    FILE_SCHEMA,
+    TICK_FIELDS,
+    open_hour_logs,
+    parse_ticks,
+    with_file_keys,
+)
+from tickwright.workspace import materialize, scratch_tables
 
-_FILE_SCHEMA = "symbol string, side string, file_date date, file_hour int"
 _HOUR_KEYS = ["symbol", "file_date", "file_hour"]
 
 
@@ -25,7 +33,7 @@ class TickStore:
 
     @property
     def ticks(self) -> AppendTable:
-        schema = f"{_FILE_SCHEMA}, line_no bigint, ts timestamp_ntz, price double, size double"
+        schema = f"{FILE_SCHEMA}, line_no bigint, ts timestamp_ntz, price double, size double"
         return AppendTable(f"{self.folder}/ticks", schema, (*FILE_KEYS, "line_no"), ("symbol", "file_date"))
 
     @property
@@ -35,7 +43,7 @@ class TickStore:
 
     @property
     def loaded_logs(self) -> AppendTable:
-        return AppendTable(f"{self.folder}/loaded_logs", _FILE_SCHEMA, FILE_KEYS)
+        return AppendTable(f"{self.folder}/loaded_logs", FILE_SCHEMA, FILE_KEYS)
 
 
 def pending_logs(
@@ -60,12 +68,20 @@ def pending_logs(
 
 
 def ingest_tick_files(
-    spark: SparkSession, root: str, watchlist: Symbols | None, first_day: dt.date, last_day: dt.date, store_folder: str
+    spark: SparkSession,
+    root: str,
+    watchlist: Sequence[str] | None,
+    first_day: dt.date,
+    last_day: dt.date,
+    store_folder: str,
 ) -> DataFrame:
-    """Load the pending gzip logs below `root`, opening no others, and return all stored ticks."""
-    store = TickStore(store_folder)
-    lines = read_lines(spark, root, lambda files: pending_logs(files, watchlist, first_day, last_day, store))
-    return _store_ticks(open_hour_logs(number_lines(lines)), store)
+    """Load the pending gzip logs below `root` a day at a time, opening no others, and return all stored ticks."""
+    store, files = TickStore(store_folder), FileChoice(root, folders_named(watchlist)).paths(spark)
+    pending = materialize(pending_logs(files, None, first_day, last_day, store))
+    for (day,) in sorted(pending.select("file_date").distinct().collect()):
+        paths = [path for (path,) in pending.where(F.col("file_date") == day).select("file_path").collect()]
+        _store_ticks(open_hour_logs(number_lines(read_listed_lines(spark, root, paths))), store)
+    return store.ticks.read(spark)
 
 
 def ingest_tick_lines(
@@ -74,15 +90,16 @@ def ingest_tick_lines(
     """Load the pending logs from a table of unpacked lines and return all stored ticks."""
     store = TickStore(store_folder)
     pending = pending_logs(lines.select("file_path").distinct(), watchlist, first_day, last_day, store)
-    return _store_ticks(number_lines(lines.join(materialize(pending), "file_path")), store)
+    _store_ticks(number_lines(lines.join(materialize(pending), "file_path")), store)
+    return store.ticks.read(lines.sparkSession)
 
 
-def _store_ticks(log_lines: DataFrame, store: TickStore) -> DataFrame:
+def _store_ticks(log_lines: DataFrame, store: TickStore) -> None:
     """A log is listed as loaded last, so a restart reads again exactly the logs that a stop may have cut short."""
-    parsed = materialize(parse_ticks(log_lines).withColumn("line_text", F.when(~F.col("is_valid"), F.col("line_text"))))
-    ticks, rejected = parsed.where("is_valid"), parsed.where(~F.col("is_valid"))
-    store.ticks.append_new(ticks.select(*FILE_KEYS, "line_no", *TICK_FIELDS))
-    if warn_of(rejected, "log lines are not ticks", "file_path"):
-        store.rejected_lines.append_new(rejected.select("file_path", "line_no", "line_text"))
-    store.loaded_logs.append_new(ticks.select(*FILE_KEYS).distinct())
-    return store.ticks.read(log_lines.sparkSession)
+    with scratch_tables(log_lines.sparkSession) as keep:
+        parsed = keep(parse_ticks(log_lines).withColumn("line_text", F.when(~F.col("is_valid"), F.col("line_text"))))
+        ticks, rejected = parsed.where("is_valid"), parsed.where(~F.col("is_valid"))
+        store.ticks.append_new(ticks.select(*FILE_KEYS, "line_no", *TICK_FIELDS))
+        if warn_of(rejected, "log lines are not ticks", "file_path"):
+            store.rejected_lines.append_new(rejected.select("file_path", "line_no", "line_text"))
+        store.loaded_logs.append_new(ticks.select(*FILE_KEYS).distinct())

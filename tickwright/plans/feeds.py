@@ -10,6 +10,7 @@ from tickwright.operators import candles, execution
 from tickwright.plans.defaults import AS_OF
 from tickwright.sources.archive import DEFAULT_SUFFIX, scan_quote_archive
 from tickwright.sources.feeds import scan_feed, split_nested_records
+from tickwright.sources.lines import in_folders
 from tickwright.sources.tables import read_table
 from tickwright.workspace import new_run_folder
 
@@ -29,9 +30,12 @@ def quote_candles(
     end: str | None = None,
     span: str = "ALL",
     as_of: dt.date = AS_OF,
+    tickers: Sequence[str] | None = None,
+    suffix: str = DEFAULT_SUFFIX,
 ) -> DataFrame:
-    """Candles from the intraday quotes, between `start` and `end` if given, else over a trailing span."""
-    quotes = candles.select_span(scan_quote_archive(_lines(spark, data_dir)), start, end, span, as_of)
+    """Candles of all products or of some, between `start` and `end` if given, else over a trailing span."""
+    lines = in_folders(_lines(spark, data_dir), None if tickers is None else map(str.upper, tickers))
+    quotes = candles.select_span(scan_quote_archive(lines, suffix), start, end, span, as_of)
     return candles.candles(quotes, resolutions, tie_breakers=["file_path", "line_id"])
 
 

@@ -12,6 +12,7 @@ from tickwright.sources.lines import stream_lines
 from tickwright.sources.tables import read_table
 from tickwright.sources.ticks import FileRequest
 from tickwright.streaming.tick_ingest import hour_status, start_tick_ingest
+from tickwright.workspace import new_run_folder
 
 
 def read_tick_log_files(
@@ -25,7 +26,7 @@ def read_tick_log_files(
     strict: bool = False,
 ) -> DataFrame:
     """The lines of the chosen hourly tick logs as typed rows, with those marked that do not parse."""
-    lines = ticks.read_tick_lines(spark, root, ticks.log_path(extension), FileRequest(date_prefix, hour, symbol))
+    lines = FileRequest(date_prefix, hour, symbol).logs(root, extension).lines(spark)
     return ticks.scan_tick_logs(lines, delimiter, extension, strict)
 
 
@@ -33,8 +34,7 @@ def read_tick_csv_files(
     spark: SparkSession, root: str, symbol: str | None = None, date_prefix: str = "", hour: int | None = None
 ) -> DataFrame:
     """The ticks of the chosen hourly CSV files as one typed table."""
-    lines = ticks.read_tick_lines(spark, root, ticks.CSV_PATH, FileRequest(date_prefix, hour, symbol))
-    return ticks.scan_tick_csv(lines).drop("seq")
+    return ticks.scan_tick_csv(FileRequest(date_prefix, hour, symbol).csv_files(root).lines(spark)).drop("seq")
 
 
 def ingest_tick_files(
@@ -51,9 +51,8 @@ def ingest_tick_files(
 
 def follow_tick_files(spark: SparkSession, root: str, folder: str, every: str | None = None) -> DataFrame:
     """Store tick logs as they land, once or at an interval; returns which symbol hours have both sides."""
-    for query in start_tick_ingest(stream_lines(spark, root, f"*{ticks.LOG_EXTENSION}"), folder, every):
-        query.awaitTermination()
-    return hour_status(folder).read(spark)
+    start_tick_ingest(stream_lines(spark, root, f"*{ticks.LOG_EXTENSION}"), folder, every).awaitTermination()
+    return hour_status(spark, folder)
 
 
 def tick_csv_files_to_bars(
@@ -66,7 +65,7 @@ def tick_csv_files_to_bars(
     data_dir: str | None = None,
 ) -> DataFrame:
     """Turn hourly tick CSV files into CSV bars per symbol. Digits come from the instruments in `data_dir`, if given."""
-    lines = ticks.read_tick_lines(spark, root, ticks.CSV_PATH, FileRequest(date_prefix, symbol=symbol))
+    lines = FileRequest(date_prefix, symbol=symbol).csv_files(root).lines(spark)
     instruments = read_table(spark, data_dir, "fx_instruments") if data_dir else None
     return bars.build_bars_from_csv_lines(lines, instruments, bars.BarFolders(minute_folder, hour_folder, "csv"))
 
@@ -78,9 +77,11 @@ def read_quote_archive_files(
     year: int | None = None,
     month: int | None = None,
     ticker: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """The intraday quotes in the gzip files of one risk suffix, for all months or for one."""
-    return archive.read_quote_archive(spark, root, suffix, year, month, ticker).drop("file_path", "line_id")
+    """The intraday quotes of one risk suffix, for all months or for one; damaged files are reported in `folder`."""
+    folder = folder or new_run_folder(spark, "reports")
+    return archive.read_quote_archive(spark, root, folder, suffix, year, month, ticker).drop("file_path", "line_id")
 
 
 def load_feed_files(

@@ -65,9 +65,8 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, folder: str | None = No
 def stream_tick_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store tick logs as they land; returns which symbol hours have both sides."""
     folder = folder or new_run_folder(spark, "live-ticks")
-    for query in tick_ingest.start_tick_ingest(stream_table(spark, data_dir, "tick_lines"), folder):
-        query.awaitTermination()
-    return tick_ingest.hour_status(folder).read(spark)
+    tick_ingest.start_tick_ingest(stream_table(spark, data_dir, "tick_lines"), folder).awaitTermination()
+    return tick_ingest.hour_status(spark, folder)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import text
 from tickwright.operators.rows import all_present, evaluate_once
-from tickwright.sources.lines import read_lines
+from tickwright.reporting import report_problems
+from tickwright.sources.lines import FileChoice, folders_named
+from tickwright.workspace import escape_glob
 
 DEFAULT_SUFFIX = "4.1"
 FIRST_ARCHIVE_YEAR = 2011
@@ -41,14 +43,19 @@ def scan_quote_archive(
 def read_quote_archive(
     spark: SparkSession,
     root: str,
+    report_folder: str,
     suffix: str = DEFAULT_SUFFIX,
     year: int | None = None,
     month: int | None = None,
     ticker: str | None = None,
 ) -> DataFrame:
-    """`scan_quote_archive` over gzip files. Only the wanted files are opened, and a damaged one stops nothing."""
+    """`scan_quote_archive` over gzip files. Only the wanted folders are listed and only the wanted files opened.
+
+    A damaged file stops nothing: it gives the quotes before the damage, and is named in the report `damaged_files`.
+    """
     wanted = is_archive_file(suffix, year, month)
-    if ticker is not None:
-        wanted &= F.col("file_path").startswith(f"{ticker.upper()}/")
-    lines = read_lines(spark, root, lambda files: files.where(wanted), skip_unreadable=True)
-    return scan_quote_archive(lines, suffix, year, month)
+    months = "/quotes/*" if year is None else f"/quotes/{year}-{month:02d}"
+    folders = folders_named(None if ticker is None else [ticker.upper()], months)
+    files = FileChoice(root, folders, f"*.{escape_glob(suffix)}_*.csv.gz")
+    report_problems(files.damaged(spark).where(wanted), "archive files are damaged", report_folder, "damaged_files")
+    return scan_quote_archive(files.lines(spark, skip_damage=True), suffix, year, month)

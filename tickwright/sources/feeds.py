@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions import json, text
-from tickwright.sources.lines import number_lines, read_lines
+from tickwright.sources.lines import FileChoice, folders_named, number_lines
 
 
 class Field(NamedTuple):
@@ -54,8 +54,8 @@ def read_feed_lines(
     spark: SparkSession, root: str, feeds: Iterable[str] | None = None, tickers: Iterable[str] | None = None
 ) -> DataFrame:
     """The lines of the wanted feed files in the product folders below `root`."""
-    wanted = is_feed_file(feeds, tickers)
-    return read_lines(spark, root, lambda files: files.where(wanted))
+    folders = folders_named(None if tickers is None else map(str.upper, tickers))
+    return FileChoice(root, folders, f"{{{','.join(feed_names(feeds))}}}").lines(spark).where(is_feed_file(feeds))
 
 
 def scan_feed(lines: DataFrame, feed: str) -> DataFrame:

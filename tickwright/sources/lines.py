@@ -1,7 +1,14 @@
 """Text files as a table of lines: `file_path` below the root folder, `line_id` and `line_text`."""
 
-from collections.abc import Callable
+import gzip
+import io
+import zlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,56 +16,91 @@ from tickwright.operators.rows import small_table
 from tickwright.operators.slices import SLICE, number_rows
 from tickwright.reporting import log
 from tickwright.sources.tables import LINES_SCHEMA
-from tickwright.workspace import escape_glob, qualified_path
+from tickwright.workspace import escape_glob, has_path, qualified_path
 
 # A file is numbered in slices of 2 ** 18 line ids, so no task sees more lines of it than that.
 _SLICE_BITS = 18
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, with its `location` and its `file_path` relative to the root. None is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
-    return files.select(F.col("path").alias("location"), _relative_path(spark, root).alias("file_path"))
-
-
-def read_lines(
-    spark: SparkSession,
-    root: str,
-    choose: Callable[[DataFrame], DataFrame] | None = None,
-    skip_unreadable: bool = False,
-) -> DataFrame:
-    """The lines of the plain or gzip files below `root`; `line_id` ascends within each file.
-
-    `choose` narrows the result of `list_files`, so that only the wanted files are opened. With `skip_unreadable`,
-    a damaged file gives the lines before the damage and does not stop the rest.
-    """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable)
-    locations = [root]
-    if choose is not None:
-        locations = sorted(row.location for row in choose(list_files(spark, root)).select("location").collect())
-        if not locations:
-            log.warning("No file to read below %s", root)
+@dataclass(frozen=True)
+class FileChoice:
+    """The files in the `folders` below `root` whose name fits `name`. Both are globs, and no other folder is listed."""
+
+    root: str
+    folders: Sequence[str] = ("*",)
+    name: str = "*"
+
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """The `file_path` of each file, relative to the root. None is opened."""
+        files = self._load(spark, "binaryFile")
+        return small_table(spark, "file_path string") if files is None else files.select("file_path")
+
+    def lines(self, spark: SparkSession, skip_damage: bool = False) -> DataFrame:
+        """The lines of the plain or gzip files; `line_id` ascends within each file.
+
+        With `skip_damage`, a damaged file gives the lines before the damage and does not stop the rest.
+        """
+        lines = self._load(spark, "text", lineSep="\n", ignoreCorruptFiles=skip_damage)
+        if lines is None or lines.isEmpty():
+            log.warning("No file to read below %s", self.root)
             return small_table(spark, LINES_SCHEMA)
-    return reader.text([escape_glob(location) for location in locations]).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _relative_path(spark, root).alias("file_path"),
-        F.col("value").alias("line_text"),
-    )
+        return _as_lines(lines)
+
+    def damaged(self, spark: SparkSession) -> DataFrame:
+        """The `file_path` and the `damage` of each file that is not whole gzip. Each is read whole, but packed."""
+        files = self._load(spark, "binaryFile")
+        if files is None:
+            return small_table(spark, "file_path string, damage string")
+
+        def damages(contents: pa.Array) -> pa.Array:
+            return pa.array([_gzip_damage(content.as_py()) for content in contents], pa.string())
+
+        # Marked so that Spark does not unpack each file a second time for the filter.
+        damage = F.arrow_udf(damages, "string").asNondeterministic()("content")
+        return files.select("file_path", damage.alias("damage")).where(F.col("damage").isNotNull())
+
+    def _load(self, spark: SparkSession, file_format: str, **options: object) -> DataFrame | None:
+        found = [folder for folder in dict.fromkeys(self.folders) if has_path(spark, self.root, folder)]
+        if not found:
+            return None
+        reader = spark.read.format(file_format).options(pathGlobFilter=self.name, recursiveFileLookup=True, **options)
+        rows = reader.load([f"{escape_glob(self.root)}/{folder}" for folder in found])
+        return rows.withColumn("file_path", _relative_path(spark, self.root))
+
+
+def folders_named(names: Iterable[str] | None, below: str = "") -> list[str]:
+    """The globs of the folders with these names, or of all, followed by the glob `below`."""
+    return [f"*{below}"] if names is None else [f"{escape_glob(name)}{below}" for name in names if name]
+
+
+def in_folders(lines: DataFrame, names: Iterable[str] | None) -> DataFrame:
+    """The lines of the files in the top folders with these names; None keeps all."""
+    if names is None:
+        return lines
+    return lines.where(reduce(or_, (F.col("file_path").startswith(f"{name}/") for name in names), F.lit(False)))
+
+
+def read_listed_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
+    """The lines of some files, named relative to `root`."""
+    lines = spark.read.text([escape_glob(f"{root}/{path}") for path in file_paths], lineSep="\n")
+    return _as_lines(lines.withColumn("file_path", _relative_path(spark, root)))
 
 
 def stream_lines(spark: SparkSession, root: str, name_pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files below `root` whose name matches a glob, as they land. Each file is read in one piece."""
-    reader = spark.readStream.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    """The lines of the files below `root` whose name matches a glob, as they land; see `with_line_ids`."""
+    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return (
-        reader.format("text")
-        .load(escape_glob(root))
-        .where(F.col("value") != "")
-        .select(_relative_path(spark, root).alias("file_path"), F.posexplode(lines).alias("line_id", "line_text"))
-        .withColumn("line_id", F.col("line_id").cast("long"))
-    )
+    lines = reader.format("text").load(escape_glob(root))
+    return lines.select(_relative_path(spark, root).alias("file_path"), F.col("value").alias("line_text"))
+
+
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """A stream cannot number lines, but its batch of whole files can: add a missing `line_id`, from 0 in each file."""
+    if "line_id" in batch.columns:
+        return batch
+    numbered = number_lines(batch.withColumn("line_id", F.monotonically_increasing_id()))
+    return numbered.withColumn("line_id", F.col("line_no") - 1).drop("line_no")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -67,6 +109,18 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_rows(sliced, ["file_path"], ["line_id"], "line_no")
 
 
+def _as_lines(rows: DataFrame) -> DataFrame:
+    return rows.select(F.monotonically_increasing_id().alias("line_id"), "file_path", F.col("value").alias("line_text"))
+
+
+def _gzip_damage(content: bytes) -> str | None:
+    try:
+        gzip.GzipFile(fileobj=io.BytesIO(content)).seek(0, io.SEEK_END)
+    except (gzip.BadGzipFile, EOFError, zlib.error) as damage:
+        return str(damage)
+    return None
+
+
 def _relative_path(spark: SparkSession, root: str) -> Column:
     # The metadata path is percent-encoded, but leaves a plus sign as it is.
     location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

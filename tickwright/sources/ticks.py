@@ -16,11 +16,12 @@ from tickwright.functions.market import is_market_open
 from tickwright.functions.times import hour_start
 from tickwright.operators.rows import all_present, evaluate_once, label_matches, stack
 from tickwright.reporting import log
-from tickwright.sources.lines import number_lines, read_lines
-from tickwright.workspace import materialize
+from tickwright.sources.lines import FileChoice, folders_named, number_lines
+from tickwright.workspace import escape_glob, materialize
 
 LOG_EXTENSION = ".log.gz"
 FILE_KEYS = ("symbol", "side", "file_date", "file_hour")
+FILE_SCHEMA = "symbol string, side string, file_date date, file_hour int"
 TICK_FIELDS = ("ts", "price", "size")
 
 # Log lines of at most this many bytes are leftovers of the transfer, not ticks.
@@ -125,10 +126,20 @@ class FileRequest:
             fits &= F.col("symbol") == self.symbol
         return fits
 
+    def logs(self, root: str, extension: str = LOG_EXTENSION) -> FileChoice:
+        """The logs below `root` that answer the request."""
+        hour = "??" if self.hour is None else f"{self.hour:02d}"
+        return self._files(root, f"*_{self._date_glob()}_{hour}{escape_glob(extension)}")
 
-def read_tick_lines(spark: SparkSession, root: str, path_pattern: str, request: FileRequest) -> DataFrame:
-    """The lines of the files of one kind below `root` that answer a request. No other file is opened."""
-    return read_lines(spark, root, lambda files: with_file_keys(files, path_pattern).where(request.matches()))
+    def csv_files(self, root: str) -> FileChoice:
+        """The CSV files below `root` that answer the request."""
+        return self._files(root, f"*-{{BID,ASK}}-{self._date_glob()}-{'*' if self.hour is None else self.hour}.csv")
+
+    def _date_glob(self) -> str:
+        return escape_glob(self.date_prefix) + "????-??-??"[len(self.date_prefix) :]
+
+    def _files(self, root: str, name: str) -> FileChoice:
+        return FileChoice(root, folders_named(None if self.symbol is None else [self.symbol]), name)
 
 
 def select_tick_files(lines: DataFrame, requests: Mapping[str, FileRequest]) -> DataFrame:

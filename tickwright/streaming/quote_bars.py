@@ -27,7 +27,7 @@ _BAR_SCHEMA = "symbol string, ts timestamp_ntz, open double, high double, low do
 
 def finished_bars(folder: str) -> UpsertTable:
     """Bars that no timely message can change. Each is written once, unless a backlog of the feed corrects it."""
-    return UpsertTable(f"{folder}/finished_bars", _BAR_SCHEMA, tuple(_BAR_KEYS))
+    return UpsertTable(f"{folder}/finished_bars", _BAR_SCHEMA, tuple(_BAR_KEYS), clusters=("ts",))
 
 
 def open_bars(folder: str) -> UpsertTable:

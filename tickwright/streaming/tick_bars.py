@@ -4,24 +4,28 @@ Beside its bar, each stored hour keeps the book values that it opened with and t
 A batch then rebuilds only the hours that it has ticks for and the later hours whose opening values it changes.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.functions.times import window_start
+from tickwright.functions.times import time_literal, window_start
 from tickwright.operators import slices
 from tickwright.operators.bars import BAR_PRICES, time_bars
-from tickwright.operators.book import BOOK_VALUES, SIDES, book_updates, sliced_updates, with_mid_and_spread
-from tickwright.operators.rows import all_present, stack
+from tickwright.operators.book import BOOK_VALUES, SIDES, sliced_updates, with_mid_and_spread
+from tickwright.operators.rows import all_present, latest, stack
 from tickwright.operators.slices import OPENING, SLICE
 from tickwright.sinks.append import AppendTable
 from tickwright.sinks.bars import BAR_SCHEMA
 from tickwright.sinks.upsert import UpsertTable
 from tickwright.streaming.triggers import start
-from tickwright.workspace import materialize
+from tickwright.workspace import Keep, cached, scratch_tables
 
 _BAR_SIZE = "1h"
 _HOUR_KEYS = ["symbol", "hour"]
+# How far before a batch a symbol's last stored hour is looked for: right before it, across a weekend, without limit.
+_LOOKBACKS = (dt.timedelta(hours=1), dt.timedelta(days=4), None)
 
 
 def start_tick_bars(
@@ -41,47 +45,74 @@ def tick_bars(spark: SparkSession, folder: str) -> DataFrame:
 def hour_table(folder: str) -> UpsertTable:
     """Per symbol and hour with ticks: its bar, its opening values and the last values set within it."""
     values = ", ".join(f"{name} double" for name in BOOK_VALUES)
-    return UpsertTable(f"{folder}/hours", f"{BAR_SCHEMA}, {values}, {OPENING} struct<{values}>", ("symbol", "ts"))
+    schema = f"{BAR_SCHEMA}, {values}, {OPENING} struct<{values}>"
+    return UpsertTable(f"{folder}/hours", schema, ("symbol", "ts"), clusters=("ts",))
 
 
 def _tick_table(folder: str) -> AppendTable:
-    schema = """seq bigint, symbol string, side string, ts timestamp_ntz, price double, size double, hour_no int,
-        tick_date date"""
-    return AppendTable(f"{folder}/ticks", schema, ("seq",), partitions=("tick_date",), clusters=("hour_no",))
+    schema = "seq bigint, symbol string, side string, ts timestamp_ntz, price double, size double, hour_no int"
+    return AppendTable(f"{folder}/ticks", schema, ("seq",), partitions=("hour_no",))
 
 
 def _advance(batch: DataFrame, instruments: DataFrame | None, folder: str) -> None:
-    _tick_table(folder).append_new(_located(batch, "ts"))
-    touched = materialize(_with_hour(batch).select(*_HOUR_KEYS).distinct())
-    stale = materialize(_stale_hours(touched, folder))
-    bars = time_bars(with_mid_and_spread(_book_of(stale, folder), instruments), _BAR_SIZE)
-    hour_table(folder).upsert(stale.withColumnRenamed("hour", "ts").join(bars, ["symbol", "ts"], "left"))
-
-
-def _stale_hours(touched: DataFrame, folder: str) -> DataFrame:
+    with scratch_tables(batch.sparkSession) as keep, cached(_located(batch, "ts")) as arrived:
+        touched = keep(_with_hour(arrived).select(*_HOUR_KEYS).distinct())
+        if touched.isEmpty():
+            return
+        # After a replay the batch is also among the stored ticks, and the copies collapse like any versions.
+        updates = keep(_with_hour(sliced_updates(stack([_ticks_in(touched, folder), arrived]))))
+        _tick_table(folder).append_new(arrived)
+
+        stale = keep(_stale_hours(touched, updates, folder, keep))
+        reopened = stale.join(touched, _HOUR_KEYS, "left_anti")
+        if not reopened.isEmpty():
+            updates = stack([updates, _with_hour(sliced_updates(_ticks_in(reopened, folder)))])
+        bars = time_bars(with_mid_and_spread(_book_of(updates, stale), instruments), _BAR_SIZE)
+        hour_table(folder).upsert(stale.withColumnRenamed("hour", "ts").join(bars, ["symbol", "ts"], "left"))
+
+
+def _stale_hours(touched: DataFrame, updates: DataFrame, folder: str, keep: Keep) -> DataFrame:
     """The touched hours and those whose bar was built from other opening values, with their values as of now."""
-    stored = hour_table(folder).read(touched.sparkSession).withColumnRenamed("ts", "hour")
-    untouched = stored.join(touched, _HOUR_KEYS, "left_anti").select(
-        "symbol", F.col("hour").alias(SLICE), *BOOK_VALUES, F.col(OPENING).alias("built_from")
-    )
-    updates = slices.slice_by_time(book_updates(_ticks_in(touched, folder)), _BAR_SIZE)
+    hours = updates.groupBy(*_HOUR_KEYS).agg(*slices.last_known(["ts"], BOOK_VALUES))
+    untouched = _stored_hours(touched, hour_table(folder), keep).join(touched, _HOUR_KEYS, "left_anti")
     return (
-        stack([untouched, slices.closing_values(updates, ["symbol"], ["ts"], BOOK_VALUES)])
+        stack([untouched.withColumnRenamed(OPENING, "built_from"), hours.withColumn("is_settled", F.lit(False))])
+        .withColumnRenamed("hour", SLICE)
         .withColumn(OPENING, slices.opening_values(["symbol"], BOOK_VALUES))
-        .where(~F.col(OPENING).eqNullSafe(F.col("built_from")))
+        .where(~F.col("is_settled") & ~F.col(OPENING).eqNullSafe(F.col("built_from")))
         .select("symbol", F.col(SLICE).alias("hour"), *BOOK_VALUES, OPENING)
     )
 
 
-def _book_of(hours: DataFrame, folder: str) -> DataFrame:
+def _stored_hours(touched: DataFrame, table: UpsertTable, keep: Keep) -> DataFrame:
+    """Each touched symbol's stored hours from the last one before its first touched hour.
+
+    That one `is_settled`, and holds all values that were known at its end.
+    """
+    spark, values = touched.sparkSession, [*BOOK_VALUES, OPENING]
+    stored = table.read(spark).select("symbol", F.col("ts").alias("hour"), *values)
+    if not table.exists(spark):
+        return stored.withColumn("is_settled", F.lit(False))
+    firsts = touched.groupBy("symbol").agg(F.min("hour").alias("first_hour"))
+    earliest = touched.agg(F.min("hour")).first()[0]
+    for lookback in _LOOKBACKS:
+        recent = stored if lookback is None else stored.where(F.col("hour") >= time_literal(earliest) - lookback)
+        nearby = keep(recent.join(firsts, "symbol").withColumn("is_settled", F.col("hour") < F.col("first_hour")))
+        if lookback is None or firsts.join(nearby.where("is_settled"), "symbol", "left_anti").isEmpty():
+            break
+    settled = latest(nearby.where("is_settled"), ["symbol", "is_settled"], ["hour"], ["hour", *values])
+    return stack([_from_opening(settled), nearby.where(~F.col("is_settled"))])
+
+
+def _book_of(updates: DataFrame, hours: DataFrame) -> DataFrame:
     """Each hour is filled on its own and then from its opening values, since the hours need not be adjacent."""
-    updates = _with_hour(sliced_updates(_ticks_in(hours, folder)))
-    return (
-        slices.fill_forward(updates, _HOUR_KEYS, ["ts"], BOOK_VALUES)
-        .join(hours.select(*_HOUR_KEYS, OPENING), _HOUR_KEYS, "left")
-        .withColumns({name: F.coalesce(name, f"{OPENING}.{name}") for name in BOOK_VALUES})
-        .where(all_present(BOOK_VALUES))
-    )
+    filled = slices.fill_forward(updates, _HOUR_KEYS, ["ts"], BOOK_VALUES)
+    opened = _from_opening(filled.join(hours.select(*_HOUR_KEYS, OPENING), _HOUR_KEYS, "left"))
+    return opened.where(all_present(BOOK_VALUES))
+
+
+def _from_opening(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.coalesce(name, f"{OPENING}.{name}") for name in BOOK_VALUES})
 
 
 def _ticks_in(hours: DataFrame, folder: str) -> DataFrame:
@@ -94,5 +125,4 @@ def _with_hour(rows: DataFrame) -> DataFrame:
 
 
 def _located(rows: DataFrame, time: str) -> DataFrame:
-    day = F.col(time).cast("date")
-    return rows.withColumns({"hour_no": F.unix_date(day) * 24 + F.hour(time), "tick_date": day})
+    return rows.withColumn("hour_no", F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))

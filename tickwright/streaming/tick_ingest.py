@@ -1,41 +1,62 @@
 """Store tick logs as they land, and track which symbol hours have both sides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.operators.rows import stack, time_range
+from tickwright.sinks.append import AppendTable
 from tickwright.sinks.upsert import UpsertTable
-from tickwright.sources.ticks import FILE_KEYS, TICK_FIELDS, file_hour_start, open_hour_logs, parse_ticks
+from tickwright.sources.lines import with_line_ids
+from tickwright.sources.ticks import FILE_KEYS, FILE_SCHEMA, TICK_FIELDS, file_hour_start, open_hour_logs, parse_ticks
 from tickwright.streaming.triggers import start
+from tickwright.workspace import scratch_tables
 
-# The lines of one log go to one writing task in runs of 2 ** 20 line ids, so a huge log still spreads.
-_RUN_BITS = 20
+_HOUR_KEYS = ("symbol", "hour_start")
+_COUNTS = ("bid_ticks", "ask_ticks", "bad_lines")
 
 
-def hour_status(folder: str) -> UpsertTable:
+def start_tick_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append ticks to `<folder>/ticks`, split by symbol and date, and keep `hour_status`. The stream has no state."""
+    schema = f"{FILE_SCHEMA}, line_id bigint, ts timestamp_ntz, price double, size double"
+    ticks = AppendTable(f"{folder}/ticks", schema, (*FILE_KEYS, "line_id"), ("symbol", "file_date"), ("file_hour",))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(batch.sparkSession) as keep:
+            parsed = parse_ticks(open_hour_logs(with_line_ids(batch)))
+            parsed = keep(parsed.select(*FILE_KEYS, "line_id", *TICK_FIELDS, "is_valid"))
+            ticks.append_new(parsed.where("is_valid").drop("is_valid"))
+            _add_counts(parsed, batch_id, _count_table(folder))
+
+    return start(lines.writeStream.foreachBatch(store), f"{folder}/checkpoint", every)
+
+
+def hour_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and open hour with any log line: its ticks by side, its other lines, and whether both sides tick."""
-    schema = """symbol string, hour_start timestamp_ntz, bid_ticks bigint, ask_ticks bigint, bad_lines bigint,
-        is_complete boolean"""
-    return UpsertTable(f"{folder}/hours", schema, ("symbol", "hour_start"))
+    is_complete = (F.col("bid_ticks") > 0) & (F.col("ask_ticks") > 0)
+    return _count_table(folder).read(spark).select(*_HOUR_KEYS, *_COUNTS, is_complete.alias("is_complete"))
 
 
-def start_tick_ingest(lines: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start two queries: one appends ticks to `<folder>/ticks`, split by symbol and date; one keeps `hour_status`."""
-    parsed = parse_ticks(open_hour_logs(lines))
-    is_valid, side = F.col("is_valid"), F.col("side")
+def _count_table(folder: str) -> UpsertTable:
+    numbers = ", ".join(f"{name} bigint" for name in (*_COUNTS, "batch_id"))
+    schema = f"symbol string, hour_start timestamp_ntz, {numbers}"
+    return UpsertTable(f"{folder}/hours", schema, _HOUR_KEYS, clusters=("hour_start",))
+
 
-    ticks = parsed.where(is_valid).repartition("symbol", "file_date", F.shiftright("line_id", _RUN_BITS))
-    store = ticks.select(*FILE_KEYS, "line_id", *TICK_FIELDS).writeStream.format("parquet")
-    store = store.partitionBy("symbol", "file_date").option("path", f"{folder}/ticks")
-
-    hours = (
-        parsed.groupBy("symbol", file_hour_start().alias("hour_start"))
-        .agg(
-            F.count_if(is_valid & (side == "BID")).alias("bid_ticks"),
-            F.count_if(is_valid & (side == "ASK")).alias("ask_ticks"),
-            F.count_if(~is_valid).alias("bad_lines"),
-        )
-        .withColumn("is_complete", (F.col("bid_ticks") > 0) & (F.col("ask_ticks") > 0))
+def _add_counts(parsed: DataFrame, batch_id: int, table: UpsertTable) -> None:
+    """Each hour notes the last batch that it has counted, so a replayed batch adds nothing."""
+    earliest = parsed.agg(F.min(file_hour_start())).first()[0]
+    if earliest is None:
+        return
+    is_valid, side = F.col("is_valid"), F.col("side")
+    kinds = (is_valid & (side == "BID"), is_valid & (side == "ASK"), ~is_valid)
+    counts = [F.count_if(kind).alias(name) for name, kind in zip(_COUNTS, kinds)]
+    arrived = parsed.groupBy("symbol", file_hour_start().alias("hour_start")).agg(*counts)
+    stored = time_range(table.read(parsed.sparkSession), earliest, column="hour_start")
+    totals = (
+        stack([arrived, stored.join(arrived, list(_HOUR_KEYS), "left_semi")])
+        .groupBy(*_HOUR_KEYS)
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("batch_id").alias("batch_id"))
     )
-    status = hours.writeStream.outputMode("update").foreachBatch(lambda rows, _: hour_status(folder).upsert(rows))
-    return [start(store, f"{folder}/checkpoint/ticks", every), start(status, f"{folder}/checkpoint/hours", every)]
+    uncounted = totals.where(~F.col("batch_id").eqNullSafe(batch_id))
+    table.upsert(uncounted.withColumn("batch_id", F.lit(batch_id).cast("long")))

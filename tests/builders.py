@@ -30,6 +30,12 @@ def ticks_of(spark: SparkSession, rows: Sequence[tuple], symbol: str = "EURUSD")
     return small_table(spark, SCHEMAS["fx_ticks"], full)
 
 
+def payloads_of(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """Payloads of product A and of order 1 from (payload_id, time, endpoint, body)."""
+    full = [(number, at(time), endpoint, "A", None, 1, 1, body) for number, time, endpoint, body in rows]
+    return small_table(spark, SCHEMAS["api_payloads"], full)
+
+
 def quotes_of(spark: SparkSession, series: Mapping[str, Sequence[float | None]]) -> DataFrame:
     """Quotes on consecutive weekdays; None is a day without a quote."""
     rows = [

@@ -36,6 +36,12 @@ def test_gap_quartiles(spark, data_dir):
             assert_within_one_percent_of_rank(estimate, gaps, share)
 
 
+def test_execution_medians_count_every_order(spark, data_dir):
+    sql = f"SELECT instrument, count(*) FROM ({feeds_sql.REPLICATED_ORDERS}) GROUP BY 1 ORDER BY 1"
+    counts = feeds.approx_execution_medians(spark, data_dir).select("instrument", "order_count")
+    assert_rows(counts, connect(data_dir).sql(sql).fetchall())
+
+
 @pytest.mark.parametrize("measure", ["latency", "divergence"])
 def test_execution_medians(spark, data_dir, measure):
     exact = sorted_values(data_dir, feeds_sql.REPLICATED_ORDERS, "instrument", measure)

@@ -9,9 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tickwright.functions import market, numbers, text, times
+from tickwright.functions import json, market, numbers, text, times
 from tickwright.operators.rows import small_table
-from tickwright.sources.documents import with_document
 
 
 @pytest.fixture
@@ -94,8 +93,9 @@ def test_a_symbol_splits_at_its_first_dot(apply):
     assert apply(market.risk_suffix_of, "string", ["AB.4.1", "AB.", "AB"]) == ["4.1", "", None]
 
 
-def test_only_a_whole_json_text_becomes_a_document(spark):
+def test_only_a_whole_json_text_is_one_value(apply):
     # Made-up damaged texts.
-    texts = [' {"a": 1}\n', '{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1', "{'a': 1}", "", None]
-    rows = with_document(small_table(spark, "body string", [(body,) for body in texts]), "body")
-    assert [row[0] for row in rows.select(F.to_json("document")).collect()] == ['{"a":1}', *[None] * 7]
+    whole = [' {"a": 1}\n', '{"a": 1, "a": {"k": 1, "k": 2}}', "null", '"text"', "5", "[]"]
+    trailed = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1},"end of document"', '{"a": 1},"x"]', '{"a":1},"x":1']
+    broken = ['{"a": 1', "{'a': 1}", "[NaN]", "[1,]", '["\\q"]', "01", "", None]
+    assert apply(json.is_one_value, "string", whole + trailed + broken) == [True] * 6 + [False] * 14

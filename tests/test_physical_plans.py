@@ -1,10 +1,11 @@
 """Properties of the executed plans that matter on large tables."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tickwright.plans import backtests, indicators, portfolios, quotes, screens, ticks
+from tickwright.plans import backtests, feeds, indicators, portfolios, quotes, screens, ticks
 
 
 def final_plan(result) -> str:
@@ -52,6 +53,9 @@ def test_holders_of_a_product_are_joined_by_salt(spark, odd_dir):
     [
         (quotes.recent_active_quotes, "GreaterThanOrEqual(quote_date,2020-10-25)"),
         (quotes.wide_quote_panel, "In(symbol,"),
+        pytest.param(partial(indicators.regime_report, symbols=["A", "B"]), "In(symbol, [A,B])", id="regimes"),
+        pytest.param(partial(indicators.basket_indicator_chain, symbols=["A", "B"]), "In(symbol, [A,B])", id="chart"),
+        pytest.param(partial(feeds.quote_candles, tickers=["a"]), "StringStartsWith(file_path,A/)", id="candles"),
         (ticks.book_time_range, "LessThan(ts,2021-06-15"),
     ],
 )

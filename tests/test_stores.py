@@ -2,13 +2,15 @@
 
 import datetime as dt
 import json
+import shutil
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import at, ticks_of
-from tests.compare import assert_rows
+from tests.builders import at, payloads_of, ticks_of
+from tests.compare import assert_rows, files_listed
 from tickwright import workspace
 from tickwright.jobs import quote_store, snapshots
 from tickwright.jobs.bars import BarFolders, build_bars
@@ -24,17 +26,27 @@ PAIRS = "key int, value string"
 MONDAY, TUESDAY = dt.date(2021, 6, 21), dt.date(2021, 6, 22)
 
 
-def payloads_of(spark, rows):
-    """Payloads of product A and of order 1 from (payload_id, time, endpoint, body)."""
-    full = [(number, at(time), endpoint, "A", None, 1, 1, body) for number, time, endpoint, body in rows]
-    return small_table(spark, SCHEMAS["api_payloads"], full)
-
-
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     (location,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in location
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.scratch_tables(spark) as keep:
+        (location,) = keep(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(location.removeprefix("file://")).exists()
+    assert not Path(location.removeprefix("file://")).parent.parent.exists()
+
+
+def test_a_lookup_lists_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = AppendTable(str(tmp_path / "a {b,c}"), PAIRS, ("key",), ("value",))
+    wanted = [(100, "a/b=c%[*]{d} é"), (101, None)]
+    table.append_new(small_table(spark, PAIRS, [*((key, f"other {key}") for key in range(30)), *wanted]))
+    before = files_listed(spark)
+    assert_rows(table.read_around(small_table(spark, PAIRS, [*wanted, (102, "new")])), wanted)
+    assert files_listed(spark) - before == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -69,6 +81,33 @@ def test_upserts_replace_and_delete_across_a_new_full_copy(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full"))) == 2
 
 
+@pytest.mark.parametrize("lost", [["*-full"], ["*-full", "*_live*"]])
+def test_a_table_without_its_full_copy_is_refused(spark, tmp_path, lost):
+    for key in (1, 2):
+        UpsertTable(str(tmp_path / "whole"), PAIRS, ("key",)).upsert(small_table(spark, PAIRS, [(key, "a")]))
+    shutil.copytree(tmp_path / "whole", tmp_path / "damaged", ignore=shutil.ignore_patterns(*lost))
+    damaged = UpsertTable(str(tmp_path / "damaged"), PAIRS, ("key",))
+    for use in (lambda: damaged.read(spark), lambda: damaged.upsert(small_table(spark, PAIRS))):
+        with pytest.raises(FileNotFoundError, match="lost the full copy"):
+            use()
+
+
+def test_the_history_of_revisions_is_not_listed(spark, tmp_path, monkeypatch):
+    table = UpsertTable(str(tmp_path), PAIRS, ("key",))
+    table.upsert(small_table(spark, PAIRS, [(1, "a")]))
+    monkeypatch.setattr(workspace, "_glob", pytest.fail)
+    table.upsert(small_table(spark, PAIRS, [(1, "b")]))
+    assert_rows(table.read(spark), [(1, "b")])
+
+
+def test_a_rerun_without_rows_empties_its_snapshot(spark, tmp_path):
+    long_history = [(day, f"1973-01-0{day}", "quotes", "[[0,1]]") for day in (1, 2)]
+    assert snapshots.save_quote_snapshots(payloads_of(spark, long_history), ["A"], str(tmp_path)).count() == 2
+    corrected = payloads_of(spark, [long_history[1], (3, "1973-01-02 12:00", "quotes", "[]")])
+    saved = snapshots.save_quote_snapshots(corrected, ["A"], str(tmp_path))
+    assert_rows(saved.select("snapshot_date"), [(dt.date(1973, 1, 1),)])
+
+
 def test_an_unfinished_upsert_is_invisible(spark, tmp_path):
     table = UpsertTable(str(tmp_path), PAIRS, ("key",))
     table.upsert(small_table(spark, PAIRS, [(1, "a")]))

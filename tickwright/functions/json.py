@@ -1,6 +1,6 @@
-"""Strict JSON: patterns that check the shape of a text, and typed access to parsed variants.
+"""Strict JSON: patterns that check the shape of a text, and parsing by a declared schema.
 
-`from_json` alone would take `"1"` or `NaN` for a number and keep the first half of a cut document.
+`from_json` alone would take `NaN` for a number, keep the first half of a cut document and ignore what trails one.
 """
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 NUMBER_OR_NULL = rf"{NUMBER}|null"
 SCALAR = rf"{STRING}|{NUMBER}|true|false|null"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def padded(pattern: str) -> str:
     """`pattern` with optional JSON white space around it."""
@@ -30,22 +32,37 @@ def tuple_of(*elements: str) -> str:
     return rf"\[{','.join(padded(element) for element in elements)}\]"
 
 
-def get_array(document: Column, path: str) -> Column:
-    """The array at `path` with variant elements; null if something else is there."""
-    return F.try_variant_get(document, path, "array<variant>")
+def is_one_value(text: Column) -> Column:
+    """Whether all of a text is exactly one JSON value; false for null.
+
+    The text is parsed as the head of an array that ends in its own hash. Whatever trails the value breaks the syntax
+    or displaces that mark, and no text can hold the mark itself.
+    """
+    mark = F.md5(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce(F.slice(values, 2, 2) == F.array(mark), F.lit(False))
+
+
+def starts_with(text: Column, bracket: str) -> Column:
+    """Whether a JSON value opens with `{` or `[`, that is, is an object or an array."""
+    return text.rlike(rf"\A{SPACE}\{bracket}")
+
 
+def parse(text: Column, schema: str) -> Column:
+    """One JSON value by a schema. What is missing or of another type is null, and of repeated keys the last counts."""
+    return F.from_json(text, schema, _STRICT)
 
-def get_text(document: Column, path: str) -> Column:
-    """Whatever is at `path`, as text."""
-    return F.try_variant_get(document, path, "string")
 
+def entries(text: Column, key: str | None = None) -> Column:
+    """The entries of an array, or of the one under an object's `key`, each as text; null if there is no such array.
 
-def get_number(document: Column, path: str, data_type: str = "double") -> Column:
-    """The number at `path` as `data_type`; null if something else is there or it does not fit."""
-    is_number = F.schema_of_variant(F.try_variant_get(document, path, "variant")).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(document, path, data_type))
+    Parsed one by one, an odd entry harms no other. A string entry that looks like JSON gets a leading underscore.
+    """
+    plain = F.regexp_replace(text, r'([\[,]\s*+")(?=\s*+[{\[\\])', "$1_")
+    return parse(plain, "array<string>") if key is None else parse(plain, f"{key} array<string>")[key]
 
 
-def is_object(document: Column) -> Column:
-    """Whether the document is a JSON object; false for null."""
-    return F.try_variant_get(document, "$", "map<string,variant>").isNotNull()
+def as_number(value: Column, data_type: str) -> Column:
+    """A variant as `data_type`; null unless it is a number that fits."""
+    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", data_type))

@@ -29,7 +29,7 @@ def apply_order_requests(payloads: DataFrame, folder: str) -> DataFrame:
     schema = f"{_ORDER_SCHEMA}, payload_id bigint, logged_at timestamp_ntz, endpoint string, logged_month date"
     history = AppendTable(f"{folder}/requests", schema, ("payload_id",), ("logged_month",))
 
-    requests = order_rows(check_orders(payloads.where(all_present(keys)), CONDITIONAL_ENDPOINTS).report())
+    requests = order_rows(check_orders(payloads.where(all_present(keys)), CONDITIONAL_ENDPOINTS).report(folder))
     requests = requests.withColumn("logged_month", F.trunc(F.col("logged_at").cast("date"), "month"))
     requests = materialize(requests.drop("order_kind", "side"))
     history.append_new(requests)

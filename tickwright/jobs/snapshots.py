@@ -55,7 +55,8 @@ def save_quote_snapshots(
     histories = provider.check_quote_histories(_logged_on(payloads, snapshot_date)).report(folder)
     fetches = _last_fetches(histories, products, ["logged_at", "body"])
     store = quote_snapshots(folder)
-    store.save(long_listed_quotes(fetches, min_days_listed, history_days))
+    dates = _fetch_dates(payloads, "quotes", snapshot_date)
+    store.save(long_listed_quotes(fetches, min_days_listed, history_days), dates)
     return store.load(payloads.sparkSession)
 
 
@@ -64,9 +65,10 @@ def save_score_snapshots(
 ) -> DataFrame:
     """Save the products' whole score histories as last fetched on each date, and return every saved snapshot."""
     histories = provider.check_score_histories(_logged_on(payloads, snapshot_date)).report(folder)
-    scores = provider.score_rows(_last_fetches(histories, products, ["entries"]))
+    scores = provider.score_rows(_last_fetches(histories, products, ["body"]))
     store = score_snapshots(folder)
-    store.save(latest(scores, [*_FETCH_KEYS, "eod_ts"], ["entry_no"], provider.SCORE_FIELDS[1:]))
+    dates = _fetch_dates(payloads, "scores", snapshot_date)
+    store.save(latest(scores, [*_FETCH_KEYS, "eod_ts"], ["entry_no"], provider.SCORE_FIELDS[1:]), dates)
     return store.load(payloads.sparkSession)
 
 
@@ -86,5 +88,11 @@ def _last_fetches(histories: DataFrame, products: Symbols, columns: list[str]) -
     return select_symbols(latest(dated, _FETCH_KEYS, ["logged_at", "payload_id"], columns), products)
 
 
+def _fetch_dates(payloads: DataFrame, endpoint: str, day: dt.date | None) -> list[dt.date]:
+    """The dates whose snapshot a run replaces, even if it finds no rows for them."""
+    dates = payloads.where(F.col("endpoint") == endpoint).select(F.col("logged_at").cast("date")).distinct()
+    return [day] if day else [date for (date,) in dates.collect()]
+
+
 def _logged_on(payloads: DataFrame, day: dt.date | None) -> DataFrame:
     return payloads if day is None else payloads.where(F.col("logged_at").cast("date") == day)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import finite
 from tickwright.functions.times import is_weekday
-from tickwright.operators.rows import all_present, fan_out, latest, select_symbols, time_range
+from tickwright.operators.rows import all_present, fan_out, latest, select_symbols, stack, time_range
 
 QUOTE_KEYS = ("symbol", "quote_date")
 
@@ -42,6 +42,20 @@ def completed_days(quotes: DataFrame, as_of: dt.date, days: int | None = None) -
     return time_range(quotes, None if days is None else as_of - dt.timedelta(days=days), as_of, "quote_date")
 
 
+def nearest_quotes(rows: DataFrame, quotes: DataFrame, on_or_after: bool) -> DataFrame:
+    """An as-of join: each `symbol` and `day` of `rows` once, with the columns of the nearest quote, or with nulls.
+
+    With `on_or_after` that is the symbol's first quote from that day on, without it the last one before the day.
+    """
+    quote = F.struct(*quotes.drop("symbol").columns).alias("nearest")
+    dated = quotes.select("symbol", F.col("quote_date").alias("day"), quote)
+    both = stack([rows.select("symbol", "day").distinct(), dated])
+    order = [F.col("day"), F.col("nearest").isNotNull()]
+    passed = Window.partitionBy("symbol").orderBy(*[column.desc() if on_or_after else column for column in order])
+    found = both.withColumn("found", F.last("nearest", ignorenulls=True).over(passed))
+    return found.where(F.col("nearest").isNull()).select("symbol", "day", "found.*")
+
+
 def quoted_dates(quotes: DataFrame) -> DataFrame:
     """One row with `dates`, the sorted dates on which any symbol has a quote."""
     return quotes.agg(F.sort_array(F.collect_set("quote_date")).alias("dates"))

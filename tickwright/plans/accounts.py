@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.jobs.orders import apply_order_requests
-from tickwright.operators import accounts
+from tickwright.operators import accounts, ledger
+from tickwright.plans.defaults import read_quotes
 from tickwright.sources.orders import check_orders, order_rows
 from tickwright.sources.tables import read_table
-from tickwright.workspace import new_run_folder
+from tickwright.workspace import materialize, new_run_folder
 
 
-def scan_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sent orders as a typed table, labelled by kind, with stop-loss and take-profit."""
-    requests = check_orders(read_table(spark, data_dir, "api_payloads")).report()
-    return order_rows(requests).drop("endpoint", "order_type")
+def scan_order_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The sent orders, labelled by kind, with stop-loss and take-profit; failed ones are listed in `folder`."""
+    requests = check_orders(read_table(spark, data_dir, "api_payloads"))
+    return order_rows(requests.report(folder or new_run_folder(spark, "reports"))).drop("endpoint", "order_type")
+
+
+def account_ledger(
+    spark: SparkSession, data_dir: str, cost: float = ledger.TRADING_COST, fee: float = ledger.PERFORMANCE_FEE
+) -> DataFrame:
+    """Every account's market orders replayed into daily holdings and profit, after trading cost and performance fee."""
+    return ledger.daily_ledger(_market_orders(spark, data_dir), read_quotes(spark, data_dir), cost, fee)
+
+
+def investor_timing(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
+    """Each product's returns over `horizon` quotes before and after buys and sells, beside its usual return."""
+    return ledger.order_timing(_market_orders(spark, data_dir), read_quotes(spark, data_dir), horizon)
 
 
 def conditional_order_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -39,3 +52,7 @@ def account_records_by_status(
 def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's current positions and open trades per product."""
     return accounts.positions(read_table(spark, data_dir, "account_records"))
+
+
+def _market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(ledger.market_orders(scan_order_log(spark, data_dir)))

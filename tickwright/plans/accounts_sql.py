@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `plans.accounts`."""
 
-from tickwright.plans.common_sql import json_number
+from tickwright.plans.common_sql import QUOTES, json_number
 from tickwright.plans.payloads_sql import PAYLOADS
 
 _REQUESTS = f"""(
@@ -22,6 +22,54 @@ SELECT payload_id, logged_at, account_id, order_id,
        symbol, amount, quote, stop_loss, take_profit
 FROM {_REQUESTS} WHERE endpoint IN ('buy', 'sell', 'raise', 'update')"""
 
+_MARKET_ORDERS = f"""(
+    SELECT payload_id, logged_at, CAST(logged_at AS DATE) AS day, account_id, side, symbol,
+           CAST(amount AS DOUBLE) AS amount
+    FROM ({SCAN_ORDER_LOG}) WHERE order_kind = 'market' AND symbol IS NOT NULL AND amount > 0
+)"""
+
+ACCOUNT_LEDGER = f"""
+WITH RECURSIVE {QUOTES},
+fills AS MATERIALIZED (
+    SELECT account_id, o.symbol, quote_date, quote, CASE side WHEN 'BUY' THEN amount ELSE -amount END / quote AS wanted,
+           row_number() OVER (PARTITION BY account_id, o.symbol ORDER BY logged_at, payload_id) AS step
+    FROM {_MARKET_ORDERS} AS o ASOF JOIN quotes AS q ON o.symbol = q.symbol AND day <= quote_date
+),
+replay AS (
+    SELECT DISTINCT account_id, symbol, CAST(0 AS BIGINT) AS step, CAST(NULL AS DATE) AS since,
+           CAST(0 AS DOUBLE) AS units, CAST(0 AS DOUBLE) AS cash, false AS has_bought
+    FROM fills
+    UNION ALL
+    SELECT f.account_id, f.symbol, f.step, quote_date, greatest(units + wanted, 0),
+           cash - greatest(wanted, -units) * quote - 0.002 * abs(greatest(wanted, -units)) * quote,
+           has_bought OR wanted > 0
+    FROM replay AS r JOIN fills AS f ON f.account_id = r.account_id AND f.symbol = r.symbol AND f.step = r.step + 1
+),
+days AS (
+    SELECT account_id, symbol, quote_date, units, units * quote AS market_value, units * quote + cash AS profit
+    FROM replay JOIN quotes USING (symbol) WHERE has_bought AND since <= quote_date
+    QUALIFY step = max(step) OVER (PARTITION BY account_id, symbol, quote_date)
+)
+SELECT *, 0.2 * greatest(max(profit) OVER (PARTITION BY account_id, symbol ORDER BY quote_date), 0) AS performance_fee,
+       profit - performance_fee AS net_profit
+FROM days"""
+
+INVESTOR_TIMING = f"""
+WITH {QUOTES},
+moves AS (
+    SELECT symbol, quote_date, ln(quote / lag(quote, 5) OVER w) AS past, ln(lead(quote, 5) OVER w / quote) AS coming
+    FROM quotes WINDOW w AS (PARTITION BY symbol ORDER BY quote_date)
+),
+sides AS (
+    SELECT o.symbol, side, count(*) AS orders, count(past + coming) AS measured_orders,
+           sum(amount * (past + 0 * coming)) / sum(amount + 0 * (past + coming)) AS return_before,
+           sum(amount * (coming + 0 * past)) / sum(amount + 0 * (past + coming)) AS return_after
+    FROM {_MARKET_ORDERS} AS o ASOF LEFT JOIN moves AS m ON o.symbol = m.symbol AND day > quote_date
+    GROUP BY 1, 2
+)
+SELECT *, (return_after - usual_return) * CASE side WHEN 'BUY' THEN 1 ELSE -1 END AS timing_gain
+FROM sides LEFT JOIN (SELECT symbol, avg(coming) AS usual_return FROM moves GROUP BY 1) USING (symbol)"""
+
 CONDITIONAL_ORDER_STATE = f"""
 WITH ordered AS (
     SELECT *, row_number() OVER w AS step, count(*) FILTER (endpoint = 'raise') OVER w AS raises

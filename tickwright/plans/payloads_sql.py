@@ -63,6 +63,25 @@ SELECT payload_id, entry_no, symbol, resolution, {_time("$.timestamp", 1000)} AS
        {", ".join(f"{json_number('entry', f'$.candle.{name}')} AS {name}" for name in ("open", "high", "low", "close"))}
 FROM {_entries(PAYLOADS, "$.candles")} WHERE endpoint = 'candles' AND symbol IS NOT NULL"""
 
+FAILED_FETCHES = f"""
+WITH fetches AS MATERIALIZED (
+    SELECT payload_id, logged_at, endpoint, symbol, resolution,
+           CASE WHEN symbol IS NULL AND endpoint <> 'catalogue' THEN 'no_symbol'
+                WHEN regexp_full_match(coalesce(body, ''), '[[:space:]]*') THEN 'empty'
+                WHEN document IS NULL THEN 'malformed'
+                WHEN CASE endpoint WHEN 'quotes' THEN payload_id IN (SELECT payload_id FROM {_QUOTE_HISTORIES})
+                                   WHEN 'scores' THEN json_type(document) = 'ARRAY'
+                                   WHEN 'candles' THEN json_type(document, '$.candles') = 'ARRAY'
+                                   ELSE json_type(document, '$.content') = 'ARRAY' END IS NOT TRUE THEN 'wrong_shape'
+           END AS reason
+    FROM {PAYLOADS} WHERE endpoint IN ('quotes', 'scores', 'candles', 'catalogue')
+)
+SELECT *, (SELECT first(g.payload_id ORDER BY g.logged_at, g.payload_id) FROM fetches AS g
+           WHERE g.reason IS NULL AND g.endpoint = f.endpoint AND g.endpoint <> 'catalogue' AND g.symbol = f.symbol
+             AND g.resolution IS NOT DISTINCT FROM f.resolution
+             AND (g.logged_at, g.payload_id) > (f.logged_at, f.payload_id)) AS recovered_by
+FROM fetches AS f WHERE reason IS NOT NULL"""
+
 BULK_QUOTE_SNAPSHOT = f"""
 WITH fetches AS (
     SELECT * FROM {_QUOTE_HISTORIES} WHERE symbol IN (SELECT symbol FROM products) QUALIFY {_LAST_FETCH}

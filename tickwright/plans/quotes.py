@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators import catalogue, panel, returns
+from tickwright.operators.history_audit import audit_histories
 from tickwright.operators.periods import period_closes
 from tickwright.operators.rows import time_range
 from tickwright.plans.defaults import AS_OF, FOLLOWED_PRODUCTS, RESEARCH_START, read_quotes, read_weekday_quotes
@@ -21,6 +22,11 @@ def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.universe_summary(products, daily_quotes)
 
 
+def quote_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's stored quotes checked for replaced and unusable values, holes, inactivity and jumps."""
+    return audit_histories(read_table(spark, data_dir, "daily_quotes"), read_table(spark, data_dir, "products"))
+
+
 def approx_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of the universe: about how many products are quoted in each month."""
     return catalogue.monthly_product_counts(read_table(spark, data_dir, "daily_quotes"))

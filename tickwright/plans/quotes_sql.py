@@ -4,6 +4,30 @@ from tickwright.plans.common_sql import QUOTES, WEEKDAY_QUOTES, dense_panel
 
 _BY_DATE = "PARTITION BY symbol ORDER BY quote_date"
 
+QUOTE_HISTORY_AUDIT = f"""
+WITH {WEEKDAY_QUOTES},
+steps AS (
+    SELECT *, lag(quote_date) OVER w AS previous_date, abs(ln(quote / lag(quote) OVER w)) AS move,
+           row_number() OVER w - row_number() OVER (PARTITION BY symbol, quote ORDER BY quote_date) AS run
+    FROM quotes WINDOW w AS ({_BY_DATE})
+),
+measured AS (
+    SELECT *, count(*) OVER (PARTITION BY symbol, quote, run) AS flat,
+           (SELECT count(*) FROM (SELECT DISTINCT quote_date AS day FROM weekday_quotes)
+            WHERE day > s.previous_date AND day < s.quote_date) AS hole
+    FROM steps AS s
+),
+histories AS (
+    SELECT symbol, count(*) AS usable, min(quote_date) AS first_date, max(quote_date) AS last_date,
+           CAST(sum(hole) AS BIGINT) AS missing, max(hole) AS hole, max(flat) AS flat, max(move) AS largest_move
+    FROM measured GROUP BY 1
+),
+loads AS (SELECT symbol, count(*) AS loaded, count(DISTINCT quote_date) AS dates FROM daily_quotes GROUP BY 1)
+SELECT symbol, status, coalesce(loaded - dates, 0) AS superseded, coalesce(dates, 0) - coalesce(usable, 0) AS unusable,
+       coalesce(usable, 0) AS quotes, first_date, last_date, coalesce(missing, 0) AS missing_days,
+       coalesce(hole, 0) AS longest_hole, coalesce(flat, 0) AS longest_flat, largest_move
+FROM loads LEFT JOIN histories USING (symbol) FULL JOIN (SELECT DISTINCT symbol, status FROM products) USING (symbol)"""
+
 UNIVERSE_SUMMARY = """
 SELECT count(DISTINCT symbol) AS total_products, count(DISTINCT symbol) FILTER (status = 'ACTIVE') AS active_products,
        count(DISTINCT symbol) FILTER (status = 'DELETED') AS deleted_products,

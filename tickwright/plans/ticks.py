@@ -11,11 +11,13 @@ from tickwright.functions.numbers import nan_to_null
 from tickwright.jobs.bars import BarFolders, build_bars, minute_bars
 from tickwright.operators import audit, bars, book, catalogue
 from tickwright.operators.rows import select_columns, select_symbols, time_range
+from tickwright.operators.volatility import realised_volatility
 from tickwright.plans.defaults import FIRST_TICK_DAY, LAST_TICK_DAY, WATCHLIST
+from tickwright.reporting import write_report
 from tickwright.sinks.bars import BAR_SCHEMA
 from tickwright.sources.tables import read_table
 from tickwright.sources.ticks import logs_to_fetch
-from tickwright.workspace import new_run_folder
+from tickwright.workspace import materialize, new_run_folder
 
 INTRADAY_SIZES = ("10s", "5m", "15m", "4h")
 HOLIDAYS = (dt.date(2021, 5, 31),)
@@ -48,6 +50,24 @@ def append_bars(
     return output.read(spark)
 
 
+def ticks_to_volatility(
+    spark: SparkSession,
+    data_dir: str,
+    watchlist: str = WATCHLIST,
+    start_hour: int = SESSION_START_HOUR,
+    folder: str | None = None,
+) -> DataFrame:
+    """Each pair's realised volatility by session, and the mean, also written as the CSV that backtests accept."""
+    instruments = _instruments(spark, data_dir)
+    ticks = select_symbols(_ticks(spark, data_dir), catalogue.watchlist(instruments, watchlist))
+    minutes = bars.time_bars(book.with_mid_and_spread(book.merge_bid_ask(ticks), instruments), "1m")
+    sessions = materialize(realised_volatility(minutes, start_hour))
+    series = sessions.groupBy("vol_date").agg(F.max("vol_portfolio").alias("vol_portfolio"))
+    one_file = series.repartition(1).sortWithinPartitions("vol_date")
+    write_report(one_file, folder or new_run_folder(spark, "reports"), "market_volatility")
+    return sessions
+
+
 def merge_bid_ask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-sided book: the latest bid and ask price and size at every tick time."""
     return book.merge_bid_ask(_ticks(spark, data_dir))
@@ -65,9 +85,11 @@ def book_time_range(
     return select_columns(book.with_mid_and_spread(rows, _instruments(spark, data_dir)), ["symbol", "ts"], columns)
 
 
-def ohlc_bars(spark: SparkSession, data_dir: str, precision: str = "5m") -> DataFrame:
+def ohlc_bars(
+    spark: SparkSession, data_dir: str, precision: str = "5m", start_hour: int = SESSION_START_HOUR
+) -> DataFrame:
     """Bars of one precision for every symbol, with mean spread and tick volume."""
-    return bars.resample(_priced_book(spark, data_dir), precision, holidays=HOLIDAYS)
+    return bars.resample(_priced_book(spark, data_dir), precision, start_hour, HOLIDAYS)
 
 
 def intraday_bars(spark: SparkSession, data_dir: str, sizes: Sequence[str] = INTRADAY_SIZES) -> DataFrame:
@@ -80,9 +102,11 @@ def session_bars(spark: SparkSession, data_dir: str, start_hour: int = SESSION_S
     return bars.session_bars(_priced_book(spark, data_dir), start_hour)
 
 
-def business_day_bars(spark: SparkSession, data_dir: str, holidays: Sequence[dt.date] = HOLIDAYS) -> DataFrame:
+def business_day_bars(
+    spark: SparkSession, data_dir: str, holidays: Sequence[dt.date] = HOLIDAYS, start_hour: int = SESSION_START_HOUR
+) -> DataFrame:
     """Business-day bars without holidays (calendar `B`) and with them (`C`)."""
-    return bars.business_day_bars(_priced_book(spark, data_dir), {"B": (), "C": holidays})
+    return bars.business_day_bars(_priced_book(spark, data_dir), {"B": (), "C": holidays}, start_hour)
 
 
 def fill_empty_bars(

@@ -46,6 +46,16 @@ def minute_and_hour_bars(ticks: str) -> str:
 
 TICKS_TO_BARS = minute_and_hour_bars(f"(SELECT * FROM fx_ticks WHERE {MAJORS})")
 
+TICKS_TO_VOLATILITY = f"""
+WITH moves AS (
+    SELECT symbol, CAST(ts + INTERVAL 2 HOUR AS DATE) AS vol_date,
+           ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY ts)) AS move
+    FROM ({TICKS_TO_BARS}) WHERE bar_size = '1m' AND isfinite(close) AND close > 0
+)
+SELECT *, avg(volatility) OVER (PARTITION BY vol_date) AS vol_portfolio
+FROM (SELECT symbol, vol_date, count(*) AS return_count, sqrt(sum(move * move)) AS volatility
+      FROM moves WHERE move IS NOT NULL GROUP BY 1, 2)"""
+
 APPEND_BARS = f"""
 WITH first_run AS (
     {minute_and_hour_bars(f"(SELECT * FROM fx_ticks WHERE {MAJORS} AND fetched_at < TIMESTAMP '2021-06-10 12:00:00')")}

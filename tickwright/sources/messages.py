@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import json
 from tickwright.functions.times import from_epoch_millis
 from tickwright.operators.rows import Symbols, all_present, evaluate_once, select_symbols
 
 ARRIVAL_ORDER = ("received_at", "seq")
 QUOTE_SCHEMA = "seq bigint, received_at timestamp_ntz, symbol string, ts timestamp_ntz, quote double"
 
-_ENVELOPE = "body struct<productName: variant, quote: double, timestamp: bigint>, whole boolean"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MESSAGE_SCHEMA = "productName variant, quote double, timestamp bigint"
 
 
 def decode_quotes(messages: DataFrame, subscription: Symbols | None = None) -> DataFrame:
@@ -19,15 +19,14 @@ def decode_quotes(messages: DataFrame, subscription: Symbols | None = None) -> D
     A quote is a JSON object with a string `productName`, a numeric `quote` and a 13-digit `timestamp`. Blank, cut
     and heartbeat messages give no row.
     """
-    # The parser stops after the first value. Inside an envelope, anything that trails the message is a syntax error.
-    envelope = F.from_json(F.concat(F.lit('{"body":'), "message", F.lit(',"whole":true}')), _ENVELOPE, _STRICT_JSON)
-    name = F.col("envelope.body.productName")
+    name = F.col("body.productName")
+    is_named = json.is_one_value(F.col("message")) & (F.schema_of_variant(name) == "STRING")
     fields = {
-        "symbol": F.when(F.col("envelope.whole") & (F.schema_of_variant(name) == "STRING"), name.cast("string")),
-        "millis": F.col("envelope.body.timestamp"),
-        "quote": F.col("envelope.body.quote"),
+        "symbol": F.when(is_named, name.cast("string")),
+        "millis": F.col("body.timestamp"),
+        "quote": F.col("body.quote"),
     }
-    quotes = evaluate_once(messages.withColumn("envelope", envelope), fields).where(
+    quotes = evaluate_once(messages.withColumn("body", json.parse(F.col("message"), _MESSAGE_SCHEMA)), fields).where(
         all_present(fields) & F.col("millis").between(10**12, 10**13 - 1)
     )
     return select_symbols(quotes, subscription).select(

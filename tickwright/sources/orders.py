@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import json
-from tickwright.sources.documents import with_document
-from tickwright.sources.payloads import Checked, once_each, split_payloads
+from tickwright.operators.rows import evaluate_once
+from tickwright.sources.payloads import Checked, once_each
 
 MARKET_SIDES = {"buy": "BUY", "sell": "SELL"}
 ORDER_ENDPOINTS = (*MARKET_SIDES, "raise", "update")
@@ -14,17 +14,21 @@ CONDITIONAL_ENDPOINTS = ("raise", "update", "cancel")
 # The trigger of a conditional buy order, and the kind of order that it makes.
 BUY_TRIGGERS = {"LESS_THAN_EQUAL": "buy_limit", "GREATER_THAN_EQUAL": "buy_stop"}
 
+_REQUEST_SCHEMA = """productName string, side string, type string, amount variant, quote double,
+    thresholdParameters struct<quoteStopLoss: double, quoteTakeProfit: double>"""
+
 
 def check_orders(payloads: DataFrame, endpoints: tuple[str, ...] = ORDER_ENDPOINTS) -> Checked:
     """Requests are usable if the body is a JSON object. A cancel needs no body."""
-    requests = with_document(payloads.where(F.col("endpoint").isin(*endpoints)), "body")
-    return split_payloads("order", requests, json.is_object(F.col("document")) | (F.col("endpoint") == "cancel"))
+    body, endpoint = F.col("body"), F.col("endpoint")
+    is_object = json.starts_with(body, "{") & json.is_one_value(body)
+    return Checked("order", payloads.where(endpoint.isin(*endpoints)), (endpoint == "cancel") | is_object)
 
 
 def order_rows(requests: DataFrame) -> DataFrame:
     """One typed row per usable request. A missing field, or a non-number where a number belongs, is null."""
-    body, endpoint = F.col("document"), F.col("endpoint")
-    side, trigger = json.get_text(body, "$.side"), json.get_text(body, "$.type")
+    body, endpoint = F.col("request"), F.col("endpoint")
+    side, trigger = body["side"], body["type"]
 
     kind = F.when(endpoint.isin(*MARKET_SIDES), "market").when(endpoint != "raise", endpoint)
     for name, conditional_kind in BUY_TRIGGERS.items():
@@ -33,7 +37,7 @@ def order_rows(requests: DataFrame) -> DataFrame:
         side = F.when(endpoint == name, market_side).otherwise(side)
 
     return once_each(
-        requests.select(
+        evaluate_once(requests, {"request": json.parse(F.col("body"), _REQUEST_SCHEMA)}).select(
             "payload_id",
             "logged_at",
             "account_id",
@@ -42,10 +46,10 @@ def order_rows(requests: DataFrame) -> DataFrame:
             kind.otherwise("other").alias("order_kind"),
             trigger.alias("order_type"),
             side.alias("side"),
-            json.get_text(body, "$.productName").alias("symbol"),
-            json.get_number(body, "$.amount", "decimal(18,2)").alias("amount"),
-            json.get_number(body, "$.quote").alias("quote"),
-            json.get_number(body, "$.thresholdParameters.quoteStopLoss").alias("stop_loss"),
-            json.get_number(body, "$.thresholdParameters.quoteTakeProfit").alias("take_profit"),
+            body["productName"].alias("symbol"),
+            json.as_number(body["amount"], "decimal(18,2)").alias("amount"),
+            body["quote"].alias("quote"),
+            body["thresholdParameters"]["quoteStopLoss"].alias("stop_loss"),
+            body["thresholdParameters"]["quoteTakeProfit"].alias("take_profit"),
         )
     )

@@ -63,7 +63,7 @@ def with_scores(docs: DataFrame, *models: AdditiveModel, max_broadcast_keys: int
     sums = [_document_sums(docs, model, max_broadcast_keys) for model in models]
     scores = sums[0]
     for more in sums[1:]:
-        scores = scores.join(more, "document")
+        scores = materialize(scores.join(more, "document"))
     return with_lookup(docs, document_key(), scores, lambda found: {name: found[name] for name in scores.columns[1:]})
 
 

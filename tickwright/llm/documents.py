@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of characters other than these and the space.
 _CONTROL_SPACES = "\t\n\x0b\x0c\r"
+# The most that is broadcast to spare a shuffle of texts: in rows, and in bytes of the rows written out as JSON.
+_MAX_BROADCAST_ROWS, _MAX_BROADCAST_BYTES = 500_000, 64 << 20
 
 NewColumns = Callable[[Column], Mapping[str, Column]]
 
@@ -72,12 +74,22 @@ def with_derived(rows: DataFrame, value: Column, columns: NewColumns) -> DataFra
     return rows.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it measures within the bounds; a larger one is joined by a shuffle.
+
+    Spark's own threshold does not know that the other side holds whole texts, which are dear to move.
+    """
+    n_bytes = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    is_small = table.count() <= _MAX_BROADCAST_ROWS and table.agg(n_bytes).first()[0] <= _MAX_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table
+
+
 def with_lookup(rows: DataFrame, key: Column, table: DataFrame, columns: NewColumns) -> DataFrame:
     """Add the `columns` that derive from the row of `table`, or null, whose first column equals `key`.
 
-    Spark broadcasts the table if it measures small enough. Otherwise it shuffles, and splits the rows of a hot key.
+    `table` is stored. Where it is too large to broadcast, Spark splits the rows of a hot key over several tasks.
     """
     wanted, found = free_name(rows, "wanted"), free_name(rows, "found")
-    matches = table.select(table[0].alias(wanted), F.struct("*").alias(found))
+    matches = broadcast_if_small(table).select(table[0].alias(wanted), F.struct("*").alias(found))
     joined = rows.withColumn(wanted, key).join(matches, wanted, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(wanted, found)

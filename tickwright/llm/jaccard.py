@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import Fields, invert, lists_of, map_texts, matrix_of, shared_counts, word_hashes
-from tickwright.llm.documents import fingerprint, free_name, has_word
+from tickwright.llm.documents import broadcast_if_small, fingerprint, free_name, has_word
 from tickwright.llm.tiles import Links, deal_tiles, distinct_items, linked_classes, linked_pairs
 from tickwright.workspace import materialize, scratch_tables
 
@@ -129,7 +129,8 @@ def _candidate_tiles(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, Dat
     sketch = map_texts(F.col("text"), lambda slices: map(join.sketch, slices), "n_grams bigint, bands array<bigint>")
     members = materialize(texts.withColumn("sketch", sketch).select("id", "content", "sketch.*"))
     items = materialize(distinct_items(members, "n_grams", "bands"))
-    candidates = texts.select(F.struct("id", "content").alias("item"), "text").join(_routes(items, join), "item")
+    routes = broadcast_if_small(_routes(items, join))
+    candidates = texts.select(F.struct("id", "content").alias("item"), "text").join(routes, "item")
     tiles = deal_tiles(candidates.dropDuplicates(["item"]), F.col("block"), F.col("partners"), "text", "bands")
     return members, items, tiles
 

@@ -12,7 +12,16 @@ outside the *region* that it chose. If no other line has that hash, no variant i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.documents import document_key, fingerprint, has_word, let, lines, with_lookup, without_lines
+from tickwright.llm.documents import (
+    broadcast_if_small,
+    document_key,
+    fingerprint,
+    has_word,
+    let,
+    lines,
+    with_lookup,
+    without_lines,
+)
 from tickwright.workspace import Keep, materialize, scratch_tables
 
 # Marks a gap within a line, which cannot hold this character itself.
@@ -47,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
         repeated = occurrences.join(distinct.where(F.col("copies") > 1), "content")
         exact = repeated.where(F.col("place") != F.col("first")).select("place")
         removed = exact.union(_near_lines(texts, distinct, max_edits, keep))
-        removals = materialize(removed.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos")))
+        removals = materialize(_by_document(removed))
 
     def columns(removal: Column) -> dict[str, Column]:
         return {
@@ -62,7 +71,7 @@ def _near_lines(texts: DataFrame, distinct: DataFrame, max_edits: int, keep: Kee
     """The first `place` of each distinct line that is near, but not equal to, an earlier one."""
     halves = distinct.select(F.col("first").alias("place"), F.explode("halves").alias("key"))
     shared_halves = keep(_shared(halves))
-    suspects = keep(_lines_at(texts, shared_halves))
+    suspects = keep(_lines_at(texts, keep(_by_document(shared_halves))))
 
     regions = suspects.select("place", F.inline(_halves(F.col("line"), max_edits)))
     regions = regions.join(shared_halves, ["place", "key"], "left_semi")
@@ -85,14 +94,18 @@ def _place() -> Column:
     return F.struct("document", "line_no").alias("place")
 
 
-def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each `place` once, with its `line`."""
-    wanted = places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos"))
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos"))
+
+
+def _lines_at(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted `place` once, with its `line`."""
 
     def chosen(parts: Column) -> Column:
         return F.transform("line_nos", lambda number: F.struct(number.alias("line_no"), parts[number].alias("line")))
 
-    found = texts.join(wanted, "document").select("document", F.inline(let(lines(F.col("text")), chosen)))
+    holders = texts.join(broadcast_if_small(wanted), "document")
+    found = holders.select("document", F.inline(let(lines(F.col("text")), chosen)))
     return found.select(_place(), "line").distinct()
 
 

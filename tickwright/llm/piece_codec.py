@@ -58,8 +58,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 def _best_ids(automaton: PieceAutomaton, pre_token: str) -> bytes:
     """One pass forward and the best path back, as 32-bit integers."""
     path, ids = [START], array("i")
-    for character in pre_token:
-        automaton.extend(path, character)
+    automaton.extend(path, pre_token)
     end = len(pre_token)
     while end:
         piece = path[end][2]

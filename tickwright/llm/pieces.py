@@ -9,7 +9,7 @@ the best path the model's own.
 import math
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +28,7 @@ _MAX_REMEMBERED = 400_000
 # The best path over a prefix: automaton state, score, last piece, number of ids.
 Step = tuple[int, float, str, int]
 START: Step = (0, 0.0, "", 0)
+_NO_PATH: Step = (0, -math.inf, "", 0)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -43,12 +44,13 @@ class PieceAutomaton:
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         plain = [number for number in range(len(model)) if not any(test(number) for test in special)]
         self._ids = dict(zip(model.id_to_piece(plain), plain))
-        self._scores = self._merge_scores = dict(zip(self._ids, model.get_score(plain)))
+        self._scores = dict(zip(self._ids, model.get_score(plain)))
+        self._characters = {piece for piece in self._ids if len(piece) == 1}
         self._may_follow = None
         if not _is_unigram(model):
+            self._may_follow = lru_cache(_MAX_REMEMBERED)(partial(_survive_merging, self._scores))
             shares = 1 / np.arange(1, len(plain) + 1)
             self._scores = dict(zip(self._ids, np.log(shares / shares.sum()).tolist()))
-            self._may_follow = lru_cache(_MAX_REMEMBERED)(self._survive_merging)
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         self._byte_ids = byte_ids if all(model.is_byte(byte_ids)) else None
@@ -73,26 +75,28 @@ class PieceAutomaton:
         coded = parts.dictionary_encode()
         return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(cuts, text_starts)
 
-    def extend(self, path: list[Step], character: str) -> None:
-        """Append the step for one more character to the steps of all shorter prefixes. Longer pieces win ties."""
-        children, may_follow, state = self._children, self._may_follow, path[-1][0]
-        while state and character not in children[state]:
-            state = self._failures[state]
-        state = children[state].get(character, 0)
-
-        best, output = (state, -math.inf, "", 0), self._outputs[state]
-        while output:
-            piece, piece_score, output = output
-            _, score, before, n_ids = path[-len(piece)]
-            if score + piece_score > best[1] and (may_follow is None or may_follow(before, piece)):
-                best = (state, score + piece_score, piece, n_ids + 1)
-                if may_follow:
-                    break  # Merging has one outcome, so no other piece can be admitted here.
-        if character not in self._ids:
-            _, score, _, n_ids = path[-1]
-            if score + self._unknown_score > best[1]:
-                best = (state, score + self._unknown_score, character, n_ids + len(self.ids_of(character)))
-        path.append(best)
+    def extend(self, path: list[Step], characters: str) -> None:
+        """Append a step for each further character to the steps of all shorter prefixes. Longer pieces win ties."""
+        children, outputs, may_follow, state = self._children, self._outputs, self._may_follow, path[-1][0]
+        for character in characters:
+            while (following := children[state].get(character)) is None and state:
+                state = self._failures[state]
+            state = following or 0
+
+            best, output = _NO_PATH, outputs[state]
+            while output:
+                piece, back, piece_score, output = output
+                _, score, before, n_ids = path[back]
+                score += piece_score
+                if score > best[1] and (may_follow is None or may_follow(before, piece)):
+                    best = (state, score, piece, n_ids + 1)
+                    if may_follow:
+                        break  # Merging has one outcome, so no other piece can be admitted here.
+            if character not in self._characters:
+                _, score, _, n_ids = path[-1]
+                if score + self._unknown_score > best[1]:
+                    best = (state, score + self._unknown_score, character, n_ids + len(self.ids_of(character)))
+            path.append(best)
 
     def ids_of(self, piece: str) -> list[int]:
         """A piece's id. A character that is no piece gives its bytes if the model has them, else the unknown id."""
@@ -103,7 +107,7 @@ class PieceAutomaton:
     def _link_states(self) -> None:
         """Number the prefixes of all pieces, shortest first, and link each to its longest suffix among them.
 
-        An output is a piece, its score and the next shorter output.
+        An output holds a piece, its negated length, its score and the next shorter output.
         """
         states = {"": 0}
         self._children, self._failures, self._outputs = [{}], [0], [None]
@@ -115,21 +119,8 @@ class PieceAutomaton:
             self._children[states[prefix[:-1]]][prefix[-1]] = states[prefix] = len(states)
             self._children.append({})
             self._failures.append(states[suffix])
-            self._outputs.append((prefix, self._scores[prefix], shorter) if prefix in self._ids else shorter)
-
-    def _survive_merging(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best score first and then leftmost, ends in those two."""
-        parts, score_of, never = list(before + piece), self._merge_scores.get, -math.inf
-        scores = [score_of(first + second, never) for first, second in pairwise(parts)]
-        while scores and (best := max(scores)) > never:
-            at = scores.index(best)
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at:
-                scores[at - 1] = score_of(parts[at - 1] + parts[at], never)
-            if at < len(scores):
-                scores[at] = score_of(parts[at] + parts[at + 1], never)
-        return parts == ([before, piece] if before else [piece])
+            is_piece = prefix in self._ids
+            self._outputs.append((prefix, -len(prefix), self._scores[prefix], shorter) if is_piece else shorter)
 
 
 def remembering(compute: Callable[[list[str]], dict]) -> Callable[[Sequence[str]], list]:
@@ -145,6 +136,21 @@ def remembering(compute: Callable[[list[str]], dict]) -> Callable[[Sequence[str]
     return results
 
 
+def _survive_merging(merge_scores: dict[str, float], before: str, piece: str) -> bool:
+    """Whether merging the characters of two pieces, best score first and then leftmost, ends in those two."""
+    parts, score_of, never = list(before + piece), merge_scores.get, -math.inf
+    scores = [score_of(first + second, never) for first, second in pairwise(parts)]
+    while scores and (best := max(scores)) > never:
+        at = scores.index(best)
+        parts[at] += parts.pop(at + 1)
+        del scores[at]
+        if at:
+            scores[at - 1] = score_of(parts[at - 1] + parts[at], never)
+        if at < len(scores):
+            scores[at] = score_of(parts[at] + parts[at + 1], never)
+    return parts == ([before, piece] if before else [piece])
+
+
 def _pair_slots(text: str) -> np.ndarray:
     """A hash of each two neighbouring characters. A collision merely leaves a pre-token longer."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -113,16 +113,19 @@ def _propagate(placed: DataFrame, edges: DataFrame, capacities: np.ndarray, max_
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, room: Column) -> DataFrame:
-    """The nodes that would cut fewer links in a `target` shard, with that `gain` and their `priority`."""
-    neighbours = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
-    votes = edges.join(neighbours, "neighbour").groupBy("node", "target").agg(F.count("*").alias("votes"))
+    """The nodes that would cut fewer links in a `target` shard, with that `gain` and their `priority`.
+
+    `crowd` is the least degree among the neighbours there.
+    """
+    neighbours = edges.join(placed.select("node", "shard", "degree").toDF("neighbour", "target", "crowd"), "neighbour")
+    votes = neighbours.groupBy("node", "target").agg(F.count("*").alias("votes"), F.min("crowd").alias("crowd"))
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
-    best = F.max_by("target", F.struct("votes", room, "target"))
+    best = F.max(F.struct("votes", room, "target", "crowd"))
     priority = F.struct(F.col("size") <= room, F.col("gain") / F.col("degree"), -F.col("degree"), "node")
     return (
         votes.join(placed, "node")
         .groupBy("node", "shard", "size", "degree")
-        .agg(best.alias("target"), (F.max("votes") - at_home).alias("gain"))
+        .agg(best["target"].alias("target"), best["crowd"].alias("crowd"), (best["votes"] - at_home).alias("gain"))
         .where(F.col("gain") > 0)
         .withColumn("priority", priority)
     )
@@ -142,13 +145,14 @@ def _still_gaining(wishes: DataFrame, edges: DataFrame) -> DataFrame:
         .select("node", (pull("other.target") - pull("other.shard")).alias("gain"))
     )
     gains = changes.union(wishes.select("node", "gain")).groupBy("node").agg(F.sum("gain").alias("gain"))
-    return wishes.select("node", "shard", "target", "size").join(gains.where(F.col("gain") > 0), "node")
+    return wishes.select("node", "shard", "target", "size", "crowd").join(gains.where(F.col("gain") > 0), "node")
 
 
 def _within_quotas(wishes: DataFrame, room: Column) -> DataFrame:
     """The `node` and `target` of the moves that fit, those that gain most per byte first.
 
-    Two shards may trade equal amounts, and a shard's room is shared among all that want to send to it.
+    Two shards may trade equal amounts, and a shard's room is shared among all that want to send to it. Moves towards
+    a hub queue further back, so that a group which cannot fit anyway does not break up those that can.
     """
     route = ["shard", "target"]
     flows = wishes.groupBy(*route).agg(F.sum("size").alias("wanted"))
@@ -156,6 +160,6 @@ def _within_quotas(wishes: DataFrame, room: Column) -> DataFrame:
     share = F.col("wanted") / F.sum("wanted").over(Window.partitionBy("target"))
     both_ways = flows.join(flows.toDF("target", "shard", "offered"), route, "left")
     quotas = both_ways.withColumn("quota", traded + room * share)
-    queued = _sliced(wishes, F.floor(F.log2(F.col("size") / F.col("gain"))))
+    queued = _sliced(wishes, F.floor(F.log2(F.col("size") / F.col("gain") * F.col("crowd"))))
     queued = running_total(queued, route, ["node"], F.col("size"), "so_far")
     return queued.join(quotas, route).where(F.col("so_far") <= F.col("quota")).select("node", "target")

@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last return the columns of `docs`.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tickwright.llm.mixing import cyclic_weights, mix_sources, repeat_documents
 from tickwright.llm.piece_codec import encode_pieces
 from tickwright.llm.quality import apply_quality_rules
 from tickwright.llm.queries import MAX_EPOCHS, SOURCE_WEIGHTS, read_corpus_table
+from tickwright.session import build_session
 from tickwright.workspace import materialize
 
 _READ_COLUMNS = ("doc_id", "text", "source")
@@ -79,3 +82,11 @@ def _restore(result: DataFrame, docs: DataFrame, is_changed: Column) -> DataFram
 
 def _column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("source", help="the data folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)

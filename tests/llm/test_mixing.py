@@ -52,7 +52,8 @@ def test_excess_is_reshared_until_feasible_and_each_source_ends_near_its_target(
 
 def test_the_seed_alone_decides_which_documents_are_taken(spark, rows):
     def taken(docs, seed):
-        return Counter(row["doc_id"] for row in collect(repeat_documents(mix_sources(docs, {"a": 1}, 20_000, seed=seed))))
+        mixed = mix_sources(docs, {"a": 1}, 20_000, seed=seed)
+        return Counter(row["doc_id"] for row in collect(repeat_documents(mixed)))
 
     docs = documents(spark, rows)
     first = taken(docs, 1)

@@ -79,6 +79,7 @@ def test_a_shared_prefix_is_scored_once():
 
 def test_odd_ids_and_the_space_sign(spark):
     # The lists are deliberately damaged: ids out of range, a null id and a lone continuation byte.
-    lists = small_table(spark, "row int, token_ids array<int>", enumerate([None, [], [1, 264, 2], [None, 10**6], [131]]))
+    ids = [None, [], [1, 264, 2], [None, 10**6], [131]]
+    lists = small_table(spark, "row int, token_ids array<int>", enumerate(ids))
     assert [row["text"] for row in collect(decode_pieces(lists))] == ["", "", "a", "⁇  ⁇ ", "\ufffd"]
     assert [row["round_trips"] for row in collect(encode_pieces(documents(spark, [(1, "a▁b")])))] == [False]

@@ -58,7 +58,8 @@ def test_quality_verdicts_match_their_sql(spark, sample_dir):
 def test_pages_learn_from_the_labels_of_their_documents(spark, sample_dir):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
     overall = ((labels.quality == 0) | (labels.toxic == 1)).mean()
-    assert queries.url_verdicts(spark, sample_dir).agg(F.avg("bad_share")).first()[0] == pytest.approx(overall, abs=0.12)
+    (learnt,) = queries.url_verdicts(spark, sample_dir).agg(F.avg("bad_share")).first()
+    assert learnt == pytest.approx(overall, abs=0.12)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):
@@ -76,7 +77,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
         docs = materialize(stage(spark, docs, ""))
         results.append(collect(docs, clashing=True))
         assert docs.dtypes == columns
-        assert all((row["n_chars"], row["kept"], row["size"]) == (len(row["text"]), "mine", "mine") for row in results[-1])
+        for row in results[-1]:
+            assert (row["n_chars"], row["kept"], row["size"]) == (len(row["text"]), "mine", "mine")
     filtered, lines_once, documents_once, mixed = ([row["doc_id"] for row in result] for result in results)
 
     assert filtered == [0, *range(12), 21, 22, 23]

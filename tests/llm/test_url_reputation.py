@@ -33,7 +33,8 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    judged = judge_urls(with_clashing_columns(pages(spark, [row[0] for row in expected])), outcomes(spark, {}), URL_RULES)
+    table = with_clashing_columns(pages(spark, [row[0] for row in expected]))
+    judged = judge_urls(table, outcomes(spark, {}), URL_RULES)
     names = ("url", "host", "path", "rule", "verdict")
     assert [tuple(row[name] for name in names) for row in collect(judged, clashing=True)] == expected
 

@@ -32,7 +32,7 @@ def assign_shards(
         edges = keep(_edges(links, seed))
         nodes = sized.groupBy(node.alias("node")).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
         nodes = keep(nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"))
-        total, mean = (value or 0 for value in nodes.agg(F.sum("size"), F.avg("size")).first())
+        total, mean, most_rows = nodes.agg(F.sum("size"), F.avg("size"), F.max("n_rows")).fillna(0).first()
 
         placed = keep(_level(nodes.where(F.col("degree").isNotNull()), np.zeros(n_shards)))
         placed = _propagate(placed, edges, np.full(n_shards, (1 + slack) * total / n_shards), max_rounds, keep)
@@ -46,7 +46,7 @@ def assign_shards(
     name = free_name(sized, "node")
 
     def columns(seat: Column) -> dict[str, Column]:
-        earlier_rows = F.row_number().over(Window.partitionBy(name).orderBy("size")) - 1
+        earlier_rows = F.row_number().over(Window.partitionBy(name).orderBy("size")) - 1 if most_rows > 1 else 0
         return {"shard": seat["shard"], "slot": seat["first_slot"] + earlier_rows}
 
     return with_lookup(sized.withColumn(name, node), F.col(name), seats, columns).drop(name)

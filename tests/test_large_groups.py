@@ -95,7 +95,8 @@ def test_a_basket_of_hundreds_is_correlated_block_by_block(spark):
 
 
 def test_a_deep_page_is_found_without_gathering_the_rows_before_it(spark):
-    assert [row.id for row in slices.page(spark.range(40_000), [F.desc("id")], 10_000, 3).collect()] == [9999, 9998, 9997]
+    page = slices.page(spark.range(40_000), [F.desc("id")], 10_000, 3)
+    assert [row.id for row in page.collect()] == [9999, 9998, 9997]
 
 
 def test_fill_forward_carries_values_across_slices(sliced):

@@ -17,7 +17,7 @@ CASES = {
     "catalogue": (
         payloads.universe_snapshot,
         "catalogue",
-        ['{"content":[7,{"productName":"A","status":"x","status":"y"},"{\\"productName\\":\\"B\\"}",[{"status":"z"}]]}'],
+        ['{"content":[7,{"productName":"A","status":"x","status":"y"},"{\\"status\\":\\"w\\"}",[{"status":"z"}]]}'],
         ['{"content":[]},"end of document"', '{"content":{"a":[]}}', '[{"content":[]}]', '{"content":"[]"}'],
         ["entry_no", "symbol", "status"],
         [(0, None, None), (1, "A", "y"), (2, None, None), (3, None, None)],
@@ -64,7 +64,8 @@ def test_usable_bodies_keep_their_rows_and_each_failed_one_is_listed(spark, tmp_
 def test_a_message_with_trailing_text_is_no_quote(spark):
     quote = '{"productName":"A","quote":1,"timestamp":1624392000000}'
     texts = [f'{quote},"x":1', f'{quote},"whole":true}}', quote.replace("}", ',"quote":2,"x":{"k":1,"k":1}}')]
-    messages = small_table(spark, SCHEMAS["quote_messages"], [(seq, at("10:00"), text) for seq, text in enumerate(texts)])
+    rows = [(seq, at("10:00"), text) for seq, text in enumerate(texts)]
+    messages = small_table(spark, SCHEMAS["quote_messages"], rows)
     assert_rows(decode_quotes(messages).select("seq", "quote"), [(2, 2.0)])
 
 

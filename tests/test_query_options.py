@@ -20,7 +20,8 @@ from tickwright.sources.volatility import read_volatility_csv
 @pytest.fixture
 def folder_with(spark, tmp_path):
     def write(series):
-        quotes_of(spark, series).withColumn("seq", F.lit(1).cast("long")).write.parquet(f"{tmp_path}/daily_quotes.parquet")
+        loaded = quotes_of(spark, series).withColumn("seq", F.lit(1).cast("long"))
+        loaded.write.parquet(f"{tmp_path}/daily_quotes.parquet")
         return str(tmp_path)
 
     return write

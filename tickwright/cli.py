@@ -31,6 +31,7 @@ from tickwright.plans import (
 from tickwright.session import build_session
 
 TABLE_PLANS = (tick_files, ticks, feeds, payloads, quotes, backtests, screens, portfolios, indicators, accounts, live)
+ALL_PLANS = (*TABLE_PLANS, files)
 
 
 def queries_of(module: types.ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -48,11 +49,11 @@ def parse_rule(text: str) -> Rule:
 _CONVERTERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat, Rule: parse_rule}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with one command per query."""
+def build_parser(modules: Sequence[types.ModuleType] = ALL_PLANS) -> argparse.ArgumentParser:
+    """The parser with one command per query of the modules."""
     parser = argparse.ArgumentParser(prog="tickwright", description="Market time-series analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for module in (*TABLE_PLANS, files):
+    for module in modules:
         for name, query in queries_of(module).items():
             command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
             command.add_argument("source", help="the folder of raw files" if module is files else "the data folder")
@@ -63,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = ALL_PLANS) -> None:
     """Run one query."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     query, source, output = (options.pop(name) for name in ("query", "source", "output"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tickwright").setLevel(logging.INFO)

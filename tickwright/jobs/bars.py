@@ -14,7 +14,7 @@ from tickwright.operators.rows import Symbols, select_symbols, stack
 from tickwright.reporting import warn_of, write_report
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
 from tickwright.sources.ticks import scan_tick_csv
-from tickwright.workspace import materialize
+from tickwright.workspace import materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,11 @@ def build_bars_from_csv_lines(lines: DataFrame, instruments: DataFrame | None, o
 
     A symbol that lacks a side can have no book; the job warns of it and goes on.
     """
-    ticks = materialize(scan_tick_csv(lines).drop("file_date", "file_hour"))
-    sides = ticks.groupBy("symbol").agg(F.collect_set("side").alias("sides"))
-    warn_of(sides.where(F.size("sides") < len(SIDES)), "symbols lack a side and get no bars", "symbol")
-    output.append(minute_bars(ticks, instruments))
+    with scratch_tables(lines.sparkSession) as keep:
+        ticks = keep(scan_tick_csv(lines).drop("file_date", "file_hour"))
+        sides = ticks.groupBy("symbol").agg(F.collect_set("side").alias("sides"))
+        warn_of(sides.where(F.size("sides") < len(SIDES)), "symbols lack a side and get no bars", "symbol")
+        output.append(minute_bars(ticks, instruments))
     return output.read(lines.sparkSession)
 
 

@@ -16,7 +16,7 @@ from tickwright.operators import audit, bars, slices
 from tickwright.operators.correlation import basket_correlations
 from tickwright.operators.quantiles import exact_medians, quantile, ranked_values
 from tickwright.operators.rows import small_table, top_n
-from tickwright.operators.skew import salted_join
+from tickwright.operators.skew import salted_join, summary_to_join
 from tickwright.plans import backtests, backtests_sql, feeds, feeds_sql, live, live_sql, screens, screens_sql
 from tickwright.sinks.bars import BAR_SCHEMA
 
@@ -136,6 +136,17 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, rows):
     assert max(row["count"] for row in per_task) < 3_000 / 3
 
 
+def test_spark_can_split_the_hot_key_of_a_join_with_its_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    rows = session.range(0, 9_000, 1, 4).withColumn("key", F.greatest("id", F.lit(8_000)))
+    joined = rows.join(summary_to_join(rows, ["key"], F.count("*").alias("size")), "key")
+    assert Counter(row["size"] for row in joined.collect()) == {8_001: 8_001, 1: 999}
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, rows, monkeypatch):
     monkeypatch.setattr("tickwright.operators.skew.MAX_HOT_KEYS", 1)
     lookup = small_table(spark, "key string", [("hot",), ("late",)])

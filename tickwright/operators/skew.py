@@ -37,6 +37,15 @@ def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt
     return joined
 
 
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for a summary that is joined back to rows of which one key may hold many.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. Grouped by a
+    struct, the summary does not count as partitioned by the keys, and gets that shuffle.
+    """
+    return rows.groupBy(F.struct(*keys).alias("group")).agg(*aggregates).select("group.*", "*").drop("group")
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add each group's least `value` to its rows. Only the minima of the group's salted parts meet in one task."""
     parts = [*keys, "salt"]

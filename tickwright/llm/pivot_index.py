@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickwright.llm.arrays import invert, lists_of, matrix_of, shared_counts
 from tickwright.llm.documents import fingerprint
 from tickwright.llm.tiles import Links, deal_tiles, distinct_items, linked_classes
+from tickwright.operators.skew import summary_to_join
 from tickwright.workspace import materialize
 
 _MIN_PIVOTS = 256
@@ -73,7 +74,7 @@ def near_duplicate_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex())
     items = materialize(_with_pivots(distinct_items(members, "embedding"), index.pivot_count(members.count()), index))
     posted = F.explode(F.slice("pivots", 1, index.posted))
     postings = items.withColumns({"length": F.size("embedding"), "pivot": posted})
-    lists = postings.groupBy("length", "pivot").agg(F.ceil(F.count("*") / index.block_size).alias("parts"))
+    lists = summary_to_join(postings, ["length", "pivot"], F.ceil(F.count("*") / index.block_size).alias("parts"))
     postings = postings.join(lists.where(F.col("parts") > 1), ["length", "pivot"], "left").fillna({"parts": 1})
 
     def block(part: Column) -> Column:

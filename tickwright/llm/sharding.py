@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.documents import fingerprint, free_name, with_lookup
 from tickwright.operators.rows import shuffle_partitions
+from tickwright.operators.skew import summary_to_join
 from tickwright.operators.slices import SLICE, running_total
 from tickwright.workspace import Keep, materialize, scratch_tables
 
@@ -55,7 +56,7 @@ def assign_shards(
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """A link from each copy of a text to the copy with the least id, so that a group costs one link per member."""
     copies = materialize(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
-    firsts = copies.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
+    firsts = summary_to_join(copies, ["content"], F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     linked = copies.join(firsts.where(F.col("n_copies") > 1), "content")
     return linked.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 

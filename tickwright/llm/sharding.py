@@ -54,8 +54,8 @@ def assign_shards(
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """A link from each copy of a text to the copy with the least id, so that a group costs one link per member."""
-    copies = materialize(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
+    """One link from each copy of a text to the copy with the least id. A null text counts as an empty one."""
+    copies = materialize(docs.select("doc_id", fingerprint(F.coalesce("text", F.lit(""))).alias("content")))
     firsts = summary_to_join(copies, ["content"], F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     linked = copies.join(firsts.where(F.col("n_copies") > 1), "content")
     return linked.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")

@@ -48,6 +48,21 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus, qu
     assert result.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.jaccard_classes, {"n_links": 0}),
+        (queries.ppm_scores, {"n_tokens": 1, "n_known": 1}),
+        (queries.token_counts, {"n_tokens": 0, "token_score": 0.0}),
+        (queries.piece_ids, {"token_ids": [], "round_trips": True}),
+        (queries.source_mix, {"size": 0, "target": 0.0, "taken": 0}),
+    ],
+)
+def test_a_table_without_any_text_keeps_its_rows(spark, tmp_path, query, expected):
+    documents(spark, [(None, None, None), (1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert collect(query(spark, str(tmp_path)).select(*expected)) == [expected] * 3
+
+
 def test_quality_verdicts_match_their_sql(spark, sample_dir):
     connection = duckdb.connect(config={"temp_directory": ""})
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")

@@ -43,7 +43,7 @@ def test_communities_gather_when_every_document_is_linked(spark):
     links = [(number, number - number % 20 + chance.randrange(20)) for number in range(800) for _ in range(4)]
     docs = documents(spark, [(number, "x" * 50) for number in range(800)])
     table = small_table(spark, "a int, b int", [*links, (1, None), (1, 10**6)])
-    sharded = collect(assign_shards(docs, table, n_shards=4, slack=0.05, max_rounds=5))
+    sharded = collect(assign_shards(docs, table, n_shards=4, slack=0.05, max_passes=5))
 
     assert_even_and_gapless(sharded, 4, 0.16)
     assert sum(sharded[a]["shard"] != sharded[b]["shard"] for a, b in links) < 0.15 * len(links)

@@ -1,6 +1,6 @@
 """Shards of near equal bytes that keep linked documents together, by balanced label propagation.
 
-Linked documents start evenly spread. In each round they move towards the shard that holds most of their neighbours,
+Linked documents start evenly spread. In each pass they move towards the shard that holds most of their neighbours,
 as far as its quota allows (after Ugander and Backstrom, 2013). Documents without links then level the shards.
 """
 
@@ -16,7 +16,7 @@ from tickwright.workspace import Keep, materialize, scratch_tables
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int = 16, slack: float = 0.01, max_rounds: int = 10, seed: int = 0
+    docs: DataFrame, links: DataFrame, n_shards: int = 16, slack: float = 0.01, max_passes: int = 10, seed: int = 0
 ) -> DataFrame:
     """Add each row's `size` (UTF-8 bytes plus 1, so 1 for null), its `shard`, and its `slot`, gapless from 0.
 
@@ -36,7 +36,7 @@ def assign_shards(
         total, mean, most_rows = nodes.agg(F.sum("size"), F.avg("size"), F.max("n_rows")).fillna(0).first()
 
         placed = keep(_level(nodes.where(F.col("degree").isNotNull()), np.zeros(n_shards)))
-        placed = _propagate(placed, edges, np.full(n_shards, (1 + slack) * total / n_shards), max_rounds, keep)
+        placed = _propagate(placed, edges, np.full(n_shards, (1 + slack) * total / n_shards), max_passes, keep)
         # The small documents come last, to fill the steps that the large ones leave.
         for is_due in (F.col("size") > mean, F.col("size") <= mean):
             unlinked = nodes.where(F.col("degree").isNull() & is_due)
@@ -99,8 +99,8 @@ def _level(nodes: DataFrame, loads: np.ndarray) -> DataFrame:
     return lined_up.select(*nodes.columns, shard.alias("shard"))
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, capacities: np.ndarray, max_rounds: int, keep: Keep) -> DataFrame:
-    for _ in range(max_rounds):
+def _propagate(placed: DataFrame, edges: DataFrame, capacities: np.ndarray, max_passes: int, keep: Keep) -> DataFrame:
+    for _ in range(max_passes):
         room = F.lit((capacities - _loads(placed, len(capacities))).tolist())[F.col("target")]
         wishes = keep(_wishes(placed, edges, room))
         if wishes.isEmpty():

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwright.reporting import warn_of
 from tickwright.sinks.append import AppendTable
 from tickwright.sources.feeds import classify_lines, feed_names, is_feed_file, scan_feed
-from tickwright.sources.lines import number_lines
 from tickwright.workspace import materialize, scratch_tables
 
 
@@ -24,12 +23,11 @@ def load_feeds(
     with scratch_tables(lines.sparkSession) as keep:
         # The input is read once. Sorted by feed, each table below skips the lines of the others.
         staged = keep(classify_lines(lines.where(is_feed_file(feeds, tickers))).sortWithinPartitions("feed"))
-        rejected = staged.where(F.col("outcome") == "rejected").select("file_path", "line_id", "line_text")
+        rejected = staged.where(F.col("outcome") == "rejected").select("file_path", "line_text")
         for feed in feeds:
             records = scan_feed(staged.where(F.col("feed") == feed), feed).drop("line_id")
             AppendTable(f"{folder}/{feed.lower()}", records.schema, ("ticker", "ts")).append_lacking(records)
-        numbered = number_lines(rejected).select("file_path", F.col("line_no").alias("rejection_no"), "line_text")
-        AppendTable(f"{folder}/rejected_lines", numbered.schema, ("file_path", "rejection_no")).append_lacking(numbered)
+        AppendTable(f"{folder}/rejected_lines", rejected.schema, ("file_path",)).append_lacking(rejected)
         warn_of(rejected, "feed lines were rejected", "file_path")
         return materialize(_account_of(staged))
 

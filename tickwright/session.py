@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Queries share most of their stages; with these, they also share the compiled code for them.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every column expression would double the calls into the JVM that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

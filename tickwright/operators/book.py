@@ -1,5 +1,7 @@
 """From one-sided ticks (symbol, side, ts, seq, price, size) to a two-sided book."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,20 +51,15 @@ def merge_bid_ask(ticks: DataFrame, start: Moment | None = None, end: Moment | N
 
     Values carry forward without limit, also into a range from `start` to before `end`. Crossed books stay.
     """
-    book = slices.fill_forward(sliced_updates(time_range(ticks, end=end), start), ["symbol"], ["ts"], BOOK_VALUES)
-    return time_range(book, start).where(all_present(BOOK_VALUES)).select("symbol", "ts", *BOOK_VALUES)
+    book = _filled(sliced_updates(time_range(ticks, end=end), start), BOOK_VALUES)
+    return time_range(book, start).select("symbol", "ts", *BOOK_VALUES)
 
 
 def book_with_gaps(
     ticks: DataFrame, start: Moment | None = None, end: Moment | None = None, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """`merge_bid_ask` with `gap_ms`, the time since the symbol's previous book row, at no further shuffle."""
-    updates = slices.gather_slices(sliced_updates(time_range(ticks, end=end), start, rows_per_slice), ["symbol"])
-    carried = [*BOOK_VALUES, "ts"]
-    closings = slices.closing_values(updates, ["symbol"], ["ts"], carried)
-    openings = closings.withColumn(slices.OPENING, slices.opening_values(["symbol"], carried))
-    book = slices.fill_from_openings(updates, openings, ["symbol"], ["ts"], BOOK_VALUES).where(all_present(BOOK_VALUES))
-
+    book = _filled(sliced_updates(time_range(ticks, end=end), start, rows_per_slice), [*BOOK_VALUES, "ts"])
     book_was_open = all_present(f"{slices.OPENING}.{name}" for name in BOOK_VALUES)
     previous_ts = F.coalesce(
         F.lag("ts").over(slices.within_slice(["symbol"], ["ts"])),
@@ -80,3 +77,11 @@ def with_mid_and_spread(book: DataFrame, instruments: DataFrame | None = None) -
         scale = F.coalesce("scale", scale)
     ask, bid = F.col("ask_price"), F.col("bid_price")
     return book.withColumns({"mid": mid_price(ask, bid, scale), "spread": spread(ask, bid)}).drop("scale")
+
+
+def _filled(updates: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The book rows of sliced updates, each with the `carried` columns that its slice opens with."""
+    gathered = slices.gather_slices(updates, ["symbol"])
+    openings = slices.openings_by_day(gathered, ["symbol"], ["ts"], carried)
+    book = slices.fill_from_openings(gathered, openings, ["symbol"], ["ts"], BOOK_VALUES)
+    return book.where(all_present(BOOK_VALUES))

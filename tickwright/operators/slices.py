@@ -73,6 +73,19 @@ def opening_values(keys: Sequence[str], columns: Sequence[str]) -> Column:
     return F.struct(*[_carried(keys, name).alias(name) for name in columns])
 
 
+def openings_by_day(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each slice's `OPENING`, for slices of time so short that even their summaries are too many for one task.
+
+    The summaries are sliced in turn, by day, so a window holds the slices of one day or the days of one group.
+    """
+    closings = closing_values(rows, keys, order, columns).withColumnRenamed(SLICE, "start")
+    days = gather_slices(closings.withColumn(SLICE, F.col("start").cast("date")), keys)
+    mornings = closing_values(days, keys, ["start"], columns).withColumn(OPENING, opening_values(keys, columns))
+    shifted = days.withColumns({name: F.lag(name).over(within_slice(keys, ["start"])) for name in columns})
+    filled = fill_from_openings(shifted, mornings, keys, ["start"], columns)
+    return filled.select(*keys, F.col("start").alias(SLICE), F.struct(*columns).alias(OPENING))
+
+
 def fill_from_openings(
     rows: DataFrame, openings: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

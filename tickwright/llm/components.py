@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.skew import summary_to_join
 from tickwright.workspace import materialize, scratch_tables
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    return summary_to_join(edges, ["node"], F.min("root")).toDF(name, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

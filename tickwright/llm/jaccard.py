@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwright.llm.arrays import Fields, invert, lists_of, map_texts, matrix_of, shared_counts, word_hashes
 from tickwright.llm.documents import broadcast_if_small, fingerprint, free_name, has_word
 from tickwright.llm.tiles import Links, deal_tiles, distinct_items, linked_classes, linked_pairs
+from tickwright.operators.skew import summary_to_join
 from tickwright.workspace import materialize, scratch_tables
 
 # 2**64 over the golden ratio: an odd multiplier that spreads bits well.
@@ -139,10 +140,10 @@ def _routes(items: DataFrame, join: JaccardJoin) -> DataFrame:
     """The items that share a bucket, each with its `bands`, its `block` and the blocks of its candidates."""
     with scratch_tables(items.sparkSession) as keep:
         entries = items.select("item", "n_grams", F.explode("bands").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("item.id").alias("first"))
+        buckets = summary_to_join(entries, ["bucket"], F.count("*").alias("size"), F.min("item.id").alias("first"))
         entries = keep(entries.join(buckets.where(F.col("size") > 1).drop("size"), "bucket"))
         placed = keep(entries.select("item", "bucket").join(_blocks(entries, join), "item"))
-        visited = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+        visited = summary_to_join(placed, ["bucket"], F.collect_set("block").alias("blocks"))
         partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
         routes = placed.join(visited, "bucket").groupBy("item", "block").agg(partners)
         return materialize(routes.join(items.drop("n_grams"), "item"))
@@ -152,6 +153,6 @@ def _blocks(entries: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each item's `block`: it joins the least item of its buckets, and a crowd around one item is split by size."""
     homes = entries.groupBy("item", "n_grams").agg(F.min("first").alias("home"))
     parts = F.ceil(F.greatest(F.count("*") / join.block_texts, F.sum("n_grams") / join.block_grams))
-    crowds = homes.groupBy("home").agg(parts.alias("parts"))
+    crowds = summary_to_join(homes, ["home"], parts.alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("item"), F.col("parts")))
     return homes.join(crowds, "home").select("item", block.alias("block"))

@@ -22,6 +22,7 @@ from tickwright.llm.documents import (
     with_lookup,
     without_lines,
 )
+from tickwright.operators.skew import summary_to_join
 from tickwright.workspace import Keep, materialize, scratch_tables
 
 # Marks a gap within a line, which cannot hold this character itself.
@@ -78,7 +79,7 @@ def _near_lines(texts: DataFrame, distinct: DataFrame, max_edits: int, keep: Kee
     blocks = keep(_narrowed(regions, F.ceil(F.sqrt(F.length("inside") - F.col("deleted") + 1)).cast("int")))
     variants = keep(_narrowed(_shared(blocks), F.lit(1)).select("key", "place"))
 
-    earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("holders"))
+    earliest = summary_to_join(variants, ["key"], F.min("place").alias("earlier"), F.count("*").alias("holders"))
     candidates = variants.join(earliest.where(F.col("holders") > 1), "key").where(F.col("earlier") < F.col("place"))
     return (
         candidates.select("place", "earlier")
@@ -110,7 +111,8 @@ def _lines_at(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _shared(regions: DataFrame) -> DataFrame:
-    return regions.join(regions.groupBy("key").count().where(F.col("count") > 1), "key", "left_semi")
+    counts = summary_to_join(regions, ["key"], F.count("*").alias("holders"))
+    return regions.join(counts.where(F.col("holders") > 1), "key", "left_semi")
 
 
 def _halves(line: Column, n_gaps: int) -> Column:

@@ -34,7 +34,7 @@ CASES = {
         payloads.scan_candles,
         "candles",
         ['{"candles":[],"candles":[{"candle":{"open":"1","close":1,"close":2},"timestamp":0},{"candle":[1]}]}'],
-        ['{"candles":[]} trailing', '{"candles":null}'],
+        ['{"candles":[]} trailing', '{"candles":null}', '{"candles":[],"candles":5}'],
         ["entry_no", "ts", "open", "close"],
         [(0, at("1970-01-01"), None, 2.0), (1, None, None, None)],
     ),

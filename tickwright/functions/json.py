@@ -49,10 +49,15 @@ def starts_with(text: Column, bracket: str) -> Column:
 
 
 def parse(text: Column, schema: str) -> Column:
-    """One JSON value by a schema. What is missing or of another type is null, and of repeated keys the last counts."""
+    """One JSON value by a schema. What is missing or of another type is null; a repeated key takes its last fit."""
     return F.from_json(text, schema, _STRICT)
 
 
+def has_array(text: Column, key: str) -> Column:
+    """Whether a value is an object whose last `key` holds an array. Read as text, no earlier key stands in for it."""
+    return parse(text, f"{key} array<string>")[key].isNotNull() & starts_with(parse(text, f"{key} string")[key], "[")
+
+
 def entries(text: Column, key: str | None = None) -> Column:
     """The entries of an array, or of the one under an object's `key`, each as text; null if there is no such array.
 

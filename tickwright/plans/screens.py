@@ -74,7 +74,8 @@ def union_screens(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 
 def intersect_universe(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The products that both pass a screen and appear on the freshly fetched catalogue pages."""
-    listed = catalogue_rows(check_catalogue_pages(read_table(spark, data_dir, "api_payloads")).usable)
+    pages = check_catalogue_pages(read_table(spark, data_dir, "api_payloads"))
+    listed = catalogue_rows(pages.report(new_run_folder(spark, "reports")))
     return screen_products(spark, data_dir, as_of).select("symbol").intersect(listed.select("symbol"))
 
 

@@ -54,8 +54,9 @@ def read_feed_lines(
     spark: SparkSession, root: str, feeds: Iterable[str] | None = None, tickers: Iterable[str] | None = None
 ) -> DataFrame:
     """The lines of the wanted feed files in the product folders below `root`."""
-    folders = folders_named(None if tickers is None else map(str.upper, tickers))
-    return FileChoice(root, folders, f"{{{','.join(feed_names(feeds))}}}").lines(spark).where(is_feed_file(feeds))
+    # The globs reach down to the files, so that a product's quote archive is not listed along with its feeds.
+    files = folders_named(None if tickers is None else map(str.upper, tickers), f"/{{{','.join(feed_names(feeds))}}}")
+    return FileChoice(root, files).lines(spark)
 
 
 def scan_feed(lines: DataFrame, feed: str) -> DataFrame:

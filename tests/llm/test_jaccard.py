@@ -65,10 +65,12 @@ def test_pairs_name_each_text_by_its_least_id(spark, texts):
     assert [row["text_id"] for row in collect(membership)] == names
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("ids_repeat", [True, False])
+def test_one_document_of_each_group_stays(spark, ids_repeat):
     chance = random.Random(3)
     text, other = prose(chance, 100), prose(chance, 100)
-    rows = [(4, text), (4, text), (5, edited(chance, text, 1)), (5, other), (None, text), (7, None), (8, ""), (9, "")]
+    rows = [(4, text), (5, other), (None, text), (7, None), (8, ""), (9, "")]
+    rows += zip((4, 5) if ids_repeat else (14, 15), (text, edited(chance, text, 1)))
     kept = collect(drop_near_duplicates(with_clashing_columns(documents(spark, rows))), clashing=True)
     expected = [(None, text), (4, text), (5, other), (7, None), (8, ""), (9, "")]
     assert [(row["doc_id"], row["text"]) for row in kept] == expected

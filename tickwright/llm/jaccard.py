@@ -108,10 +108,14 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The document with the least id of each class. Of rows that repeat both id and text, one stays."""
     key = free_name(docs, "key")
-    classes = linked_classes(*_candidate_tiles(docs, join), join.compare)
-    later = classes.where(F.col("id") != F.col("class_id")).select(F.struct("id", "content").alias(key))
+    members, items, tiles = _candidate_tiles(docs, join)
+    classes = linked_classes(members, items, tiles, join.compare)
+    later = materialize(classes.where(F.col("id") != F.col("class_id")).select(F.struct("id", "content").alias(key)))
     keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("id"), _content().alias("content")))
-    return keyed.dropDuplicates([key]).join(later, key, "left_anti").drop(key)
+    # Only rows that share an id need to meet, so with unique ids no text is shuffled for it.
+    if not members.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(broadcast_if_small(later), key, "left_anti").drop(key)
 
 
 def _fold(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:

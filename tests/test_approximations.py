@@ -5,7 +5,7 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import connect
+from tests.compare import assert_rows, connect
 from tickwright.operators.catalogue import monthly_product_counts
 from tickwright.plans import feeds, feeds_sql, quotes, ticks, ticks_sql
 

@@ -56,6 +56,7 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus, qu
         (queries.token_counts, {"n_tokens": 0, "token_score": 0.0}),
         (queries.piece_ids, {"token_ids": [], "round_trips": True}),
         (queries.source_mix, {"size": 0, "target": 0.0, "taken": 0}),
+        (queries.balanced_shards, {"size": 1, "text_crc32": 0, "law": "bytes"}),
     ],
 )
 def test_a_table_without_any_text_keeps_its_rows(spark, tmp_path, query, expected):

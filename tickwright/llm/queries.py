@@ -101,8 +101,9 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of near equal bytes that keep equal texts together."""
-    docs = read_corpus_table(spark, data_dir).withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    """Each document's place in 16 shards of near equal bytes that keep equal texts together; null has no bytes."""
+    checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary")))
+    docs = read_corpus_table(spark, data_dir).withColumn("text_crc32", checksum)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = assign_shards(docs, equal_text_links(docs), n_shards=16)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -1,8 +1,10 @@
 """From ticks to stored minute and hour bars."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,16 @@ def build_bars(
     book = book_with_gaps(select_symbols(ticks, watchlist), start, end)
     minutes, gap_counts = bars_and_gap_counts(with_mid_and_spread(book, instruments), "1m")
 
-    write_report(audit.gap_statistics(gap_counts), report_folder, "gaps")
-    write_report(audit.hourly_spread(minutes), report_folder, "hourly_spread")
-    output.append(minutes)
+    audits = {"gaps": audit.gap_statistics(gap_counts), "hourly_spread": audit.hourly_spread(minutes)}
+    # The reports are too small to keep a cluster busy, so they are written while the bars are stored.
+    with ThreadPoolExecutor() as pool:
+        reports = [
+            pool.submit(inheritable_thread_target(ticks.sparkSession)(write_report), rows, report_folder, name)
+            for name, rows in audits.items()
+        ]
+        output.append(minutes)
+    for report in reports:
+        report.result()
     return output.read(ticks.sparkSession)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import invert, lists_of, matrix_of, shared_counts
-from tickwright.llm.documents import fingerprint
+from tickwright.llm.documents import broadcast_if_small, fingerprint
 from tickwright.llm.tiles import Links, deal_tiles, distinct_items, linked_classes
 from tickwright.operators.skew import summary_to_join
 from tickwright.workspace import materialize
@@ -75,7 +75,8 @@ def near_duplicate_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex())
     posted = F.explode(F.slice("pivots", 1, index.posted))
     postings = items.withColumns({"length": F.size("embedding"), "pivot": posted})
     lists = summary_to_join(postings, ["length", "pivot"], F.ceil(F.count("*") / index.block_size).alias("parts"))
-    postings = postings.join(lists.where(F.col("parts") > 1), ["length", "pivot"], "left").fillna({"parts": 1})
+    long_lists = broadcast_if_small(materialize(lists.where(F.col("parts") > 1)))
+    postings = postings.join(long_lists, ["length", "pivot"], "left").fillna({"parts": 1})
 
     def block(part: Column) -> Column:
         return F.struct("pivot", "length", part.alias("part"))

@@ -38,6 +38,18 @@ def test_copies_meet_unless_their_group_is_larger_than_a_shard(spark, many_parti
     assert {text for text, held in shards.items() if len(held) > 1 and text is not None} == {hot}
 
 
+def test_rows_under_one_id_spread_when_they_are_more_than_a_shard(spark):
+    chance = random.Random(17)
+    rows = [(number, prose(chance, 20)) for number in range(600)]
+    rows += [rows[0]] * 600 + [(1, prose(chance, 20)) for _ in range(300)] + [(None, rows[2][1])] * 300
+    docs, no_links = documents(spark, rows), small_table(spark, "a bigint, b bigint")
+    first, second = (collect(assign_shards(each, no_links, 8, max_passes=1)) for each in (docs, docs.repartition(5)))
+
+    assert Counter((row["doc_id"], row["text"]) for row in first) == Counter(rows)
+    assert_even_and_gapless(first, 8, 0.03)
+    assert {tuple(row.values()) for row in first} == {tuple(row.values()) for row in second}
+
+
 def test_communities_gather_when_every_document_is_linked(spark):
     chance = random.Random(15)
     links = [(number, number - number % 20 + chance.randrange(20)) for number in range(800) for _ in range(4)]

@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.documents import fingerprint, free_name, with_lookup
+from tickwright.llm.documents import broadcast_if_small, fingerprint, free_name, with_lookup
 from tickwright.operators.rows import shuffle_partitions
 from tickwright.operators.skew import summary_to_join
-from tickwright.operators.slices import SLICE, running_total
+from tickwright.operators.slices import SLICE, number_rows, running_total
 from tickwright.workspace import Keep, materialize, scratch_tables
 
 
@@ -22,18 +22,23 @@ def assign_shards(
 
     `links` has two columns of ids; repeated links, and those to a null or unknown id, count for nothing. Moves fill a
     shard up to `slack` above the mean, so a group that is larger stays cut. Slots follow a seeded random order. Rows
-    that share an id stay together, as do equal texts without an id.
+    that share an id are linked with each other, as are equal texts without an id.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}.")
-    node = _node(F.coalesce(F.col("doc_id"), F.xxhash64("text")), seed)
-    sized = docs.withColumn("size", F.zeroifnull(F.octet_length("text")).cast("long") + 1)
+    name, node = free_name(docs, "node"), _node(F.coalesce(F.col("doc_id"), F.xxhash64("text")), seed)
+    rows = docs.withColumns({"size": F.zeroifnull(F.octet_length("text")).cast("long") + 1, name: node})
+    links = links.toDF("a", "b").dropna().select(_node(F.col("a"), seed), _node(F.col("b"), seed))
 
     with scratch_tables(docs.sparkSession) as keep:
-        edges = keep(_edges(links, seed))
-        nodes = sized.groupBy(node.alias("node")).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+        nodes = keep(rows.select(F.col(name).alias("node"), "size"))
+        shared = nodes.groupBy("node").count().where(F.col("count") > 1).select(F.col("node").alias(name))
+        if not shared.isEmpty():
+            rows, ties = _told_apart(rows, materialize(shared), name)
+            nodes, links = rows.select(F.col(name).alias("node"), "size"), links.union(ties)
+        edges = keep(_edges(links))
         nodes = keep(nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"))
-        total, mean, most_rows = nodes.agg(F.sum("size"), F.avg("size"), F.max("n_rows")).fillna(0).first()
+        total, mean = nodes.agg(F.sum("size"), F.avg("size")).fillna(0).first()
 
         placed = keep(_level(nodes.where(F.col("degree").isNotNull()), np.zeros(n_shards)))
         placed = _propagate(placed, edges, np.full(n_shards, (1 + slack) * total / n_shards), max_passes, keep)
@@ -41,16 +46,10 @@ def assign_shards(
         for is_due in (F.col("size") > mean, F.col("size") <= mean):
             unlinked = nodes.where(F.col("degree").isNull() & is_due)
             placed = placed.unionByName(keep(_level(unlinked, _loads(placed, n_shards))))
-        seats = running_total(_sliced(placed), ["shard"], ["node"], F.col("n_rows"), "end")
-        seats = materialize(seats.select("node", "shard", (F.col("end") - F.col("n_rows")).alias("first_slot")))
+        seats = number_rows(_sliced(placed), ["shard"], ["node"], "place")
+        seats = materialize(seats.select("node", "shard", (F.col("place") - 1).alias("slot")))
 
-    name = free_name(sized, "node")
-
-    def columns(seat: Column) -> dict[str, Column]:
-        earlier_rows = F.row_number().over(Window.partitionBy(name).orderBy("size")) - 1 if most_rows > 1 else 0
-        return {"shard": seat["shard"], "slot": seat["first_slot"] + earlier_rows}
-
-    return with_lookup(sized.withColumn(name, node), F.col(name), seats, columns).drop(name)
+    return with_lookup(rows, F.col(name), seats, lambda seat: {"shard": seat["shard"], "slot": seat["slot"]}).drop(name)
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -71,11 +70,27 @@ def _node(doc_id: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id.cast("long"))
 
 
-def _edges(links: DataFrame, seed: int) -> DataFrame:
-    """Each link once in either direction."""
+def _told_apart(rows: DataFrame, shared: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with a node of its own in the column `name`, and links from those of a `shared` node to the first.
+
+    Repeats are numbered within the partitions that they lie in, so they never meet in one task, however many they are.
+    """
+    shared = broadcast_if_small(shared)
+    packed = rows.join(shared, name, "left_semi").select(name, F.xxhash64("text"), F.struct("*"))
+    packed = materialize(packed.toDF("hub", "text_hash", "row").withColumn(SLICE, F.spark_partition_id()))
+    firsts = summary_to_join(packed, ["hub"], F.min("text_hash").alias("first_hash"))
+    numbered = number_rows(packed, ["hub", "text_hash"], ["text_hash"], "copy").join(firsts, "hub")
+    is_first = (F.col("text_hash") == F.col("first_hash")) & (F.col("copy") == 1)
+    own = F.when(is_first, F.col("hub")).otherwise(F.xxhash64("hub", "text_hash", "copy"))
+    renamed = materialize(numbered.select("hub", F.col("row").withField(name, own).alias("row")))
+    singles = rows.join(shared, name, "left_anti")
+    return singles.unionByName(renamed.select("row.*")), renamed.select("hub", F.col("row")[name])
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Each link between two nodes once in either direction."""
     pairs = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    a, b = _node(F.col("a"), seed), _node(F.col("b"), seed)
-    return pairs.select(F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour")).distinct()
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")).distinct()
 
 
 def _sliced(nodes: DataFrame, *leading: Column) -> DataFrame:

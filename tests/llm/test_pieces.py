@@ -14,7 +14,7 @@ from tickwright.llm.token_counts import count_tokens, terminal_counts
 from tickwright.operators.rows import small_table
 
 
-def made_up_unigram_model() -> bytes:
+def made_up_unigram_model(byte_fallback: bool = True) -> bytes:
     """A model file, written field by field, with random scores on the substrings of a few made-up words."""
 
     def field(number: int, payload: bytes) -> bytes:
@@ -27,10 +27,11 @@ def made_up_unigram_model() -> bytes:
     words = [f"▁{word}" for word in prose(chance, 80).split()]
     texts = sorted({word[at : at + size] for word in words for at in range(len(word)) for size in range(1, 6)})
     plain, unknown, byte = 1, 2, 6
-    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces = [piece("<unk>", 0, unknown)]
+    pieces += [piece(f"<0x{value:02X}>", 0, byte) for value in range(256) if byte_fallback]
     pieces += [piece(text, -chance.randint(8, 64) / 8, plain) for text in texts]
-    unigram_with_byte_fallback, keep_spaces = b"\x18\x01\x98\x02\x01", b"\x20\x00"
-    return b"".join(pieces) + field(2, unigram_with_byte_fallback) + field(3, keep_spaces)
+    unigram, fallback, keep_spaces = b"\x18\x01", bytes([0x98, 0x02, byte_fallback]), b"\x20\x00"
+    return b"".join(pieces) + field(2, unigram + fallback) + field(3, keep_spaces)
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram"])
@@ -65,6 +66,18 @@ def test_counts_equal_the_packages(spark, model_path, texts):
     assert [row["n_tokens"] for row in counted] == [len(package.encode(row["text"] or "")) for row in counted]
 
 
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_token(spark, texts, tmp_path):
+    path = tmp_path / "pieces.model"
+    path.write_bytes(made_up_unigram_model(byte_fallback=False))
+    package, docs = sentencepiece.SentencePieceProcessor(model_file=str(path)), documents(spark, enumerate(texts))
+    expected = package.encode([text or "" for text in texts])
+
+    decoded = collect(decode_pieces(encode_pieces(docs, str(path)), str(path)))
+    assert [row["token_ids"] for row in decoded] == expected
+    assert [row["text"] for row in decoded] == [package.decode(ids) for ids in expected]
+    assert [row["n_tokens"] for row in collect(count_tokens(docs, str(path)))] == list(map(len, expected))
+
+
 def test_a_shared_prefix_is_scored_once():
     automaton, steps = PieceAutomaton(made_up_unigram_model()), []
     extend = automaton.extend

@@ -8,6 +8,7 @@ the best path the model's own.
 
 import math
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -54,6 +55,8 @@ class PieceAutomaton:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         self._byte_ids = byte_ids if all(model.is_byte(byte_ids)) else None
+        unknown = f"[^{re.escape(''.join(set(''.join(self._ids))))}]"
+        self._unknown_runs = None if self._byte_ids else re.compile(f"({unknown}){unknown}+")
         self._is_joinable = np.zeros(_PAIR_SLOTS, bool)
         pairs = "".join({first + second for piece in self._ids for first, second in pairwise(piece)})
         self._is_joinable[_pair_slots(pairs)[::2]] = True
@@ -63,8 +66,11 @@ class PieceAutomaton:
         """The distinct pre-tokens of the normalised texts, their numbers in reading order, and each text's offset.
 
         Texts are cut between any two characters that no piece holds side by side, which changes no segmentation.
+        A model without byte pieces reads a run of unknown characters as one, so only the first of them stays.
         """
         normalised = self.model.normalize(texts.cast(pa.large_binary()).to_pylist())
+        if self._unknown_runs:
+            normalised = [self._unknown_runs.sub(r"\1", text.decode()).encode() for text in normalised]
         data = b"".join(normalised)
         character_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         text_starts = np.cumsum([0, *map(len, normalised)])

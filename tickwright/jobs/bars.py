@@ -1,10 +1,9 @@
 """From ticks to stored minute and hour bars."""
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tickwright.operators.rows import Symbols, select_symbols, stack
 from tickwright.reporting import warn_of, write_report
 from tickwright.sinks.bars import BAR_SCHEMA, BarStore
 from tickwright.sources.ticks import scan_tick_csv
-from tickwright.workspace import materialize, scratch_tables
+from tickwright.workspace import materialize, run_together, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -36,8 +35,9 @@ class BarFolders:
     def append(self, minutes: DataFrame, **constants: object) -> None:
         """Add the minute bars, and the hour bars made of them, that are not stored yet; `constants` become columns."""
         hours = roll_up(minutes, "bar_size", {"1h": bucket_start(F.col("ts"), "1h")})
-        for bars, store in zip((minutes, hours), self._stores().values()):
-            store.append(bars.withColumns({name: F.lit(value) for name, value in constants.items()}))
+        columns = {name: F.lit(value) for name, value in constants.items()}
+        tables = zip((minutes, hours), self._stores().values())
+        run_together(minutes.sparkSession, [partial(store.append, bars.withColumns(columns)) for bars, store in tables])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored bars, labelled `bar_size`."""
@@ -73,14 +73,8 @@ def build_bars(
 
     audits = {"gaps": audit.gap_statistics(gap_counts), "hourly_spread": audit.hourly_spread(minutes)}
     # The reports are too small to keep a cluster busy, so they are written while the bars are stored.
-    with ThreadPoolExecutor() as pool:
-        reports = [
-            pool.submit(inheritable_thread_target(ticks.sparkSession)(write_report), rows, report_folder, name)
-            for name, rows in audits.items()
-        ]
-        output.append(minutes)
-    for report in reports:
-        report.result()
+    reports = [partial(write_report, rows, report_folder, name) for name, rows in audits.items()]
+    run_together(ticks.sparkSession, [partial(output.append, minutes), *reports])
     return output.read(ticks.sparkSession)
 
 

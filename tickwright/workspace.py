@@ -6,9 +6,11 @@ executor. Tables that a job was given no folder for go to `stores` beside it, an
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{},"
@@ -69,6 +71,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_together(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """Submit independent writes at once, under the caller's job group. An error is raised when all have ended."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()
+
+
 def escape_glob(text: str) -> str:
     """Make `text` match only itself inside a path pattern."""
     return "".join(f"\\{character}" if character in _GLOB_CHARACTERS else character for character in text)

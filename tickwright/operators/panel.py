@@ -1,7 +1,8 @@
 """Daily quotes (symbol, quote_date, quote) as a panel on one shared calendar.
 
 Versions of a day collapse first, in an aggregate. After that a symbol has at most one row per date, so windows by
-symbol are bounded by the calendar, as is the calendar table that gets broadcast.
+symbol are bounded by the calendar, as is the calendar table that gets broadcast. The aggregate and the windows share
+one shuffle by symbol, whose number of tasks follows the number of quotes.
 """
 
 import datetime as dt
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.numbers import finite
 from tickwright.functions.times import is_weekday
 from tickwright.operators.rows import all_present, fan_out, latest, select_symbols, stack, time_range
+from tickwright.operators.skew import partition_by_load
 
 QUOTE_KEYS = ("symbol", "quote_date")
 
@@ -23,8 +25,14 @@ def by_date() -> WindowSpec:
 
 
 def newest_quotes(daily_quotes: DataFrame) -> DataFrame:
-    """Per symbol and date, the quote that was loaded last, whatever its value."""
-    return latest(daily_quotes.where(all_present(QUOTE_KEYS)), QUOTE_KEYS, ["seq"], ["quote"])
+    """Per symbol and date, the quote that was loaded last, whatever its value; partitioned by symbol.
+
+    Most days have one version, so an aggregate before the shuffle would hold a whole input split and save nothing.
+    Only a hot symbol's versions collapse there. The input is counted first, so it should be a stored table.
+    """
+    versions = daily_quotes.where(all_present(QUOTE_KEYS)).select(*QUOTE_KEYS, "seq", "quote")
+    by_symbol = partition_by_load(versions, "symbol", lambda hot: latest(hot, QUOTE_KEYS, ["seq"], ["seq", "quote"]))
+    return latest(by_symbol, QUOTE_KEYS, ["seq"], ["quote"])
 
 
 def usable_quotes(daily_quotes: DataFrame) -> DataFrame:
@@ -70,8 +78,8 @@ def shared_calendar(quotes: DataFrame) -> DataFrame:
 
 
 def on_calendar(quotes: DataFrame) -> DataFrame:
-    """Quotes with their place on the shared calendar, partitioned by symbol while the calendar is being built."""
-    return quotes.repartition("symbol").join(shared_calendar(quotes), "quote_date")
+    """Quotes with their place on the shared calendar. They stay in the partitions that they came in."""
+    return quotes.join(shared_calendar(quotes), "quote_date")
 
 
 def spread_over_days(rows: DataFrame, calendar: DataFrame, first_day_no: Column, last_day_no: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding hot keys and spreading them over many tasks, such as a product that a third of all accounts hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tickwright.operators.rows import row_salt, shuffle_partitions
 # The most keys that are ever broadcast.
 MAX_HOT_KEYS = 100_000
 
+# Grouping or sorting this many narrow rows takes under 100 MB.
+ROWS_PER_TASK = 500_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
     """All keys with more than `rows_per_part` rows and the `parts` that each needs; marked for broadcast if few."""
@@ -18,6 +22,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFr
     return needs if len(first) > MAX_HOT_KEYS else F.broadcast(rows.sparkSession.createDataFrame(first, needs.schema))
 
 
+def partition_by_load(rows: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shuffle by `key` into tasks of about `ROWS_PER_TASK` rows. The call itself runs a job that counts them.
+
+    A larger table thus gets more tasks, not larger ones. The rows of a key that would overfill a task by itself pass
+    through `collapse` before the shuffle; there are fewer such keys than tasks.
+    """
+    size = F.col("size")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    total, hot = sizes.agg(F.sum(size), F.collect_list(F.when(size > ROWS_PER_TASK, F.col(key)))).first()
+    if hot:
+        is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
+        rows = rows.where(~is_hot).unionByName(collapse(rows.where(is_hot)))
+    fewest = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(fewest, ceil((total or 0) / ROWS_PER_TASK)), key)
+
+
 def salted_join(rows: DataFrame, lookups: Mapping[str, DataFrame], rows_per_salt: int = 256) -> DataFrame:
     """Inner-join `rows` to each lookup on its key column, spreading a frequent key over many tasks.
 

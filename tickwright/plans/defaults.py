@@ -19,9 +19,13 @@ FOLLOWED_PRODUCTS = ("AXQV.4.1", "EKZW.4.12", "IJVQ.4.7", "OQXK.4.20", "UZJX.4.2
 def read_quotes(spark: SparkSession, data_dir: str, symbols: Symbols | None = None) -> DataFrame:
     """The usable daily quotes of all products or of some, weekends included.
 
-    The choice comes after a hot symbol's copies have collapsed; Spark moves it to the scan if it is small.
+    A list of symbols applies at the scan. A table of them is joined after a hot symbol's copies have collapsed; Spark
+    moves it to the scan if it is small.
     """
-    return select_symbols(usable_quotes(read_table(spark, data_dir, "daily_quotes")), symbols)
+    daily_quotes = read_table(spark, data_dir, "daily_quotes")
+    if isinstance(symbols, DataFrame):
+        return select_symbols(usable_quotes(daily_quotes), symbols)
+    return usable_quotes(select_symbols(daily_quotes, symbols))
 
 
 def read_weekday_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def align_quote_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_quote_panel(spark: SparkSession, data_dir: str, symbols: Sequence[str] = PANEL_PRODUCTS) -> DataFrame:
     """A table of dates by chosen products."""
-    return panel.wide_panel(read_quotes(spark, data_dir), symbols)
+    return panel.wide_panel(read_quotes(spark, data_dir, symbols), symbols)
 
 
 def period_last(spark: SparkSession, data_dir: str, timeframes: Sequence[str] = ("W", "M")) -> DataFrame:

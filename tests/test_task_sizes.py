@@ -72,6 +72,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         backtests.align_with_volatility,
         backtests.momentum_backtest,
         backtests.strategy_significance,
+        backtests.strategy_vs_volatility,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

@@ -73,6 +73,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         backtests.momentum_backtest,
         backtests.strategy_significance,
         backtests.strategy_vs_volatility,
+        backtests.sweep_correlations,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

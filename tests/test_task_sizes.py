@@ -14,7 +14,7 @@ from tests.test_physical_plans import final_plan
 from tickwright.operators.panel import newest_quotes, on_calendar, usable_quotes
 from tickwright.operators.rows import small_table
 from tickwright.operators.skew import partition_by_load
-from tickwright.plans import backtests
+from tickwright.plans import backtests, indicators
 from tickwright.sources.tables import SCHEMAS
 
 ROWS_PER_TASK = "tickwright.operators.skew.ROWS_PER_TASK"
@@ -75,6 +75,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         backtests.strategy_vs_volatility,
         backtests.sweep_correlations,
         backtests.top_n_sweep,
+        indicators.custom_indicator,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

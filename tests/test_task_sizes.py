@@ -76,6 +76,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         backtests.sweep_correlations,
         backtests.top_n_sweep,
         indicators.custom_indicator,
+        indicators.hurst_variants,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

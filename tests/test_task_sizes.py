@@ -14,7 +14,7 @@ from tests.test_physical_plans import final_plan
 from tickwright.operators.panel import newest_quotes, on_calendar, usable_quotes
 from tickwright.operators.rows import small_table
 from tickwright.operators.skew import partition_by_load
-from tickwright.plans import backtests, indicators
+from tickwright.plans import backtests, indicators, quotes
 from tickwright.sources.tables import SCHEMAS
 
 ROWS_PER_TASK = "tickwright.operators.skew.ROWS_PER_TASK"
@@ -77,6 +77,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         backtests.top_n_sweep,
         indicators.custom_indicator,
         indicators.hurst_variants,
+        quotes.last_n_rows,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

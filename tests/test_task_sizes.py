@@ -80,6 +80,7 @@ def test_only_the_rows_of_hot_keys_are_collapsed_and_null_keys_stay(spark, monke
         quotes.last_n_rows,
         indicators.recursive_indicators,
         indicators.regime_report,
+        indicators.rolling_volatility,
     ],
 )
 def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch, market_dir, query):

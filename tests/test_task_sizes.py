@@ -12,12 +12,15 @@ from tests.compare import assert_rows, assert_same_table
 from tests.odd_tables import write_tables
 from tests.test_physical_plans import final_plan
 from tickwright.operators.panel import newest_quotes, on_calendar, usable_quotes
+from tickwright.operators.portfolio import portfolio_curves
 from tickwright.operators.rows import small_table
 from tickwright.operators.skew import partition_by_load
 from tickwright.plans import backtests, indicators, quotes
 from tickwright.sources.tables import SCHEMAS
 
 ROWS_PER_TASK = "tickwright.operators.skew.ROWS_PER_TASK"
+MEMBERS_PER_TASK = "tickwright.operators.portfolio.MEMBERS_PER_TASK"
+QUOTE_SCHEMA = "symbol string, quote_date date, quote double"
 DAYS = 120
 
 
@@ -91,3 +94,29 @@ def test_quotes_are_grouped_and_sorted_in_as_many_tasks_as_they_need(spark, monk
     assert set(re.findall(r"hashpartitioning\(symbol#\d+, ([^)]*)\)", final_plan(result))) == {"20"}
     assert in_few_tasks.num_rows > 0
     assert_same_table(result.toArrow(), in_few_tasks)
+
+
+@pytest.mark.parametrize("baskets", [30_000, 90_000])
+def test_tasks_keep_their_size_as_baskets_are_added(spark, baskets):
+    two_days = [(str(product), weekday(day), 1.0 + day) for product in range(100) for day in range(2)]
+    members = spark.range(baskets).withColumn("symbol", (F.col("id") % 100).cast("string"))
+    assert largest_task(portfolio_curves(members, small_table(spark, QUOTE_SCHEMA, two_days), "id")) < 5_000
+
+
+def test_the_whole_menu_shuffles_the_days_of_a_basket_once(spark, odd_dir):
+    plan = final_plan(indicators.indicator_catalogue(spark, odd_dir))
+    assert re.search(r"hashpartitioning\(account_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\([^)]*quote_date", plan)
+
+
+def test_a_large_basket_is_summed_before_the_shuffle_by_basket(spark, monkeypatch):
+    monkeypatch.setattr(MEMBERS_PER_TASK, 2)
+    closes = {"UP": (1.0, 2.0), "DOWN": (2.0, 1.0), "FLAT": (3.0, 3.0)}
+    rows = [(symbol, weekday(day), quote) for symbol, pair in closes.items() for day, quote in enumerate(pair)]
+    held = [*[("large", symbol) for symbol in closes], ("small", "UP"), ("small", "FLAT"), (None, "FLAT")]
+    members = small_table(spark, "basket string, symbol string", held)
+    curves = portfolio_curves(members, small_table(spark, QUOTE_SCHEMA, rows), "basket")
+    means = {None: 0.0, "large": 0.25, "small": 1.0}
+    assert_rows(curves, [(basket, weekday(day), mean, mean) for basket, mean in means.items() for day in range(2)])
+    _, before_shuffle = re.split(r"hashpartitioning\(basket#\d+, \d+\)", final_plan(curves))
+    assert "partial_sum(move" in before_shuffle
